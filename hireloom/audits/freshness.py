@@ -12,23 +12,27 @@ from hireloom.operators.joins import lookup
 from hireloom.operators.marks import HORIZON, LISTING, is_due, of_listings, read_marks
 from hireloom.operators.merge import match_keys
 from hireloom.operators.scans import summarize_scans
-from hireloom.operators.versions import current_rows, keep_greatest
-from hireloom.plans.refresh import stack_targets
+from hireloom.operators.versions import current_rows
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.pages import PAGE_ORDER, SCAN, explode_records, open_replies, read_records
 from hireloom.storage.scratch import materialize
+from hireloom.storage.warehouse import Warehouse, open_folders
 
 
-def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_mark(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Where each active source's next read of jobs, applications and candidates starts."""
-    marks = _marks(DataFolder(spark, data_dir))
+    marks = _marks(*open_folders(spark, data_dir, warehouse_dir))
     return marks.select(*LISTING, "country", "sort_order", "mark", "read_from", "undated_rows")
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How far each active source's targets lag behind its pages, and when it was last fetched."""
-    data = DataFolder(spark, data_dir)
-    marks = materialize(_marks(data).selectExpr(*LISTING, "read_from AS mark"))
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    marks = materialize(_marks(data, warehouse).selectExpr(*LISTING, "read_from AS mark"))
     fields = attributes("updated_at")
     opened = open_replies(of_listings(data.pages(*FACTS), marks, data.active_sources()), fields)
     records = explode_records(opened, fields, keep_empty=True)
@@ -50,10 +54,13 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_updates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Landed changes that the warehouse lacks and no sync will load, as they lie below the mark."""
-    data, key = DataFolder(spark, data_dir), ["entity", "source", "id"]
-    marks = _marks(data).select(*LISTING, "mark").where("mark IS NOT NULL")
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    key = ["entity", "source", "id"]
+    marks = _marks(data, warehouse).select(*LISTING, "mark").where("mark IS NOT NULL")
     pages = of_listings(data.pages(*FACTS), marks, data.active_sources())
     latest = F.max(instant("updated_at"))
     below_mark = (
@@ -63,7 +70,7 @@ def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(latest.alias("landed_update"), F.max("mark").alias("mark"))
         .where("landed_update < mark")
     )
-    stored = stack_targets((entity, data.stored(entity)) for entity in FACTS)
+    stored = warehouse.stacked(*FACTS)
     return (
         match_keys(below_mark, stored, key, key, latest.alias("stored_update"))
         .where("stored_update IS NULL OR stored_update < landed_update")
@@ -75,30 +82,34 @@ def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vanished_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def vanished_dimensions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stored dimension rows that the newest complete scan of their listing no longer has.
 
     Merges never delete, so these stay in the warehouse until someone decides otherwise.
     """
-    data, key = DataFolder(spark, data_dir), [*LISTING, "id"]
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    key = [*LISTING, "id"]
     pages = materialize(
         open_replies(data.landed("dim_pages")).selectExpr(
             *SCAN, "run_no", "page", *PAGE_ORDER, "reason", "page_count", "records.id AS ids"
         )
     )
-    complete = summarize_scans(pages).where("complete").select(*SCAN, "last_fetch")
-    newest = keep_greatest(complete, LISTING, ["last_fetch"]).selectExpr(*LISTING, "scan_id AS newest")
+    complete = summarize_scans(pages).where("complete")
+    newest = complete.groupBy(LISTING).agg(F.max_by("scan_id", "last_fetch").alias("newest"))
     seen = (
         lookup(pages, newest, LISTING, "inner")
         .selectExpr(*LISTING, "explode(ids) AS id", "run_no", "scan_id = newest AS listed")
         .groupBy(key)
         .agg(F.max("run_no").alias("last_seen_run"), F.bool_or("listed").alias("listed"))
     )
-    stored = current_rows(data.read(DIMENSION_TARGET.name), key, ["name"])
+    stored = current_rows(warehouse.read(DIMENSION_TARGET), key, ["name"])
     gone = stored.join(seen, key, "left").where("listed IS NOT TRUE")
     judged = lookup(gone, newest, LISTING, "inner")
     return judged.select(*key, present("name").alias("name"), "last_seen_run")
 
 
-def _marks(data: DataFolder) -> DataFrame:
-    return read_marks(data.active_sources(), {entity: data.stored(entity) for entity in FACTS})
+def _marks(data: DataFolder, warehouse: Warehouse) -> DataFrame:
+    targets = {entity: warehouse.read(entity.target) for entity in FACTS}
+    return read_marks(data.active_sources(), targets)

@@ -17,7 +17,8 @@ HIGH_WATER_MARKS = f"SELECT * FROM {MARKS}"
 
 SOURCE_FRESHNESS = f"""
     WITH marks AS {MARKS},
-    fetches AS (SELECT source, entity, max(fetched_at) AS last_fetched FROM fact_pages GROUP BY ALL),
+    fetches AS (
+        SELECT source, entity, max(fetched_at) AS last_fetched FROM fact_pages GROUP BY ALL),
     pending AS (
         SELECT source, entity, count(DISTINCT id) AS ids,
                max(epoch_ms(updated) - epoch_ms(read_from)) AS behind

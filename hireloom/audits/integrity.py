@@ -2,69 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom import entities
-from hireloom.entities import APPLICATION, KEY, Entity
+from hireloom.entities import ACTIVITY, APPLICATION, FOREIGN_KEYS, JOB, KEY, Entity
 from hireloom.functions.text import present
 from hireloom.operators.joins import union_by_name
-from hireloom.plans.refresh import stack_targets, staged_changes
-from hireloom.sources.folder import DataFolder
-
-# For each entity, its foreign key columns and the entities that they point to.
-FOREIGN_KEYS = {
-    entities.APPLICATION: {
-        "candidate_id": entities.CANDIDATE,
-        "job_id": entities.JOB,
-        "stage_id": entities.STAGE,
-        "reject_reason_id": entities.REJECT_REASON,
-    },
-    entities.JOB: {
-        "department_id": entities.DEPARTMENT,
-        "location_id": entities.LOCATION,
-        "role_id": entities.ROLE,
-        "user_id": entities.USER,
-    },
-    entities.ACTIVITY: {"candidate_id": entities.CANDIDATE, "user_id": entities.USER},
-}
+from hireloom.plans.refresh import staged_changes
+from hireloom.storage.warehouse import Warehouse, open_folders, open_warehouse
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Foreign key values that point to no row of their source, and how many rows hold each."""
-    data = DataFolder(spark, data_dir)
-    held = union_by_name(_held_keys(data, child, keys) for child, keys in FOREIGN_KEYS.items())
+    warehouse, key = open_warehouse(spark, data_dir, warehouse_dir), ["entity", *KEY]
+    held = union_by_name(_held_keys(warehouse, child) for child in (APPLICATION, JOB, ACTIVITY))
     counted = held.groupBy(held.columns).agg(F.count("*").alias("child_rows"))
-    parents = {parent.target: parent for keys in FOREIGN_KEYS.values() for parent in keys.values()}
-    key = ["entity", *KEY]
-    known = stack_targets((parent, data.read(target.name)) for target, parent in parents.items())
-    return counted.join(known.select(key).distinct(), key, "left_anti").selectExpr(
+    known = warehouse.stacked(*FOREIGN_KEYS.values()).select(key).distinct()
+    return counted.join(known, key, "left_anti").selectExpr(
         "child_table", "column_name", "source", "id AS orphan_id", "child_rows"
     )
 
 
-def _held_keys(data: DataFolder, child: Entity, keys: Mapping[str, Entity]) -> DataFrame:
+def _held_keys(warehouse: Warehouse, child: Entity) -> DataFrame:
     """One row per current row and foreign key that it has a value for."""
-    cells = ", ".join(f"'{column}', '{parent.name}', {column}" for column, parent in keys.items())
-    held = data.current(child, *keys).selectExpr(
+    columns = [column for column in child.target.fields if column in FOREIGN_KEYS]
+    cells = ", ".join(f"'{column}', '{FOREIGN_KEYS[column].name}', {column}" for column in columns)
+    held = warehouse.current(child, *columns).selectExpr(
         f"'{child.target.name}' AS child_table",
         "source",
-        f"stack({len(keys)}, {cells}) AS (column_name, entity, id)",
+        f"stack({len(columns)}, {cells}) AS (column_name, entity, id)",
     )
     return held.where(F.isnotnull(present("id")))
 
 
-def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_change_feed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The cells that merging the staged applications would change, with old and new value."""
-    data = DataFolder(spark, data_dir)
-    columns = [c for c, path in APPLICATION.target.fields.items() if path not in APPLICATION.blanked]
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    fields = APPLICATION.target.fields
+    columns = [column for column, path in fields.items() if path not in APPLICATION.blanked]
     cells = F.array(*map(present, columns))
-    old = data.current(APPLICATION, *columns).select(*KEY, cells.alias("old_value"))
-    new = staged_changes(data.read("staged_rows"), APPLICATION).select(*KEY, cells.alias("new_value"))
+    old = warehouse.current(APPLICATION, *columns).select(*KEY, cells.alias("old_value"))
+    staged = staged_changes(data.read("staged_rows"), APPLICATION)
     return (
-        old.join(new, list(KEY))
+        old.join(staged.select(*KEY, cells.alias("new_value")), list(KEY))
         .withColumn("column_name", F.lit(columns))
         .selectExpr(*KEY, "inline(arrays_zip(column_name, old_value, new_value))")
         .where("old_value IS DISTINCT FROM new_value")
@@ -94,6 +78,9 @@ def profile_columns(rows: DataFrame, by: str) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How each source's applications spell their missing values, and how varied the others are."""
-    return profile_columns(DataFolder(spark, data_dir).stored(APPLICATION), "source")
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    return profile_columns(warehouse.read(APPLICATION.target), "source")

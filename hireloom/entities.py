@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 KEY = ("source", "id")
+IS_STAGE_CHANGE = "code = 'stage'"
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,7 +20,7 @@ class Target:
     @property
     def key(self) -> tuple[str, ...]:
         """An id means something only within its source and, in a shared table, its entity."""
-        return (*KEY, "entity") if self.shared else KEY
+        return ("source", "entity", "id") if self.shared else KEY
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -165,6 +166,18 @@ DIMENSIONS = (COMPANY, DEPARTMENT, LOCATION, ROLE, USER, REJECT_REASON)
 FACTS = (JOB, APPLICATION, CANDIDATE)
 CHILDREN = (STAGE, ACTIVITY)
 
+# The entity that each foreign key column points to, within the same source.
+FOREIGN_KEYS = {
+    "candidate_id": CANDIDATE,
+    "department_id": DEPARTMENT,
+    "job_id": JOB,
+    "location_id": LOCATION,
+    "reject_reason_id": REJECT_REASON,
+    "role_id": ROLE,
+    "stage_id": STAGE,
+    "user_id": USER,
+}
+
 MODES = {
     "FULL": (*DIMENSIONS, *FACTS, *CHILDREN),
     "DIM": DIMENSIONS,
@@ -179,6 +192,14 @@ def entities_of(mode: str) -> tuple[Entity, ...]:
     return MODES[mode]
 
 
+def grouped(entities: Iterable[Entity], key: Callable[[Entity], Hashable]) -> list[list[Entity]]:
+    """The entities in groups of equal ``key``, in their given order."""
+    groups: dict[Hashable, list[Entity]] = {}
+    for entity in entities:
+        groups.setdefault(key(entity), []).append(entity)
+    return list(groups.values())
+
+
 def names_of(entities: Iterable[Entity]) -> list[str]:
     return [entity.name for entity in entities]
 

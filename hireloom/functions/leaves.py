@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -37,21 +37,27 @@ def leaf_types(body: Column) -> Column:
 
 def _leaf_maps(body: Column, describe: Callable[[Any], str | None]) -> Column:
     @F.arrow_udf(ArrayType(MapType(StringType(), StringType())))
-    def leaves(bodies: pa.Array) -> pa.Array:
-        pages = [[_flat(record, describe) for record in _records(b)] for b in bodies.to_pylist()]
-        return _to_arrow(pages)
+    def leaf_maps(bodies: pa.Array) -> pa.Array:
+        paths, values, record_ends, page_ends = [], [], [0], [0]
+        for text in bodies:
+            for record in _records(text.as_py()):
+                leaves = _leaves(record)
+                paths.extend(leaves)
+                values.extend(map(describe, leaves.values()))
+                record_ends.append(len(paths))
+            page_ends.append(len(record_ends) - 1)
+        maps = pa.MapArray.from_arrays(record_ends, _strings(paths), _strings(values))
+        return pa.ListArray.from_arrays(page_ends, maps)
 
-    return leaves(body)
+    return leaf_maps(body)
 
 
-def _records(body: str | None) -> Iterator[dict]:
-    if body is not None:
-        data = json.loads(body, parse_int=str.encode, parse_float=str.encode)["data"]
-        for record in data if isinstance(data, list) else [data]:
-            yield record if isinstance(record, dict) else {}
+def _records(body: str) -> list[dict]:
+    data = json.loads(body, parse_int=str.encode, parse_float=str.encode)["data"]
+    return [record or {} for record in data] if isinstance(data, list) else [data]
 
 
-def _flat(record: dict, describe: Callable[[Any], str | None]) -> list[tuple[str, str | None]]:
+def _leaves(record: dict) -> dict[str, Any]:
     leaves, pending = {}, [("", record)]
     while pending:
         prefix, members = pending.pop()
@@ -59,8 +65,8 @@ def _flat(record: dict, describe: Callable[[Any], str | None]) -> list[tuple[str
             if isinstance(value, dict):
                 pending.append((f"{prefix}{name}.", value))
             else:
-                leaves[prefix + name] = describe(value)
-    return list(leaves.items())
+                leaves[prefix + name] = value
+    return leaves
 
 
 def _as_text(value: Any) -> str | None:
@@ -79,13 +85,9 @@ def _as_json(value: Any) -> str:
     return json.dumps(value)
 
 
-def _to_arrow(pages: list) -> pa.Array:
-    kind = pa.list_(pa.map_(pa.string(), pa.string()))
+def _strings(texts: list[str | None]) -> pa.Array:
     try:
-        return pa.array(pages, kind)
+        return pa.array(texts, pa.string())
     except UnicodeEncodeError:
         # JSON can spell half of a surrogate pair, which UTF-8 cannot. The JVM writes "?" too.
-        def encoded(pair: tuple) -> tuple:
-            return tuple(text and text.encode(errors="replace") for text in pair)
-
-        return pa.array([[list(map(encoded, leaves)) for leaves in page] for page in pages], kind)
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())

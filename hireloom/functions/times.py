@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -15,6 +15,10 @@ MILLIS_PER_DAY = SECONDS_PER_DAY * 1000
 _API_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(?:Z|[+-]\d\d:\d\d)\z"
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def instant(column: str) -> Column:
     """The instant that text like ``2024-10-27T02:30:00.000+02:00`` names, else null.
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hireloom.entities import APPLICATION
 from hireloom.functions.times import SECONDS_PER_DAY, instant
-from hireloom.sources.folder import DataFolder
 from hireloom.storage.scratch import materialize
+from hireloom.storage.warehouse import open_warehouse
 
 FORECAST_FROM = datetime(2024, 8, 5, tzinfo=timezone.utc)
 WEEKS_AHEAD = 4
@@ -70,8 +70,11 @@ def forecast_weeks(events: DataFrame, start: datetime, weeks: int = WEEKS_AHEAD)
 
 
 def application_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = FORECAST_FROM,
 ) -> DataFrame:
     """Each source's forecast for the four weeks from ``as_of``, next to what really came."""
-    applications = DataFolder(spark, data_dir).current(APPLICATION, "created_at")
+    applications = open_warehouse(spark, data_dir, warehouse_dir).current(APPLICATION, "created_at")
     return forecast_weeks(applications.select("source", instant("created_at").alias("at")), as_of)

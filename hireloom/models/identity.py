@@ -9,8 +9,8 @@ from hireloom.entities import CANDIDATE, KEY
 from hireloom.functions.text import folded
 from hireloom.operators.components import connected_components
 from hireloom.operators.joins import lookup
-from hireloom.sources.folder import DataFolder
 from hireloom.storage.scratch import materialize
+from hireloom.storage.warehouse import open_warehouse
 
 
 def cluster_candidates(candidates: DataFrame) -> DataFrame:
@@ -46,6 +46,9 @@ def cluster_candidates(candidates: DataFrame) -> DataFrame:
     )
 
 
-def candidate_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_identity_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each candidate with the least member and the size of its cluster, across all sources."""
-    return cluster_candidates(DataFolder(spark, data_dir).current(CANDIDATE, "email", "phone"))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    return cluster_candidates(warehouse.current(CANDIDATE, "email", "phone"))

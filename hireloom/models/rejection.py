@@ -10,18 +10,18 @@ from datetime import datetime, timezone
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.entities import APPLICATION, JOB, KEY
 from hireloom.functions.text import folded
-from hireloom.functions.times import instant
-from hireloom.reports.lookups import enrich, is_rejected
-from hireloom.sources.folder import DataFolder
+from hireloom.functions.times import instant, utc_now
+from hireloom.operators.joins import lookup
+from hireloom.reports.lookups import describe, is_rejected
 from hireloom.storage.files import Location
 from hireloom.storage.scratch import materialize
 from hireloom.storage.table import MissingTableError
-from hireloom.storage.warehouse import Warehouse, open_folders
+from hireloom.storage.warehouse import Warehouse, open_warehouse
 
 TRAINED_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
@@ -29,26 +29,28 @@ _HASH_BUCKETS = 2**16
 _MAX_ITERATIONS = 25
 # Each weight has a normal prior of this precision, so a value seen a few times moves little.
 _PRIOR_PRECISION = 4.0
+_WORD = r"[\p{L}\p{N}]+"
 _JOB_KEYS = ("department_id", "location_id", "role_id")
 
 
-def describe_applications(data: DataFolder) -> DataFrame:
+def describe_applications(warehouse: Warehouse) -> DataFrame:
     """Each dated application's key, ``created`` instant, ``rejected`` flag and ``traits``."""
-    applications = data.current(APPLICATION, "created_at", "rejected_at", "referring_site", "job_id")
-    job_columns = {column: column for column in ("title", *_JOB_KEYS)}
-    rows = enrich(applications, data, JOB, "job_id", **job_columns)
-    categories = F.array(
-        F.concat_ws(":", F.lit("source"), "source"),
-        F.concat_ws(":", F.lit("site"), folded("referring_site")),
-        *(F.concat_ws(":", F.lit(column), "source", column) for column in _JOB_KEYS),
+    title_words = F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0)
+    placed = F.array(*(_trait(column, "source", column) for column in _JOB_KEYS))
+    jobs = describe(warehouse, JOB, "title", *_JOB_KEYS).select(
+        "source",
+        F.col("id").alias("job_id"),
+        F.array_union(placed, F.coalesce(title_words, F.array())).alias("job_traits"),
     )
-    title_words = F.expr(r"regexp_extract_all(lower(coalesce(title, '')), r'[\p{L}\p{N}]+', 0)")
-    return rows.select(
+    columns = ("created_at", "rejected_at", "referring_site", "job_id")
+    origin = F.array(_trait("source", "source"), _trait("site", folded("referring_site")))
+    rows = lookup(warehouse.current(APPLICATION, *columns), jobs, ["source", "job_id"]).select(
         *KEY,
         instant("created_at").alias("created"),
         is_rejected().alias("rejected"),
-        F.array_union(categories, title_words).alias("traits"),
-    ).where("created IS NOT NULL")
+        F.concat(origin, F.coalesce("job_traits", F.array())).alias("traits"),
+    )
+    return rows.where("created IS NOT NULL")
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
@@ -73,12 +75,13 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
 def score(model: LogisticRegressionModel, applications: DataFrame) -> DataFrame:
     """Add each described application's ``probability`` of rejection."""
     scored = model.transform(_hashed(applications, model.numFeatures))
-    return scored.select(*applications.columns, vector_to_array("probability")[1].alias("probability"))
+    probability = vector_to_array("probability")[1]
+    return scored.select(*applications.columns, probability.alias("probability"))
 
 
 def store_model(warehouse: Warehouse, model: LogisticRegressionModel) -> None:
     """Keep a model next to the earlier ones, under the time of its training."""
-    model.save(f"{_models(warehouse)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+    model.save(f"{_models(warehouse)}/{utc_now():%Y%m%dT%H%M%S%f}")
 
 
 def load_model(warehouse: Warehouse) -> LogisticRegressionModel:
@@ -96,14 +99,18 @@ def rejection_model(
     as_of: datetime = TRAINED_BEFORE,
 ) -> DataFrame:
     """Train on the applications created before ``as_of``, store the model, and score the rest."""
-    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    applications = materialize(describe_applications(data))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    applications = materialize(describe_applications(warehouse))
     earlier = F.col("created") < as_of
     model = train(applications.where(earlier))
     store_model(warehouse, model)
     return score(model, applications.where(~earlier)).select(*KEY, "rejected", "probability")
 
 
+def _trait(kind: str, *values: Column | str) -> Column:
+    return F.concat_ws(":", F.lit(f"{kind}="), *values)
+
+
 def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
     return HashingTF(inputCol="traits", outputCol="features", numFeatures=buckets).transform(rows)
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.entities import JOB, KEY
 from hireloom.functions.text import present
 from hireloom.operators.joins import lookup
 from hireloom.operators.versions import keep_greatest
-from hireloom.sources.folder import DataFolder
 from hireloom.storage.scratch import materialize
+from hireloom.storage.warehouse import open_warehouse
 
 # Words that give a job's level and not its kind, from the highest level down.
 LEVEL_WORDS = {
@@ -30,10 +30,9 @@ _NOTES = r"\([^()]*\)|\[[^\[\]]*\]|\b[mfwhdx](?:/[mfwhdx])+\b"
 _QUALIFIER = r"(?s)\s[-–—|@]\s.*"
 _WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*"
 _SPELLABLE = r"\A\p{L}{6,30}\z"
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1
-)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_COMBINING_ACCENT = r"[\u0300-\u036f]"
+_LATIN = "".join(map(chr, range(0xE0, 0x180)))
+_PLAIN_LATIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN)
 
 
 def title_families(titles: DataFrame) -> DataFrame:
@@ -60,9 +59,10 @@ def title_families(titles: DataFrame) -> DataFrame:
 
 
 def _parse(titles: DataFrame) -> DataFrame:
-    plain = F.regexp_replace(F.translate(F.lower("title"), _ACCENTED, _UNACCENTED), "[̀-ͯ]", "")
+    lowered = F.regexp_replace(F.lower("title"), _COMBINING_ACCENT, "")
+    rows = titles.withColumn("plain", F.translate(lowered, _LATIN, _PLAIN_LATIN))
     head = F.regexp_replace(F.regexp_replace("plain", _NOTES, " "), _QUALIFIER, "")
-    rows = titles.withColumn("plain", plain).select("title", "jobs", _words("plain", "all"), _words(head, "head"))
+    rows = rows.select("title", "jobs", _words("plain", "all"), _words(head, "head"))
 
     dropped = F.lit([*FILLER_WORDS, *(word for words in LEVEL_WORDS.values() for word in words)])
     # A title such as "Trainee" or "Intern - Payroll" has no core unless less is dropped.
@@ -95,8 +95,11 @@ def _slips(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def job_title_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_title_families(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each current job with the level and the family of its title; both null if it has none."""
-    jobs = DataFolder(spark, data_dir).current(JOB, "title").withColumn("title", present("title"))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    jobs = warehouse.current(JOB, "title").withColumn("title", present("title"))
     titles = jobs.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("jobs"))
     return lookup(jobs, title_families(titles), ["title"]).select(*KEY, "title", "level", "family")

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("a", "b").where("a <> b")
     links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    links = materialize(_contract_batches(links))
+    links = materialize(_join_within_batches(links))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
@@ -50,10 +50,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _join_within_batches(links: DataFrame) -> DataFrame:
     """Turn the links within each Arrow batch into stars, which spares steps that shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def find(parent: dict, node):
             while (above := parent.get(node, node)) != node:
                 parent[node] = node = parent.get(above, above)
@@ -68,4 +68,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             roots = [find(parent, node) for node in parent]
             yield pa.record_batch([list(parent), roots], schema=batch.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(to_stars, links.schema)

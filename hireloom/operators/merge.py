@@ -1,4 +1,4 @@
-"""The keyed upsert, on DataFrames and on stored tables.
+"""The keyed upsert.
 
 Keys are not enforced in the targets, so a key may have several rows. A change overwrites all of
 them, and nothing is ever deleted. A key with a null in it matches nothing.
@@ -7,17 +7,17 @@ them, and nothing is ever deleted. A key with a null in it matches nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import quoted
 from hireloom.operators.conform import align, pair_by_name
-from hireloom.operators.joins import lookup
+from hireloom.operators.joins import lookup, union_by_name
 from hireloom.storage.files import path_of
-from hireloom.storage.scratch import cached
-from hireloom.storage.table import Table, Version
+from hireloom.storage.scratch import spooled
+from hireloom.storage.table import Table
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Merge:
     """What a merge did.
 
     Attributes:
-        changes: The rows that were merged, one per key.
+        changes: The rows that were offered, one per key.
         before: The target as it was.
         counts: ``inserted`` and ``updated`` keys, in one row per value of the ``count_by`` columns.
     """
@@ -70,42 +70,41 @@ def ahead_of(
     changes: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """The changes whose key is new, or that rank above all of its target rows by ``order``."""
-    rank = F.struct(*order)
-    matched = match_keys(changes, target, keys, keys, F.max(rank).alias("_stored"))
-    ahead = matched.where(F.isnull("_stored") | (rank > F.col("_stored")))
-    return ahead.drop("_stored", "action", "target_rows")
+    return _compare(changes, target, keys, order)
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target after merging ``changes``, which must have at most one row per key.
+def overwrite(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's rows, each with the values of the change to its key, if there is one.
 
-    Columns pair by name. Those that the changes lack keep their values, and are null in new rows.
+    Columns pair by name, and those that the changes lack keep their values.
     """
-    written = [quoted(c) for c in pair_by_name(changes.columns, target.columns) if c not in keys]
-    key_list = list(map(quoted, keys))
-    new_values = changes.selectExpr(*key_list, f"struct({', '.join(written)}) AS _new")
-    kept = lookup(target, new_values, keys).selectExpr(
+    written = [quoted(column) for column in changes.columns if column not in keys]
+    new_values = changes.selectExpr(*map(quoted, keys), f"struct({', '.join(written)}) AS _new")
+    return lookup(target, new_values, keys).selectExpr(
         *(
-            f"if(_new IS NULL, {column}, _new.{column}) AS {column}" if column in written else column
-            for column in map(quoted, target.columns)
+            f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in written else name
+            for name in map(quoted, target.columns)
         )
     )
-    inserted = changes.join(target.selectExpr(*key_list).distinct(), list(keys), "left_anti")
-    return kept.unionByName(inserted, allowMissingColumns=True)
 
 
 def merge_into(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
+    *,
+    if_ahead_by: Sequence[Column | str] = (),
     count_by: Sequence[str] = (),
     cluster_by: Column | None = None,
 ) -> Merge:
-    """:func:`upsert` into a stored table, rewriting only the files that hold a changed key.
+    """Upsert into a stored table, rewriting only the files that hold a changed key.
 
-    A first pass reads nothing but the table's keys, to find those files and to count.
+    A first pass reads just the keys of the table, to find those files.
 
     Args:
+        changes: At most one row per key, in some or all of the table's columns. It is read twice,
+            so store it first if it is costly.
+        if_ahead_by: If given, only the changes that are :func:`ahead_of` the table are merged.
         count_by: Key columns with few values, such as ``source``, to count the keys by.
         cluster_by: Rows with equal values are written together. The better it separates the keys
             that still change from those that do not, the fewer files later merges rewrite.
@@ -113,33 +112,50 @@ def merge_into(
     version = table.version()
     before = table.read(version)
     changes = align(changes, version.schema, pair_by_name(changes.columns, before.columns))
-    with cached(changes):
-        counts = _locate(changes, before if version.paths else None, keys, count_by)
-        if counts:
+    stored = before.withColumn("_file", F.expr("_metadata.file_path" if version.paths else "''"))
+    homes = F.collect_set("_file").alias("_files")
+    with spooled(_compare(changes, stored, keys, if_ahead_by, homes)) as located:
+        counts = _count(located, count_by)
+        if counts or not version.is_stored:
             files = sorted({path_of(uri) for row in counts for uri in row.files})
-            touched = table.read(Version(version.number, version.schema, tuple(files)))
-            rows = _in_even_files(upsert(touched, changes, keys), cluster_by)
-            table.replace_files(version, files, rows)
+            touched = table.read(replace(version, paths=files))
+            known = located.where("_files IS NOT NULL").drop("_files")
+            new = located.where("_files IS NULL").drop("_files")
+            rows = union_by_name([overwrite(touched, known, keys), new])
+            table.replace_files(version, files, _in_even_files(rows, cluster_by))
     return Merge(changes, before, counts)
 
 
-def _locate(
-    changes: DataFrame, target: DataFrame | None, keys: Sequence[str], count_by: Sequence[str]
-) -> list[Row]:
+def _compare(
+    changes: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *totals: Column,
+) -> DataFrame:
+    """Add ``totals`` over each key's target rows; drop the changes that are not ahead by ``order``.
+
+    The target is first cut down to the changed keys, so it is not shuffled for a few changes.
+    """
+    rank = F.struct(*order)
+    ranks = [F.max(rank).alias("_rank")] if order else []
+    known = lookup(target, changes.select(*map(quoted, keys)), keys, "left_semi")
+    summaries = known.groupBy(*map(quoted, keys)).agg(*ranks, *totals)
+    joined = changes.join(summaries, list(keys), "left")
+    if not order:
+        return joined
+    return joined.where(F.isnull("_rank") | (rank > F.col("_rank"))).drop("_rank")
+
+
+def _count(located: DataFrame, count_by: Sequence[str]) -> list[Row]:
     """Count the new and the known keys, and list the files that hold the known ones."""
-    key_list = list(map(quoted, keys))
-    wanted = changes.selectExpr(*key_list)
-    if target is None:
-        located = wanted.selectExpr("*", "string(NULL) AS _file")
-    else:
-        stored = target.selectExpr(*key_list, "_metadata.file_path AS _file")
-        located = wanted.join(lookup(stored, wanted, keys, "left_semi").distinct(), list(keys), "left")
-    counts = located.groupBy(*count_by).agg(
-        F.expr("count_if(_file IS NULL) AS inserted"),
-        F.expr(f"count(DISTINCT {', '.join(key_list)}) FILTER (WHERE _file IS NOT NULL) AS updated"),
-        F.expr("collect_set(_file) AS files"),
+    homes = located.selectExpr(*count_by, "posexplode_outer(_files) AS (index, file)")
+    counts = homes.groupBy(*count_by).agg(
+        F.expr("count_if(index IS NULL) AS inserted"),
+        F.expr("count_if(index = 0) AS updated"),
+        F.expr("collect_set(file) AS files"),
     )
-    return counts.where("inserted + updated > 0").collect()
+    return [row for row in counts.collect() if row.inserted or row.updated]
 
 
 def _in_even_files(rows: DataFrame, cluster_by: Column | None) -> DataFrame:

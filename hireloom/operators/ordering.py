@@ -1,14 +1,16 @@
 """Row numbers and neighbours in groups of any size.
 
 A window sends each group to one task. Here the rows are sorted by range instead, so that a large
-group is cut into consecutive *slices* of ordinary size. Work happens within slices, and only one
-summary row per slice is used to join their ends.
+group is cut into consecutive *slices* of ordinary size. Work happens within slices, and only a
+summary of each slice is used to join their ends.
+
+The ``order`` must have no ties within a group. Null is a group like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,66 +18,49 @@ from pyspark.sql import functions as F
 from hireloom.operators.sizing import broadcast_if_small
 from hireloom.storage.scratch import cached, materialize
 
-_HELPERS = ("_slice", "_place", "_group")
+_PART = ["_slice", "_group"]
 
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Rows in order within their groups; see :func:`sort_groups`."""
+    """Rows in order within their groups."""
 
     sliced: DataFrame
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(*_HELPERS)
+        return self.sliced.drop(*_PART, "_place")
 
     def where(self, condition: Column | str) -> SortedGroups:
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def with_row_number(self, name: str, size: str | None = None) -> SortedGroups:
-        """Number each group's rows from 1, and add the group's ``size`` if a name is given."""
-        spans = self.sliced.groupBy("_slice", "_group").agg(
-            F.min("_place").alias("first"), F.count("*").alias("rows")
-        )
-        group = Window.partitionBy("_group")
-        up_to_here = F.sum("rows").over(group.orderBy("_slice"))
-        offsets = spans.select(
-            "_slice",
-            "_group",
-            (up_to_here - F.expr("rows + first - 1")).alias("_offset"),
-            *([F.sum("rows").over(group).alias(size)] if size else []),
-        )
-        joined = self.sliced.join(broadcast_if_small(offsets), ["_slice", "_group"])
-        numbered = joined.withColumn(name, F.expr("_place + _offset")).drop("_offset")
-        return replace(self, sliced=numbered)
+        return SortedGroups(self.sliced.where(condition))
 
     def with_previous(self, name: str, *columns: str) -> SortedGroups:
         """Add a struct of the preceding row's ``columns``, null in a group's first row."""
-        return self._with_neighbour(name, columns, -1)
+        return self._with_neighbour(name, F.struct(*columns), -1)
 
     def with_next(self, name: str, *columns: str) -> SortedGroups:
         """Add a struct of the following row's ``columns``, null in a group's last row."""
-        return self._with_neighbour(name, columns, 1)
-
-    def _with_neighbour(self, name: str, columns: Sequence[str], step: int) -> SortedGroups:
-        value = F.struct(*columns)
-        edge = (F.min if step > 0 else F.max)(F.struct("_place", "_group", value.alias("_across")))
-        # One row per slice, so this window is as small as the number of shuffle partitions.
-        slices = Window.partitionBy(F.isnull("_slice")).orderBy("_slice")
-        edges = (
-            self.sliced.groupBy("_slice")
-            .agg(edge.alias("edge"))
-            .select(F.lag("_slice", step).over(slices).alias("_slice"), "edge._group", "edge._across")
+        return self._with_neighbour(name, F.struct(*columns), 1)
+
+    def _with_neighbour(self, name: str, value: Column, step: int) -> SortedGroups:
+        outermost = F.min if step > 0 else F.max
+        edges = self.sliced.groupBy("_slice").agg(
+            outermost(F.struct("_place", "_group", value.alias("_across"))).alias("edge")
         )
-        within = F.lead(value, step).over(Window.partitionBy("_slice", "_group").orderBy("_place"))
-        joined = self.sliced.withColumn(name, within).join(edges, ["_slice", "_group"], "left")
-        return replace(self, sliced=joined.withColumn(name, F.coalesce(name, "_across")).drop("_across"))
+        # One row per slice, so this single window is as small as the number of partitions.
+        all_slices = Window.partitionBy(F.isnull("_slice")).orderBy("_slice")
+        receiver = F.lag("_slice", step).over(all_slices).alias("_slice")
+        handed_on = edges.select(receiver, "edge._group", "edge._across")
+
+        within = F.lead(value, step).over(Window.partitionBy(_PART).orderBy("_place"))
+        joined = self.sliced.withColumn(name, within).join(handed_on, _PART, "left")
+        return SortedGroups(joined.withColumn(name, F.coalesce(name, "_across")).drop("_across"))
 
 
 def sort_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> SortedGroups:
-    """Sort rows within groups by an ``order`` that has no ties. Null is a group like any other.
+    """Sort rows within groups.
 
     Range bounds come from a sample and differ between evaluations, so the result is stored.
     """
@@ -84,3 +69,18 @@ def sort_groups(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
         )
         return SortedGroups(materialize(placed).withColumn("_group", F.struct(*group)))
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``row_number`` in its group, from 1, and the group's size ``group_rows``."""
+    sliced = sort_groups(rows, group, order).sliced
+    parts = sliced.groupBy(_PART).agg(F.max("_place").alias("last"), F.count("*").alias("rows"))
+    whole_group = Window.partitionBy("_group")
+    offsets = parts.select(
+        *_PART,
+        (F.sum("rows").over(whole_group.orderBy("_slice")) - F.col("last")).alias("_offset"),
+        F.sum("rows").over(whole_group).alias("group_rows"),
+    )
+    return sliced.join(broadcast_if_small(offsets), _PART).selectExpr(
+        "* EXCEPT (_slice, _group, _place, _offset)", "_place + _offset AS row_number"
+    )

@@ -30,18 +30,17 @@ def summarize_scans(opened: DataFrame) -> DataFrame:
         F.expr("bool_or(here) AS here"), F.expr("bool_or(after) AS after"), *carried
     )
     gaps = numbers.groupBy(*SCAN).agg(
-        F.expr("sort_array(collect_list(number) FILTER (WHERE after AND NOT here)) AS gap_starts"),
-        F.expr("sort_array(collect_list(number - 1) FILTER (WHERE here AND NOT after)) AS gap_ends"),
+        F.expr("sort_array(collect_list(number) FILTER (WHERE after AND NOT here)) AS starts"),
+        F.expr("sort_array(collect_list(number - 1) FILTER (WHERE here AND NOT after)) AS ends"),
         *carried,
     )
-    gap_end = "least(last, coalesce(announced.pages, 0))"
+    # The first gap starts at 1 and may be empty. The last has no end but the expected count.
+    end = "least(last, coalesce(announced.pages, 0))"
+    gap = f"(first, last) -> if(first <= {end}, sequence(int(first), int({end})), array())"
     return gaps.selectExpr(
         *SCAN,
         "announced.pages AS expected_pages",
-        f"""flatten(zip_with(
-                array_prepend(gap_starts, 1L), gap_ends,
-                (first, last) -> if(first <= {gap_end}, sequence(int(first), int({gap_end})), array())
-            )) AS missing_pages""",
+        f"flatten(zip_with(array_prepend(starts, 1L), ends, {gap})) AS missing_pages",
         "expected_pages IS NOT NULL AND size(missing_pages) = 0 AS complete",
         "fetch AS last_fetch",
     )

@@ -18,7 +18,7 @@ def broadcast_if_small(
     is cheaper and ``rows`` has at most a handful of rows for each of its rows.
     """
     counted = rows if bounded_by is None else bounded_by
-    return F.broadcast(rows) if counted.count() <= max_rows else rows
+    return F.broadcast(rows) if counted.offset(max_rows).isEmpty() else rows
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:

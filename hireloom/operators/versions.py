@@ -22,7 +22,8 @@ def keep_greatest(
     """
     values = ", ".join(quoted(column) for column in rows.columns if column not in keys)
     ranked = F.struct(*order, F.expr(f"struct({values}) AS row"))
-    best = rows.groupBy(*map(quoted, keys)).agg(F.max(ranked).alias("_best"), *totals)
+    # Keys are named from coarse to fine. Spark sorts by them, and faster if the first one varies.
+    best = rows.groupBy(*map(quoted, reversed(keys))).agg(F.max(ranked).alias("_best"), *totals)
     key_list = ", ".join(map(quoted, keys))
     return best.selectExpr(*map(quoted, keys), "_best.row.*", f"* EXCEPT ({key_list}, _best)")
 

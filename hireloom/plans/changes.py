@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.entities import ACTIVITY, STAGE, Entity, fields_of, related_links
+from hireloom.entities import ACTIVITY, IS_STAGE_CHANGE, STAGE, Entity, fields_of, related_links
 from hireloom.functions.times import instant
 from hireloom.operators.conform import target_rows
 from hireloom.operators.joins import lookup
@@ -20,7 +20,6 @@ from hireloom.sources.pages import FETCH_ORDER, records_and_rejects
 
 # The time that jobs stamp rows with unless they are given one, so that a rerun writes equal rows.
 DEFAULT_RUN_TIME = datetime(2024, 11, 12, 5, tzinfo=timezone.utc)
-STAGE_CHANGE = "code = 'stage'"
 
 
 def scan_changes(
@@ -48,7 +47,7 @@ def scan_changes(
 def stages_of(applications: DataFrame, responses: DataFrame) -> DataFrame:
     """The answers to the stage links of some application records."""
     links = applications.selectExpr("source", "stage_link AS url", "country").distinct()
-    answers = link_answers(responses, STAGE.target.fields).join(links, list(LINK))
+    answers = link_answers(lookup(responses, links, LINK, "inner"), STAGE.target.fields)
     return answers.selectExpr("*", "response_id AS page_id", "1 AS position")
 
 
@@ -72,7 +71,7 @@ def latest_stage_changes(
     """
     link = [*within, *LINK]
     columns = [column for column in ACTIVITY.target.fields if column != "candidate_id"]
-    changes = activities.where(STAGE_CHANGE).selectExpr(*link, "id", *FETCH_ORDER, *columns)
+    changes = activities.where(IS_STAGE_CHANGE).selectExpr(*link, "id", *FETCH_ORDER, *columns)
     owners = candidates.selectExpr(
         *within, "source", "activities_link AS url", "id AS candidate_id", "country"
     )

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, Entity, entities_of, related_links
+from hireloom.entities import (
+    ACTIVITY,
+    APPLICATION,
+    CANDIDATE,
+    Entity,
+    entities_of,
+    grouped,
+    names_of,
+    related_links,
+)
 from hireloom.functions.times import api_time
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, read_marks
 from hireloom.sources.client import OK, ApiClient
-from hireloom.sources.folder import LISTING_TABLES, PAGE_TABLES, DataFolder
+from hireloom.sources.folder import PAGE_TABLES, DataFolder
 from hireloom.sources.pages import open_replies, read_records
 from hireloom.storage.scratch import materialize
 from hireloom.storage.warehouse import Warehouse
@@ -22,7 +31,9 @@ from hireloom.storage.warehouse import Warehouse
 PAGE_SIZE = 30
 
 # The relationships of an application whose links are followed, and what they lead to.
-APPLICATION_LINKS = {"stage": "stages", "job": "job", "candidate": "candidate"}
+APPLICATION_LINKS = {"candidate": "candidate", "job": "job", "stage": "stages"}
+
+_ERROR_BODY = "to_json(struct(array(struct(string(status) AS status, body AS detail)) AS errors))"
 
 
 @dataclass(frozen=True)
@@ -31,11 +42,12 @@ class Extract:
 
     All sources are read at once, in steps: the first page of each listing, which says how many
     there are; the other pages; then the distinct links. Each step's replies are stored before
-    anything reads them, so no request is repeated when Spark recomputes a plan.
+    anything reads them, so no request is repeated when Spark recomputes a plan. The steps run one
+    after the other, which keeps the load on the API within the client's connections.
 
     Attributes:
         sources: The sources to read.
-        landing: Where the replies are appended.
+        landing: Where the replies are appended, by one extraction at a time.
         warehouse: Gives the marks from which the facts are requested.
     """
 
@@ -47,27 +59,25 @@ class Extract:
     page_size: int = PAGE_SIZE
 
     def run(self, mode: str = "FULL") -> DataFrame:
-        """Land a delivery; count its ``requests`` and ``failures`` per table, source and entity."""
-        entities = entities_of(mode)
+        """Land a delivery; count its requests, failures and bytes per table, source and entity."""
+        entities, last = entities_of(mode), self._last_numbers()
         listed = [entity for entity in entities if entity.endpoint]
-        pages = self._read_pages(union_by_name(map(self._listing, listed)))
-        replies = self._read_children(pages) if ACTIVITY in entities else {}
-        for table in LISTING_TABLES:
-            if names := [entity.name for entity in listed if entity.landed_in == table]:
-                replies[table] = pages.where(F.col("entity").isin(names))
-
-        # Children come first here, so that a sync never sees a parent without them.
-        run_no = 1 + max(self._greatest(table, "run_no") for table in PAGE_TABLES)
-        for table, rows in replies.items():
-            self._land(table, rows, run_no)
-
-        landed = union_by_name(
-            rows.withColumn("landed_in", F.lit(table)) for table, rows in replies.items()
-        )
-        return landed.groupBy(F.lit(run_no).alias("run_no"), "landed_in", *LISTING).agg(
-            F.count("*").alias("requests"),
-            F.count_if(~F.equal_null("status", F.lit(OK))).alias("failures"),
-            F.zeroifnull(F.sum(F.octet_length("body"))).alias("bytes"),
+        pages = self._read_pages(union_by_name(map(self._listing, listed)), last.scan_id)
+
+        # Children land first, so that a sync never sees a parent without them.
+        replies = self._read_children(pages, last.scan_id) if ACTIVITY in entities else {}
+        for group in grouped(listed, lambda entity: entity.landed_in):
+            replies[group[0].landed_in] = pages.where(F.col("entity").isin(names_of(group)))
+        landed = [self._land(table, rows, last) for table, rows in replies.items()]
+
+        return (
+            union_by_name(landed)
+            .groupBy("run_no", "landed_in", *LISTING)
+            .agg(
+                F.count("*").alias("requests"),
+                F.count_if(~F.equal_null("status", F.lit(OK))).alias("failures"),
+                F.zeroifnull(F.sum(F.octet_length("body"))).alias("bytes"),
+            )
         )
 
     def _listing(self, entity: Entity) -> DataFrame:
@@ -76,41 +86,37 @@ class Extract:
         if entity.feeds:
             params["filter[feed]"] = ",".join(entity.feeds)
         if entity.incremental:
-            target = self.warehouse.ensure_target(entity).read()
+            target = self.warehouse.target_or_empty(entity).read()
             sources = read_marks(sources, {entity: target}, self.look_back)
             params |= {"sort": "updated-at", "filter[updated-at][from]": api_time("read_from")}
         return _requests(sources, entity, F.lit(self.client.url_of(entity.endpoint)), params)
 
-    def _read_children(self, pages: DataFrame) -> dict[str, DataFrame]:
+    def _read_children(self, pages: DataFrame, last_scan: int) -> dict[str, DataFrame]:
         parents = pages.where(F.col("entity").isin(APPLICATION.name, CANDIDATE.name))
         fields = related_links(*APPLICATION_LINKS, ACTIVITY.relationship)
         records = read_records(parents.where(F.col("status") == OK), fields)
         links = materialize(records.select(*LISTING, *fields))
 
-        candidates = links.where(F.col("entity") == CANDIDATE.name)
-        lists = candidates.select("source", "activities_link").dropna().distinct()
         pairs = ", ".join(f"'{kind}', {name}_link" for name, kind in APPLICATION_LINKS.items())
-        singles = (
-            links.where(F.col("entity") == APPLICATION.name)
-            .selectExpr("source", f"stack({len(APPLICATION_LINKS)}, {pairs}) AS (entity, url)")
-            .dropna()
-            .distinct()
+        singles = links.where(F.col("entity") == APPLICATION.name).selectExpr(
+            "source", f"stack({len(APPLICATION_LINKS)}, {pairs}) AS (entity, url)"
+        )
+        lists = links.where(F.col("entity") == CANDIDATE.name).select("source", "activities_link")
+        activities = _requests(
+            lists.dropna().distinct(), ACTIVITY, F.col("activities_link"), ACTIVITY.params
         )
         return {
-            "link_responses": materialize(self.client.fetch(singles)),
-            "activity_pages": self._read_pages(
-                _requests(lists, ACTIVITY, F.col("activities_link"), dict(ACTIVITY.params))
-            ),
+            "link_responses": materialize(self.client.fetch(singles.dropna().distinct())),
+            "activity_pages": self._read_pages(activities, last_scan),
         }
 
-    def _read_pages(self, listings: DataFrame) -> DataFrame:
+    def _read_pages(self, listings: DataFrame, last_scan: int) -> DataFrame:
         """Every attempt at every page of some listings."""
-        last_scan = max(self._greatest(table, "scan_id") for table in PAGE_TABLES)
-        listings = materialize(listings.withColumn("scan_id", _ids_after(last_scan)))
+        listings = materialize(listings.withColumn("scan_id", _numbers_after(last_scan)))
         first = self._fetch_pages(listings.withColumn("page", F.lit(1)))
         counts = open_replies(first.where(F.col("status") == OK)).where("page_count > 1")
         longer = listings.where("paged").join(counts.select("scan_id", "page_count"), "scan_id")
-        others = longer.selectExpr("* EXCEPT (page_count)", "explode(sequence(2, page_count)) AS page")
+        others = longer.withColumn("page", F.expr("explode(sequence(2, page_count))"))
         return first.unionByName(self._fetch_pages(others))
 
     def _fetch_pages(self, requests: DataFrame) -> DataFrame:
@@ -118,25 +124,30 @@ class Extract:
         params = F.expr(f"if(paged, map_concat(params, {paging}), params)")
         return materialize(self.client.fetch(requests.withColumn("params", params)))
 
-    def _land(self, table: str, replies: DataFrame, run_no: int) -> None:
+    def _land(self, table: str, replies: DataFrame, last: Row) -> DataFrame:
+        replies = replies.withColumns({"run_no": F.lit(last.run_no + 1), "landed_in": F.lit(table)})
         columns = self.landing.columns(table)
-        rows = replies.withColumns(
-            {columns[0]: _ids_after(self._greatest(table, columns[0])), "run_no": F.lit(run_no)}
-        )
+        rows = replies.withColumn(columns[0], _numbers_after(last.row_id))
         if "status" not in columns:
-            # A page table has no status, so a failure is landed as the API's error object.
-            error = "to_json(struct(array(struct(string(status) AS status, body AS detail)) AS errors))"
-            rows = rows.withColumn("body", F.expr(f"if(status <> {OK}, {error}, body)"))
+            # A table of pages has no status, so a failure lands as an error object.
+            rows = rows.withColumn("body", F.expr(f"if(status <> {OK}, {_ERROR_BODY}, body)"))
         rows.select(columns).write.parquet(self.landing.path(table), mode="append")
-
-    def _greatest(self, table: str, column: str) -> int:
-        if not self.landing.has(table):
-            return 0
-        return self.landing.read(table).agg(F.max(column)).first()[0] or 0
-
-
-def _requests(rows: DataFrame, entity: Entity, url: Column, params: dict) -> DataFrame:
-    entries: Sequence[Column] = [F.lit(part) for pair in params.items() for part in pair]
+        return replies
+
+    def _last_numbers(self) -> Row:
+        """The greatest ``row_id``, ``run_no`` and ``scan_id`` that any landed table has used."""
+        names = ("row_id", "run_no", "scan_id")
+        used = [self.landing.spark.range(1).selectExpr(*(f"0 AS {name}" for name in names))]
+        for table in filter(self.landing.has, (*PAGE_TABLES, "link_responses")):
+            rows = self.landing.read(table)
+            used.append(rows.withColumnRenamed(rows.columns[0], "row_id"))
+        return union_by_name(used).agg(*(F.max(name).alias(name) for name in names)).first()
+
+
+def _requests(
+    rows: DataFrame, entity: Entity, url: Column, params: Mapping[str, Column | str]
+) -> DataFrame:
+    entries = [F.lit(part) for pair in params.items() for part in pair]
     return rows.select(
         "source",
         F.lit(entity.name).alias("entity"),
@@ -146,5 +157,5 @@ def _requests(rows: DataFrame, entity: Entity, url: Column, params: dict) -> Dat
     )
 
 
-def _ids_after(last: int) -> Column:
+def _numbers_after(last: int) -> Column:
     return F.monotonically_increasing_id() + (last + 1)

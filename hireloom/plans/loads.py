@@ -25,10 +25,10 @@ from hireloom.functions.times import instant
 from hireloom.operators.marks import LISTING, read_marks
 from hireloom.operators.merge import match_keys
 from hireloom.plans.changes import DEFAULT_RUN_TIME
-from hireloom.plans.refresh import StoppedError, stack_targets
+from hireloom.plans.refresh import StoppedError
 from hireloom.plans.sync import Sync
 from hireloom.sources.folder import DataFolder
-from hireloom.storage.warehouse import Warehouse, open_folders
+from hireloom.storage.warehouse import Warehouse, open_folders, stack_targets
 
 
 def sync_full(
@@ -40,7 +40,7 @@ def sync_full(
     """Sync all eleven entities; count the keys inserted, updated and now stored, per source."""
     sync = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
     result = sync.run("FULL")
-    stored = _stored(sync.warehouse, *result.merges)
+    stored = sync.warehouse.stacked(*result.merges)
     ids = stored.groupBy(LISTING).agg(F.count_distinct("id").alias("target_ids"))
     return result.counts.join(ids, LISTING)
 
@@ -65,8 +65,8 @@ def sync_facts(
 ) -> DataFrame:
     """Sync jobs, applications and candidates with their children, and list every key written."""
     merges = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time).run("FACT").merges
-    changes = stack_targets((entity, merge.changes) for entity, merge in merges.items())
-    before = stack_targets((entity, merge.before) for entity, merge in merges.items())
+    changes = stack_targets({entity: merge.changes for entity, merge in merges.items()})
+    before = stack_targets({entity: merge.before for entity, merge in merges.items()})
     key = ["entity", *KEY]
     return match_keys(changes, before, key, key).select(*key, "action", "updated_at")
 
@@ -130,7 +130,7 @@ def first_load(
     """Fill a new warehouse with the facts since the horizon; show what each source now has."""
     warehouse = Warehouse(spark, warehouse_dir)
     Sync(DataFolder(spark, data_dir), warehouse, run_time).run_entities(*FACTS)
-    updated = _stored(warehouse, *FACTS).withColumn("updated", instant("updated_at"))
+    updated = warehouse.stacked(*FACTS).withColumn("updated", instant("updated_at"))
     return updated.groupBy(LISTING).agg(
         F.count("*").alias("target_rows"),
         F.min("updated").alias("oldest_update"),
@@ -198,7 +198,3 @@ def sync_restart(
 def _sync_one(sync: Sync, entity: Entity) -> DataFrame:
     sync.run_entities(entity)
     return sync.warehouse.target(entity).read()
-
-
-def _stored(warehouse: Warehouse, *entities: Entity) -> DataFrame:
-    return stack_targets((entity, warehouse.target(entity).read()) for entity in entities)

@@ -130,8 +130,8 @@ PARTIAL_REFRESH_OUTCOMES = f"""
                    SELECT source FROM {scans("activity_pages")} WHERE NOT complete)) AS whole
         FROM {scans("fact_pages")} JOIN {ACTIVE} USING (source) GROUP BY source, entity),
     merged AS (
-        SELECT source, entity, {tally("known IS NULL")} AS inserted, {tally("known")} AS overwritten,
-               max(updated) AS newest
+        SELECT source, entity, {tally("known IS NULL")} AS inserted,
+               {tally("known")} AS overwritten, max(updated) AS newest
         FROM {_WINNERS} JOIN pairs USING (source, entity)
         LEFT JOIN {_KNOWN} USING (entity, source, id)
         WHERE whole GROUP BY ALL),

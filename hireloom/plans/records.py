@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.entities import (
-    APPLICATION,
-    CANDIDATE,
-    attributes,
-    related_ids,
-    related_links,
-)
+from hireloom.entities import APPLICATION, CANDIDATE, attributes, related_ids, related_links
 from hireloom.functions.json_values import STRICT_JSON
 from hireloom.functions.leaves import leaf_values
 from hireloom.functions.text import number
 from hireloom.functions.times import instant
 from hireloom.operators.joins import lookup
-from hireloom.operators.ordering import sort_groups
+from hireloom.operators.ordering import number_rows
 from hireloom.operators.versions import keep_greatest
 from hireloom.sources.folder import LISTING_TABLES, PAGE_TABLES, DataFolder
 from hireloom.sources.links import LINK, replay_attempts
@@ -64,12 +58,15 @@ def tolerant_scan(
     A rejected page is ``recovered`` if its scan has a sound page of the same number.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    opened = open_replies(data.all_landed(PAGE_TABLES), _RECORD_MEMBERS)
-    opened = materialize(opened.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
-    records = explode_records(opened.drop("body", "reason"), _RECORD_MEMBERS)
-    run_together(
-        spark, [partial(warehouse.table("records").replace, records), partial(warehouse.reject, opened)]
+    pages = data.all_landed(PAGE_TABLES)
+    # A second pass that only checks the pages is cheaper than keeping all records in between.
+    checked = open_replies(pages).selectExpr(
+        "* EXCEPT (body, records)", "if(reason IS NULL, NULL, body) AS body"
     )
+    records = read_records(pages, _RECORD_MEMBERS)
+    store_records = partial(warehouse.table("records").replace, records)
+    opened, _ = run_together(spark, [partial(materialize, checked), store_records])
+    warehouse.reject(opened)
 
     slot = ["landed_in", *SCAN, "page"]
     sound = opened.where("reason IS NULL").select(slot).distinct().withColumn("found", F.lit(True))
@@ -88,8 +85,9 @@ def link_fetch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 def page_limit(spark: SparkSession, data_dir: str, max_pages: int = PREVIEW_PAGES) -> DataFrame:
     """Preview each application scan: the records of its first pages, as last fetched."""
     fields = attributes("created_at")
-    pages = DataFolder(spark, data_dir).pages(APPLICATION).where(F.col("page").between(1, max_pages))
-    sound = open_replies(pages, fields).where("reason IS NULL")
+    pages = DataFolder(spark, data_dir).pages(APPLICATION)
+    first_pages = pages.where(F.col("page").between(1, max_pages))
+    sound = open_replies(first_pages, fields).where("reason IS NULL")
     slot = ["source", "scan_id", "page"]
     latest = keep_greatest(sound.select(*slot, *PAGE_ORDER, "records"), slot, PAGE_ORDER)
     return explode_records(latest, fields).select(*slot, "position", "id", *fields)
@@ -113,8 +111,8 @@ def relationship_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     members = records.selectExpr(*owner, "explode(members) AS (relationship, member)")
     # Given a list type, from_json reads a lone object as a list of one.
     related = F.from_json("member.data", "array<struct<type: string, id: string>>", STRICT_JSON)
-    keys = members.select(*owner, "relationship", F.inline(related).alias("related_type", "related_id"))
-    return keys.where("related_id IS NOT NULL").distinct()
+    keys = F.inline(related).alias("related_type", "related_id")
+    return members.select(*owner, "relationship", keys).where("related_id IS NOT NULL").distinct()
 
 
 def activity_expand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +142,5 @@ def updated_order(spark: SparkSession, data_dir: str) -> DataFrame:
         *FETCH_ORDER, "source", "entity", "id", instant("updated_at").alias("updated_at")
     )
     order = [F.asc_nulls_last("updated_at"), F.expr("try_cast(id AS bigint)"), *FETCH_ORDER]
-    feed = sort_groups(records, ["source", "entity"], order).with_row_number("seq").rows
+    feed = number_rows(records, ["source", "entity"], order).withColumnRenamed("row_number", "seq")
     return feed.select("page_id", "position", "source", "entity", "id", "updated_at", "seq")

@@ -94,7 +94,7 @@ CANDIDATE_ACTIVITIES = f"""
 
 CHANGE_SEQUENCE = f"""
     SELECT page_id, position, source, entity, id, updated AS updated_at,
-           row_number() OVER (PARTITION BY source, entity
-                              ORDER BY updated NULLS LAST, id::BIGINT, fetched_at, page_id, position)
-           AS seq
+           row_number() OVER (
+               PARTITION BY source, entity
+               ORDER BY updated NULLS LAST, id::BIGINT, fetched_at, page_id, position) AS seq
     FROM {FACT_RECORDS}"""

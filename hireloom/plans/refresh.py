@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.entities import APPLICATION, CANDIDATE, KEY, MODES, Entity, names_of
-from hireloom.functions.times import instant
+from hireloom.entities import APPLICATION, CANDIDATE, KEY, MODES, Entity, grouped, names_of
+from hireloom.functions.times import instant, utc_now
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.merge import Merge, match_keys, merge_into
 from hireloom.operators.versions import keep_greatest
-from hireloom.sources.folder import DataFolder
 from hireloom.storage.table import MissingTableError
 from hireloom.storage.warehouse import Warehouse, open_folders
 
@@ -51,11 +50,19 @@ def staged_changes(staged: DataFrame, *entities: Entity) -> DataFrame:
     return keep_greatest(rows, target.key, order).drop("fetch_order")
 
 
-def merge_entity(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> Merge:
-    """Upsert one row per key into an entity's target."""
+def merge_entity(
+    warehouse: Warehouse, entity: Entity, changes: DataFrame, *, only_newer: bool = False
+) -> Merge:
+    """Upsert one row per key into an entity's target; with ``only_newer``, never back in time."""
     key = entity.target.key
-    count_by = [column for column in key if column != "id"]
-    merge = merge_into(warehouse.target(entity), changes, key, count_by, F.expr(_ID_BLOCK))
+    merge = merge_into(
+        warehouse.target(entity),
+        changes,
+        key,
+        if_ahead_by=[instant("updated_at")] if only_newer else (),
+        count_by=key[:-1],
+        cluster_by=F.expr(_ID_BLOCK),
+    )
     logger.info("%s: " + COUNTS_MESSAGE, entity.target.name, merge.inserted, merge.updated)
     return merge
 
@@ -64,6 +71,8 @@ def refresh(
     warehouse: Warehouse,
     staged: DataFrame,
     entities: Sequence[Entity],
+    *,
+    keep_newer: bool = False,
     should_stop: Callable[[Merges], bool] | None = None,
 ) -> Merges:
     """Merge the staged rows of some entities into their targets.
@@ -73,29 +82,40 @@ def refresh(
     the merged records would never be read again.
 
     Args:
+        keep_newer: Whether a stored fact is overwritten only by a later version of it.
         should_stop: Is asked, with the merges so far, before the children and before the parents.
 
     Returns:
         One merge per target, under the first of the entities that share it.
     """
-    sharing = {e.target: [other for other in entities if other.target is e.target] for e in entities}
-    leads = [group[0] for group in sharing.values()]
-    exists = run_together(warehouse.spark, [warehouse.target(entity).exists for entity in leads])
-    if absent := [entity.target.name for entity, found in zip(leads, exists) if not found]:
+    sharing = {group[0]: group for group in grouped(entities, lambda entity: entity.target)}
+    exist = run_together(warehouse.spark, [warehouse.target(entity).exists for entity in sharing])
+    if absent := [entity.target.name for entity, found in zip(sharing, exist) if not found]:
         raise MissingTableError(f"Nothing was merged, for lack of {', '.join(absent)}")
 
     def merge(entity: Entity) -> Merge:
-        return merge_entity(warehouse, entity, staged_changes(staged, *sharing[entity.target]))
+        changes = staged_changes(staged, *sharing[entity])
+        only_newer = keep_newer and entity.incremental
+        return merge_entity(warehouse, entity, changes, only_newer=only_newer)
 
-    parents = {entity.parent for entity in entities}
+    parents = [entity for entity in sharing if any(child.parent is entity for child in entities)]
     merges: dict[Entity, Merge] = {}
-    for wave in ([e for e in leads if e not in parents], [e for e in leads if e in parents]):
+    for wave in ([entity for entity in sharing if entity not in parents], parents):
         if wave and should_stop and should_stop(merges):
             raise StoppedError(f"Stopped before merging {', '.join(names_of(wave))}")
         merges.update(zip(wave, run_together(warehouse.spark, [partial(merge, e) for e in wave])))
     return merges
 
 
+def logged_refresh(warehouse: Warehouse, staged: DataFrame, entities: Sequence[Entity]) -> Merges:
+    """:func:`refresh` as a run of its own, with a row in the run log however it ends."""
+    start = utc_now()
+    with warehouse.failures_logged(start):
+        merges = refresh(warehouse, staged, entities)
+    warehouse.log_run("SUCCESS", counts_message(merges), start)
+    return merges
+
+
 def counts_message(merges: Merges) -> str:
     done = merges.values()
     return COUNTS_MESSAGE % (sum(m.inserted for m in done), sum(m.updated for m in done))
@@ -111,18 +131,10 @@ def counts_by_source(spark: SparkSession, merges: Merges) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, _COUNTS_SCHEMA))
 
 
-def stack_targets(targets: Iterable[tuple[Entity, DataFrame]]) -> DataFrame:
-    """The rows of several targets as one relation, each tagged with its ``entity``."""
-    return union_by_name(
-        rows if entity.target.shared else rows.withColumn("entity", F.lit(entity.name))
-        for entity, rows in targets
-    )
-
-
 def refresh_all(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge all staged facts and children, and report the counts of each entity and in total."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    merges = refresh(warehouse, data.read("staged_rows"), MODES["FACT"])
+    merges = logged_refresh(warehouse, data.read("staged_rows"), MODES["FACT"])
     per_entity = union_by_name(
         warehouse.target(entity)
         .read()
@@ -156,16 +168,17 @@ def merge_narrow_view(
     return warehouse.target(CANDIDATE).read()
 
 
-def key_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A dry run of :func:`refresh_all`: what would happen to each staged key.
 
     ``goes_back`` warns that the merge would replace a row by an older version of it.
     """
-    data, entities, key = DataFolder(spark, data_dir), MODES["FACT"], ["entity", *KEY]
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    entities, key = MODES["FACT"], ["entity", *KEY]
     latest = F.max(instant("updated_at"))
     staged = data.read("staged_rows").where(F.col("entity").isin(names_of(entities)))
     changes = staged.groupBy(key).agg(latest.alias("staged"))
-    targets = stack_targets((entity, data.stored(entity)) for entity in entities)
+    targets = warehouse.stacked(*entities)
     return match_keys(changes, targets, key, key, latest.alias("stored")).selectExpr(
         *key, "action", "target_rows", "coalesce(staged < stored, false) AS goes_back"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,18 +12,18 @@ from hireloom.concurrency import run_together
 from hireloom.entities import APPLICATION, CANDIDATE, KEY
 from hireloom.functions.json_values import string_list
 from hireloom.functions.text import present
-from hireloom.functions.times import instant
+from hireloom.functions.times import instant, utc_now
 from hireloom.operators.conform import target_rows
-from hireloom.operators.joins import lookup
+from hireloom.operators.joins import lookup, union_by_name
 from hireloom.operators.marks import HORIZON, is_due, listings, of_listings, read_marks
-from hireloom.operators.merge import ahead_of, match_keys
+from hireloom.operators.merge import match_keys
 from hireloom.operators.sizing import broadcast_if_small
 from hireloom.operators.versions import current_rows, keep_greatest
 from hireloom.plans.changes import DEFAULT_RUN_TIME, version_order
 from hireloom.plans.refresh import COUNTS_MESSAGE, merge_entity
 from hireloom.sources.pages import FETCH_ORDER, read_records
-from hireloom.storage.scratch import materialize
-from hireloom.storage.warehouse import open_folders
+from hireloom.storage.scratch import materialize, spooled
+from hireloom.storage.warehouse import open_folders, open_warehouse
 
 
 def sync_run_by_run(
@@ -42,10 +42,10 @@ def sync_run_by_run(
         Per delivery and source, the ``mark`` it met and its ids ``inserted``, ``updated`` and
         ``skipped``.
     """
-    start = datetime.now(timezone.utc)
+    start = utc_now()
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     with warehouse.failures_logged(start):
-        sources, before = data.active_sources(), warehouse.ensure_target(APPLICATION).read()
+        sources, before = data.active_sources(), warehouse.target_or_empty(APPLICATION).read()
         first_marks = read_marks(sources, {APPLICATION: before})
         pages = of_listings(data.pages(APPLICATION), first_marks, sources)
         records = read_records(pages, APPLICATION.target.fields)
@@ -54,29 +54,27 @@ def sync_run_by_run(
         offered = _with_marks(materialize(offered.withColumn("updated", instant("updated_at"))))
 
         final = keep_greatest(offered.where("loaded"), KEY, ["run_no"])
-        counts, _ = run_together(
-            spark,
-            [
-                partial(materialize, _count_by_run(offered, before)),
-                partial(merge_entity, warehouse, APPLICATION, final.select(*APPLICATION.target.columns)),
-            ],
-        )
-
-    runs = data.read(APPLICATION.landed_in).select("run_no")
-    totals = [F.zeroifnull(F.sum(column)) for column in ("inserted", "updated")]
-    outcomes = (
-        runs.unionByName(counts, allowMissingColumns=True)
-        .groupBy("run_no")
-        .agg(F.format_string(f"Delivery %d. {COUNTS_MESSAGE}", "run_no", *totals).alias("log_message"))
-    )
-    warehouse.log_runs(outcomes.withColumn("log_type", F.lit("SUCCESS")), start)
+        changes = final.select(*APPLICATION.target.columns)
+        count = partial(materialize, _count_by_run(offered, before))
+        merge = partial(merge_entity, warehouse, APPLICATION, changes)
+        counts, _ = run_together(spark, [count, merge])
+    warehouse.log_runs(_outcomes(data.read(APPLICATION.landed_in), counts), start)
     return counts
 
 
+def _outcomes(pages: DataFrame, counts: DataFrame) -> DataFrame:
+    """A log entry for each delivery, even for one that brought no application."""
+    totals = [F.zeroifnull(F.sum(column)) for column in ("inserted", "updated")]
+    message = F.format_string(f"Delivery %d. {COUNTS_MESSAGE}", "run_no", *totals)
+    deliveries = union_by_name([pages.select("run_no"), counts]).groupBy("run_no")
+    return deliveries.agg(F.lit("SUCCESS").alias("log_type"), message.alias("log_message"))
+
+
 def _with_marks(offered: DataFrame) -> DataFrame:
     """Add the ``mark`` that each row's delivery meets, and whether the row is ``loaded``."""
     deliveries = offered.groupBy("source", "run_no", "read_from").agg(F.max("updated").alias("top"))
-    earlier = Window.partitionBy("source").orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("source").orderBy("run_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest("read_from", F.max("top").over(earlier))
     marks = materialize(deliveries.select("source", "run_no", mark.alias("mark")))
     marked = lookup(offered, broadcast_if_small(marks), ["source", "run_no"], "inner")
@@ -106,12 +104,12 @@ def full_reload(
     Unlike the sync, this overwrites a key only with a strictly later version.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    sources, target = data.active_sources(), warehouse.ensure_target(APPLICATION)
+    sources, target = data.active_sources(), warehouse.target_or_empty(APPLICATION)
     pages = of_listings(data.pages(APPLICATION), listings(sources, [APPLICATION]), sources)
     records = read_records(pages, APPLICATION.target.fields).where(is_due([APPLICATION], HORIZON))
     rows = target_rows(records, APPLICATION, run_time, *FETCH_ORDER)
-    winners = keep_greatest(rows, KEY, version_order()).drop(*FETCH_ORDER)
-    merge_entity(warehouse, APPLICATION, ahead_of(winners, target.read(), KEY, [instant("updated_at")]))
+    with spooled(keep_greatest(rows, KEY, version_order()).drop(*FETCH_ORDER)) as winners:
+        merge_entity(warehouse, APPLICATION, winners, only_newer=True)
     return target.read()
 
 
@@ -119,12 +117,13 @@ def target_cleanup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the candidates as a typed table with one row per key and real nulls."""
-    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    current = current_rows(data.stored(CANDIDATE), KEY, (), F.count("*").alias("former_rows"))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    stored = warehouse.read(CANDIDATE.target)
+    current = current_rows(stored, KEY, (), F.count("*").alias("former_rows"))
     typed = current.select(
         *KEY,
-        *(instant(column).alias(column) for column in ("created_at", "updated_at")),
-        *(present(column).alias(column) for column in ("first_name", "last_name", "email", "phone")),
+        *(instant(name).alias(name) for name in ("created_at", "updated_at")),
+        *(present(name).alias(name) for name in ("first_name", "last_name", "email", "phone")),
         string_list("tags").alias("tags"),
         present("country").alias("country"),
         "former_rows",

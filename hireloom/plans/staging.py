@@ -59,7 +59,7 @@ def stage_all_fields(
 ) -> DataFrame:
     """Stage a fact's changed records with every field they have, each under its dotted path."""
     sources, fields = data.active_sources(), entity.target.fields
-    marks = read_marks(sources, {entity: warehouse.ensure_target(entity).read()})
+    marks = read_marks(sources, {entity: warehouse.target_or_empty(entity).read()})
     records = read_leaves(of_listings(data.pages(entity), marks, sources), leaf_values, fields)
     declared = ["id", *fields.values()]
     others = F.map_filter("leaves", lambda path, _: ~path.isin(declared)).alias("leaves")
@@ -106,8 +106,8 @@ def stage_applications(
     """Stage the changed applications in full; return their distinct versions as target rows."""
     flat = stage_all_fields(*open_folders(spark, data_dir, warehouse_dir), APPLICATION, run_time)
     target = APPLICATION.target
-    columns = [f"{quoted(target.fields.get(column, column))} AS {column}" for column in target.columns]
-    return flat.selectExpr(*columns).distinct()
+    paths = [quoted(target.fields.get(column, column)) for column in target.columns]
+    return flat.selectExpr(*paths).toDF(*target.columns).distinct()
 
 
 def staging_reset(
@@ -156,7 +156,7 @@ def staging_overwrite(
     )
     last_runs = batches.groupBy("source").agg(F.max("run_no").alias("run_no"))
     final = lookup(batches, last_runs, ["source", "run_no"], "left_semi").drop("run_no")
-    warehouse.staging.replace_partitions(by_partition(final.withColumn("entity", F.lit(ACTIVITY.name))))
+    warehouse.staging.replace_partitions(_as_staging(final, ACTIVITY))
     return staged(warehouse.staging.read(), ACTIVITY)
 
 
@@ -164,8 +164,8 @@ def staging_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """Store staged jobs per source with differing columns, and offer them as one view."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     jobs = staged(data.read("staged_rows"), JOB)
-    view = union_by_name([no_rows(spark, jobs.schema), *store_per_source(jobs, warehouse, JOB_VIEW)])
-    view.createOrReplaceTempView(JOB_VIEW)
+    tables = store_per_source(jobs, warehouse, JOB_VIEW)
+    union_by_name([no_rows(spark, jobs.schema), *tables]).createOrReplaceTempView(JOB_VIEW)
     return spark.table(JOB_VIEW)
 
 
@@ -205,8 +205,11 @@ def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_staged(data: DataFolder, warehouse: Warehouse, entity: Entity) -> None:
-    rows = staged(data.read("staged_rows"), entity).withColumn("entity", F.lit(entity.name))
-    warehouse.staging.replace(by_partition(rows))
+    warehouse.staging.replace(_as_staging(staged(data.read("staged_rows"), entity), entity))
+
+
+def _as_staging(rows: DataFrame, entity: Entity) -> DataFrame:
+    return by_partition(rows.withColumn("entity", F.lit(entity.name)))
 
 
 def _active_records(data: DataFolder, entity: Entity, links: Sequence[str] = ()) -> DataFrame:

@@ -41,7 +41,8 @@ STAGED_JOBS = f"""
 APPENDED_JOBS = f"""
     {STAGED_JOBS}
     UNION ALL
-    SELECT DISTINCT {JOB_ROW} FROM {FACT_RECORDS} JOIN {ACTIVE} USING (source) WHERE entity = 'job'"""
+    SELECT DISTINCT {JOB_ROW}
+    FROM {FACT_RECORDS} JOIN {ACTIVE} USING (source) WHERE entity = 'job'"""
 
 OVERWRITTEN_ACTIVITIES = f"""
     WITH batches AS (

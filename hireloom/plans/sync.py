@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.entities import ACTIVITY, CANDIDATE, STAGE, Entity, entities_of
+from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, STAGE, Entity, entities_of, grouped
+from hireloom.functions.times import utc_now
 from hireloom.operators.marks import LISTING, listings, of_listings, read_marks
 from hireloom.operators.scans import summarize_scans
 from hireloom.plans.changes import latest_stage_changes, scan_changes, stages_of, staging_rows
@@ -24,10 +26,6 @@ from hireloom.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _now() -> datetime:
-    return datetime.now(timezone.utc)
-
-
 @dataclass(frozen=True)
 class SyncResult:
     """What a sync did.
@@ -40,8 +38,8 @@ class SyncResult:
 
     merges: Merges
     counts: DataFrame
-    extraction: DataFrame | None = None
-    held_back: Sequence[str] = ()
+    extraction: DataFrame | None
+    held_back: Sequence[str]
 
     @property
     def log_type(self) -> str:
@@ -67,7 +65,7 @@ class Sync:
 
     data: DataFolder
     warehouse: Warehouse
-    run_time: datetime = field(default_factory=_now)
+    run_time: datetime = field(default_factory=utc_now)
     look_back: timedelta = timedelta()
     hold_back_incomplete: bool = False
     should_stop: Callable[[Merges], bool] | None = None
@@ -77,97 +75,102 @@ class Sync:
         return self.run_entities(*entities_of(mode))
 
     def run_entities(self, *entities: Entity) -> SyncResult:
-        """Sync some entities. However the run ends, it adds one row to the run log."""
-        start, warehouse = _now(), self.warehouse
+        """Sync some entities. However the run ends, it adds one row to the run log.
+
+        Dimensions and facts are loaded side by side. If one of the two fails, the other is still
+        merged before the error is logged and raised.
+        """
+        start, warehouse = utc_now(), self.warehouse
         with warehouse.failures_logged(start):
-            result = self._load(entities)
-        run_together(
-            warehouse.spark,
-            [
-                partial(warehouse.log_run, result.log_type, result.message, start),
-                partial(warehouse.log_counts, result.counts, start),
-            ],
-        )
+            result = self._load_all(entities)
+        log_run = partial(warehouse.log_run, result.log_type, result.message, start)
+        log_counts = partial(warehouse.log_counts, result.counts, start)
+        run_together(warehouse.spark, [log_run, log_counts])
         logger.info("%s: %s", result.log_type, result.message)
         return result
 
-    def _load(self, entities: Sequence[Entity]) -> SyncResult:
+    def _load_all(self, entities: Sequence[Entity]) -> SyncResult:
         spark, warehouse = self.warehouse.spark, self.warehouse
-        listed = list(dict.fromkeys(entity.parent or entity for entity in entities))
-        one_per_target = {entity.target: entity for entity in (*entities, *listed)}.values()
         warehouse.reset_staging()
-        run_together(spark, [partial(warehouse.ensure_target, e) for e in one_per_target])
-
-        extraction = self._check_extraction(listed) if self.hold_back_incomplete else None
-        by_table = {e.landed_in: [o for o in listed if o.landed_in == e.landed_in] for e in listed}
-        steps = [partial(self._stage, group, entities, extraction) for group in by_table.values()]
-        run_together(spark, steps)
-
-        merges = refresh(warehouse, warehouse.staging.read(), entities, self.should_stop)
-        counts = counts_by_source(spark, merges)
-        if extraction is None:
-            return SyncResult(merges, counts)
-        failed = extraction.where("NOT complete").collect()
-        return SyncResult(merges, counts, extraction, sorted(f"{r.source}/{r.entity}" for r in failed))
-
-    def _check_extraction(self, listed: Sequence[Entity]) -> DataFrame:
-        """Whether all scans are complete, for each active source and entity that has pages."""
-        checked = [*listed, ACTIVITY] if CANDIDATE in listed else listed
-        sources = self.data.active_sources()
-        pages = self.data.all_landed(sorted({entity.landed_in for entity in checked}))
-        scans = summarize_scans(open_replies(of_listings(pages, listings(sources, checked), sources)))
-        charged = scans.selectExpr(
-            "source",
-            f"entity <> '{ACTIVITY.name}' AS listed",
-            f"if(listed, entity, '{CANDIDATE.name}') AS entity",
-            "complete",
-        )
-        outcome = charged.groupBy(LISTING).agg({"complete": "min", "listed": "max"})
-        outcome = outcome.where("`max(listed)`").selectExpr(*LISTING, "`min(complete)` AS complete")
-        return materialize(outcome)
-
-    def _stage(
-        self, listed: Sequence[Entity], loaded: Sequence[Entity], extraction: DataFrame | None
-    ) -> None:
-        """Parse the pages of one landing table once, and stage everything that comes of them."""
-        first = listed[0]
-        children = [entity for entity in loaded if entity.parent in listed]
-        links = [child.relationship for child in children]
-        wanted = self._wanted(listed, extraction)
-        scan = scan_changes(self.data, self.data.pages(*listed), listed, wanted, links)
-        with cached(scan):
+        by_target = grouped([*entities, *_listed(entities)], lambda entity: entity.target)
+        run_together(spark, [partial(warehouse.target_or_empty, group[0]) for group in by_target])
+
+        extraction, held_back = None, []
+        if self.hold_back_incomplete:
+            extraction = materialize(check_extraction(self.data, _listed(entities)))
+            failed = extraction.where("NOT complete").collect()
+            held_back = sorted(f"{row.source}/{row.entity}" for row in failed)
+
+        by_table = grouped(entities, lambda entity: (entity.parent or entity).landed_in)
+        loads = run_together(spark, [partial(self._load, group, extraction) for group in by_table])
+        merges = {entity: merge for load in loads for entity, merge in load.items()}
+        return SyncResult(merges, counts_by_source(spark, merges), extraction, held_back)
+
+    def _load(self, entities: Sequence[Entity], extraction: DataFrame | None) -> Merges:
+        """Parse one landing table once, stage all that comes of it, and merge that."""
+        listed = _listed(entities)
+        wanted = self._wanted(listed)
+        if extraction is not None:
+            wanted = wanted.join(extraction.where("complete"), LISTING, "left_semi")
+        links = [entity.relationship for entity in entities if entity.parent]
+        pages = self.data.pages(*listed)
+        with cached(scan_changes(self.data, pages, listed, wanted, links)) as scan:
             self.warehouse.reject(scan)
-            records = scan.where("reason IS NULL")
-            stage_child = {STAGE: self._stage_stages, ACTIVITY: self._stage_activities}
-            steps = [partial(stage_child[child], records) for child in children]
-            if first.target.shared:
-                steps.append(partial(self._append, records, first))
-            else:
-                own = [entity for entity in listed if entity in loaded]
-                steps += [partial(self._append, records.where(f"entity = '{e.name}'"), e) for e in own]
-            run_together(self.warehouse.spark, steps)
-
-    def _wanted(self, listed: Sequence[Entity], extraction: DataFrame | None) -> DataFrame:
+            run_together(self.warehouse.spark, [partial(self._stage, e, scan) for e in entities])
+        return refresh(
+            self.warehouse,
+            self.warehouse.staging.read(),
+            entities,
+            keep_newer=bool(self.look_back),
+            should_stop=self.should_stop,
+        )
+
+    def _wanted(self, listed: Sequence[Entity]) -> DataFrame:
         sources = self.data.active_sources().drop("sort_order")
-        if listed[0].incremental:
-            targets = {entity: self.warehouse.target(entity).read() for entity in listed}
-            wanted = read_marks(sources, targets, self.look_back).drop("mark", "undated_rows")
+        if not listed[0].incremental:
+            return listings(sources, listed)
+        targets = {entity: self.warehouse.target(entity).read() for entity in listed}
+        return read_marks(sources, targets, self.look_back).drop("mark", "undated_rows")
+
+    def _stage(self, entity: Entity, scan: DataFrame) -> None:
+        def stage(records: DataFrame) -> None:
+            self.warehouse.stage(staging_rows(records, entity, self.run_time))
+
+        if entity is STAGE:
+            stage(stages_of(_records(scan, APPLICATION), self.data.landed(STAGE.landed_in)))
+        elif entity is ACTIVITY:
+            pages, wanted = self.data.pages(ACTIVITY), self._wanted([ACTIVITY])
+            with cached(scan_changes(self.data, pages, [ACTIVITY], wanted)) as activities:
+                self.warehouse.reject(activities)
+                stage(latest_stage_changes(_records(scan, CANDIDATE), activities))
         else:
-            wanted = listings(sources, listed)
-        if extraction is None:
-            return wanted
-        return wanted.join(extraction.where("complete"), LISTING, "left_semi")
-
-    def _stage_stages(self, records: DataFrame) -> None:
-        applications = records.where(f"entity = '{STAGE.parent.name}'")
-        self._append(stages_of(applications, self.data.landed(STAGE.landed_in)), STAGE)
-
-    def _stage_activities(self, records: DataFrame) -> None:
-        candidates = records.where(f"entity = '{ACTIVITY.parent.name}'")
-        wanted = self._wanted([ACTIVITY], None)
-        with cached(scan_changes(self.data, self.data.pages(ACTIVITY), [ACTIVITY], wanted)) as scan:
-            self.warehouse.reject(scan)
-            self._append(latest_stage_changes(candidates, scan), ACTIVITY)
+            stage(_records(scan, entity))
+
 
-    def _append(self, records: DataFrame, entity: Entity) -> None:
-        self.warehouse.stage(staging_rows(records, entity, self.run_time))
+def check_extraction(data: DataFolder, listed: Sequence[Entity]) -> DataFrame:
+    """Whether all scans are ``complete``, for each active source and entity that has pages.
+
+    A gap in a source's activities counts against its candidates.
+    """
+    checked = [*listed, ACTIVITY] if CANDIDATE in listed else listed
+    sources = data.active_sources()
+    pages = data.all_landed(sorted({entity.landed_in for entity in checked}))
+    scans = summarize_scans(open_replies(of_listings(pages, listings(sources, checked), sources)))
+    is_own = F.col("entity") != ACTIVITY.name
+    charged_to = F.when(is_own, F.col("entity")).otherwise(CANDIDATE.name)
+    return (
+        scans.select("source", charged_to.alias("entity"), "complete", is_own.alias("own"))
+        .groupBy(LISTING)
+        .agg(F.bool_and("complete").alias("complete"), F.bool_or("own").alias("has_pages"))
+        .where("has_pages")
+        .drop("has_pages")
+    )
+
+
+def _listed(entities: Sequence[Entity]) -> list[Entity]:
+    """The entities whose listings have to be read to load these."""
+    return list(dict.fromkeys(entity.parent or entity for entity in entities))
+
+
+def _records(scan: DataFrame, entity: Entity) -> DataFrame:
+    return scan.where(F.isnull("reason") & (F.col("entity") == entity.name))

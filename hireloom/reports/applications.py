@@ -9,32 +9,61 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom import entities
 from hireloom.concurrency import run_together
-from hireloom.entities import APPLICATION, KEY, attributes, related_ids, related_links
+from hireloom.entities import (
+    ACTIVITY,
+    APPLICATION,
+    CANDIDATE,
+    IS_STAGE_CHANGE,
+    JOB,
+    KEY,
+    attributes,
+    related_ids,
+    related_links,
+)
 from hireloom.functions.json_values import STRICT_JSON, blank_if_falsy
 from hireloom.functions.text import clean_name, full_name, number, present
 from hireloom.functions.times import instant
 from hireloom.operators.joins import lookup
 from hireloom.operators.ordering import sort_groups
 from hireloom.operators.versions import keep_greatest
-from hireloom.plans.changes import STAGE_CHANGE
 from hireloom.reports.lookups import describe, enrich, is_rejected
 from hireloom.sources.folder import DataFolder, text_schema
 from hireloom.sources.links import follow_link
 from hireloom.sources.pages import FETCH_ORDER, read_records, records_and_rejects
 from hireloom.storage.scratch import cached
-from hireloom.storage.warehouse import open_folders
+from hireloom.storage.warehouse import Warehouse, open_folders, open_warehouse
 
 REPORT_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
-REPORTED_ATTRIBUTES = ("created-at", "updated-at", "rejected-at", "changed-stage-at", "referring-site")
-
-_WIDE_COLUMNS = (
-    *("source", "id", "country", "created_at", "referring_site"),
-    *("candidate_id", "first_name", "last_name", "candidate_tags"),
-    *("job_id", "job_title", "job_human_status", "job_created_at"),
-    *("department_name", "role_name", "location_name", "user_name"),
-    *("stage_name", "stage_type", "reject_reason", "stage_change_user"),
+REPORTED_ATTRIBUTES = (
+    "created-at",
+    "updated-at",
+    "rejected-at",
+    "changed-stage-at",
+    "referring-site",
+)
+WIDE_COLUMNS = (
+    "source",
+    "id",
+    "country",
+    "created_at",
+    "referring_site",
+    "candidate_id",
+    "first_name",
+    "last_name",
+    "candidate_tags",
+    "job_id",
+    "job_title",
+    "job_human_status",
+    "job_created_at",
+    "department_name",
+    "role_name",
+    "location_name",
+    "user_name",
+    "stage_name",
+    "stage_type",
+    "reject_reason",
+    "stage_change_user",
 )
 
 
@@ -49,15 +78,14 @@ def application_report(
     The report is built from landed replies alone, so it needs no sync.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    table = warehouse.table("application_report")
     fields = attributes("created_at") | related_links("candidate")
     answer = {"candidate_id": "id"} | attributes("first_name", "last_name")
-    name = clean_name(full_name(F.col("first_name"), F.col("last_name")))
+    name = clean_name(full_name(F.col("first_name"), F.col("last_name"))).alias("candidate-name")
     with cached(records_and_rejects(data.pages(APPLICATION), fields)) as scan:
         recent = _last_fetched(scan, fields).where(instant("created_at") >= since)
-        report = follow_link(recent, "candidate_link", data.landed("link_responses"), answer).select(
-            "source", "job_application_id", "candidate_id", name.alias("candidate-name")
-        )
-        table = warehouse.table("application_report")
+        answered = follow_link(recent, "candidate_link", data.landed("link_responses"), answer)
+        report = answered.select("source", "job_application_id", "candidate_id", name)
         run_together(spark, [partial(table.replace, report), partial(warehouse.reject, scan)])
     return table.read().withColumnRenamed("candidate-name", "candidate_name")
 
@@ -68,7 +96,8 @@ def job_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     own = {"id": "id"} | attributes("title", "human_status", "created_at")
     answer = {f"job_{column}": path for column, path in own.items()}
     applications = _last_fetched(read_records(data.pages(APPLICATION), fields), fields)
-    return follow_link(applications, "job_link", data.landed("link_responses"), answer).drop("job_link")
+    answered = follow_link(applications, "job_link", data.landed("link_responses"), answer)
+    return answered.drop("job_link")
 
 
 def _last_fetched(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -89,9 +118,12 @@ def falsy_to_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "position", *KEY, *values)
 
 
-def candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_names(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The display name of :func:`application_report` for every candidate in the warehouse."""
-    candidates = DataFolder(spark, data_dir).current(entities.CANDIDATE, "first_name", "last_name")
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    candidates = warehouse.current(CANDIDATE, "first_name", "last_name")
     name = clean_name(full_name(present("first_name"), present("last_name")))
     return candidates.select(*KEY, name.alias("candidate_name"))
 
@@ -132,36 +164,30 @@ def application_wide_report(
 
     Names are joined to jobs and candidates first, so the applications pass through four joins.
     """
-    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    own = ("country", "created_at", "referring_site")
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     keys = ("candidate_id", "job_id", "stage_id", "reject_reason_id")
-    rows = describe(data, APPLICATION, "id", **{column: column for column in (*own, *keys)})
-    rows = enrich(rows, data, entities.REJECT_REASON, "reject_reason_id", reject_reason="name")
-    rows = enrich(rows, data, entities.STAGE, "stage_id", stage_name="name", stage_type="stage_type")
-    rows = lookup(rows, _candidate_details(data), ["source", "candidate_id"])
-    rows = lookup(rows, _job_details(data), ["source", "job_id"])
-    return warehouse.table("application_wide_report").replace(rows.selectExpr(*_WIDE_COLUMNS))
-
-
-def _job_details(data: DataFolder) -> DataFrame:
-    named = {
-        "department": entities.DEPARTMENT,
-        "role": entities.ROLE,
-        "location": entities.LOCATION,
-        "user": entities.USER,
-    }
+    rows = describe(warehouse, APPLICATION, "country", "created_at", "referring_site", *keys)
+    rows = enrich(rows, warehouse, "reject_reason_id", reject_reason="name")
+    rows = enrich(rows, warehouse, "stage_id", "stage_type", stage_name="name")
+    rows = lookup(rows, _candidate_details(warehouse), ["source", "candidate_id"])
+    rows = lookup(rows, _job_details(warehouse), ["source", "job_id"])
+    return warehouse.table("application_wide_report").replace(rows.selectExpr(*WIDE_COLUMNS))
+
+
+def _job_details(warehouse: Warehouse) -> DataFrame:
+    named = ("department", "role", "location", "user")
     own = {f"job_{column}": column for column in ("title", "human_status", "created_at")}
-    jobs = describe(data, entities.JOB, "job_id", **own, **{f"{n}_id": f"{n}_id" for n in named})
-    for name, entity in named.items():
-        jobs = enrich(jobs, data, entity, f"{name}_id", **{f"{name}_name": "name"})
-    return jobs
+    jobs = describe(warehouse, JOB, *(f"{name}_id" for name in named), **own)
+    for name in named:
+        jobs = enrich(jobs, warehouse, f"{name}_id", **{f"{name}_name": "name"})
+    return jobs.withColumnRenamed("id", "job_id")
 
 
-def _candidate_details(data: DataFolder) -> DataFrame:
+def _candidate_details(warehouse: Warehouse) -> DataFrame:
     """Names, tags and who last changed the stage. Activities may name a candidate not stored."""
     owner = ["source", "candidate_id"]
-    changes = data.current(entities.ACTIVITY, "candidate_id", "user_id", "code").where(STAGE_CHANGE)
+    changes = warehouse.current(ACTIVITY, "candidate_id", "user_id", "code").where(IS_STAGE_CHANGE)
     latest = keep_greatest(changes, owner, [number("id")]).select(*owner, "user_id")
-    movers = enrich(latest, data, entities.USER, "user_id", stage_change_user="name").drop("user_id")
-    names = {"first_name": "first_name", "last_name": "last_name", "candidate_tags": "tags"}
-    return describe(data, entities.CANDIDATE, "candidate_id", **names).join(movers, owner, "full")
+    movers = enrich(latest, warehouse, "user_id", stage_change_user="name").drop("user_id")
+    people = describe(warehouse, CANDIDATE, "first_name", "last_name", candidate_tags="tags")
+    return people.withColumnRenamed("id", "candidate_id").join(movers, owner, "full")

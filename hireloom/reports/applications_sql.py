@@ -29,7 +29,8 @@ def _display_name(first: str, last: str) -> str:
 
 def _unless_falsy(name: str) -> str:
     kind, text = f"json_type(record, {json_path(f'attributes.{name}')})", attribute(name)
-    falsy = f"{kind} <> 'VARCHAR' AND ({text} IN ('false', '[]', '{{}}') OR try_cast({text} AS DOUBLE) = 0)"
+    looks_falsy = f"{text} IN ('false', '[]', '{{}}') OR try_cast({text} AS DOUBLE) = 0"
+    falsy = f"{kind} <> 'VARCHAR' AND ({looks_falsy})"
     return f"if({falsy}, '', coalesce({text}, '')) AS {name.replace('-', '_')}"
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.entities import Entity
+from hireloom.entities import FOREIGN_KEYS, Entity
 from hireloom.functions.text import present
 from hireloom.functions.times import instant
 from hireloom.operators.joins import lookup
-from hireloom.sources.folder import DataFolder
+from hireloom.storage.warehouse import Warehouse
 
 HIRED = "hired"
 
@@ -18,15 +18,19 @@ def is_rejected() -> Column:
     return F.isnotnull(instant("rejected_at"))
 
 
-def describe(data: DataFolder, entity: Entity, id_as: str, /, **columns: str) -> DataFrame:
-    """An entity's current rows: ``source``, the id as ``id_as``, and ``new_name="column"`` pairs.
+def describe(warehouse: Warehouse, entity: Entity, /, *same: str, **renamed: str) -> DataFrame:
+    """``source``, ``id`` and some columns of an entity's current rows, with null for missing.
 
-    Missing values come out as null.
+    A column is named as it is, or as ``new_name="column"``.
     """
+    columns = {column: column for column in same} | renamed
     values = [present(column).alias(name) for name, column in columns.items()]
-    return data.current(entity, *columns.values()).select("source", F.expr(f"id AS {id_as}"), *values)
+    return warehouse.current(entity, *columns.values()).select("source", "id", *values)
 
 
-def enrich(rows: DataFrame, data: DataFolder, entity: Entity, via: str, /, **columns: str) -> DataFrame:
+def enrich(
+    rows: DataFrame, warehouse: Warehouse, via: str, /, *same: str, **renamed: str
+) -> DataFrame:
     """Add columns of the row that the foreign key ``via`` points to; null if there is none."""
-    return lookup(rows, describe(data, entity, via, **columns), ["source", via])
+    table = describe(warehouse, FOREIGN_KEYS[via], *same, **renamed)
+    return lookup(rows, table.withColumnRenamed("id", via), ["source", via])

@@ -7,40 +7,45 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.entities import APPLICATION, DEPARTMENT, JOB, KEY, REJECT_REASON, STAGE, USER, attributes
+from hireloom.entities import APPLICATION, IS_STAGE_CHANGE, KEY, attributes
 from hireloom.functions.text import number, present
 from hireloom.functions.times import MILLIS_PER_DAY, instant, millis_between, utc_date
 from hireloom.operators.joins import lookup
-from hireloom.operators.ordering import sort_groups
+from hireloom.operators.ordering import number_rows, sort_groups
 from hireloom.operators.versions import keep_greatest
-from hireloom.plans.changes import STAGE_CHANGE
 from hireloom.reports.lookups import HIRED, enrich, is_rejected
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import LINK
 from hireloom.sources.pages import FETCH_ORDER, read_records
+from hireloom.storage.warehouse import open_folders, open_warehouse
 
 BACKLOG_AS_OF = datetime(2024, 9, 30, tzinfo=timezone.utc)
 OVERDUE_AFTER = timedelta(days=30)
 TOP_REASONS = 3
 
+_DATES = ("created_at", "rejected_at", "changed_stage_at")
 
-def recruiting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def recruiting_funnel(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Applications and rejections by department and stage type, with each stage's share."""
-    data = DataFolder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     rows = (
-        data.current(APPLICATION, "job_id", "stage_id", "rejected_at")
+        warehouse.current(APPLICATION, "job_id", "stage_id", "rejected_at")
         .groupBy("source", "job_id", "stage_id")
         .agg(F.count("*").alias("applications"), F.count_if(is_rejected()).alias("rejected"))
     )
-    rows = enrich(rows, data, JOB, "job_id", department_id="department_id")
-    rows = enrich(rows, data, STAGE, "stage_id", stage_type="stage_type")
+    rows = enrich(rows, warehouse, "job_id", "department_id")
+    rows = enrich(rows, warehouse, "stage_id", "stage_type")
     department = ["source", "department_id"]
     steps = rows.groupBy(*department, "stage_type").agg(
         F.sum("applications").alias("applications"), F.sum("rejected").alias("rejected")
     )
     share = F.col("applications") / F.sum("applications").over(Window.partitionBy(department))
-    return enrich(steps, data, DEPARTMENT, "department_id", department_name="name").select(
-        *department, "stage_type", "department_name", "applications", "rejected", share.alias("share")
+    steps = steps.withColumn("share", share)
+    return enrich(steps, warehouse, "department_id", department_name="name").select(
+        *department, "stage_type", "department_name", "applications", "rejected", "share"
     )
 
 
@@ -51,30 +56,35 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fields = attributes("code", "created_at", "job_id", "stage_type")
     records = read_records(DataFolder(spark, data_dir).landed("activity_pages"), fields)
-    activity = [*LINK, "id"]
+    activity, path = [*LINK, "id"], [*LINK, "job_id"]
     entries = (
         keep_greatest(records.select(*activity, *fields, *FETCH_ORDER), activity, FETCH_ORDER)
-        .where(f"{STAGE_CHANGE} AND job_id IS NOT NULL AND stage_type IS NOT NULL")
-        .select(*LINK, "job_id", number("id").alias("id"), "stage_type", instant("created_at").alias("at"))
+        .where(f"{IS_STAGE_CHANGE} AND job_id IS NOT NULL AND stage_type IS NOT NULL")
+        .select(*path, number("id").alias("id"), "stage_type", instant("created_at").alias("at"))
     )
-    paths = sort_groups(entries, [*LINK, "job_id"], ["id"])
-    moves = paths.with_previous("before", "stage_type", "at").rows.where("before IS NOT NULL")
+    paired = sort_groups(entries, path, ["id"]).with_previous("before", "stage_type", "at").rows
     took = F.when(F.expr("at >= before.at"), millis_between("before.at", "at"))
-    return moves.groupBy(
-        "source", F.expr("before.stage_type AS from_stage"), F.expr("stage_type AS to_stage")
-    ).agg(
+    moves = paired.where("before IS NOT NULL").select(
+        "source",
+        F.col("before.stage_type").alias("from_stage"),
+        F.col("stage_type").alias("to_stage"),
+        took.alias("took"),
+    )
+    return moves.groupBy("source", "from_stage", "to_stage").agg(
         F.count("*").alias("moves"),
-        F.count(took).alias("timed_moves"),
-        (F.avg(took) / MILLIS_PER_DAY).alias("mean_days"),
+        F.count("took").alias("timed_moves"),
+        (F.avg("took") / MILLIS_PER_DAY).alias("mean_days"),
     )
 
 
-def top_reject_reasons(spark: SparkSession, data_dir: str, top: int = TOP_REASONS) -> DataFrame:
+def top_reject_reasons(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, top: int = TOP_REASONS
+) -> DataFrame:
     """The most frequent reject reasons of every job; reasons that tie all stay."""
-    data = DataFolder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     named = F.isnotnull(present("job_id")) & F.isnotnull(present("reject_reason_id"))
     counts = (
-        data.current(APPLICATION, "rejected_at", "job_id", "reject_reason_id")
+        warehouse.current(APPLICATION, "rejected_at", "job_id", "reject_reason_id")
         .where(named & is_rejected())
         .groupBy("source", "job_id", "reject_reason_id")
         .agg(F.count("*").alias("rejections"))
@@ -86,18 +96,21 @@ def top_reject_reasons(spark: SparkSession, data_dir: str, top: int = TOP_REASON
             "share": F.col("rejections") / F.sum("rejections").over(job),
         }
     ).where(F.col("reason_rank") <= top)
-    return enrich(ranked, data, REJECT_REASON, "reject_reason_id", reason="name").select(
+    return enrich(ranked, warehouse, "reject_reason_id", reason="name").select(
         "source", "job_id", "reject_reason_id", "reason", "rejections", "reason_rank", "share"
     )
 
 
 def recruiter_backlog(
-    spark: SparkSession, data_dir: str, as_of: datetime = BACKLOG_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = BACKLOG_AS_OF,
 ) -> DataFrame:
     """Each recruiter's open applications to published jobs, and how many have waited too long."""
-    data = DataFolder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     waiting = (
-        data.current(APPLICATION, "created_at", "rejected_at", "changed_stage_at", "job_id", "stage_id")
+        warehouse.current(APPLICATION, *_DATES, "job_id", "stage_id")
         .where(~is_rejected())
         .withColumn("since", F.coalesce(instant("changed_stage_at"), instant("created_at")))
         .groupBy("source", "job_id", "stage_id")
@@ -107,10 +120,10 @@ def recruiter_backlog(
             F.min("since").alias("since"),
         )
     )
-    rows = enrich(waiting, data, JOB, "job_id", status="human_status", user_id="user_id")
-    rows = enrich(rows.where("status = 'published'"), data, STAGE, "stage_id", stage="stage_type")
+    rows = enrich(waiting, warehouse, "job_id", "human_status", "user_id")
+    rows = enrich(rows.where("human_status = 'published'"), warehouse, "stage_id", "stage_type")
     backlog = (
-        rows.where(~F.equal_null("stage", F.lit(HIRED)))
+        rows.where(~F.equal_null("stage_type", F.lit(HIRED)))
         .groupBy("source", "user_id")
         .agg(
             F.sum("open").alias("open_applications"),
@@ -119,32 +132,28 @@ def recruiter_backlog(
             F.min("since").alias("waiting_since"),
         )
     )
-    return enrich(backlog, data, USER, "user_id", user_name="name").select(
+    return enrich(backlog, warehouse, "user_id", user_name="name").select(
         "source", "user_id", "user_name", "open_applications", "jobs", "overdue", "waiting_since"
     )
 
 
-def time_to_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_hire(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Mean and exact median days from application to hire, per country and quarter."""
-    data = DataFolder(spark, data_dir)
-    decided = instant("changed_stage_at")
-    timed = (
-        data.current(APPLICATION, "created_at", "rejected_at", "changed_stage_at", "stage_id")
-        .where(~is_rejected())
-        .select(
-            *KEY,
-            "stage_id",
-            utc_date(decided, "quarter").alias("quarter_start"),
-            millis_between(instant("created_at"), decided).alias("took"),
-        )
-        .where("took >= 0")
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    standing = warehouse.current(APPLICATION, *_DATES, "stage_id").where(~is_rejected())
+    staged = enrich(standing, warehouse, "stage_id", "stage_type")
+    hired = staged.where(F.col("stage_type") == HIRED)
+    decided, group = instant("changed_stage_at"), ["country", "quarter_start"]
+    hires = lookup(hired, data.read("cfg_sources"), ["source"]).select(
+        *KEY,
+        "country",
+        utc_date(decided, "quarter").alias("quarter_start"),
+        millis_between(instant("created_at"), decided).alias("took"),
     )
-    hires = enrich(timed, data, STAGE, "stage_id", stage="stage_type").where(F.col("stage") == HIRED)
-    group = ["country", "quarter_start"]
-    hires = lookup(hires, data.read("cfg_sources"), ["source"]).select(*group, "took", *KEY)
-    ranked = sort_groups(hires, group, ["took", *KEY]).with_row_number("rank", size="hires").rows
-    middle = F.expr("if(2 * rank BETWEEN hires AND hires + 2, took, NULL)")
-    return ranked.groupBy(*group, "hires").agg(
+    ranked = number_rows(hires.where("took >= 0"), group, ["took", *KEY])
+    middle = F.expr("if(2 * row_number BETWEEN group_rows AND group_rows + 2, took, NULL)")
+    return ranked.groupBy(group).agg(
+        F.count("*").alias("hires"),
         (F.avg("took") / MILLIS_PER_DAY).alias("mean_days"),
         (F.avg(middle) / MILLIS_PER_DAY).alias("median_days"),
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.entities import APPLICATION, STAGE
+from hireloom.entities import APPLICATION
 from hireloom.functions.text import folded, present
 from hireloom.functions.times import instant, utc_date
 from hireloom.reports.lookups import HIRED, enrich, is_rejected
-from hireloom.sources.folder import DataFolder
+from hireloom.storage.warehouse import open_warehouse
 
 FREQUENT_SHARE = 0.01
 
@@ -17,12 +17,14 @@ FREQUENT_SHARE = 0.01
 _SKETCH_BITS = 14
 
 
-def referring_site_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def referring_site_monthly(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Applications, rejections and hires per source, month and referring site."""
-    data = DataFolder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     group = ["source", "month_start", "site"]
     applications = (
-        data.current(APPLICATION, "created_at", "rejected_at", "referring_site", "stage_id")
+        warehouse.current(APPLICATION, "created_at", "rejected_at", "referring_site", "stage_id")
         .select(
             "source",
             "stage_id",
@@ -32,25 +34,29 @@ def referring_site_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("month_start IS NOT NULL")
     )
-    staged = enrich(applications, data, STAGE, "stage_id", stage="stage_type")
+    staged = enrich(applications, warehouse, "stage_id", "stage_type")
     return staged.groupBy(group).agg(
         F.count("*").alias("applications"),
         F.count_if("rejected").alias("rejected"),
-        F.count_if(~F.col("rejected") & (F.col("stage") == HIRED)).alias("hired"),
+        F.count_if(~F.col("rejected") & (F.col("stage_type") == HIRED)).alias("hired"),
     )
 
 
 def frequent_referring_sites(
-    spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    share: float = FREQUENT_SHARE,
 ) -> DataFrame:
     """The sites that bring at least ``share`` of all referred applications.
 
     Counting per site shrinks the rows before the shuffle, so exact counts cost no more than a
     sketch would.
     """
-    applications = DataFolder(spark, data_dir).current(APPLICATION, "referring_site")
     sites = (
-        applications.groupBy(folded("referring_site").alias("site"))
+        open_warehouse(spark, data_dir, warehouse_dir)
+        .current(APPLICATION, "referring_site")
+        .groupBy(folded("referring_site").alias("site"))
         .agg(F.count("*").alias("applications"))
         .where("site IS NOT NULL")
     )
@@ -58,14 +64,16 @@ def frequent_referring_sites(
     return sites.where(F.col("applications") / referred >= share)
 
 
-def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_applicants(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimated applicants per source and month, per source, and in all.
 
     The totals merge the monthly sketches, so someone who applies in two months counts once.
     """
     applications = (
-        DataFolder(spark, data_dir)
-        .stored(APPLICATION)
+        open_warehouse(spark, data_dir, warehouse_dir)
+        .read(APPLICATION.target)
         .select(
             "source",
             utc_date(instant("created_at"), "month").alias("month_start"),

@@ -121,13 +121,14 @@ class ApiClient:
                 replies = [
                     attempt
                     for request in batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
-                    for attempt in self._attempts(send, request, headers_for(request["source"]))
+                    for attempt in self.attempts(send, request, headers_for(request["source"]))
                 ]
                 yield pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
 
-    def _attempts(
+    def attempts(
         self, send: Transport, request: dict[str, Any], headers: Mapping[str, str]
     ) -> Iterator[dict[str, Any]]:
+        """Try one request until its reply is final or the attempts run out; yield each reply."""
         request = request | {"params": dict(request.get("params") or ())}
         own = request["url"].startswith(self.url_of(""))
         for attempt in range(1, self.max_attempts + 1):

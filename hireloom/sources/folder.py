@@ -12,7 +12,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hireloom.entities import MODES, Entity, names_of
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.sizing import spread
-from hireloom.operators.versions import current_rows
 from hireloom.storage.files import Location
 
 LISTING_TABLES = ("dim_pages", "fact_pages")
@@ -42,10 +41,16 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A folder in which each table is a Parquet file or folder named ``<table>.parquet``."""
+    """A folder in which each table is a Parquet file or folder named ``<table>.parquet``.
+
+    Attributes:
+        from_run: If given, replies of earlier deliveries are not read. A scheduled sync sets it,
+            so that its work follows the new deliveries and not all that has ever landed.
+    """
 
     spark: SparkSession
     root: str
+    from_run: int | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
@@ -67,6 +72,8 @@ class DataFolder:
     def landed(self, table: str) -> DataFrame:
         """Raw replies with ``landed_in``, in enough partitions for every core to parse some."""
         replies = self.read(table)
+        if self.from_run is not None:
+            replies = replies.where(F.col("run_no") >= self.from_run)
         return spread(replies, replies.columns[0]).withColumn("landed_in", F.lit(table))
 
     def all_landed(self, tables: Iterable[str]) -> DataFrame:
@@ -77,15 +84,6 @@ class DataFolder:
         (table,) = {entity.landed_in for entity in entities}
         return self.landed(table).where(F.col("entity").isin(names_of(entities)))
 
-    def stored(self, entity: Entity) -> DataFrame:
-        """All rows of an entity's target, repeated keys included."""
-        rows = self.read(entity.target.name)
-        return rows.where(F.col("entity") == entity.name) if entity.target.shared else rows
-
-    def current(self, entity: Entity, *columns: str) -> DataFrame:
-        """The key and some columns, or all, of the current rows of an entity's target."""
-        return current_rows(self.stored(entity), entity.target.key, columns)
-
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """A table of replies as a stream of the files that land in it."""
         path = self.path(table)

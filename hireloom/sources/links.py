@@ -29,9 +29,10 @@ def usable_replies(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame
     """One row per sound reply with status 200, with the ``id`` and ``fields`` of its record."""
     opened = open_replies(responses.where(F.col("status") == OK), fields, expect_lists=False)
     sound = opened.where("reason IS NULL").selectExpr(
-        *LINK, *REPLY_ORDER, "slice(records, -1, 1) AS records"
+        "* EXCEPT (run_no, status, body, reason, page_count, records)",
+        "slice(records, -1, 1) AS records",
     )
-    return explode_records(sound, fields, keep_empty=True).drop("position")
+    return explode_records(sound, fields, keep_empty=True).drop("position", "landed_in")
 
 
 def link_answers(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:

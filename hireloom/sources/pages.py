@@ -23,7 +23,6 @@ PAGE_ORDER = ("fetched_at", "page_id")
 FETCH_ORDER = (*PAGE_ORDER, "position")
 
 _LIST_PATHS = frozenset({"attributes.tags"})
-_OPTIONS = STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
 
 
 def open_replies(
@@ -46,25 +45,25 @@ def open_replies(
     types = types or {}
     wanted = {path: types.get(column, "string") for column, path in (fields or {}).items()}
     record = _struct_of({"id": "string", **wanted})
-    usual, other = _envelope(f"array<{record}>"), _envelope(record)
-    if expect_lists:
-        data = f"coalesce(_parsed.reply.data, {_as_list(f'{other}.reply.data')})"
-    else:
-        usual, other = other, usual
-        data = f"coalesce({_as_list('_parsed.reply.data')}, {other}.reply.data)"
-    whole = f"{_is_whole('_parsed')} OR {_is_whole(_envelope(None))}"
-
-    parsed = _with_value(replies, "_parsed", usual)
-    checked = _with_value(parsed, "_found", f"if({whole}, struct({data} AS data), NULL)")
-    return checked.selectExpr(
-        "* EXCEPT (_parsed, _found)",
-        """CASE WHEN _found.data IS NOT NULL THEN NULL
-                WHEN _found IS NOT NULL THEN 'no_data'
-                WHEN body <> '' THEN 'malformed'
-                ELSE 'empty' END AS reason""",
-        """CASE WHEN _found.data IS NOT NULL
-                THEN try_cast(_parsed.reply.meta.`page-count` AS int) END AS page_count""",
-        "_found.data AS records",
+    shapes = {"_as_list": f"array<{record}>", "_as_single": record}
+    usual, other = shapes if expect_lists else reversed(shapes)
+    parsed = replies.selectExpr("*", f"{_parse_body(shapes[usual])} AS {usual}").selectExpr(
+        "*",
+        f"if({_reply(usual)}.data IS NULL, {_parse_body(shapes[other])}, NULL) AS {other}",
+        f"if({_fits(usual)}, NULL, {_parse_body()}) AS _as_anything",
+    )
+
+    whole = f"({_fits(usual)} OR {_fits('_as_anything')})"
+    listed, single = f"{_reply('_as_list')}.data", f"{_reply('_as_single')}.data"
+    sound = f"({whole} AND ({listed} IS NOT NULL OR {single} IS NOT NULL))"
+    verdict = f"""struct(
+        CASE WHEN {sound} THEN NULL WHEN {whole} THEN 'no_data'
+             WHEN body <> '' THEN 'malformed' ELSE 'empty' END AS reason,
+        if({sound}, try_cast({_reply(usual)}.meta.`page-count` AS int), NULL) AS page_count,
+        if({sound}, coalesce({listed}, array({single})), NULL) AS records)"""
+    # Filters cannot be pushed through a generator, so they do not make Spark parse a second time.
+    return parsed.selectExpr(
+        "* EXCEPT (_as_list, _as_single, _as_anything)", f"inline(array({verdict}))"
     )
 
 
@@ -75,16 +74,9 @@ def explode_records(
 
     With ``keep_empty`` a reply without records gives one row, in which all of these are null.
     """
-    fields = {"id": "id", **(fields or {})}
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    rows = opened.selectExpr("* EXCEPT (records)", f"{explode}(records) AS (_index, _record)")
-    rows = rows.selectExpr(
-        "* EXCEPT (_index, _record)",
-        "_index + 1 AS position",
-        *(f"_record.{_nested(path)} AS {quoted(column)}" for column, path in fields.items()),
-    )
-    lists = [column for column, path in fields.items() if path in _LIST_PATHS]
-    return rows.withColumns({column: plain_list(F.col(quoted(column))) for column in lists})
+    rows = opened.selectExpr("* EXCEPT (records)", f"{explode}(records) AS (_index, _item)")
+    return _select_fields(rows, "_item", fields)
 
 
 def read_records(
@@ -98,7 +90,8 @@ def read_records(
 
 def records_and_rejects(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """:func:`read_records`, plus one row with ``reason`` and ``body`` for each unsound page."""
-    opened = open_replies(pages, fields).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+    unsound_body = F.expr("if(reason IS NULL, NULL, body)")
+    opened = open_replies(pages, fields).withColumn("body", unsound_body)
     rows = explode_records(opened, fields, keep_empty=True)
     return rows.where("id IS NOT NULL OR reason IS NOT NULL")
 
@@ -111,11 +104,25 @@ def read_leaves(
     ``leaves`` is one of the functions of :mod:`hireloom.functions.leaves`.
     """
     sound = open_replies(pages, fields).where("reason IS NULL")
-    records = F.zip_with(
-        "records", leaves(F.col("body")), lambda record, found: record.withField("_leaves", found)
+    rows = sound.withColumn("leaves", leaves(F.col("body"))).selectExpr(
+        "* EXCEPT (body, reason, records, leaves)",
+        "posexplode(arrays_zip(records, leaves)) AS (_index, _item)",
     )
-    opened = sound.withColumn("records", records).drop("body", "reason")
-    return explode_records(opened, {**(fields or {}), "leaves": "_leaves"})
+    return _select_fields(rows, "_item.records", fields, "_item.leaves")
+
+
+def _select_fields(
+    rows: DataFrame, record: str, fields: Mapping[str, str] | None, *more: str
+) -> DataFrame:
+    fields = {"id": "id", **(fields or {})}
+    rows = rows.selectExpr(
+        "* EXCEPT (_index, _item)",
+        "_index + 1 AS position",
+        *(f"{record}.{_nested(path)} AS {quoted(column)}" for column, path in fields.items()),
+        *more,
+    )
+    lists = {name: plain_list(F.col(name)) for name, path in fields.items() if path in _LIST_PATHS}
+    return rows.withColumns(lists) if lists else rows
 
 
 def _struct_of(types: Mapping[str, str]) -> str:
@@ -135,27 +142,25 @@ def _nested(path: str) -> str:
     return ".".join(map(quoted, path.split(".")))
 
 
-def _envelope(data: str | None) -> str:
-    """SQL that parses ``body`` with ``data`` of the given type; with none, it only checks syntax.
+def _parse_body(data_type: str | None = None) -> str:
+    """SQL that parses ``body`` as an envelope with ``data`` of the given type, or as any object.
 
-    from_json ignores whatever follows the first JSON value. The body is therefore put inside
-    another object, whose member ``ended`` is reached only if nothing follows.
+    from_json ignores whatever follows the first JSON value. The body is therefore read as the
+    first of a pair, whose second half is found in its place only if nothing is amiss before it.
     """
-    reply = f"data: {data}, meta: struct<`page-count`: string>" if data else "errors: string"
-    schema = f"reply struct<{reply}>, ended boolean, misfit string"
-    options = ", ".join(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
-    wrapped = """concat('{"reply":', body, ',"ended":true}')"""
-    return f"from_json({wrapped}, '{schema}', map({options}))"
-
-
-def _as_list(record: str) -> str:
-    return f"if({record} IS NULL, NULL, array({record}))"
+    members = f"data: {data_type}, meta: struct<`page-count`: string>, " if data_type else ""
+    envelope = f"struct<{members}_end: string>"
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
+    entries = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    paired = """concat('{"pair":[', body, ',{"_end":""}]}')"""
+    return f"from_json({paired}, 'pair array<{envelope}>, misfit string', map({entries}))"
 
 
-def _is_whole(envelope: str) -> str:
-    return f"({envelope}.ended AND {envelope}.misfit IS NULL AND {envelope}.reply IS NOT NULL)"
+def _reply(parsed: str) -> str:
+    return f"get({parsed}.pair, 0)"
 
 
-def _with_value(rows: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a costly column. Behind a generator, filters on it cannot make Spark compute it twice."""
-    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
+def _fits(parsed: str) -> str:
+    """SQL for whether the body was one JSON object, with members of the declared shapes."""
+    ended = f"get({parsed}.pair, 1)._end = ''"
+    return f"({parsed}.misfit IS NULL AND {_reply(parsed)} IS NOT NULL AND {ended})"

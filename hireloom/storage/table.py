@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from threading import Lock
 from uuid import uuid4
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hireloom.functions.text import quoted
 from hireloom.storage.files import Location, path_of
 
 
@@ -31,17 +32,23 @@ class MissingTableError(LookupError):
 class Version:
     """A table at one time. ``batch`` is the last streaming batch that was appended to it."""
 
-    number: int
     schema: StructType
-    paths: tuple[str, ...] = ()
+    partition_by: Sequence[str] = ()
+    paths: Sequence[str] = ()
+    number: int = 0
     batch: int = -1
 
+    @property
+    def is_stored(self) -> bool:
+        return self.number > 0 or bool(self.paths)
+
 
 class Table:
     """A stored table, with one writing application at a time.
 
     Args:
-        partition_by: Columns that get a folder per value.
+        partition_by: Text columns, never null, that get a folder per value when the table is
+            created or replaced.
         base: Existing Parquet data that is the table's content until it is first changed. It is
             only ever read, and files of it that no change touches are never copied.
     """
@@ -55,14 +62,24 @@ class Table:
     ):
         self.spark = spark
         self.path = Location(spark, path).qualified()
-        self.partition_by = tuple(partition_by)
+        self._partition_by = tuple(partition_by)
         self._base = base
         self._versions = Location(spark, f"{self.path}/versions")
         self._append_lock = Lock()
 
+    def or_empty(self, schema: StructType) -> Table:
+        """This table, taken to be empty if it is absent. Nothing is stored until it is written."""
+        if not self.exists():
+            self._base_version = Version(schema.toNullable(), self._partition_by)
+        return self
+
     def exists(self) -> bool:
         return self._latest() is not None
 
+    def was_changed(self) -> bool:
+        """Whether the table is anything but its base."""
+        return self._versions.last_name("*.json") is not None
+
     def version(self) -> Version:
         version = self._latest()
         if version is None:
@@ -75,94 +92,97 @@ class Table:
         if not version.paths:
             return no_rows(self.spark, version.schema)
         reader = self.spark.read.schema(version.schema)
-        if not self.partition_by:
+        if not version.partition_by:
             return reader.parquet(*version.paths)
         rows = reader.option("basePath", f"{self.path}/data").parquet(*version.paths)
-        return rows.to(version.schema)
+        # Spark puts rows with '' in the folder for null.
+        restored = rows.fillna("", list(version.partition_by))
+        return restored.selectExpr(*map(quoted, version.schema.names))
+
+    def files(self, version: Version) -> list[str]:
+        """The data files that a version needs."""
+        return [path_of(uri) for uri in self.read(version).inputFiles()] if version.paths else []
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows and columns; return what it then holds."""
-        before = self._latest_or_blank()
-        version = Version(before.number + 1, rows.schema.toNullable(), (self._write(rows),))
-        return self.read(self._publish(version))
+        number = self._latest_or_blank().number + 1
+        written = self._write(rows, self._partition_by)
+        self._publish(replace(written, number=number))
+        return self.read(written)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add rows, and any columns that are new; return the added rows as stored.
+    def append(self, rows: DataFrame, batch: int | None = None) -> Version:
+        """Add rows, and any columns that are new. A repeated streaming ``batch`` adds nothing.
 
-        A streaming ``batch`` that has been appended before adds nothing.
+        Returns:
+            The added rows alone, in the form that :meth:`read` takes.
         """
-        if batch is not None and batch <= self._latest_or_blank().batch:
-            return no_rows(self.spark, rows.schema)
-        folder = self._write(rows)
+        before = self._latest_or_blank()
+        if batch is not None and batch <= before.batch:
+            return replace(before, paths=())
+        written = self._write(rows, before.partition_by)
         with self._append_lock:
             before = self._latest_or_blank()
-            self._succeed(before, rows.schema, [*before.paths, folder], batch)
-        return self.read(Version(0, rows.schema.toNullable(), (folder,)))
+            before = before if batch is None else replace(before, batch=batch)
+            self._succeed(before, before.paths, written)
+        return written
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and keep the others."""
-        if not self.partition_by:
+        before = self._latest_or_blank()
+        if not before.partition_by:
             raise ValueError(f"The table at {self.path} has no partitions")
-        before, folder = self._latest_or_blank(), self._write(rows)
-        written = Version(0, rows.schema.toNullable(), (folder,))
-        replaced = {self._partition_of(file) for file in self.files(written)}
-        kept = [file for file in self.files(before) if self._partition_of(file) not in replaced]
-        self._succeed(before, rows.schema, [*sorted(set(map(posixpath.dirname, kept))), folder])
+
+        def partition_of(file: str) -> tuple[str, ...]:
+            return tuple(file.split("/")[-1 - len(before.partition_by) : -1])
+
+        written = self._write(rows, before.partition_by)
+        replaced = set(map(partition_of, self.files(written)))
+        kept = [file for file in self.files(before) if partition_of(file) not in replaced]
+        self._succeed(before, sorted(set(map(posixpath.dirname, kept))), written)
 
     def replace_files(self, before: Version, files: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some files of ``before``, which must still be the latest."""
         kept = sorted(set(self.files(before)) - set(files))
-        self._succeed(before, before.schema, [*kept, self._write(rows)])
+        self._succeed(before, kept, self._write(rows, before.partition_by))
 
     def truncate(self, schema: StructType | None = None) -> None:
-        """Leave the table with its columns and no rows. With a ``schema``, create it if needed."""
+        """Leave the table with its columns, plus those of ``schema``, and no rows."""
         before = self._latest_or_blank() if schema else self.version()
-        self._succeed(before, schema or before.schema, [])
-
-    def files(self, version: Version) -> list[str]:
-        return [path_of(uri) for uri in self.read(version).inputFiles()] if version.paths else []
+        self._succeed(before, [], Version(schema or before.schema))
 
     def _latest(self) -> Version | None:
         name = self._versions.last_name("*.json")
         if name is None:
             return self._base_version
         stored = json.loads((self._versions / name).read_text())
-        schema = StructType.fromJson(stored["schema"])
-        return Version(stored["number"], schema, tuple(stored["paths"]), stored["batch"])
+        return Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _latest_or_blank(self) -> Version:
-        return self._latest() or Version(0, StructType())
+        return self._latest() or Version(StructType(), self._partition_by)
 
     @cached_property
     def _base_version(self) -> Version | None:
-        if self._base is None or not Location(self.spark, self._base).exists():
+        base = self._base and Location(self.spark, self._base)
+        if not base or not base.exists():
             return None
         rows = self.spark.read.parquet(self._base)
-        folders = {posixpath.basename(posixpath.dirname(uri)) for uri in rows.inputFiles()}
-        if self.partition_by or any("=" in folder for folder in folders):
+        if self._partition_by or base.last_name("*=*"):
             # Values that live in folder names would be lost when files are read one by one.
-            return Version(0, rows.schema, (self._write(rows),))
-        return Version(0, rows.schema, (Location(self.spark, self._base).qualified(),))
+            return self._write(rows, self._partition_by)
+        return Version(rows.schema, paths=[base.qualified()])
 
-    def _partition_of(self, file: str) -> tuple[str, ...]:
-        return tuple(file.split("/")[-1 - len(self.partition_by) : -1])
-
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> Version:
         folder = f"{self.path}/data/_write=w{uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
-        return folder
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        return Version(rows.schema.toNullable(), partition_by, [folder])
 
-    def _succeed(
-        self, before: Version, schema: StructType, paths: Sequence[str], batch: int | None = None
-    ) -> None:
-        schema = _with_columns(before.schema, schema.toNullable())
-        batch = before.batch if batch is None else batch
-        self._publish(Version(before.number + 1, schema, tuple(paths), batch))
+    def _succeed(self, before: Version, kept: Sequence[str], written: Version) -> None:
+        schema, paths = _with_columns(before.schema, written.schema), [*kept, *written.paths]
+        self._publish(replace(before, schema=schema, paths=paths, number=before.number + 1))
 
-    def _publish(self, version: Version) -> Version:
+    def _publish(self, version: Version) -> None:
         stored = vars(version) | {"schema": version.schema.jsonValue()}
         (self._versions / f"{version.number:012d}.json").publish_text(json.dumps(stored))
-        return version
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

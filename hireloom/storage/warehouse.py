@@ -1,30 +1,45 @@
-"""The tables that the jobs write: targets, staging, rejects, logs and reports."""
+"""The tables that the jobs keep: targets, staging, rejects, logs and reports."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.entities import MODES, Entity, fields_of
-from hireloom.functions.times import audit_stamp_of
-from hireloom.operators.joins import unseen
+from hireloom.entities import MODES, Entity, Target, fields_of
+from hireloom.functions.times import audit_stamp_of, utc_now
+from hireloom.operators.joins import union_by_name, unseen
+from hireloom.operators.versions import current_rows
 from hireloom.sources.folder import DataFolder, text_schema
 from hireloom.storage.scratch import new_folder
 from hireloom.storage.table import Table
 
 STAGING_PARTITIONS = ("entity", "source")
-STAGING_COLUMNS = (
-    *("id", "source", "entity"),
+
+_STAGING_COLUMNS = (
+    "id",
+    "source",
+    "entity",
     *fields_of(MODES["FULL"]),
-    *("country", "creation_dtm", "fetch_order"),
+    "country",
+    "creation_dtm",
+    "fetch_order",
 )
-REJECT_COLUMNS = (
-    *("landed_in", "page_id", "run_no", "scan_id", "source", "entity"),
-    *("url", "page", "fetched_at", "reason", "body"),
+_REJECT_COLUMNS = (
+    "landed_in",
+    "page_id",
+    "run_no",
+    "scan_id",
+    "source",
+    "entity",
+    "url",
+    "page",
+    "fetched_at",
+    "reason",
+    "body",
 )
 
 
@@ -52,15 +67,30 @@ class Warehouse:
         return self._tables[name]
 
     def target(self, entity: Entity) -> Table:
-        name = entity.target.name
-        return self.table(name, base=self._exported.path(name) if self._exported else None)
-
-    def ensure_target(self, entity: Entity) -> Table:
-        """An entity's target, created empty if it is absent. An unreadable one raises."""
-        table = self.target(entity)
-        if not table.exists():
-            table.truncate(text_schema(entity.target.columns))
-        return table
+        return self._target_table(entity.target)
+
+    def target_or_empty(self, entity: Entity) -> Table:
+        """An entity's target, which counts as empty if it is absent. An unreadable one raises."""
+        return self.target(entity).or_empty(text_schema(entity.target.columns))
+
+    def read(self, target: Target) -> DataFrame:
+        """All rows of a target as it now stands, repeated keys included."""
+        table = self._target_table(target)
+        if self._exported and not table.was_changed():
+            return self._exported.read(target.name)
+        return table.read()
+
+    def current(self, entity: Entity, *columns: str) -> DataFrame:
+        """The key and some columns, or all, of an entity's current rows."""
+        rows = self.read(entity.target)
+        if entity.target.shared:
+            rows = rows.where(F.col("entity") == entity.name)
+        return current_rows(rows, entity.target.key, columns)
+
+    def stacked(self, *entities: Entity) -> DataFrame:
+        """The targets of some entities as one relation; see :func:`stack_targets`."""
+        one_each = {entity.target: entity for entity in entities}
+        return stack_targets({entity: self.read(target) for target, entity in one_each.items()})
 
     @property
     def staging(self) -> Table:
@@ -71,7 +101,7 @@ class Warehouse:
         self.staging.append(by_partition(rows))
 
     def reset_staging(self) -> None:
-        self.staging.truncate(text_schema(STAGING_COLUMNS))
+        self.staging.truncate(text_schema(_STAGING_COLUMNS))
 
     @property
     def rejects(self) -> Table:
@@ -80,7 +110,7 @@ class Warehouse:
 
     def reject(self, opened: DataFrame) -> None:
         """Set the unsound among some opened pages aside, unless an earlier run has done so."""
-        unsound = opened.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
+        unsound = opened.where("reason IS NOT NULL").selectExpr(*_REJECT_COLUMNS)
         if self.rejects.exists():
             unsound = unseen(unsound, self.rejects.read(), ["landed_in", "page_id"])
         self.rejects.append(unsound.hint("rebalance"))
@@ -91,20 +121,19 @@ class Warehouse:
 
     def log_runs(self, outcomes: DataFrame, start: datetime) -> None:
         """Log runs that end now, each given by its ``log_type`` and ``log_message``."""
-        end = audit_stamp_of(datetime.now(timezone.utc))
-        self.run_log.append(
-            outcomes.selectExpr(
-                f"'{end}' AS log_dtm",
-                "*",
-                f"'{audit_stamp_of(start)}' AS start_dtm",
-                f"'{end}' AS end_dtm",
-            )
-        )
+        began, ended = audit_stamp_of(start), audit_stamp_of(utc_now())
+        times = f"'{began}' AS start_dtm", f"'{ended}' AS end_dtm"
+        self.run_log.append(outcomes.selectExpr(f"'{ended}' AS log_dtm", "*", *times))
 
     def log_run(self, log_type: str, message: str, start: datetime) -> None:
         outcome = F.lit(log_type).alias("log_type"), F.lit(message).alias("log_message")
         self.log_runs(self.spark.range(1, numPartitions=1).select(*outcome), start)
 
+    def log_counts(self, counts: DataFrame, start: datetime) -> None:
+        """Keep a run's counts per source and entity; ``start_dtm`` ties them to the run log."""
+        stamped = counts.withColumn("start_dtm", F.lit(audit_stamp_of(start)))
+        self.table("merge_log").append(stamped.coalesce(1))
+
     @contextmanager
     def failures_logged(self, start: datetime) -> Iterator[None]:
         """Log any error of the block as a failed run, and let it through."""
@@ -114,10 +143,16 @@ class Warehouse:
             self.log_run("ERROR", f"{type(error).__name__}: {error}", start)
             raise
 
-    def log_counts(self, counts: DataFrame, start: datetime) -> None:
-        """Keep a run's counts per source and entity; ``start_dtm`` ties them to the run log."""
-        stamped = counts.withColumn("start_dtm", F.lit(audit_stamp_of(start)))
-        self.table("merge_log").append(stamped.coalesce(1))
+    def _target_table(self, target: Target) -> Table:
+        return self.table(target.name, base=self._exported and self._exported.path(target.name))
+
+
+def stack_targets(rows: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Rows of several targets as one relation, each tagged with its ``entity``."""
+    return union_by_name(
+        own if entity.target.shared else own.withColumn("entity", F.lit(entity.name))
+        for entity, own in rows.items()
+    )
 
 
 def by_partition(rows: DataFrame) -> DataFrame:
@@ -125,9 +160,13 @@ def by_partition(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *STAGING_PARTITIONS)
 
 
+def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse in ``warehouse_dir``, whose targets start from the exports in ``data_dir``."""
+    return Warehouse(spark, warehouse_dir, exported=DataFolder(spark, data_dir))
+
+
 def open_folders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> tuple[DataFolder, Warehouse]:
-    """The input tables in ``data_dir``, and a warehouse that starts from the targets among them."""
-    data = DataFolder(spark, data_dir)
-    return data, Warehouse(spark, warehouse_dir, exported=data)
+    """The input tables in ``data_dir``, and :func:`open_warehouse`."""
+    return DataFolder(spark, data_dir), open_warehouse(spark, data_dir, warehouse_dir)

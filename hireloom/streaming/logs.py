@@ -15,15 +15,11 @@ from hireloom.operators.joins import union_by_name, unseen
 from hireloom.sources.links import LINK, usable_replies
 from hireloom.sources.pages import read_records
 from hireloom.storage.warehouse import open_folders
-from hireloom.streaming.runner import FILES_PER_BATCH, catch_up, result_table
+from hireloom.streaming.runner import FILES_PER_BATCH, catch_up
 
 REPLY_WITHIN = timedelta(minutes=15)
 
 _WITHIN_MICROS = REPLY_WITHIN // timedelta(microseconds=1)
-_PAIR_COLUMNS = (
-    *("page_id", "position", "response_id", "source"),
-    *("job_application_id", "stage_id", "stage_name", "stage_type"),
-)
 
 
 def stream_version_log(
@@ -42,7 +38,7 @@ def stream_version_log(
         .select("source", "entity", "id", instant("updated_at").alias("updated_at"))
         .dropna()
     )
-    log = result_table(warehouse, "version_log", versions.schema)
+    log = warehouse.table("version_log").or_empty(versions.schema)
 
     def handle(batch: DataFrame, _: int) -> None:
         log.append(unseen(batch.distinct(), log.read(), batch.columns))
@@ -51,20 +47,6 @@ def stream_version_log(
     return log.read()
 
 
-def pair_in_time(applications: DataFrame, replies: DataFrame) -> DataFrame:
-    """Applications with the replies to their link that came within :data:`REPLY_WITHIN`.
-
-    Time is cut into slots of that length and made part of the join key. A link that is fetched
-    all the time then meets only the replies of two slots, and not its whole history.
-    """
-    slot = f"floor(micros / {_WITHIN_MICROS})"
-    asked = applications.selectExpr(
-        "* EXCEPT (micros)", "micros AS asked", f"explode(array({slot}, {slot} + 1)) AS slot"
-    )
-    pairs = asked.join(replies.selectExpr("*", f"{slot} AS slot"), [*LINK, "slot"])
-    return pairs.where(f"micros - asked BETWEEN 0 AND {_WITHIN_MICROS}").select(*_PAIR_COLUMNS)
-
-
 def stream_stage_join(
     spark: SparkSession,
     data_dir: str,
@@ -73,43 +55,71 @@ def stream_stage_join(
 ) -> DataFrame:
     """Pair application records with the stage replies that were fetched shortly after them.
 
-    Either side may arrive first, by any margin, so both are kept in tables. A pair is written by
-    the batch that brings its second half, which reads only the stored rows near its own times.
+    Either half of a pair may arrive first, by any margin, so all halves are kept in a table. A
+    pair is written by the batch that brings its second half, which reads only the stored halves
+    near its own times.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    pages = data.stream("fact_pages", files_per_batch).where(F.col("entity") == APPLICATION.name)
-    micros = "unix_micros(fetched_at) AS micros"
-    applications = (
-        read_records(pages, related_links("stage"))
-        .selectExpr("source", "stage_link AS url", micros, "page_id", "position", "id AS job_application_id")
-        .where("url IS NOT NULL")
+    halves = _halves(
+        data.stream("fact_pages", files_per_batch), data.stream("link_responses", files_per_batch)
     )
-    responses = data.stream("link_responses", files_per_batch)
-    replies = (
-        usable_replies(responses, attributes("name", "stage_type"))
-        .selectExpr(*LINK, micros, "response_id", "id AS stage_id", "name AS stage_name", "stage_type")
-        .where("stage_id IS NOT NULL")
-    )
-    both = union_by_name([applications, replies])
-    seen = result_table(warehouse, "stage_join/seen", both.withColumn("batch", F.lit(0)).schema)
-    pairs = result_table(warehouse, "stage_join/pairs", both.select(*_PAIR_COLUMNS).schema)
-
-    def pair(left: DataFrame, right: DataFrame) -> DataFrame:
-        return pair_in_time(
-            left.where("page_id IS NOT NULL").select(applications.columns),
-            right.where("response_id IS NOT NULL").select(replies.columns),
-        )
+    seen = warehouse.table("stage_join/seen").or_empty(halves.withColumn("batch", F.lit(0)).schema)
+    pairs = warehouse.table("stage_join/pairs").or_empty(_pair(seen.read(), seen.read()).schema)
 
     def write_pairs(new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
         first, last = new.agg(F.min("micros"), F.max("micros")).first()
         if first is not None:
-            old = earlier.where(F.col("micros").between(first - _WITHIN_MICROS, last + _WITHIN_MICROS))
-            pairs.append(pair(new, new.unionByName(old)).union(pair(old, new)), batch_id)
+            near = F.col("micros").between(first - _WITHIN_MICROS, last + _WITHIN_MICROS)
+            old = earlier.where(near)
+            pairs.append(_pair(new, new.unionByName(old)).union(_pair(old, new)), batch_id)
 
     def handle(new: DataFrame, batch_id: int) -> None:
         earlier = seen.read().where(F.col("batch") < batch_id).drop("batch")
         remember = partial(seen.append, new.withColumn("batch", F.lit(batch_id)), batch_id)
         run_together(spark, [partial(write_pairs, new, earlier, batch_id), remember])
 
-    catch_up(both, warehouse, "stage_join", handle)
+    catch_up(halves, warehouse, "stage_join", handle)
     return pairs.read()
+
+
+def _halves(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Both streams as one: a link and a time, with either an ``application`` or a ``reply``."""
+    micros = "unix_micros(fetched_at) AS micros"
+    records = read_records(pages.where(F.col("entity") == APPLICATION.name), related_links("stage"))
+    applications = records.where("stage_link IS NOT NULL").selectExpr(
+        "source", "stage_link AS url", micros, "struct(page_id, position, id) AS application"
+    )
+    answers = usable_replies(responses, attributes("name", "stage_type"))
+    replies = answers.where("id IS NOT NULL").selectExpr(
+        *LINK, micros, "struct(response_id, id, name, stage_type) AS reply"
+    )
+    return union_by_name([applications, replies])
+
+
+def _pair(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The applications of ``left`` with the replies of ``right`` within :data:`REPLY_WITHIN`.
+
+    Time is cut into slots of that length and made part of the join key. A link that is fetched
+    all the time then meets only the replies of two slots, and not its whole history.
+    """
+    slot = f"floor(micros / {_WITHIN_MICROS})"
+    asked = left.where("application IS NOT NULL").selectExpr(
+        *LINK, "application", "micros AS asked", f"explode(array({slot}, {slot} + 1)) AS slot"
+    )
+    answered = right.where("reply IS NOT NULL").selectExpr(
+        *LINK, "reply", "micros AS answered", f"{slot} AS slot"
+    )
+    return (
+        asked.join(answered, [*LINK, "slot"])
+        .where(f"answered - asked BETWEEN 0 AND {_WITHIN_MICROS}")
+        .selectExpr(
+            "application.page_id",
+            "application.position",
+            "reply.response_id",
+            "source",
+            "application.id AS job_application_id",
+            "reply.id AS stage_id",
+            "reply.name AS stage_name",
+            "reply.stage_type",
+        )
+    )

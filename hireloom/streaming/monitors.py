@@ -51,13 +51,14 @@ def join_slots(slots: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("source").orderBy("first_failure")
     pause = F.unix_micros("first_failure") - F.unix_micros(F.lag("last_failure").over(in_time))
     opening = slots.withColumn("opens", pause > BURST_GAP // timedelta(microseconds=1))
-    bursts = opening.withColumn("burst", F.count_if("opens").over(in_time)).groupBy("source", "burst")
-    return bursts.agg(
+    numbered = opening.withColumn("burst", F.count_if("opens").over(in_time))
+    bursts = numbered.groupBy("source", "burst").agg(
         F.min("first_failure").alias("first_failure"),
         F.max("last_failure").alias("last_failure"),
         F.sum("failures").alias("failures"),
         F.sum("throttled").alias("throttled"),
-    ).drop("burst")
+    )
+    return bursts.drop("burst")
 
 
 def stream_failure_bursts(

@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from hireloom.operators.merge import merge_into
 from hireloom.storage.scratch import spooled
-from hireloom.storage.table import Table
 from hireloom.storage.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -42,18 +40,10 @@ def catch_up(
         query.stop()
 
 
-def result_table(warehouse: Warehouse, name: str, schema: StructType) -> Table:
-    """A stream's table, which can be read even before the first batch."""
-    table = warehouse.table(name)
-    if not table.exists():
-        table.truncate(schema)
-    return table
-
-
 def keep_totals(
     totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]
 ) -> DataFrame:
     """Keep a streaming aggregate in a table, merging the groups that each batch changes."""
-    table = result_table(warehouse, name, totals.schema)
+    table = warehouse.table(name).or_empty(totals.schema)
     catch_up(totals, warehouse, name, lambda changed, _: merge_into(table, changed, keys), "update")
     return table.read()

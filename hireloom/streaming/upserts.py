@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.entities import APPLICATION, KEY, attributes, related_ids
+from hireloom.entities import APPLICATION, IS_STAGE_CHANGE, KEY, attributes, related_ids
 from hireloom.functions.text import number
 from hireloom.functions.times import instant
 from hireloom.operators.conform import target_rows
 from hireloom.operators.marks import read_marks
 from hireloom.operators.merge import ahead_of, merge_into
 from hireloom.operators.versions import keep_greatest
-from hireloom.plans.changes import DEFAULT_RUN_TIME, STAGE_CHANGE, scan_changes, version_order
+from hireloom.plans.changes import DEFAULT_RUN_TIME, scan_changes, version_order
 from hireloom.plans.refresh import merge_entity
 from hireloom.sources.links import LINK
 from hireloom.sources.pages import FETCH_ORDER, read_records
 from hireloom.storage.scratch import spooled
 from hireloom.storage.warehouse import open_folders
-from hireloom.streaming.runner import FILES_PER_BATCH, catch_up, result_table
+from hireloom.streaming.runner import FILES_PER_BATCH, catch_up
 
 
 def stream_sync(
@@ -38,16 +38,17 @@ def stream_sync(
     start, and the rank of each merged version is kept, so a late older version cannot win.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    target, first_marks = warehouse.ensure_target(APPLICATION), warehouse.table("stream_sync/marks")
+    pages = data.stream("fact_pages", files_per_batch).where(F.col("entity") == APPLICATION.name)
+    target = warehouse.target_or_empty(APPLICATION)
+    first_marks = warehouse.table("stream_sync/marks")
     if not first_marks.exists():
         stored = target.read().select("source", "updated_at")
         first_marks.replace(keep_greatest(stored, ["source"], [instant("updated_at")]))
 
     wanted = read_marks(data.active_sources(), {APPLICATION: first_marks.read()})
-    pages = data.stream(APPLICATION.landed_in, files_per_batch)
-    scan = scan_changes(data, pages.where(F.col("entity") == APPLICATION.name), [APPLICATION], wanted)
+    scan = scan_changes(data, pages, [APPLICATION], wanted)
     rank = [*KEY, "updated_at", *FETCH_ORDER]
-    merged = result_table(warehouse, "stream_sync/merged", scan.select(rank).schema)
+    merged = warehouse.table("stream_sync/merged").or_empty(scan.select(rank).schema)
 
     def merge_winners(batch: DataFrame) -> None:
         rows = target_rows(batch.where("reason IS NULL"), APPLICATION, run_time, *FETCH_ORDER)
@@ -75,7 +76,7 @@ def stream_latest_activity(
     fields = attributes("code", "created_at", "stage_type") | related_ids("user")
     changes = (
         read_records(data.stream("activity_pages", files_per_batch), fields)
-        .where(STAGE_CHANGE)
+        .where(IS_STAGE_CHANGE)
         .select(
             *LINK,
             number("id").alias("activity_id"),
@@ -85,11 +86,11 @@ def stream_latest_activity(
             *FETCH_ORDER,
         )
     )
-    table = result_table(warehouse, "latest_activity", changes.schema)
+    table = warehouse.table("latest_activity").or_empty(changes.schema)
     order = ["activity_id", *FETCH_ORDER]
 
     def handle(batch: DataFrame, _: int) -> None:
-        merge_into(table, ahead_of(keep_greatest(batch, LINK, order), table.read(), LINK, order), LINK)
+        merge_into(table, keep_greatest(batch, LINK, order), LINK, if_ahead_by=order)
 
     catch_up(changes, warehouse, "latest_activity", handle)
     return table.read().drop(*FETCH_ORDER)
