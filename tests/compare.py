@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
@@ -19,14 +22,24 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
-def dicts(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    return spark.createDataFrame(pa.table(columns))
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
+def dicts(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with nulls first."""
-    rows = [tuple(row.values()) for row in dicts(frame.select(*columns) if columns else frame)]
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    values = [tuple(row.values()) for row in dicts(rows.select(*columns) if columns else rows)]
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Mapping]) -> None:
@@ -36,8 +49,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Mapping])
     surplus, lacking = got - wanted, wanted - got
     if surplus or lacking:
         raise AssertionError(
-            f"{surplus.total()} of {got.total()} rows are unexpected: {sorted(surplus, key=str)[:3]}\n"
-            f"{lacking.total()} of {wanted.total()} rows are lacking: {sorted(lacking, key=str)[:3]}"
+            f"{surplus.total()} of {got.total()} rows are unexpected: {list(surplus)[:3]}\n"
+            f"{lacking.total()} of {wanted.total()} rows are lacking: {list(lacking)[:3]}"
         )
 
 
