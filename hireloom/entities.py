@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 KEY = ("source", "id")
 IS_STAGE_CHANGE = "code = 'stage'"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Target:
     """A warehouse table. ``fields`` maps each of its own columns to a path in the record."""
 
     name: str
-    fields: Mapping[str, str]
+    fields: Mapping[str, str] = field(compare=False)
     shared: bool = False
 
     @property
@@ -28,7 +28,7 @@ class Target:
         return ("id", "source", *entity, *self.fields, "country", "creation_dtm")
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Entity:
     """One kind of record.
 
@@ -49,7 +49,7 @@ class Entity:
     target: Target
     landed_in: str
     endpoint: str | None = None
-    params: Mapping[str, str] = field(default_factory=dict)
+    params: Mapping[str, str] = field(default_factory=dict, compare=False)
     paged: bool = True
     incremental: bool = False
     feeds: tuple[str, ...] = ()
@@ -58,6 +58,15 @@ class Entity:
     defaulted: tuple[str, ...] = ()
     blanked: tuple[str, ...] = ()
 
+    def stored_as(self, columns: Iterable[str]) -> Entity:
+        """This entity for a target with the given columns.
+
+        A column named like a path, such as ``attributes.sourced``, is filled from that path, so a
+        further field is loaded by adding its column to the stored table.
+        """
+        more = {column: column for column in columns if "." in column}
+        return replace(self, target=replace(self.target, fields={**self.target.fields, **more}))
+
 
 def attributes(*columns: str) -> dict[str, str]:
     """Fields for attributes: ``updated_at`` reads ``attributes.updated-at``."""

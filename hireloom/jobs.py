@@ -1,6 +1,6 @@
 """The ready-made jobs. Each takes a session and a data folder, and returns a DataFrame."""
 
-from hireloom.audits import freshness, integrity, landing
+from hireloom.audits import freshness, integrity, landing, loading
 from hireloom.models import forecast, identity, rejection, titles
 from hireloom.plans import loads, records, refresh, repairs, staging
 from hireloom.reports import applications, recruiting, sourcing
@@ -11,6 +11,7 @@ _ALL = (
     loads.sync_dimensions,
     loads.sync_facts,
     loads.sync_applications,
+    loads.incremental_sync,
     loads.sync_jobs,
     loads.sync_candidates,
     loads.sync_stages,
@@ -40,6 +41,7 @@ _ALL = (
     records.json_flatten,
     records.relationship_keys,
     records.activity_expand,
+    records.latest_activity,
     records.updated_order,
     landing.has_relationship,
     landing.run_log,
@@ -47,6 +49,9 @@ _ALL = (
     landing.schema_drift,
     landing.fetch_health,
     landing.approx_landing_delay,
+    loading.active_sources,
+    loading.incremental_filter,
+    loading.outstanding_requests,
     freshness.high_water_mark,
     freshness.source_freshness,
     freshness.missed_updates,
@@ -56,6 +61,7 @@ _ALL = (
     integrity.column_profile,
     applications.application_report,
     applications.job_lookup,
+    applications.candidate_lookup,
     applications.falsy_to_blank,
     applications.candidate_names,
     applications.application_history,

@@ -29,7 +29,10 @@ def target_rows(
     fields = entity.target.fields
     fixed = {column: "" for column, path in fields.items() if path in entity.blanked}
     fixed["creation_dtm"] = audit_stamp_of(run_time)
-    columns = [F.lit(fixed[c]).alias(c) if c in fixed else c for c in entity.target.columns]
+    columns = [
+        F.lit(fixed[column]).alias(column) if column in fixed else quoted(column)
+        for column in entity.target.columns
+    ]
     return records.select(*columns, *extra)
 
 

@@ -32,6 +32,8 @@ def summarize_scans(opened: DataFrame) -> DataFrame:
     gaps = numbers.groupBy(*SCAN).agg(
         F.expr("sort_array(collect_list(number) FILTER (WHERE after AND NOT here)) AS starts"),
         F.expr("sort_array(collect_list(number - 1) FILTER (WHERE here AND NOT after)) AS ends"),
+        F.expr("min(number) FILTER (WHERE after AND NOT here) - 1 AS first_run_end"),
+        F.expr("bool_or(here AND number = 1) AS has_first"),
         *carried,
     )
     # The first gap starts at 1 and may be empty. The last has no end but the expected count.
@@ -41,6 +43,6 @@ def summarize_scans(opened: DataFrame) -> DataFrame:
         *SCAN,
         "announced.pages AS expected_pages",
         f"flatten(zip_with(array_prepend(starts, 1L), ends, {gap})) AS missing_pages",
-        "expected_pages IS NOT NULL AND size(missing_pages) = 0 AS complete",
+        "coalesce(if(has_first, first_run_end, 0) >= announced.pages, false) AS complete",
         "fetch AS last_fetch",
     )

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.entities import ACTIVITY, IS_STAGE_CHANGE, STAGE, Entity, fields_of, related_links
+from hireloom.entities import ACTIVITY, IS_STAGE_CHANGE, Entity, fields_of, related_links
+from hireloom.functions.text import quoted
 from hireloom.functions.times import instant
 from hireloom.operators.conform import target_rows
 from hireloom.operators.joins import lookup
-from hireloom.operators.marks import is_due, of_listings
+from hireloom.operators.marks import is_due, listings, of_listings
 from hireloom.operators.versions import keep_greatest
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import LINK, link_answers
@@ -22,6 +23,12 @@ from hireloom.sources.pages import FETCH_ORDER, records_and_rejects
 DEFAULT_RUN_TIME = datetime(2024, 11, 12, 5, tzinfo=timezone.utc)
 
 
+def active_pages(data: DataFolder, entity: Entity) -> DataFrame:
+    """An entity's landed pages of the active sources, with their ``country``."""
+    sources = data.active_sources()
+    return of_listings(data.pages(entity), listings(sources, [entity]), sources)
+
+
 def scan_changes(
     data: DataFolder,
     pages: DataFrame,
@@ -44,39 +51,40 @@ def scan_changes(
     return scan.where(F.isnotnull("reason") | is_due(entities)) if entities[0].incremental else scan
 
 
-def stages_of(applications: DataFrame, responses: DataFrame) -> DataFrame:
-    """The answers to the stage links of some application records."""
-    links = applications.selectExpr("source", "stage_link AS url", "country").distinct()
-    answers = link_answers(lookup(responses, links, LINK, "inner"), STAGE.target.fields)
+def linked_records(parents: DataFrame, responses: DataFrame, entity: Entity) -> DataFrame:
+    """The answers to the links that lead from some parent records to an entity."""
+    links = parents.selectExpr("source", f"{entity.relationship}_link AS url", "country").distinct()
+    answers = link_answers(lookup(responses, links, LINK, "inner"), entity.target.fields)
     return answers.selectExpr("*", "response_id AS page_id", "1 AS position")
 
 
-def version_order() -> list[Column | str]:
-    """Versions of a record rank by the instant of their update, then by fetch order."""
-    return [instant("updated_at"), *FETCH_ORDER]
-
-
-def activity_order() -> list[Column | str]:
-    """Activities rank by id as a number, whatever their dates say; copies by fetch order."""
-    return [F.expr("try_cast(id AS bigint)"), *FETCH_ORDER]
-
-
 def latest_stage_changes(
-    candidates: DataFrame, activities: DataFrame, within: Sequence[str] = ()
+    candidates: DataFrame,
+    activities: DataFrame,
+    fields: Iterable[str] = ACTIVITY.target.fields,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """For each candidate, the last stage change among the activity records under its link.
 
+    The last is the one with the greatest id as a number, whatever the dates say.
+
     Args:
+        fields: The columns of ``activities`` to keep.
         within: Columns, such as ``run_no``, in which a candidate and its activities must agree.
     """
-    link = [*within, *LINK]
-    columns = [column for column in ACTIVITY.target.fields if column != "candidate_id"]
+    link, order = [*within, *LINK], [F.expr("try_cast(id AS bigint)"), *FETCH_ORDER]
+    columns = [quoted(column) for column in fields if column != "candidate_id"]
     changes = activities.where(IS_STAGE_CHANGE).selectExpr(*link, "id", *FETCH_ORDER, *columns)
     owners = candidates.selectExpr(
         *within, "source", "activities_link AS url", "id AS candidate_id", "country"
     )
-    owned = lookup(owners, keep_greatest(changes, link, activity_order()), link, "inner")
-    return keep_greatest(owned, [*within, "source", "candidate_id"], activity_order())
+    owned = lookup(owners.distinct(), keep_greatest(changes, link, order), link, "inner")
+    return keep_greatest(owned, [*within, "source", "candidate_id"], order)
+
+
+def version_order() -> list[Column | str]:
+    """Versions of a record rank by the instant of their update, then by fetch order."""
+    return [instant("updated_at"), *FETCH_ORDER]
 
 
 def staging_rows(records: DataFrame, entity: Entity, run_time: datetime) -> DataFrame:
@@ -86,13 +94,11 @@ def staging_rows(records: DataFrame, entity: Entity, run_time: datetime) -> Data
     is merged when two claim the same instant.
     """
     tag = [] if entity.target.shared else [F.lit(entity.name).alias("entity")]
-    rows = target_rows(records, entity, run_time, *tag, fetch_order().alias("fetch_order"))
-    return rows.groupBy(rows.columns[:-1]).agg(F.max("fetch_order").alias("fetch_order"))
-
-
-def fetch_order() -> Column:
-    """A record's place in fetch order, as text of fixed width."""
-    parts = ("unix_micros(fetched_at)", "page_id", "position")
+    fetch = F.expr("struct(unix_micros(fetched_at) AS micros, page_id, position) AS fetch")
+    rows = target_rows(records, entity, run_time, *tag, fetch)
     # Flipping the sign bit makes hexadecimal text sort like the signed number.
-    digits = (f"lpad(hex({part} ^ shiftleft(1L, 63)), 16, '0')" for part in parts)
-    return F.expr(f"concat({', '.join(digits)})")
+    digits = " || ".join(
+        f"lpad(hex(max(fetch).{part} ^ shiftleft(1L, 63)), 16, '0')"
+        for part in ("micros", "page_id", "position")
+    )
+    return rows.groupBy(*map(quoted, rows.columns[:-1])).agg(F.expr(f"{digits} AS fetch_order"))

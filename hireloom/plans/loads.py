@@ -81,6 +81,28 @@ def sync_applications(
     return _sync_one(Sync(*open_folders(spark, data_dir, warehouse_dir), run_time), APPLICATION)
 
 
+def incremental_sync(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Sync the applications; show each active source's counts and how far its mark moved."""
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    result = Sync(data, warehouse, run_time).run_entities(APPLICATION)
+
+    def mark(target: DataFrame, name: str) -> DataFrame:
+        marks = read_marks(data.active_sources(), {APPLICATION: target})
+        return marks.select("source", F.col("mark").alias(name))
+
+    return (
+        mark(result.merges[APPLICATION].before, "mark_before")
+        .join(mark(warehouse.target(APPLICATION).read(), "mark_after"), "source")
+        .join(result.counts.drop("entity"), "source", "left")
+        .fillna(0, ["inserted", "updated"])
+    )
+
+
 def sync_jobs(
     spark: SparkSession,
     data_dir: str,

@@ -106,6 +106,16 @@ WRITTEN_FACT_KEYS = f"""
           UNION SELECT 'activities', source, id, NULL FROM {_ACTIVITIES})
     LEFT JOIN {_KNOWN} USING (entity, source, id)"""
 
+APPLICATION_SYNC_COUNTS = f"""
+    SELECT source, mark AS mark_before, greatest(mark, newest) AS mark_after,
+           coalesce(added, 0) AS inserted, coalesce(overwritten, 0) AS updated
+    FROM {MARKS}
+    LEFT JOIN (SELECT source, entity, max(updated) AS newest, {tally("known IS NULL")} AS added,
+                      {tally("known")} AS overwritten
+               FROM {_WINNERS} LEFT JOIN {_KNOWN} USING (entity, source, id) GROUP BY ALL)
+    USING (source, entity)
+    WHERE entity = 'job_application'"""
+
 FULL_SYNC_COUNTS = f"""
     WITH loaded AS (
         SELECT entity, source, id, true AS loaded FROM ({WRITTEN_FACT_KEYS})

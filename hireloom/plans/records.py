@@ -16,6 +16,7 @@ from hireloom.functions.times import instant
 from hireloom.operators.joins import lookup
 from hireloom.operators.ordering import number_rows
 from hireloom.operators.versions import keep_greatest
+from hireloom.plans.changes import active_pages, latest_stage_changes
 from hireloom.sources.folder import LISTING_TABLES, PAGE_TABLES, DataFolder
 from hireloom.sources.links import LINK, replay_attempts
 from hireloom.sources.pages import (
@@ -132,6 +133,23 @@ def activity_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select(*key, "code", instant("created_at").alias("created_at"), "user_id")
 
 
+def latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each landed candidate of an active source last moved to, in which job, and by whom."""
+    data = DataFolder(spark, data_dir)
+    candidates = read_records(active_pages(data, CANDIDATE), related_links("activities"))
+    fields = attributes("code", "job_id", "stage_type", "created_at") | related_ids("user")
+    activities = read_records(data.landed("activity_pages"), fields)
+    return latest_stage_changes(candidates, activities, fields).select(
+        "source",
+        number("candidate_id").alias("candidate_id"),
+        number("id").alias("activity_id"),
+        "job_id",
+        "stage_type",
+        "user_id",
+        instant("created_at").alias("created_at"),
+    )
+
+
 def updated_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the landed records of each source and entity in the order that they changed.
 

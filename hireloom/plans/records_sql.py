@@ -1,6 +1,7 @@
 """What the jobs of :mod:`hireloom.plans.records` return, as DuckDB SQL."""
 
 from hireloom.sql_parts import (
+    ACTIVE,
     APPLICATION_RECORDS,
     FACT_RECORDS,
     LAST_FETCHED,
@@ -92,6 +93,16 @@ CANDIDATE_ACTIVITIES = f"""
     JOIN {records("activity_pages")} USING (source, url)
     {first_per("source, candidate_id, id", LAST_FETCHED)}"""
 
+LATEST_STAGE_CHANGES = f"""
+    SELECT source, candidate_id, id::BIGINT AS activity_id, {attribute("job-id")} AS job_id,
+           {attribute("stage-type")} AS stage_type, {related_id("user")} AS user_id,
+           {instant(attribute("created-at"))} AS created_at
+    FROM (SELECT DISTINCT source, id::BIGINT AS candidate_id, {link("activities")} AS url
+          FROM {FACT_RECORDS} JOIN {ACTIVE} USING (source) WHERE entity = 'candidate')
+    JOIN {records("activity_pages")} USING (source, url)
+    WHERE {attribute("code")} = 'stage'
+    {first_per("source, candidate_id", f"id::BIGINT DESC, {LAST_FETCHED}")}"""
+
 CHANGE_SEQUENCE = f"""
     SELECT page_id, position, source, entity, id, updated AS updated_at,
            row_number() OVER (

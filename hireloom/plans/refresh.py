@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
 from hireloom.entities import APPLICATION, CANDIDATE, KEY, MODES, Entity, grouped, names_of
+from hireloom.functions.text import quoted
 from hireloom.functions.times import instant, utc_now
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.merge import Merge, match_keys, merge_into
@@ -46,7 +47,7 @@ def staged_changes(staged: DataFrame, *entities: Entity) -> DataFrame:
     columns = [column for column in (*target.columns, "fetch_order") if column in staged.columns]
     order = [instant("updated_at")] if "updated_at" in columns else []
     order += ["fetch_order"] if "fetch_order" in columns else []
-    rows = staged.where(F.col("entity").isin(names_of(entities))).selectExpr(*columns)
+    rows = staged.where(F.col("entity").isin(names_of(entities))).selectExpr(*map(quoted, columns))
     return keep_greatest(rows, target.key, order).drop("fetch_order")
 
 
@@ -98,7 +99,7 @@ def refresh(
         only_newer = keep_newer and entity.incremental
         return merge_entity(warehouse, entity, changes, only_newer=only_newer)
 
-    parents = [entity for entity in sharing if any(child.parent is entity for child in entities)]
+    parents = [entity for entity in sharing if any(child.parent == entity for child in entities)]
     merges: dict[Entity, Merge] = {}
     for wave in ([entity for entity in sharing if entity not in parents], parents):
         if wave and should_stop and should_stop(merges):

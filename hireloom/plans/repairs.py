@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from hireloom.concurrency import run_together
 from hireloom.entities import APPLICATION, CANDIDATE, KEY
 from hireloom.functions.json_values import string_list
-from hireloom.functions.text import present
+from hireloom.functions.text import present, quoted
 from hireloom.functions.times import instant, utc_now
 from hireloom.operators.conform import target_rows
 from hireloom.operators.joins import lookup, union_by_name
-from hireloom.operators.marks import HORIZON, is_due, listings, of_listings, read_marks
+from hireloom.operators.marks import HORIZON, is_due, of_listings, read_marks
 from hireloom.operators.merge import match_keys
 from hireloom.operators.sizing import broadcast_if_small
 from hireloom.operators.versions import current_rows, keep_greatest
-from hireloom.plans.changes import DEFAULT_RUN_TIME, version_order
+from hireloom.plans.changes import DEFAULT_RUN_TIME, active_pages, version_order
 from hireloom.plans.refresh import COUNTS_MESSAGE, merge_entity
 from hireloom.sources.pages import FETCH_ORDER, read_records
 from hireloom.storage.scratch import materialize, spooled
@@ -48,13 +48,14 @@ def sync_run_by_run(
         sources, before = data.active_sources(), warehouse.target_or_empty(APPLICATION).read()
         first_marks = read_marks(sources, {APPLICATION: before})
         pages = of_listings(data.pages(APPLICATION), first_marks, sources)
-        records = read_records(pages, APPLICATION.target.fields)
-        rows = target_rows(records, APPLICATION, run_time, "run_no", "read_from", *FETCH_ORDER)
+        entity = APPLICATION.stored_as(before.columns)
+        records = read_records(pages, entity.target.fields)
+        rows = target_rows(records, entity, run_time, "run_no", "read_from", *FETCH_ORDER)
         offered = keep_greatest(rows, [*KEY, "run_no"], version_order()).drop(*FETCH_ORDER)
         offered = _with_marks(materialize(offered.withColumn("updated", instant("updated_at"))))
 
         final = keep_greatest(offered.where("loaded"), KEY, ["run_no"])
-        changes = final.select(*APPLICATION.target.columns)
+        changes = final.select(*map(quoted, entity.target.columns))
         count = partial(materialize, _count_by_run(offered, before))
         merge = partial(merge_entity, warehouse, APPLICATION, changes)
         counts, _ = run_together(spark, [count, merge])
@@ -104,10 +105,10 @@ def full_reload(
     Unlike the sync, this overwrites a key only with a strictly later version.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    sources, target = data.active_sources(), warehouse.target_or_empty(APPLICATION)
-    pages = of_listings(data.pages(APPLICATION), listings(sources, [APPLICATION]), sources)
-    records = read_records(pages, APPLICATION.target.fields).where(is_due([APPLICATION], HORIZON))
-    rows = target_rows(records, APPLICATION, run_time, *FETCH_ORDER)
+    target = warehouse.target_or_empty(APPLICATION)
+    entity = APPLICATION.stored_as(target.version().schema.names)
+    records = read_records(active_pages(data, entity), entity.target.fields)
+    rows = target_rows(records.where(is_due([entity], HORIZON)), entity, run_time, *FETCH_ORDER)
     with spooled(keep_greatest(rows, KEY, version_order()).drop(*FETCH_ORDER)) as winners:
         merge_entity(warehouse, APPLICATION, winners, only_newer=True)
     return target.read()

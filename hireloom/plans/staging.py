@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -32,13 +31,24 @@ from hireloom.operators.conform import (
     target_rows,
 )
 from hireloom.operators.joins import lookup, union_by_name
-from hireloom.operators.marks import is_due, listings, of_listings, read_marks
-from hireloom.plans.changes import DEFAULT_RUN_TIME, latest_stage_changes, staging_rows
+from hireloom.operators.marks import is_due, of_listings, read_marks
+from hireloom.plans.changes import (
+    DEFAULT_RUN_TIME,
+    active_pages,
+    latest_stage_changes,
+    staging_rows,
+)
 from hireloom.sources.folder import LISTING_TABLES, DataFolder
 from hireloom.sources.pages import SCAN, read_leaves, read_records
 from hireloom.storage.scratch import materialize
 from hireloom.storage.table import Table, no_rows
-from hireloom.storage.warehouse import STAGING_PARTITIONS, Warehouse, by_partition, open_folders
+from hireloom.storage.warehouse import (
+    STAGING_PARTITIONS,
+    Warehouse,
+    by_partition,
+    open_folders,
+    stack_targets,
+)
 
 JOB_VIEW = "staged_jobs"
 
@@ -128,7 +138,8 @@ def staging_append(
     """Add every landed job version of the active sources to the jobs that are already staged."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     _copy_staged(data, warehouse, JOB)
-    warehouse.stage(staging_rows(_active_records(data, JOB), JOB, run_time))
+    records = read_records(active_pages(data, JOB), JOB.target.fields)
+    warehouse.stage(staging_rows(records, JOB, run_time))
     return staged(warehouse.staging.read(), JOB)
 
 
@@ -144,7 +155,7 @@ def staging_overwrite(
     written. A source that none brings anything keeps what it has.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    candidates = _active_records(data, CANDIDATE, ["activities"])
+    candidates = read_records(active_pages(data, CANDIDATE), related_links("activities"))
     activities = read_records(data.landed(ACTIVITY.landed_in), ACTIVITY.target.fields)
     changes = latest_stage_changes(candidates, activities, within=["run_no"])
     batches, _ = run_together(
@@ -156,7 +167,7 @@ def staging_overwrite(
     )
     last_runs = batches.groupBy("source").agg(F.max("run_no").alias("run_no"))
     final = lookup(batches, last_runs, ["source", "run_no"], "left_semi").drop("run_no")
-    warehouse.staging.replace_partitions(_as_staging(final, ACTIVITY))
+    warehouse.restage(stack_targets({ACTIVITY: final}))
     return staged(warehouse.staging.read(), ACTIVITY)
 
 
@@ -205,14 +216,5 @@ def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_staged(data: DataFolder, warehouse: Warehouse, entity: Entity) -> None:
-    warehouse.staging.replace(_as_staging(staged(data.read("staged_rows"), entity), entity))
-
-
-def _as_staging(rows: DataFrame, entity: Entity) -> DataFrame:
-    return by_partition(rows.withColumn("entity", F.lit(entity.name)))
-
-
-def _active_records(data: DataFolder, entity: Entity, links: Sequence[str] = ()) -> DataFrame:
-    sources = data.active_sources()
-    pages = of_listings(data.pages(entity), listings(sources, [entity]), sources)
-    return read_records(pages, related_links(*links) if links else entity.target.fields)
+    rows = stack_targets({entity: staged(data.read("staged_rows"), entity)})
+    warehouse.staging.replace(by_partition(rows))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, STAGE, Entity, entities_of, grouped
+from hireloom.entities import ACTIVITY, CANDIDATE, Entity, entities_of, grouped
 from hireloom.functions.times import utc_now
 from hireloom.operators.marks import LISTING, listings, of_listings, read_marks
 from hireloom.operators.scans import summarize_scans
-from hireloom.plans.changes import latest_stage_changes, scan_changes, stages_of, staging_rows
+from hireloom.plans.changes import latest_stage_changes, linked_records, scan_changes, staging_rows
 from hireloom.plans.refresh import Merges, counts_by_source, counts_message, refresh
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.pages import open_replies
@@ -94,6 +94,7 @@ class Sync:
         warehouse.reset_staging()
         by_target = grouped([*entities, *_listed(entities)], lambda entity: entity.target)
         run_together(spark, [partial(warehouse.target_or_empty, group[0]) for group in by_target])
+        entities = [e.stored_as(warehouse.target(e).version().schema.names) for e in entities]
 
         extraction, held_back = None, []
         if self.hold_back_incomplete:
@@ -133,18 +134,19 @@ class Sync:
         return read_marks(sources, targets, self.look_back).drop("mark", "undated_rows")
 
     def _stage(self, entity: Entity, scan: DataFrame) -> None:
-        def stage(records: DataFrame) -> None:
-            self.warehouse.stage(staging_rows(records, entity, self.run_time))
-
-        if entity is STAGE:
-            stage(stages_of(_records(scan, APPLICATION), self.data.landed(STAGE.landed_in)))
-        elif entity is ACTIVITY:
-            pages, wanted = self.data.pages(ACTIVITY), self._wanted([ACTIVITY])
-            with cached(scan_changes(self.data, pages, [ACTIVITY], wanted)) as activities:
-                self.warehouse.reject(activities)
-                stage(latest_stage_changes(_records(scan, CANDIDATE), activities))
-        else:
-            stage(_records(scan, entity))
+        data, warehouse = self.data, self.warehouse
+        name = (entity.parent or entity).name
+        records = scan.where(F.isnull("reason") & (F.col("entity") == name))
+        if entity == ACTIVITY:
+            wanted = self._wanted([entity])
+            with cached(scan_changes(data, data.pages(entity), [entity], wanted)) as activities:
+                warehouse.reject(activities)
+                latest = latest_stage_changes(records, activities, entity.target.fields)
+                warehouse.restage(staging_rows(latest, entity, self.run_time))
+            return
+        if entity.parent:
+            records = linked_records(records, data.landed(entity.landed_in), entity)
+        warehouse.stage(staging_rows(records, entity, self.run_time))
 
 
 def check_extraction(data: DataFolder, listed: Sequence[Entity]) -> DataFrame:
@@ -169,8 +171,5 @@ def check_extraction(data: DataFolder, listed: Sequence[Entity]) -> DataFrame:
 
 def _listed(entities: Sequence[Entity]) -> list[Entity]:
     """The entities whose listings have to be read to load these."""
-    return list(dict.fromkeys(entity.parent or entity for entity in entities))
-
-
-def _records(scan: DataFrame, entity: Entity) -> DataFrame:
-    return scan.where(F.isnull("reason") & (F.col("entity") == entity.name))
+    own = [entity for entity in entities if not entity.parent]
+    return list(dict.fromkeys([*own, *(entity.parent for entity in entities if entity.parent)]))

@@ -100,6 +100,21 @@ def job_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.drop("job_link")
 
 
+def candidate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed application with the candidate that its link resolves to, if it resolves.
+
+    ``reassigned`` tells that the link led to another candidate than the application itself names,
+    as happens when profiles are merged between the two requests.
+    """
+    data = DataFolder(spark, data_dir)
+    fields = related_links("candidate") | {"named_id": "relationships.candidate.data.id"}
+    answer = {"candidate_id": "id"} | attributes("first_name", "last_name", "tags")
+    applications = _last_fetched(read_records(data.pages(APPLICATION), fields), fields)
+    answered = follow_link(applications, "candidate_link", data.landed("link_responses"), answer)
+    reassigned = F.expr("coalesce(candidate_id <> named_id, false)")
+    return answered.withColumn("reassigned", reassigned).drop(*fields)
+
+
 def _last_fetched(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     versions = records.where("id IS NOT NULL").select(*KEY, *fields, *FETCH_ORDER)
     latest = keep_greatest(versions, KEY, FETCH_ORDER)

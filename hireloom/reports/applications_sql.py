@@ -37,7 +37,8 @@ def _unless_falsy(name: str) -> str:
 def _with_answer(relationship: str) -> str:
     return f"""
         (SELECT source, id AS job_application_id, {link(relationship)} AS url,
-                {instant(attribute("created-at"))} AS created
+                {instant(attribute("created-at"))} AS created,
+                {related_id(relationship)} AS named_id
          FROM {APPLICATION_RECORDS} {first_per("source, id", LAST_FETCHED)})
         LEFT JOIN {ANSWERS} USING (source, url)"""
 
@@ -53,6 +54,12 @@ APPLICATION_JOBS = f"""
            {attribute("created-at")} AS job_created_at
     FROM {_with_answer("job")}"""
 
+APPLICATION_CANDIDATES = f"""
+    SELECT source, job_application_id, id AS candidate_id, {attribute("first-name")} AS first_name,
+           {attribute("last-name")} AS last_name, {attribute("tags")} AS tags,
+           (id <> named_id) IS TRUE AS reassigned
+    FROM {_with_answer("candidate")}"""
+
 BLANKED_ATTRIBUTES = f"""
     SELECT page_id, position, source, id, {_unless_falsy("created-at")},
            {_unless_falsy("updated-at")}, {_unless_falsy("rejected-at")},

@@ -10,7 +10,7 @@ all the same.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,14 +115,17 @@ def _select_fields(
     rows: DataFrame, record: str, fields: Mapping[str, str] | None, *more: str
 ) -> DataFrame:
     fields = {"id": "id", **(fields or {})}
+    paths = set(fields.values())
     rows = rows.selectExpr(
         "* EXCEPT (_index, _item)",
         "_index + 1 AS position",
-        *(f"{record}.{_nested(path)} AS {quoted(column)}" for column, path in fields.items()),
+        *(f"{_field(record, path, paths)} AS {quoted(name)}" for name, path in fields.items()),
         *more,
     )
-    lists = {name: plain_list(F.col(name)) for name, path in fields.items() if path in _LIST_PATHS}
-    return rows.withColumns(lists) if lists else rows
+    for name, path in fields.items():
+        if path in _LIST_PATHS:
+            rows = rows.withColumn(name, plain_list(F.col(quoted(name))))
+    return rows
 
 
 def _struct_of(types: Mapping[str, str]) -> str:
@@ -138,8 +141,13 @@ def _struct_of(types: Mapping[str, str]) -> str:
     return f"struct<{', '.join(nested)}>"
 
 
-def _nested(path: str) -> str:
-    return ".".join(map(quoted, path.split(".")))
+def _field(record: str, path: str, declared: Collection[str]) -> str:
+    """SQL for a path of a record. Below another declared path, it is read from that one's text."""
+    names = path.split(".")
+    depth = next(n for n in range(1, len(names) + 1) if ".".join(names[:n]) in declared)
+    value = ".".join([record, *map(quoted, names[:depth])])
+    rest = "".join(f"['{name}']" for name in names[depth:])
+    return f'get_json_object({value}, "${rest}")' if rest else value
 
 
 def _parse_body(data_type: str | None = None) -> str:

@@ -65,7 +65,7 @@ class Table:
         self._partition_by = tuple(partition_by)
         self._base = base
         self._versions = Location(spark, f"{self.path}/versions")
-        self._append_lock = Lock()
+        self._lock = Lock()
 
     def or_empty(self, schema: StructType) -> Table:
         """This table, taken to be empty if it is absent. Nothing is stored until it is written."""
@@ -105,9 +105,9 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows and columns; return what it then holds."""
-        number = self._latest_or_blank().number + 1
+        before = self._latest_or_blank()
         written = self._write(rows, self._partition_by)
-        self._publish(replace(written, number=number))
+        self._publish(replace(written, number=before.number + 1, batch=before.batch))
         return self.read(written)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Version:
@@ -120,7 +120,7 @@ class Table:
         if batch is not None and batch <= before.batch:
             return replace(before, paths=())
         written = self._write(rows, before.partition_by)
-        with self._append_lock:
+        with self._lock:
             before = self._latest_or_blank()
             before = before if batch is None else replace(before, batch=batch)
             self._succeed(before, before.paths, written)
@@ -128,17 +128,20 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and keep the others."""
-        before = self._latest_or_blank()
-        if not before.partition_by:
+        columns = self._latest_or_blank().partition_by
+        if not columns:
             raise ValueError(f"The table at {self.path} has no partitions")
 
-        def partition_of(file: str) -> tuple[str, ...]:
-            return tuple(file.split("/")[-1 - len(before.partition_by) : -1])
+        def partition_of(folder: str) -> tuple[str, ...]:
+            return tuple(folder.split("/")[-len(columns) :])
 
-        written = self._write(rows, before.partition_by)
-        replaced = set(map(partition_of, self.files(written)))
-        kept = [file for file in self.files(before) if partition_of(file) not in replaced]
-        self._succeed(before, sorted(set(map(posixpath.dirname, kept))), written)
+        written = self._write(rows, columns)
+        replaced = {partition_of(posixpath.dirname(file)) for file in self.files(written)}
+        with self._lock:
+            before = self._latest_or_blank()
+            folders = set(map(posixpath.dirname, self.files(before)))
+            kept = {folder for folder in folders if partition_of(folder) not in replaced}
+            self._succeed(before, before.paths if kept == folders else sorted(kept), written)
 
     def replace_files(self, before: Version, files: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some files of ``before``, which must still be the latest."""

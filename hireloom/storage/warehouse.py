@@ -98,8 +98,13 @@ class Warehouse:
         return self.table("staging", STAGING_PARTITIONS)
 
     def stage(self, rows: DataFrame) -> None:
+        """Add rows to staging."""
         self.staging.append(by_partition(rows))
 
+    def restage(self, rows: DataFrame) -> None:
+        """Put rows in the place of what is staged for their entities and sources."""
+        self.staging.replace_partitions(by_partition(rows))
+
     def reset_staging(self) -> None:
         self.staging.truncate(text_schema(_STAGING_COLUMNS))
 

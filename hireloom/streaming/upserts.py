@@ -46,12 +46,13 @@ def stream_sync(
         first_marks.replace(keep_greatest(stored, ["source"], [instant("updated_at")]))
 
     wanted = read_marks(data.active_sources(), {APPLICATION: first_marks.read()})
-    scan = scan_changes(data, pages, [APPLICATION], wanted)
+    entity = APPLICATION.stored_as(target.version().schema.names)
+    scan = scan_changes(data, pages, [entity], wanted)
     rank = [*KEY, "updated_at", *FETCH_ORDER]
     merged = warehouse.table("stream_sync/merged").or_empty(scan.select(rank).schema)
 
     def merge_winners(batch: DataFrame) -> None:
-        rows = target_rows(batch.where("reason IS NULL"), APPLICATION, run_time, *FETCH_ORDER)
+        rows = target_rows(batch.where("reason IS NULL"), entity, run_time, *FETCH_ORDER)
         best = keep_greatest(rows, KEY, version_order())
         with spooled(ahead_of(best, merged.read(), KEY, version_order())) as winners:
             # The target goes first: a batch that stops in between finds the same winners again.

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from hireloom.audits.landing import run_log
 from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, COMPANY, JOB, MODES, STAGE
+from hireloom.functions.text import quoted
 from hireloom.plans import loads
 from hireloom.plans.changes import DEFAULT_RUN_TIME
 from hireloom.plans.refresh import StoppedError
@@ -101,6 +103,33 @@ def test_a_look_back_loads_late_changes_without_going_back_in_time(sync, tables)
     assert tuples(stored, "id", "email") == [("1", "newest"), ("2", "late")]
 
 
+def test_stored_columns_named_like_paths_are_filled_and_others_are_kept(sync, tables):
+    land_one_of_each(tables)
+    tables.add_stored("wh_applications", {"id": "2"})
+    extra = record(2, {"job": relation(id=3)}, updated_at=text_at(), custom={"weeks": 6})
+    tables.add_page("job_application", [extra])
+    added = {
+        APPLICATION: ["attributes.custom.weeks", "relationships.job.data", "note"],
+        STAGE: ["attributes.name"],
+        ACTIVITY: ["attributes.code"],
+    }
+    for entity, columns in added.items():
+        table = sync.warehouse.target(entity)
+        table.replace(table.read().withColumns(dict.fromkeys(columns, F.lit("kept"))))
+
+    sync.run_entities(*added)
+
+    def stored(entity) -> list[tuple]:
+        return tuples(sync.warehouse.target(entity).read(), "id", *map(quoted, added[entity]))
+
+    assert stored(APPLICATION) == [
+        ("1", None, None, None),
+        ("2", "6", '{"type":"things","id":"3"}', "kept"),
+    ]
+    assert tuples(sync.warehouse.target(APPLICATION).read(), "job_id") == [(None,), ("3",)]
+    assert (stored(STAGE), stored(ACTIVITY)) == ([("7", "Inbox")], [("10", "stage")])
+
+
 def test_earlier_deliveries_can_be_skipped(spark, sync, tables):
     for run_no in (1, 2):
         tables.add_page("candidate", [record(run_no, updated_at=text_at())], run_no=run_no)
