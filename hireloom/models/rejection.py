@@ -26,7 +26,7 @@ from hireloom.storage.warehouse import Warehouse, open_warehouse
 TRAINED_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 _HASH_BUCKETS = 2**16
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 15
 # Each weight has a normal prior of this precision, so a value seen a few times moves little.
 _PRIOR_PRECISION = 4.0
 _WORD = r"[\p{L}\p{N}]+"

@@ -6,6 +6,7 @@ them, and nothing is ever deleted. A key with a null in it matches nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -17,22 +18,33 @@ from hireloom.operators.conform import align, pair_by_name
 from hireloom.operators.joins import lookup, union_by_name
 from hireloom.storage.files import path_of
 from hireloom.storage.scratch import spooled
-from hireloom.storage.table import Table
+from hireloom.storage.table import Table, Version
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did.
+    """A merge whose rows are written. Readers see them only after :meth:`commit`.
 
     Attributes:
         changes: The rows that were offered, one per key.
         before: The target as it was.
         counts: ``inserted`` and ``updated`` keys, in one row per value of the ``count_by`` columns.
+        result: The table's next version, unless nothing changes.
     """
 
+    table: Table
     changes: DataFrame
     before: DataFrame
     counts: Sequence[Row]
+    result: Version | None
+
+    def commit(self) -> Merge:
+        if self.result:
+            self.table.publish(self.result)
+        logger.info("%s: %d inserted, %d updated", self.table.path, self.inserted, self.updated)
+        return self
 
     @property
     def inserted(self) -> int:
@@ -88,7 +100,7 @@ def overwrite(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def merge_into(
+def prepare_merge(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
@@ -97,7 +109,7 @@ def merge_into(
     count_by: Sequence[str] = (),
     cluster_by: Column | None = None,
 ) -> Merge:
-    """Upsert into a stored table, rewriting only the files that hold a changed key.
+    """Prepare an upsert into a stored table, rewriting only the files that hold a changed key.
 
     A first pass reads just the keys of the table, to find those files.
 
@@ -116,14 +128,14 @@ def merge_into(
     homes = F.collect_set("_file").alias("_files")
     with spooled(_compare(changes, stored, keys, if_ahead_by, homes)) as located:
         counts = _count(located, count_by)
-        if counts or not version.is_stored:
-            files = sorted({path_of(uri) for row in counts for uri in row.files})
-            touched = table.read(replace(version, paths=files))
-            known = located.where("_files IS NOT NULL").drop("_files")
-            new = located.where("_files IS NULL").drop("_files")
-            rows = union_by_name([overwrite(touched, known, keys), new])
-            table.replace_files(version, files, _in_even_files(rows, cluster_by))
-    return Merge(changes, before, counts)
+        if version.is_stored and not counts:
+            return Merge(table, changes, before, counts, None)
+        files = sorted({path_of(uri) for row in counts for uri in row.files})
+        touched = table.read(replace(version, paths=files))
+        known = located.where("_files IS NOT NULL").drop("_files")
+        new = located.where("_files IS NULL").drop("_files")
+        rows = _in_even_files(union_by_name([overwrite(touched, known, keys), new]), cluster_by)
+        return Merge(table, changes, before, counts, table.rewrite(version, files, rows))
 
 
 def _compare(

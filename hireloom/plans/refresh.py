@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -15,13 +14,11 @@ from hireloom.entities import APPLICATION, CANDIDATE, KEY, MODES, Entity, groupe
 from hireloom.functions.text import quoted
 from hireloom.functions.times import instant, utc_now
 from hireloom.operators.joins import union_by_name
-from hireloom.operators.merge import Merge, match_keys, merge_into
+from hireloom.operators.merge import Merge, match_keys, prepare_merge
 from hireloom.operators.versions import keep_greatest
 from hireloom.storage.table import MissingTableError
 from hireloom.storage.warehouse import Warehouse, open_folders
 
-logger = logging.getLogger(__name__)
-
 COUNTS_MESSAGE = "Number of rows inserted: %d / Updated: %d"
 CONTACT_COLUMNS = ("id", "source", "updated_at", "email", "phone", "creation_dtm")
 
@@ -51,12 +48,12 @@ def staged_changes(staged: DataFrame, *entities: Entity) -> DataFrame:
     return keep_greatest(rows, target.key, order).drop("fetch_order")
 
 
-def merge_entity(
+def prepare_entity_merge(
     warehouse: Warehouse, entity: Entity, changes: DataFrame, *, only_newer: bool = False
 ) -> Merge:
-    """Upsert one row per key into an entity's target; with ``only_newer``, never back in time."""
+    """An upsert into an entity's target; with ``only_newer``, one that never goes back in time."""
     key = entity.target.key
-    merge = merge_into(
+    return prepare_merge(
         warehouse.target(entity),
         changes,
         key,
@@ -64,8 +61,6 @@ def merge_entity(
         count_by=key[:-1],
         cluster_by=F.expr(_ID_BLOCK),
     )
-    logger.info("%s: " + COUNTS_MESSAGE, entity.target.name, merge.inserted, merge.updated)
-    return merge
 
 
 def refresh(
@@ -78,33 +73,34 @@ def refresh(
 ) -> Merges:
     """Merge the staged rows of some entities into their targets.
 
-    Nothing is written unless every target exists, and a merge that fails raises. Children are
-    merged before their parents: the parent's merge moves the mark, after which the children of
-    the merged records would never be read again.
+    The merges are written side by side, and no target changes unless all exist and all merges
+    were written. They are then committed one by one, children before parents: a parent's merge
+    moves the mark, after which the children of its records would never be read again.
 
     Args:
         keep_newer: Whether a stored fact is overwritten only by a later version of it.
-        should_stop: Is asked, with the merges so far, before the children and before the parents.
+        should_stop: Is asked before each commit, with the merges that are committed so far.
 
     Returns:
         One merge per target, under the first of the entities that share it.
     """
-    sharing = {group[0]: group for group in grouped(entities, lambda entity: entity.target)}
+    children_first = sorted(entities, key=lambda entity: entity.parent is None)
+    sharing = {group[0]: group for group in grouped(children_first, lambda entity: entity.target)}
     exist = run_together(warehouse.spark, [warehouse.target(entity).exists for entity in sharing])
     if absent := [entity.target.name for entity, found in zip(sharing, exist) if not found]:
         raise MissingTableError(f"Nothing was merged, for lack of {', '.join(absent)}")
 
-    def merge(entity: Entity) -> Merge:
+    def prepare(entity: Entity) -> Merge:
         changes = staged_changes(staged, *sharing[entity])
         only_newer = keep_newer and entity.incremental
-        return merge_entity(warehouse, entity, changes, only_newer=only_newer)
+        return prepare_entity_merge(warehouse, entity, changes, only_newer=only_newer)
 
-    parents = [entity for entity in sharing if any(child.parent == entity for child in entities)]
+    prepared = run_together(warehouse.spark, [partial(prepare, entity) for entity in sharing])
     merges: dict[Entity, Merge] = {}
-    for wave in ([entity for entity in sharing if entity not in parents], parents):
-        if wave and should_stop and should_stop(merges):
-            raise StoppedError(f"Stopped before merging {', '.join(names_of(wave))}")
-        merges.update(zip(wave, run_together(warehouse.spark, [partial(merge, e) for e in wave])))
+    for entity, merge in zip(sharing, prepared):
+        if should_stop and should_stop(merges):
+            raise StoppedError(f"Stopped before the merge into {entity.target.name}")
+        merges[entity] = merge.commit()
     return merges
 
 
@@ -165,7 +161,7 @@ def merge_narrow_view(
     """Merge only the contact data of staged candidates; their other columns keep their values."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     contacts = staged_changes(data.read("staged_rows"), CANDIDATE).select(*CONTACT_COLUMNS)
-    merge_entity(warehouse, CANDIDATE, contacts)
+    prepare_entity_merge(warehouse, CANDIDATE, contacts).commit()
     return warehouse.target(CANDIDATE).read()
 
 

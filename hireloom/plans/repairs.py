@@ -20,7 +20,7 @@ from hireloom.operators.merge import match_keys
 from hireloom.operators.sizing import broadcast_if_small
 from hireloom.operators.versions import current_rows, keep_greatest
 from hireloom.plans.changes import DEFAULT_RUN_TIME, active_pages, version_order
-from hireloom.plans.refresh import COUNTS_MESSAGE, merge_entity
+from hireloom.plans.refresh import COUNTS_MESSAGE, prepare_entity_merge
 from hireloom.sources.pages import FETCH_ORDER, read_records
 from hireloom.storage.scratch import materialize, spooled
 from hireloom.storage.warehouse import open_folders, open_warehouse
@@ -57,8 +57,9 @@ def sync_run_by_run(
         final = keep_greatest(offered.where("loaded"), KEY, ["run_no"])
         changes = final.select(*map(quoted, entity.target.columns))
         count = partial(materialize, _count_by_run(offered, before))
-        merge = partial(merge_entity, warehouse, APPLICATION, changes)
-        counts, _ = run_together(spark, [count, merge])
+        prepare = partial(prepare_entity_merge, warehouse, APPLICATION, changes)
+        counts, merge = run_together(spark, [count, prepare])
+        merge.commit()
     warehouse.log_runs(_outcomes(data.read(APPLICATION.landed_in), counts), start)
     return counts
 
@@ -110,7 +111,7 @@ def full_reload(
     records = read_records(active_pages(data, entity), entity.target.fields)
     rows = target_rows(records.where(is_due([entity], HORIZON)), entity, run_time, *FETCH_ORDER)
     with spooled(keep_greatest(rows, KEY, version_order()).drop(*FETCH_ORDER)) as winners:
-        merge_entity(warehouse, APPLICATION, winners, only_newer=True)
+        prepare_entity_merge(warehouse, APPLICATION, winners, only_newer=True).commit()
     return target.read()
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from hireloom.concurrency import run_together
 from hireloom.entities import ACTIVITY, CANDIDATE, Entity, entities_of, grouped
 from hireloom.functions.times import utc_now
+from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, listings, of_listings, read_marks
 from hireloom.operators.scans import summarize_scans
 from hireloom.plans.changes import latest_stage_changes, linked_records, scan_changes, staging_rows
@@ -108,45 +110,57 @@ class Sync:
         return SyncResult(merges, counts_by_source(spark, merges), extraction, held_back)
 
     def _load(self, entities: Sequence[Entity], extraction: DataFrame | None) -> Merges:
-        """Parse one landing table once, stage all that comes of it, and merge that."""
-        listed = _listed(entities)
-        wanted = self._wanted(listed)
-        if extraction is not None:
-            wanted = wanted.join(extraction.where("complete"), LISTING, "left_semi")
-        links = [entity.relationship for entity in entities if entity.parent]
-        pages = self.data.pages(*listed)
-        with cached(scan_changes(self.data, pages, listed, wanted, links)) as scan:
-            self.warehouse.reject(scan)
-            run_together(self.warehouse.spark, [partial(self._stage, e, scan) for e in entities])
+        """Parse one landing table and its children's pages once, then stage and merge them."""
+        warehouse = self.warehouse
+        with ExitStack() as stack:
+            scans = {
+                table: stack.enter_context(cached(scan))
+                for table, scan in self._scans(entities, extraction).items()
+            }
+            warehouse.reject(union_by_name(scans.values()))
+            run_together(warehouse.spark, [partial(self._stage, e, scans) for e in entities])
         return refresh(
-            self.warehouse,
-            self.warehouse.staging.read(),
+            warehouse,
+            warehouse.staging.read(),
             entities,
             keep_newer=bool(self.look_back),
             should_stop=self.should_stop,
         )
 
-    def _wanted(self, listed: Sequence[Entity]) -> DataFrame:
-        sources = self.data.active_sources().drop("sort_order")
-        if not listed[0].incremental:
-            return listings(sources, listed)
-        targets = {entity: self.warehouse.target(entity).read() for entity in listed}
-        return read_marks(sources, targets, self.look_back).drop("mark", "undated_rows")
-
-    def _stage(self, entity: Entity, scan: DataFrame) -> None:
-        data, warehouse = self.data, self.warehouse
-        name = (entity.parent or entity).name
-        records = scan.where(F.isnull("reason") & (F.col("entity") == name))
+    def _scans(
+        self, entities: Sequence[Entity], extraction: DataFrame | None
+    ) -> dict[str, DataFrame]:
+        data, listed = self.data, _listed(entities)
+        sources = data.active_sources().drop("sort_order")
+        if listed[0].incremental:
+            targets = {entity: self.warehouse.target(entity).read() for entity in listed}
+            wanted = read_marks(sources, targets, self.look_back).drop("mark", "undated_rows")
+        else:
+            wanted = listings(sources, listed)
+        if extraction is not None:
+            wanted = wanted.join(extraction.where("complete"), LISTING, "left_semi")
+
+        children = [entity for entity in entities if entity.parent]
+        links = [child.relationship for child in children]
+        pages = data.pages(*listed)
+        scans = {listed[0].landed_in: scan_changes(data, pages, listed, wanted, links)}
+        for child in children:
+            if child.paged:
+                own = listings(sources, [child])
+                scans[child.landed_in] = scan_changes(data, data.pages(child), [child], own)
+        return scans
+
+    def _stage(self, entity: Entity, scans: Mapping[str, DataFrame]) -> None:
+        listed = entity.parent or entity
+        scan = scans[listed.landed_in]
+        records = scan.where(F.isnull("reason") & (F.col("entity") == listed.name))
+        write = self.warehouse.stage
         if entity == ACTIVITY:
-            wanted = self._wanted([entity])
-            with cached(scan_changes(data, data.pages(entity), [entity], wanted)) as activities:
-                warehouse.reject(activities)
-                latest = latest_stage_changes(records, activities, entity.target.fields)
-                warehouse.restage(staging_rows(latest, entity, self.run_time))
-            return
-        if entity.parent:
-            records = linked_records(records, data.landed(entity.landed_in), entity)
-        warehouse.stage(staging_rows(records, entity, self.run_time))
+            records = latest_stage_changes(records, scans[entity.landed_in], entity.target.fields)
+            write = self.warehouse.restage
+        elif entity.parent:
+            records = linked_records(records, self.data.landed(entity.landed_in), entity)
+        write(staging_rows(records, entity, self.run_time))
 
 
 def check_extraction(data: DataFolder, listed: Sequence[Entity]) -> DataFrame:

@@ -107,7 +107,7 @@ class Table:
         """Create the table or replace its rows and columns; return what it then holds."""
         before = self._latest_or_blank()
         written = self._write(rows, self._partition_by)
-        self._publish(replace(written, number=before.number + 1, batch=before.batch))
+        self.publish(replace(written, number=before.number + 1, batch=before.batch))
         return self.read(written)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Version:
@@ -123,7 +123,7 @@ class Table:
         with self._lock:
             before = self._latest_or_blank()
             before = before if batch is None else replace(before, batch=batch)
-            self._succeed(before, before.paths, written)
+            self.publish(_successor(before, before.paths, written))
         return written
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -141,17 +141,23 @@ class Table:
             before = self._latest_or_blank()
             folders = set(map(posixpath.dirname, self.files(before)))
             kept = {folder for folder in folders if partition_of(folder) not in replaced}
-            self._succeed(before, before.paths if kept == folders else sorted(kept), written)
+            paths = before.paths if kept == folders else sorted(kept)
+            self.publish(_successor(before, paths, written))
 
-    def replace_files(self, before: Version, files: Collection[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of some files of ``before``, which must still be the latest."""
+    def rewrite(self, before: Version, files: Collection[str], rows: DataFrame) -> Version:
+        """Write ``rows`` in the place of some files, as a version that is yet to be published."""
         kept = sorted(set(self.files(before)) - set(files))
-        self._succeed(before, kept, self._write(rows, before.partition_by))
+        return _successor(before, kept, self._write(rows, before.partition_by))
 
     def truncate(self, schema: StructType | None = None) -> None:
         """Leave the table with its columns, plus those of ``schema``, and no rows."""
         before = self._latest_or_blank() if schema else self.version()
-        self._succeed(before, [], Version(schema or before.schema))
+        self.publish(_successor(before, [], Version(schema or before.schema)))
+
+    def publish(self, version: Version) -> None:
+        """Make a version the latest. This fails if another has been published in its place."""
+        stored = vars(version) | {"schema": version.schema.jsonValue()}
+        (self._versions / f"{version.number:012d}.json").publish_text(json.dumps(stored))
 
     def _latest(self) -> Version | None:
         name = self._versions.last_name("*.json")
@@ -179,20 +185,17 @@ class Table:
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return Version(rows.schema.toNullable(), partition_by, [folder])
 
-    def _succeed(self, before: Version, kept: Sequence[str], written: Version) -> None:
-        schema, paths = _with_columns(before.schema, written.schema), [*kept, *written.paths]
-        self._publish(replace(before, schema=schema, paths=paths, number=before.number + 1))
-
-    def _publish(self, version: Version) -> None:
-        stored = vars(version) | {"schema": version.schema.jsonValue()}
-        (self._versions / f"{version.number:012d}.json").publish_text(json.dumps(stored))
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with these columns that the optimizer knows to be empty."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
+def _successor(before: Version, kept: Sequence[str], written: Version) -> Version:
+    schema, paths = _with_columns(before.schema, written.schema), [*kept, *written.paths]
+    return replace(before, schema=schema, paths=paths, number=before.number + 1)
+
+
 def _with_columns(stored: StructType, written: StructType) -> StructType:
     fields = {field.name: field for field in stored}
     for field in written:

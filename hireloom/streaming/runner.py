@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from hireloom.operators.merge import merge_into
+from hireloom.operators.merge import prepare_merge
 from hireloom.storage.scratch import spooled
 from hireloom.storage.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ def catch_up(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
     """Pass each batch that has landed since the last call to ``handle``, then stop.
@@ -45,5 +45,9 @@ def keep_totals(
 ) -> DataFrame:
     """Keep a streaming aggregate in a table, merging the groups that each batch changes."""
     table = warehouse.table(name).or_empty(totals.schema)
-    catch_up(totals, warehouse, name, lambda changed, _: merge_into(table, changed, keys), "update")
+
+    def handle(changed: DataFrame, _: int) -> None:
+        prepare_merge(table, changed, keys).commit()
+
+    catch_up(totals, warehouse, name, handle, "update")
     return table.read()

@@ -14,10 +14,10 @@ from hireloom.functions.text import number
 from hireloom.functions.times import instant
 from hireloom.operators.conform import target_rows
 from hireloom.operators.marks import read_marks
-from hireloom.operators.merge import ahead_of, merge_into
+from hireloom.operators.merge import ahead_of, prepare_merge
 from hireloom.operators.versions import keep_greatest
 from hireloom.plans.changes import DEFAULT_RUN_TIME, scan_changes, version_order
-from hireloom.plans.refresh import merge_entity
+from hireloom.plans.refresh import prepare_entity_merge
 from hireloom.sources.links import LINK
 from hireloom.sources.pages import FETCH_ORDER, read_records
 from hireloom.storage.scratch import spooled
@@ -55,9 +55,12 @@ def stream_sync(
         rows = target_rows(batch.where("reason IS NULL"), entity, run_time, *FETCH_ORDER)
         best = keep_greatest(rows, KEY, version_order())
         with spooled(ahead_of(best, merged.read(), KEY, version_order())) as winners:
+            changes, ranks = winners.drop(*FETCH_ORDER), winners.select(rank)
+            into_target = partial(prepare_entity_merge, warehouse, entity, changes)
+            into_ranks = partial(prepare_merge, merged, ranks, KEY)
             # The target goes first: a batch that stops in between finds the same winners again.
-            merge_entity(warehouse, APPLICATION, winners.drop(*FETCH_ORDER))
-            merge_into(merged, winners.select(rank), KEY)
+            for merge in run_together(spark, [into_target, into_ranks]):
+                merge.commit()
 
     def handle(batch: DataFrame, _: int) -> None:
         run_together(spark, [partial(warehouse.reject, batch), partial(merge_winners, batch)])
@@ -91,7 +94,7 @@ def stream_latest_activity(
     order = ["activity_id", *FETCH_ORDER]
 
     def handle(batch: DataFrame, _: int) -> None:
-        merge_into(table, keep_greatest(batch, LINK, order), LINK, if_ahead_by=order)
+        prepare_merge(table, keep_greatest(batch, LINK, order), LINK, if_ahead_by=order).commit()
 
     catch_up(changes, warehouse, "latest_activity", handle)
     return table.read().drop(*FETCH_ORDER)

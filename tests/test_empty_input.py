@@ -5,8 +5,14 @@ import pytest
 from hireloom.jobs import JOBS
 from tests.builders import Tables
 
-# These report on each entity, or each active source and entity, even if there is no data.
-ROWS = {"high_water_mark": 3, "refresh_all": 6, "source_freshness": 3}
+# These report on each entity or each active source, even if there is no data.
+ROWS = {
+    "active_sources": 1,
+    "high_water_mark": 3,
+    "incremental_sync": 1,
+    "refresh_all": 6,
+    "source_freshness": 3,
+}
 
 
 @pytest.fixture(scope="module")

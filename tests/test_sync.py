@@ -139,10 +139,10 @@ def test_earlier_deliveries_can_be_skipped(spark, sync, tables):
 
 def test_a_stopped_sync_has_merged_children_but_no_parent(sync, tables):
     land_one_of_each(tables)
-    with pytest.raises(StoppedError, match="job_application, candidate"):
-        Sync(sync.data, sync.warehouse, should_stop=bool).run("FACT")
+    with pytest.raises(StoppedError, match="wh_jobs"):
+        Sync(sync.data, sync.warehouse, should_stop=lambda merges: len(merges) == 2).run("FACT")
     rows = {entity: sync.warehouse.target(entity).read().count() for entity in MODES["FACT"]}
-    assert rows == {JOB: 1, STAGE: 1, ACTIVITY: 1, APPLICATION: 0, CANDIDATE: 0}
+    assert rows == {STAGE: 1, ACTIVITY: 1, JOB: 0, APPLICATION: 0, CANDIDATE: 0}
     assert log_types(sync.warehouse) == ["ERROR"]
 
 
