@@ -87,6 +87,7 @@ DIMENSION_TARGET = Target(
     "wh_dimensions", attributes("name") | related_ids("department", "location"), shared=True
 )
 
+# The dimensions, with their endpoints and request parameters. They are always read in full.
 COMPANY = Entity("company", DIMENSION_TARGET, "dim_pages", "company", paged=False)
 DEPARTMENT = Entity("department", DIMENSION_TARGET, "dim_pages", "departments")
 LOCATION = Entity("location", DIMENSION_TARGET, "dim_pages", "locations")
@@ -101,6 +102,7 @@ USER = Entity(
     defaulted=("relationships.department.data.id",),
 )
 
+# The facts, with their columns, endpoints, request parameters and the paths that are patched.
 JOB = Entity(
     "job",
     Target(
@@ -151,6 +153,7 @@ CANDIDATE = Entity(
     defaulted=("relationships.user.data",),
 )
 
+# The children, which have no listing and are reached through links of their parents.
 STAGE = Entity(
     "stages",
     Target("wh_stages", attributes("name", "stage_type")),

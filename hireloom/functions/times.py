@@ -8,7 +8,9 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The zone of load stamps and run log times.
 AUDIT_ZONE = "Europe/Paris"
+
 SECONDS_PER_DAY = 86_400
 MILLIS_PER_DAY = SECONDS_PER_DAY * 1000
 

@@ -16,7 +16,9 @@ from hireloom.functions.times import instant
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.sizing import broadcast_if_small
 
+# Where a source that has no mark yet is read from.
 HORIZON = datetime(2020, 1, 1, tzinfo=timezone.utc)
+
 LISTING = ["source", "entity"]
 
 

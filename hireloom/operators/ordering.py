@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.operators.sizing import broadcast_if_small
-from hireloom.storage.scratch import cached, materialize
+from hireloom.storage.scratch import materialize
 
 _PART = ["_slice", "_group"]
 
@@ -62,13 +62,13 @@ def sort_groups(
 ) -> SortedGroups:
     """Sort rows within groups.
 
-    Range bounds come from a sample and differ between evaluations, so the result is stored.
+    Range bounds come from a sample, which reads ``rows`` once more from their last shuffle on.
+    The bounds differ between evaluations, so the result is stored.
     """
-    with cached(rows):
-        placed = rows.orderBy(*group, *order).selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
-        )
-        return SortedGroups(materialize(placed).withColumn("_group", F.struct(*group)))
+    placed = rows.orderBy(*group, *order).selectExpr(
+        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
+    )
+    return SortedGroups(materialize(placed).withColumn("_group", F.struct(*group)))
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -28,6 +28,7 @@ from hireloom.sources.pages import open_replies, read_records
 from hireloom.storage.scratch import materialize
 from hireloom.storage.warehouse import Warehouse
 
+# Records per requested page.
 PAGE_SIZE = 30
 
 # The relationships of an application whose links are followed, and what they lead to.

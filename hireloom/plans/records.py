@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
 from hireloom.entities import APPLICATION, CANDIDATE, attributes, related_ids, related_links
-from hireloom.functions.json_values import STRICT_JSON
 from hireloom.functions.leaves import leaf_values
 from hireloom.functions.text import number
 from hireloom.functions.times import instant
 from hireloom.operators.joins import lookup
+from hireloom.operators.marks import LISTING
 from hireloom.operators.ordering import number_rows
 from hireloom.operators.versions import keep_greatest
 from hireloom.plans.changes import active_pages, latest_stage_changes
@@ -27,10 +27,12 @@ from hireloom.sources.pages import (
     open_replies,
     read_leaves,
     read_records,
+    read_relationships,
 )
-from hireloom.storage.scratch import materialize
+from hireloom.storage.scratch import cached, materialize
 from hireloom.storage.warehouse import open_folders
 
+# How many pages of each scan a preview reads.
 PREVIEW_PAGES = 9
 
 _RECORD_MEMBERS = {
@@ -103,15 +105,13 @@ def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every foreign key, to-one or to-many, that any version of a listed record has held."""
-    records = read_records(
-        DataFolder(spark, data_dir).all_landed(LISTING_TABLES),
-        {"members": "relationships"},
-        {"members": "map<string, struct<data: string>>"},
-    )
-    owner = ("source", "entity", "id")
+    records = read_relationships(DataFolder(spark, data_dir).all_landed(LISTING_TABLES))
+    owner, pointer = (*LISTING, "id"), "struct<type: string, id: string>"
     members = records.selectExpr(*owner, "explode(members) AS (relationship, member)")
-    # Given a list type, from_json reads a lone object as a list of one.
-    related = F.from_json("member.data", "array<struct<type: string, id: string>>", STRICT_JSON)
+    related = F.coalesce(
+        F.try_variant_get("member", "$.data", f"array<{pointer}>"),
+        F.array(F.try_variant_get("member", "$.data", pointer)),
+    )
     keys = F.inline(related).alias("related_type", "related_id")
     return members.select(*owner, "relationship", keys).where("related_id IS NOT NULL").distinct()
 
@@ -157,8 +157,9 @@ def updated_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = DataFolder(spark, data_dir).landed("fact_pages")
     records = read_records(pages, attributes("updated_at")).select(
-        *FETCH_ORDER, "source", "entity", "id", instant("updated_at").alias("updated_at")
+        *FETCH_ORDER, *LISTING, "id", instant("updated_at").alias("updated_at")
     )
     order = [F.asc_nulls_last("updated_at"), F.expr("try_cast(id AS bigint)"), *FETCH_ORDER]
-    feed = number_rows(records, ["source", "entity"], order).withColumnRenamed("row_number", "seq")
-    return feed.select("page_id", "position", "source", "entity", "id", "updated_at", "seq")
+    with cached(records):
+        feed = number_rows(records, LISTING, order)
+    return feed.selectExpr("page_id", "position", *LISTING, "id", "updated_at", "row_number AS seq")

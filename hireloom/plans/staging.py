@@ -199,9 +199,9 @@ def distinct_rows(
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged applications as a typed table with other names, paired by sorted position."""
-    view = staged(DataFolder(spark, data_dir).read("staged_rows"), APPLICATION)
-    target = StructType.fromDDL(_TYPED_APPLICATIONS)
-    return align(view, target, pair_by_sorted_position(_APPLICATION_VIEW, target.names))
+    applications = staged(DataFolder(spark, data_dir).read("staged_rows"), APPLICATION)
+    view, target = applications.select(*_APPLICATION_VIEW), StructType.fromDDL(_TYPED_APPLICATIONS)
+    return align(view, target, pair_by_sorted_position(view.columns, target.names))
 
 
 def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:

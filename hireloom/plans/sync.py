@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.entities import ACTIVITY, CANDIDATE, Entity, entities_of, grouped
+from hireloom.entities import ACTIVITY, CANDIDATE, IS_STAGE_CHANGE, Entity, entities_of, grouped
 from hireloom.functions.times import utc_now
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, listings, of_listings, read_marks
@@ -81,6 +81,9 @@ class Sync:
 
         Dimensions and facts are loaded side by side. If one of the two fails, the other is still
         merged before the error is logged and raised.
+
+        A parent that is synced without its child moves the mark past that child's records, so
+        sync the child with it or before it.
         """
         start, warehouse = utc_now(), self.warehouse
         with warehouse.failures_logged(start):
@@ -145,9 +148,9 @@ class Sync:
         pages = data.pages(*listed)
         scans = {listed[0].landed_in: scan_changes(data, pages, listed, wanted, links)}
         for child in children:
-            if child.paged:
-                own = listings(sources, [child])
-                scans[child.landed_in] = scan_changes(data, data.pages(child), [child], own)
+            if child == ACTIVITY:
+                scan = scan_changes(data, data.pages(child), [child], listings(sources, [child]))
+                scans[child.landed_in] = scan.where(f"reason IS NOT NULL OR {IS_STAGE_CHANGE}")
         return scans
 
     def _stage(self, entity: Entity, scans: Mapping[str, DataFrame]) -> None:

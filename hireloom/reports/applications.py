@@ -34,6 +34,7 @@ from hireloom.sources.pages import FETCH_ORDER, read_records, records_and_reject
 from hireloom.storage.scratch import cached
 from hireloom.storage.warehouse import Warehouse, open_folders, open_warehouse
 
+# The earliest creation time that the application report covers, and the attributes it reads.
 REPORT_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 REPORTED_ATTRIBUTES = (
     "created-at",
@@ -42,6 +43,7 @@ REPORTED_ATTRIBUTES = (
     "changed-stage-at",
     "referring-site",
 )
+
 WIDE_COLUMNS = (
     "source",
     "id",

@@ -79,13 +79,16 @@ def explode_records(
     return _select_fields(rows, "_item", fields)
 
 
-def read_records(
-    pages: DataFrame,
-    fields: Mapping[str, str] | None = None,
-    types: Mapping[str, str] | None = None,
-) -> DataFrame:
+def read_records(pages: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
     """One row per record of the sound pages, next to its page's columns. Repeats are kept."""
-    return explode_records(open_replies(pages, fields, types).drop("body", "reason"), fields)
+    return explode_records(open_replies(pages, fields).drop("body", "reason"), fields)
+
+
+def read_relationships(pages: DataFrame) -> DataFrame:
+    """:func:`read_records` with a map ``members`` from each relationship's name to its variant."""
+    fields = {"members": "relationships"}
+    opened = open_replies(pages, fields, {"members": "map<string, variant>"})
+    return explode_records(opened.drop("body", "reason"), fields)
 
 
 def records_and_rejects(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class Warehouse:
     """A folder of stored tables.
 
     Args:
-        root: The folder. Without one, a new folder is taken in the cluster's shared folder.
+        root: The folder. Without one, a new one is taken in the shared folder when first needed.
         exported: Where the targets lie as earlier loads left them. A target starts out as its
             export, which is never written to.
     """
@@ -56,15 +57,22 @@ class Warehouse:
         self, spark: SparkSession, root: str | None = None, exported: DataFolder | None = None
     ):
         self.spark = spark
-        self.root = root or new_folder(spark, "warehouse")
+        self._root = root
         self._exported = exported
         self._tables: dict[str, Table] = {}
+        self._lock = RLock()
+
+    @property
+    def root(self) -> str:
+        with self._lock:
+            self._root = self._root or new_folder(self.spark, "warehouse")
+            return self._root
 
     def table(self, name: str, partition_by: Sequence[str] = (), base: str | None = None) -> Table:
-        if name not in self._tables:
-            table = Table(self.spark, f"{self.root}/{name}", partition_by, base)
-            self._tables.setdefault(name, table)
-        return self._tables[name]
+        with self._lock:
+            if name not in self._tables:
+                self._tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by, base)
+            return self._tables[name]
 
     def target(self, entity: Entity) -> Table:
         return self._target_table(entity.target)
@@ -75,10 +83,9 @@ class Warehouse:
 
     def read(self, target: Target) -> DataFrame:
         """All rows of a target as it now stands, repeated keys included."""
-        table = self._target_table(target)
-        if self._exported and not table.was_changed():
+        if self._exported and not (self._root and self._target_table(target).was_changed()):
             return self._exported.read(target.name)
-        return table.read()
+        return self._target_table(target).read()
 
     def current(self, entity: Entity, *columns: str) -> DataFrame:
         """The key and some columns, or all, of an entity's current rows."""

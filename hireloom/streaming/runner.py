@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from hireloom.operators.merge import prepare_merge
+from hireloom.session import changed_settings
 from hireloom.storage.scratch import spooled
 from hireloom.storage.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 
+_STATE_STORES = 4
+
 
 def catch_up(
     stream: DataFrame,
@@ -19,11 +22,15 @@ def catch_up(
     name: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass each batch that has landed since the last call to ``handle``, then stop.
 
     A batch that was cut short is passed again, so ``handle`` must bear being repeated. It gets the
     batch as stored rows, which it can read many times without parsing any page again.
+
+    Args:
+        settings: Session settings for this stream alone.
     """
 
     def handle_stored(batch: DataFrame, batch_id: int) -> None:
@@ -31,9 +38,10 @@ def catch_up(
             handle(rows, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_stored)
-    query = writer.trigger(availableNow=True).start(
-        checkpointLocation=f"{warehouse.root}/progress/{name}"
-    )
+    progress = f"{warehouse.root}/progress/{name}"
+    # A stream takes a copy of the session's settings when it starts.
+    with changed_settings(warehouse.spark, settings or {}):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
@@ -43,11 +51,15 @@ def catch_up(
 def keep_totals(
     totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]
 ) -> DataFrame:
-    """Keep a streaming aggregate in a table, merging the groups that each batch changes."""
+    """Keep a streaming aggregate by source and period in a table, merging what each batch changes.
+
+    Such state is small, so it gets a few stores and not one per shuffle partition of the cluster.
+    """
     table = warehouse.table(name).or_empty(totals.schema)
 
     def handle(changed: DataFrame, _: int) -> None:
         prepare_merge(table, changed, keys).commit()
 
-    catch_up(totals, warehouse, name, handle, "update")
+    few_stores = {"spark.sql.shuffle.partitions": str(_STATE_STORES)}
+    catch_up(totals, warehouse, name, handle, "update", few_stores)
     return table.read()

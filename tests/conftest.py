@@ -1,5 +1,4 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
@@ -27,24 +26,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def settings(spark):
-    """Changes session settings for the length of a block."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -2,14 +2,14 @@ import json
 
 import pytest
 
-from hireloom.audits.landing import scan_completeness
+from hireloom.audits.landing import has_relationship, scan_completeness
 from hireloom.entities import attributes, related_ids
-from hireloom.plans.records import link_fetch, page_limit, tolerant_scan
+from hireloom.plans.records import link_fetch, page_limit, relationship_keys, tolerant_scan
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import link_answers
 from hireloom.sources.pages import open_replies, read_records
 from hireloom.storage.warehouse import Warehouse
-from tests.builders import at, listing, record
+from tests.builders import at, listing, record, relation
 from tests.compare import frame, tuples
 
 # Bodies that are made up, and mostly corrupted on purpose.
@@ -52,6 +52,50 @@ def test_only_whole_objects_with_data_are_sound(spark, expect_lists):
     assert opened.where("reason IS NOT NULL AND records IS NOT NULL").isEmpty()
 
 
+def reason_by_python(body: str) -> str | None:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        document = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return "malformed"
+    if not isinstance(document, dict):
+        return "malformed"
+    return None if isinstance(document.get("data"), list | dict) else "no_data"
+
+
+@pytest.mark.parametrize("expect_lists", [True, False])
+def test_every_small_corruption_is_judged_as_python_judges_it(spark, expect_lists):
+    # A made-up page, then every copy of it with one character dropped, replaced or added.
+    first = record(1, {"job": relation("u", 2)}, name='a"é', tags=[1.5, None], other={"k": True})
+    bodies = set()
+    for data in ([first, record(2)], first):
+        whole = json.dumps({"data": data, "meta": {"page-count": 1}}, separators=",:")
+        for place in range(len(whole) + 1):
+            for new in ["", *'{}[]",:\\x0\n']:
+                bodies |= {whole[:place] + new + whole[place + skip :] for skip in (0, 1)}
+
+    fields = attributes("name", "tags") | related_ids("job")
+    opened = open_replies(frame(spark, body=sorted(bodies)), fields, expect_lists=expect_lists)
+    judged = tuples(opened, "body", "reason")
+    assert [(body, reason) for body, reason in judged if reason != reason_by_python(body)] == []
+
+
+def test_a_relationship_of_an_unexpected_shape_hides_no_other(spark, tables):
+    odd = {"candidate": "text", "stage": [], "other": 0, "job": relation(id=7)}
+    tables.add_page("job_application", [record(1, odd), record(2, ["a list"])])
+    assert tuples(relationship_keys(spark, tables.path), "relationship", "related_id") == [
+        ("job", "7")
+    ]
+    assert tuples(has_relationship(spark, tables.path).drop("source")) == [
+        ("candidate", 1, 1, 0),
+        ("job", 1, 0, 1),
+        ("reject-reason", 2, 0, 0),
+        ("stage", 1, 1, 0),
+    ]
+
+
 def test_a_field_of_an_unexpected_shape_costs_no_other_field_or_record(spark):
     records = [
         {"id": "1", "attributes": "text", "relationships": {"job": {"data": {"id": 7}}}},

@@ -12,6 +12,7 @@ from hireloom.operators.joins import lookup
 from hireloom.operators.ordering import number_rows, sort_groups
 from hireloom.operators.sizing import broadcast_if_small, spread
 from hireloom.operators.versions import keep_greatest
+from hireloom.session import changed_settings
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import replay_attempts
 from hireloom.sources.pages import read_records
@@ -35,20 +36,20 @@ def plan_of(capsys):
     return explained
 
 
-def test_a_lookup_in_a_reduced_table_is_split_at_its_hot_key(spark, settings, plan_of):
+def test_a_lookup_in_a_reduced_table_is_split_at_its_hot_key(spark, plan_of):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
     table = keep_greatest(spark.range(2000).selectExpr("id % 999 AS key", "id AS n"), ["key"], [])
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(MANY_PARTITIONS | small_limits):
+    with changed_settings(spark, MANY_PARTITIONS | small_limits):
         joined = lookup(rows, table, ["key"])
         assert len(joined.toArrow()) == 60_000
         assert "skew=true" in plan_of(joined)
 
 
-def test_sorted_groups_match_windows_without_a_task_per_group(spark, settings):
+def test_sorted_groups_match_windows_without_a_task_per_group(spark):
     rows = spark.range(3000).selectExpr(
         "id", "CASE WHEN id % 3 > 0 THEN 5 WHEN id % 7 > 0 THEN id % 40 END AS team", "-id AS at"
     )
@@ -62,7 +63,7 @@ def test_sorted_groups_match_windows_without_a_task_per_group(spark, settings):
         .where("id % 500 < 9")
         .withColumn("after", F.lead(F.struct("id")).over(in_order))
     )
-    with settings(MANY_PARTITIONS):
+    with changed_settings(spark, MANY_PARTITIONS):
         assert_same_rows(number_rows(rows, ["team"], ["at"]), numbered)
         groups = sort_groups(rows, ["team"], ["at"])
         found = groups.with_previous("before", "id").where("id % 500 < 9").with_next("after", "id")
@@ -71,7 +72,7 @@ def test_sorted_groups_match_windows_without_a_task_per_group(spark, settings):
         assert max(n for _, n in tuples(groups.sliced.groupBy("_slice").count())) < 600
 
 
-def test_components_of_a_long_chain_a_big_star_and_random_edges(spark, settings):
+def test_components_of_a_long_chain_a_big_star_and_random_edges(spark):
     random = Random(3)
     chain = random.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 2000))]
@@ -83,13 +84,13 @@ def test_components_of_a_long_chain_a_big_star_and_random_edges(spark, settings)
     expected = [(node, min(group)) for node, group in sorted(members.items()) if node > min(group)]
 
     a, b = zip(*edges, (1, None))
-    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         assert tuples(connected_components(frame(spark, a=a, b=b))) == expected
 
 
-def test_only_rows_that_were_counted_are_broadcast(spark, settings, plan_of):
+def test_only_rows_that_were_counted_are_broadcast(spark, plan_of):
     big, side = spark.range(100), spark.range(10)
-    with settings(MANY_PARTITIONS):
+    with changed_settings(spark, MANY_PARTITIONS):
         assert "Broadcast" in plan_of(big.join(broadcast_if_small(side, max_rows=10), "id"))
         assert "Broadcast" not in plan_of(big.join(broadcast_if_small(side, max_rows=9), "id"))
 
