@@ -42,20 +42,26 @@ def title_families(titles: DataFrame) -> DataFrame:
     words of level. Rare misspellings are corrected from the vocabulary of all titles. Titles whose
     cores have the same words, in any order, are a family, named after its commonest wording.
     """
-    parsed = materialize(_parse(titles))
-    wordings = parsed.groupBy("core").agg(F.sum("jobs").alias("jobs"))
-    words = wordings.selectExpr("core", "jobs", "explode(core) AS word")
+    parsed = materialize(_parse(titles).withColumn("wording", _digest("core")))
+    words = parsed.selectExpr("wording", "jobs", "explode(core) AS word")
     vocabulary = words.groupBy("word").agg(F.sum("jobs").alias("uses"))
-    signed = materialize(
+    signatures = (
         lookup(words, _slips(vocabulary), ["word"])
-        .groupBy("core", "jobs")
-        .agg(F.sort_array(F.collect_set(F.coalesce("meant", "word"))).alias("signature"))
+        .groupBy("wording")
+        .agg(_digest(F.sort_array(F.collect_set(F.coalesce("meant", "word")))).alias("signature"))
     )
-    names = keep_greatest(signed, ["signature"], ["jobs"]).selectExpr(
+    wordings = parsed.groupBy("wording", "core").agg(F.sum("jobs").alias("jobs"))
+    signed = materialize(wordings.join(signatures, "wording"))
+    names = keep_greatest(signed, ["signature"], ["jobs", "core"]).selectExpr(
         "signature", "initcap(array_join(core, ' ')) AS family"
     )
-    families = lookup(signed, names, ["signature"]).select("core", "family")
-    return lookup(parsed, families, ["core"]).select("title", "level", "family")
+    families = lookup(signed, names, ["signature"]).select("wording", "family")
+    return lookup(parsed, families, ["wording"]).select("title", "level", "family")
+
+
+def _digest(words: Column | str) -> Column:
+    """A short key for a list of words, which can travel with each word of even a huge title."""
+    return F.md5(F.array_join(words, " "))
 
 
 def _parse(titles: DataFrame) -> DataFrame:

@@ -123,9 +123,9 @@ def stage_applications(
 def staging_reset(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Empty a copy of the staged rows, and report each entity and source that held any."""
+    """Empty staging, and report each entity and source that held any."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    warehouse.staging.replace(by_partition(data.read("staged_rows")))
+    _start_staging(data, warehouse)
     return empty_staging(warehouse.staging)
 
 
@@ -137,7 +137,7 @@ def staging_append(
 ) -> DataFrame:
     """Add every landed job version of the active sources to the jobs that are already staged."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    _copy_staged(data, warehouse, JOB)
+    _start_staging(data, warehouse, JOB)
     records = read_records(active_pages(data, JOB), JOB.target.fields)
     warehouse.stage(staging_rows(records, JOB, run_time))
     return staged(warehouse.staging.read(), JOB)
@@ -162,7 +162,7 @@ def staging_overwrite(
         spark,
         [
             partial(materialize, target_rows(changes, ACTIVITY, run_time, "run_no")),
-            partial(_copy_staged, data, warehouse, ACTIVITY),
+            partial(_start_staging, data, warehouse, ACTIVITY),
         ],
     )
     last_runs = batches.groupBy("source").agg(F.max("run_no").alias("run_no"))
@@ -215,6 +215,9 @@ def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patched.select("landed_in", "page_id", "position", "path", "entity", "value")
 
 
-def _copy_staged(data: DataFolder, warehouse: Warehouse, entity: Entity) -> None:
-    rows = stack_targets({entity: staged(data.read("staged_rows"), entity)})
-    warehouse.staging.replace(by_partition(rows))
+def _start_staging(data: DataFolder, warehouse: Warehouse, only: Entity | None = None) -> None:
+    """Give a warehouse that has no staging yet a copy of the data folder's ``staged_rows``."""
+    if warehouse.staging.exists():
+        return
+    rows = data.read("staged_rows")
+    warehouse.stage(stack_targets({only: staged(rows, only)}) if only else rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +13,16 @@ SETTINGS = {
     # Adaptive execution sizes partitions and files, and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a join skip its sort where each partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One sync compiles more code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     name: str = "hireloom", overrides: Mapping[str, str] | None = None
@@ -29,12 +34,16 @@ def build_session(
 
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    """Change settings of a session for the length of a block.
+
+    Other threads of the session see the change too, so keep the block short.
+    """
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in values}
+        try:
+            for name, value in values.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

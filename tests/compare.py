@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Rows = DataFrame | Iterable[Mapping]
+
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL with each table of a folder as a view."""
@@ -42,10 +44,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Mapping]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both sides have the same rows equally often, in any order of rows and columns."""
-    got = _bag(dicts(actual))
-    wanted = _bag(dicts(expected) if isinstance(expected, DataFrame) else expected)
+    got, wanted = _bag(actual), _bag(expected)
     surplus, lacking = got - wanted, wanted - got
     if surplus or lacking:
         raise AssertionError(
@@ -54,7 +55,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Mapping])
         )
 
 
-def _bag(rows: Iterable[Mapping]) -> Counter:
+def _bag(rows: Rows) -> Counter:
+    rows = dicts(rows) if isinstance(rows, DataFrame) else rows
     return Counter(tuple((name, _plain(row[name])) for name in sorted(row)) for row in rows)
 
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.messy import write_messy_tables
 def spark(tmp_path_factory):
     """A session in a zone with summer time and a half-hour offset, which no result may show."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -26,6 +27,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Runs a function for each selected case of a module, a few at a time, and gives the futures.
+
+    A job on a small input mostly waits for Spark, so this makes a sweep over all jobs much shorter.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield lambda run: {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

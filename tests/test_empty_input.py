@@ -22,6 +22,11 @@ def empty_dir(tmp_path_factory) -> str:
     return tables.path
 
 
+@pytest.fixture(scope="module")
+def results(spark, start_cases, empty_dir):
+    return start_cases(lambda name: JOBS[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS.get(name, 0)
+def test_job_runs_on_empty_tables(request, results, name):
+    assert len(results[request.node.name].result()) == ROWS.get(name, 0)

@@ -52,7 +52,7 @@ def test_emptied_staging_keeps_its_columns_and_has_nothing_left(spark, tables, w
     assert tuples(emptied) == [("job", "north", 2, 0)]
     table = Warehouse(spark, warehouse_dir).staging
     assert table.read().columns == spark.read.parquet(f"{tables.path}/staged_rows.parquet").columns
-    assert staging.empty_staging(table).isEmpty()
+    assert staging.staging_reset(spark, tables.path, warehouse_dir).isEmpty()
 
 
 def test_each_source_is_stored_in_the_columns_that_it_fills(spark, warehouse_dir):
