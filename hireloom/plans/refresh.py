@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.entities import APPLICATION, CANDIDATE, KEY, MODES, Entity, grouped, names_of
+from hireloom.entities import (
+    APPLICATION,
+    CANDIDATE,
+    KEY,
+    MODES,
+    Entity,
+    fields_of,
+    grouped,
+    names_of,
+)
 from hireloom.functions.text import quoted
 from hireloom.functions.times import instant, utc_now
 from hireloom.operators.joins import union_by_name
@@ -35,13 +44,20 @@ class StoppedError(RuntimeError):
     """A load was asked to stop before all of its merges were done."""
 
 
-def staged_changes(staged: DataFrame, *entities: Entity) -> DataFrame:
+def staged_changes(
+    staged: DataFrame, *entities: Entity, stored: Sequence[str] | None = None
+) -> DataFrame:
     """The row to merge for each staged key of entities that share a target.
 
     The version updated last wins, then the one fetched last if staging knows, then the greatest.
+
+    Args:
+        stored: The target's columns, if not the usual ones. Those are taken that staging has,
+            unless it has them only for other entities.
     """
     (target,) = {entity.target for entity in entities}
-    columns = [column for column in (*target.columns, "fetch_order") if column in staged.columns]
+    offered = set(staged.columns) - (fields_of(MODES["FULL"]).keys() - target.fields.keys())
+    columns = [c for c in (*(stored or target.columns), "fetch_order") if c in offered]
     order = [instant("updated_at")] if "updated_at" in columns else []
     order += ["fetch_order"] if "fetch_order" in columns else []
     rows = staged.where(F.col("entity").isin(names_of(entities))).selectExpr(*map(quoted, columns))
@@ -71,7 +87,7 @@ def refresh(
     keep_newer: bool = False,
     should_stop: Callable[[Merges], bool] | None = None,
 ) -> Merges:
-    """Merge the staged rows of some entities into their targets.
+    """Merge the staged rows of some entities into their targets, in the columns stored there.
 
     The merges are written side by side, and no target changes unless all exist and all merges
     were written. They are then committed one by one, children before parents: a parent's merge
@@ -91,7 +107,8 @@ def refresh(
         raise MissingTableError(f"Nothing was merged, for lack of {', '.join(absent)}")
 
     def prepare(entity: Entity) -> Merge:
-        changes = staged_changes(staged, *sharing[entity])
+        stored = warehouse.target(entity).version().schema.names
+        changes = staged_changes(staged, *sharing[entity], stored=stored)
         only_newer = keep_newer and entity.incremental
         return prepare_entity_merge(warehouse, entity, changes, only_newer=only_newer)
 
