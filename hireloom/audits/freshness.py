@@ -77,7 +77,9 @@ def missed_updates(
         .selectExpr(
             *key,
             "if(target_rows = 0, 'absent', 'stale') AS problem",
-            *("landed_update", "stored_update", "mark"),
+            "landed_update",
+            "stored_update",
+            "mark",
         )
     )
 

@@ -29,6 +29,7 @@ _HASH_BUCKETS = 2**16
 _MAX_ITERATIONS = 15
 # Each weight has a normal prior of this precision, so a value seen a few times moves little.
 _PRIOR_PRECISION = 4.0
+_COMPLETE = ".complete"
 _WORD = r"[\p{L}\p{N}]+"
 _JOB_KEYS = ("department_id", "location_id", "role_id")
 
@@ -56,7 +57,8 @@ def describe_applications(warehouse: Warehouse) -> DataFrame:
 def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression on hashed traits.
 
-    Two blank examples, one of each outcome, make it defined for any input, even an empty one.
+    The base rate gets the usual prior of one case of each outcome, without any traits. That keeps
+    the fit finite when all examples ended alike.
     """
     blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         "CAST(array() AS array<string>) AS traits", "double(id) AS label"
@@ -81,15 +83,17 @@ def score(model: LogisticRegressionModel, applications: DataFrame) -> DataFrame:
 
 def store_model(warehouse: Warehouse, model: LogisticRegressionModel) -> None:
     """Keep a model next to the earlier ones, under the time of its training."""
-    model.save(f"{_models(warehouse)}/{utc_now():%Y%m%dT%H%M%S%f}")
+    path = f"{_models(warehouse)}/{utc_now():%Y%m%dT%H%M%S%f}"
+    model.save(path)
+    Location(warehouse.spark, path + _COMPLETE).publish_text("")
 
 
 def load_model(warehouse: Warehouse) -> LogisticRegressionModel:
-    """The model that was stored last."""
-    name = Location(warehouse.spark, _models(warehouse)).last_name("*")
+    """The model that was last stored in full."""
+    name = Location(warehouse.spark, _models(warehouse)).last_name(f"*{_COMPLETE}")
     if name is None:
         raise MissingTableError(f"No model is stored in {_models(warehouse)}")
-    return LogisticRegressionModel.load(f"{_models(warehouse)}/{name}")
+    return LogisticRegressionModel.load(f"{_models(warehouse)}/{name.removesuffix(_COMPLETE)}")
 
 
 def rejection_model(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.joins import lookup
+from hireloom.operators.joins import lookup, union_by_name
 from hireloom.storage.scratch import materialize
 
 
@@ -24,17 +24,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("a", "b").where("a <> b")
     links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    links = materialize(_join_within_batches(links))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    links, finished = materialize(_join_within_batches(links)), []
+    while not _tangled(links).isEmpty():
+        # Finished components are set aside, so that one long chain keeps only itself in the loop.
+        marked = materialize(lookup(links, _open_roots(links), ["root"]))
+        finished.append(marked.where("open IS NULL").drop("open"))
+        stepped = _small_star(_large_star(marked.where("open").drop("open")))
+        links = materialize(_join_within_batches(stepped))
+    return union_by_name([*finished, links])
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node that has a root is part of any other link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (end, has_root)")
-    degrees = ends.groupBy("end").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS tangled"))
-    return degrees.where("tangled").isEmpty()
+def _ends(links: DataFrame) -> DataFrame:
+    return links.selectExpr("root", "explode(array(node, root)) AS end")
+
+
+def _tangled(links: DataFrame) -> DataFrame:
+    """The nodes that have a root and are part of another link too. A finished star has none."""
+    tangled = F.expr("bool_or(end <> root) AND count(*) > 1 AS tangled")
+    return _ends(links).groupBy("end").agg(tangled).where("tangled")
+
+
+def _open_roots(links: DataFrame) -> DataFrame:
+    touched = lookup(_ends(links), _tangled(links), ["end"], "left_semi")
+    return touched.selectExpr("root", "true AS open").distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -48,8 +48,16 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = DataFolder(spark, data_dir).all_landed(LISTING_TABLES)
     records = read_records(pages, {"record_type": "type"} | attributes("updated_at"))
     return records.select(
-        *("landed_in", "page_id", "position", "source", "entity", "page", "page_count"),
-        *("id", "record_type", "updated_at"),
+        "landed_in",
+        "page_id",
+        "position",
+        "source",
+        "entity",
+        "page",
+        "page_count",
+        "id",
+        "record_type",
+        "updated_at",
     )
 
 
@@ -74,7 +82,12 @@ def tolerant_scan(
     slot = ["landed_in", *SCAN, "page"]
     sound = opened.where("reason IS NULL").select(slot).distinct().withColumn("found", F.lit(True))
     return lookup(opened.where("reason IS NOT NULL"), sound, slot).selectExpr(
-        *("landed_in", "page_id", "source", "entity", "page", "reason"),
+        "landed_in",
+        "page_id",
+        "source",
+        "entity",
+        "page",
+        "reason",
         "found IS NOT NULL AS recovered",
     )
 

@@ -31,7 +31,7 @@ from hireloom.storage.warehouse import Warehouse, open_folders
 COUNTS_MESSAGE = "Number of rows inserted: %d / Updated: %d"
 CONTACT_COLUMNS = ("id", "source", "updated_at", "email", "phone", "creation_dtm")
 
-# Ids rise over time and mostly recent records change, so files are kept to a million ids each.
+# Ids rise over time and mostly recent records change, so ids are written in ranges of a million.
 _ID_BLOCK = "struct(source, left(id, length(id) - 6))"
 _COUNTS_SCHEMA = pa.schema(
     {"source": pa.string(), "entity": pa.string(), "inserted": pa.int64(), "updated": pa.int64()}

@@ -146,7 +146,10 @@ class Table:
 
     def rewrite(self, before: Version, files: Collection[str], rows: DataFrame) -> Version:
         """Write ``rows`` in the place of some files, as a version that is yet to be published."""
-        kept = sorted(set(self.files(before)) - set(files))
+        present = set(self.files(before))
+        if strays := set(files) - present:
+            raise ValueError(f"{min(strays)} is no file of the table at {self.path}")
+        kept = sorted(present - set(files))
         return _successor(before, kept, self._write(rows, before.partition_by))
 
     def truncate(self, schema: StructType | None = None) -> None:

@@ -86,4 +86,5 @@ def stream_failure_bursts(
         )
     )
     stored = keep_totals(slots, warehouse, "failure_slots", ["source", "slot"])
-    return join_slots(stored).where(F.col("failures") >= MIN_BURST_FAILURES)
+    bursts = join_slots(stored).where(F.col("failures") >= MIN_BURST_FAILURES)
+    return warehouse.table("failure_bursts").replace(bursts)

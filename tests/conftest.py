@@ -59,4 +59,5 @@ def tables(tmp_path) -> Tables:
 
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
-    return str(tmp_path / "ware house")
+    """A folder whose name has to be escaped in a URI."""
+    return str(tmp_path / "wäre house%20#1")
