@@ -36,15 +36,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _extract(arguments: argparse.Namespace) -> int:
-    """Read the API for all active sources, and land the replies in the data folder."""
+    """Read the API and land its replies in the data folder. Exits with 1 if a page was lost."""
     data, warehouse = open_folders(build_session(), arguments.data, arguments.warehouse)
     client = ApiClient(
         arguments.base_url, _header_files(arguments.headers), connections=arguments.connections
     )
     extract = Extract(data.active_sources(), data, warehouse, client, arguments.look_back)
-    totals = extract.run(arguments.mode).groupBy("run_no", "landed_in").sum("requests", "failures")
-    totals.toDF("run_no", "landed_in", "requests", "failures").show()
-    return 0
+    delivery = extract.run(arguments.mode)
+    print(delivery.message)
+    return 1 if delivery.lost_pages else 0
 
 
 def _sync(arguments: argparse.Namespace) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,7 +19,7 @@ from hireloom.entities import (
     names_of,
     related_links,
 )
-from hireloom.functions.times import api_time
+from hireloom.functions.times import api_time, utc_now
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, read_marks
 from hireloom.sources.client import OK, ApiClient
@@ -37,6 +37,26 @@ APPLICATION_LINKS = {"candidate": "candidate", "job": "job", "stage": "stages"}
 _ERROR_BODY = "to_json(struct(array(struct(string(status) AS status, body AS detail)) AS errors))"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """What an extraction landed. A request is *lost* if no attempt at it got status 200.
+
+    Attributes:
+        counts: ``requests``, ``retries``, ``lost`` and ``bytes`` per table, source and entity.
+    """
+
+    run_no: int
+    counts: DataFrame
+    requests: int
+    lost_pages: int
+    lost_links: int
+
+    @property
+    def message(self) -> str:
+        lost = f"{self.lost_pages} pages and {self.lost_links} links lost"
+        return f"Delivery {self.run_no}: {self.requests} requests, {lost}"
+
+
 @dataclass(frozen=True)
 class Extract:
     """One delivery: every listing of every active source, and the links that they hold.
@@ -49,7 +69,7 @@ class Extract:
     Attributes:
         sources: The sources to read.
         landing: Where the replies are appended, by one extraction at a time.
-        warehouse: Gives the marks from which the facts are requested.
+        warehouse: Gives the marks from which the facts are requested, and keeps the run log.
     """
 
     sources: DataFrame
@@ -59,9 +79,17 @@ class Extract:
     look_back: timedelta = timedelta()
     page_size: int = PAGE_SIZE
 
-    def run(self, mode: str = "FULL") -> DataFrame:
-        """Land a delivery; count its requests, failures and bytes per table, source and entity."""
-        entities, last = entities_of(mode), self._last_numbers()
+    def run(self, mode: str = "FULL") -> Delivery:
+        """Land a delivery and log it, as an ``ERROR`` if any page could not be fetched."""
+        entities, start = entities_of(mode), utc_now()
+        with self.warehouse.failures_logged(start):
+            delivery = self._deliver(entities)
+        log_type = "ERROR" if delivery.lost_pages else "SUCCESS"
+        self.warehouse.log_run(log_type, delivery.message, start)
+        return delivery
+
+    def _deliver(self, entities: Sequence[Entity]) -> Delivery:
+        last = self._last_numbers()
         listed = [entity for entity in entities if entity.endpoint]
         pages = self._read_pages(union_by_name(map(self._listing, listed)), last.scan_id)
 
@@ -70,16 +98,7 @@ class Extract:
         for group in grouped(listed, lambda entity: entity.landed_in):
             replies[group[0].landed_in] = pages.where(F.col("entity").isin(names_of(group)))
         landed = [self._land(table, rows, last) for table, rows in replies.items()]
-
-        return (
-            union_by_name(landed)
-            .groupBy("run_no", "landed_in", *LISTING)
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(~F.equal_null("status", F.lit(OK))).alias("failures"),
-                F.zeroifnull(F.sum(F.octet_length("body"))).alias("bytes"),
-            )
-        )
+        return _sum_up(last.run_no + 1, union_by_name(landed))
 
     def _listing(self, entity: Entity) -> DataFrame:
         """The request for an entity's listing, once for each source."""
@@ -145,6 +164,20 @@ class Extract:
         return union_by_name(used).agg(*(F.max(name).alias(name) for name in names)).first()
 
 
+def _sum_up(run_no: int, attempts: DataFrame) -> Delivery:
+    counts = materialize(
+        attempts.groupBy("run_no", "landed_in", *LISTING).agg(
+            F.expr("count_if(attempt = 1) AS requests"),
+            F.expr("count_if(attempt > 1) AS retries"),
+            F.expr(f"count_if(attempt = 1) - count_if(status = {OK}) AS lost"),
+            F.zeroifnull(F.sum(F.octet_length("body"))).alias("bytes"),
+        )
+    )
+    is_page, lost = F.col("landed_in").isin(*PAGE_TABLES), F.col("lost")
+    totals = counts.agg(*map(F.sum, ["requests", F.when(is_page, lost), F.when(~is_page, lost)]))
+    return Delivery(run_no, counts, *(total or 0 for total in totals.first()))
+
+
 def _requests(
     rows: DataFrame, entity: Entity, url: Column, params: Mapping[str, Column | str]
 ) -> DataFrame:

@@ -32,6 +32,7 @@ _REPLY_SCHEMA = pa.schema(
         "url": pa.string(),
         "scan_id": pa.int64(),
         "page": pa.int32(),
+        "attempt": pa.int32(),
         "fetched_at": pa.timestamp("us", "UTC"),
         "status": pa.int32(),
         "body": pa.string(),
@@ -103,7 +104,7 @@ class ApiClient:
         return f"{self.base_url.rstrip('/')}/{endpoint}"
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One row per attempt at each request, with ``fetched_at``, ``status`` and ``body``.
+        """One row per ``attempt`` at each request, with ``fetched_at``, ``status`` and ``body``.
 
         A request has a ``source``, an ``entity`` and a ``url``. That for a page also has its
         ``scan_id``, its ``page`` number and a map ``params``.
@@ -134,7 +135,7 @@ class ApiClient:
         for attempt in range(1, self.max_attempts + 1):
             reply = send(request, headers) if own else Reply(MISDIRECTED)
             now = datetime.now(timezone.utc)
-            yield request | {"fetched_at": now, "status": reply.status, "body": reply.body}
+            yield request | reply._asdict() | {"attempt": attempt, "fetched_at": now}
             if not reply.transient or attempt == self.max_attempts:
                 return
             backoff = self.first_wait * 2 ** (attempt - 1)

@@ -70,7 +70,7 @@ def test_a_delivery_is_requested_once_and_can_be_synced(spark, tmp_path, warehou
     calls = tmp_path / "calls"
     data, warehouse = open_folders(spark, tables.path, warehouse_dir)
     client = client_for(served, failing, str(calls))
-    summary = Extract(data.active_sources(), data, warehouse, client, timedelta(days=1)).run()
+    delivery = Extract(data.active_sources(), data, warehouse, client, timedelta(days=1)).run()
     result = Sync(data, warehouse, hold_back_incomplete=True).run()
 
     sent = [json.loads(line) for line in calls.read_text().splitlines()]
@@ -87,7 +87,10 @@ def test_a_delivery_is_requested_once_and_can_be_synced(spark, tmp_path, warehou
         "page[number]": "1",
     }
     assert by_url["south", "/jobs"]["filter[updated-at][from]"] == "2020-01-01T00:00:00.000+00:00"
-    assert sum(row["failures"] for row in dicts(summary)) == 3 + 2
+    assert sum(row["retries"] for row in dicts(delivery.counts)) == 2
+    assert delivery.message == "Delivery 1: 30 requests, 1 pages and 2 links lost"
+    logged = tuples(warehouse.run_log.read(), "log_type", "log_message")
+    assert ("ERROR", delivery.message) in logged
     assert result.held_back == ["south/job_application"]
     assert tuples(warehouse.target(APPLICATION).read().groupBy("source").count()) == [("north", 61)]
     assert tuples(warehouse.target(STAGE).read(), "source", "name") == [("north", "Inbox")]
