@@ -10,6 +10,7 @@ all the same.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -45,12 +46,13 @@ def open_replies(
     types = types or {}
     wanted = {path: types.get(column, "string") for column, path in (fields or {}).items()}
     record = _struct_of({"id": "string", **wanted})
-    shapes = {"_as_list": f"array<{record}>", "_as_single": record}
-    usual, other = shapes if expect_lists else reversed(shapes)
-    parsed = replies.selectExpr("*", f"{_parse_body(shapes[usual])} AS {usual}").selectExpr(
+    body = _body_with_quoted_fractions([column for column in fields or () if "." in column])
+    parses = {"_as_list": _parse(body, f"array<{record}>"), "_as_single": _parse(body, record)}
+    usual, other = parses if expect_lists else reversed(parses)
+    parsed = replies.selectExpr("*", f"{parses[usual]} AS {usual}").selectExpr(
         "*",
-        f"if({_reply(usual)}.data IS NULL, {_parse_body(shapes[other])}, NULL) AS {other}",
-        f"if({_fits(usual)}, NULL, {_parse_body()}) AS _as_anything",
+        f"if({_reply(usual)}.data IS NULL, {parses[other]}, NULL) AS {other}",
+        f"if({_fits(usual)}, NULL, {_parse('body')}) AS _as_anything",
     )
 
     whole = f"({_fits(usual)} OR {_fits('_as_anything')})"
@@ -153,7 +155,20 @@ def _field(record: str, path: str, declared: Collection[str]) -> str:
     return f'get_json_object({value}, "${rest}")' if rest else value
 
 
-def _parse_body(data_type: str | None = None) -> str:
+def _body_with_quoted_fractions(paths: Collection[str]) -> str:
+    """SQL for ``body`` with quotes around any fraction at these paths, to keep its spelling.
+
+    Spark would turn ``12345678.50`` into ``1.23456785E7``. The search costs more than the parse,
+    so it is made only for columns named after a path; the API's usual fields hold no fractions.
+    """
+    if not paths:
+        return "body"
+    names = "|".join(re.escape(path.rpartition(".")[2]) for path in paths).replace("'", r"\x27")
+    fraction = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    return rf"""regexp_replace(body, r'("(?:{names})"\s*:\s*)({fraction})', '$1"$2"')"""
+
+
+def _parse(body: str, data_type: str | None = None) -> str:
     """SQL that parses ``body`` as an envelope with ``data`` of the given type, or as any object.
 
     from_json ignores whatever follows the first JSON value. The body is therefore read as the
@@ -163,7 +178,7 @@ def _parse_body(data_type: str | None = None) -> str:
     envelope = f"struct<{members}_end: string>"
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
     entries = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    paired = """concat('{"pair":[', body, ',{"_end":""}]}')"""
+    paired = f"""concat('{{"pair":[', {body}, ',{{"_end":""}}]}}')"""
     return f"from_json({paired}, 'pair array<{envelope}>, misfit string', map({entries}))"
 
 

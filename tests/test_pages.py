@@ -111,6 +111,16 @@ def test_a_field_of_an_unexpected_shape_costs_no_other_field_or_record(spark):
     ]
 
 
+def test_a_column_named_after_its_path_keeps_numbers_as_written(spark):
+    written = ["12345678.50", "-0.0", "1e3", "7", r'"say \"pay\": 1.50"']
+    bodies = [f'{{"data": {{"id": "1", "attributes": {{"pay" : {value}}}}}}}' for value in written]
+    # Bodies with numbers that are broken on purpose.
+    bodies += [bodies[2].replace("1e3", broken) for broken in ("01.5", "1.", "1e")]
+    found = read_records(frame(spark, body=bodies), {"attributes.pay": "attributes.pay"})
+    values = [value for (value,) in tuples(found, "`attributes.pay`")]
+    assert values == sorted([*written[:4], 'say "pay": 1.50'])
+
+
 def test_tolerant_scan_stores_records_and_rejects_once(spark, tables, warehouse_dir):
     # The first page is cut short on purpose.
     tables.add_page("job", '{"data":[{"id":"1"}', scan_id=1)
