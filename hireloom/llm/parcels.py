@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from hireloom.operators.joins import union_by_name
 # Records, after the bucket of each or of all.
 Addressed = tuple[np.ndarray | int, np.ndarray]
 
-_SCHEMA = "bucket int, records binary"
+_SCHEMA = pa.schema([("bucket", pa.int32()), ("records", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -33,25 +34,15 @@ class Parcels:
 
     def each(self, dtype: np.dtype, step: Callable[[int, np.ndarray], Addressed]) -> Parcels:
         """Turn every parcel's bucket and records into new records, without a shuffle."""
-        opened = _opener(self.dtype)
-        return pack(self.rows, dtype, lambda batches: (step(*one) for one in opened(batches)))
-
-    def expand(
-        self, schema: pa.Schema, step: Callable[[np.ndarray], Iterable[pa.RecordBatch]]
-    ) -> DataFrame:
-        """Turn every parcel's records into ordinary rows."""
-        opened = _opener(self.dtype)
-        return self.rows.mapInArrow(
-            lambda batches: (rows for _, records in opened(batches) for rows in step(records)),
-            from_arrow_schema(schema),
-        )
+        own = self.dtype
+        return pack(self.rows, dtype, lambda batches: starmap(step, _opened(batches, own)))
 
     def unpack(self) -> DataFrame:
         """One row per record, with a column per field."""
-        names = self.dtype.names
-        schema = pa.schema([(name, pa.from_numpy_dtype(self.dtype[name])) for name in names])
-        return self.expand(
-            schema, lambda records: [pa.record_batch([records[n] for n in names], schema=schema)]
+        own = self.dtype
+        return self.rows.mapInArrow(
+            lambda batches: (as_rows(records) for _, records in _opened(batches, own)),
+            from_arrow_schema(schema_of(own)),
         )
 
     def collect(self) -> np.ndarray:
@@ -65,30 +56,51 @@ def pack(
     step: Callable[[Iterator[pa.RecordBatch]], Iterable[Addressed]],
 ) -> Parcels:
     """Turn the Arrow batches of each partition into records."""
-    packed = rows.mapInArrow(lambda batches: (_wrap(*made) for made in step(batches)), _SCHEMA)
-    return Parcels(packed, dtype)
+    schema = from_arrow_schema(_SCHEMA)
+    return Parcels(rows.mapInArrow(lambda batches: starmap(_wrap, step(batches)), schema), dtype)
 
 
 def deliver(
     inputs: Sequence[Parcels], buckets: int, dtype: np.dtype, step: Callable[..., Addressed]
 ) -> Parcels:
-    """Shuffle parcels to a task per bucket, where ``step`` gets the bucket and each input's records."""
+    """Shuffle parcels to a task per bucket. ``step`` gets the bucket and each input's records."""
+    rows = deliver_as_rows(inputs, buckets, _SCHEMA, lambda *received: [_wrap(*step(*received))])
+    return Parcels(rows, dtype)
+
+
+def deliver_as_rows(
+    inputs: Sequence[Parcels],
+    buckets: int,
+    schema: pa.Schema,
+    step: Callable[..., Iterable[pa.RecordBatch]],
+) -> DataFrame:
+    """Like :func:`deliver`, for a ``step`` that makes ordinary rows."""
     dtypes = [parcels.dtype for parcels in inputs]
 
-    def receive(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        origin = table["input"].to_numpy()
-        arrays = [
-            np.frombuffer(b"".join(part.as_buffer() for part in parts), kind)
-            for number, kind in enumerate(dtypes)
-            for parts in [table["records"].filter(origin == number)]
-        ]
-        return pa.Table.from_batches([_wrap(*step(key[0].as_py(), *arrays))])
+    def receive(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        contents = [bytearray() for _ in dtypes]
+        for batch in batches:
+            for number, records in zip(batch["input"].to_pylist(), batch["records"]):
+                contents[number] += records.as_buffer()
+        yield from step(key[0].as_py(), *map(np.frombuffer, contents, dtypes))
 
     tagged = union_by_name(
         parcels.rows.withColumn("input", F.lit(number)) for number, parcels in enumerate(inputs)
     )
     grouped = tagged.repartitionById(buckets, "bucket").groupBy("bucket")
-    return Parcels(grouped.applyInArrow(receive, _SCHEMA), dtype)
+    return grouped.applyInArrow(receive, from_arrow_schema(schema))
+
+
+def schema_of(dtype: np.dtype) -> pa.Schema:
+    """A column for each field of a record."""
+    return pa.schema([(name, pa.from_numpy_dtype(dtype[name])) for name in dtype.names])
+
+
+def as_rows(records: np.ndarray) -> pa.RecordBatch:
+    """A row for each record."""
+    return pa.record_batch({name: records[name] for name in records.dtype.names})
 
 
 def _wrap(buckets: np.ndarray | int, records: np.ndarray) -> pa.RecordBatch:
@@ -101,11 +113,7 @@ def _wrap(buckets: np.ndarray | int, records: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _opener(
-    dtype: np.dtype,
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]:
-    return lambda batches: (
-        (bucket.as_py(), np.frombuffer(records.as_buffer(), dtype))
-        for batch in batches
-        for bucket, records in zip(batch["bucket"], batch["records"])
-    )
+def _opened(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for bucket, records in zip(batch["bucket"].to_pylist(), batch["records"]):
+            yield bucket, np.frombuffer(records.as_buffer(), dtype)

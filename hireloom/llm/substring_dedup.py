@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import ranges, scramble, slices, unite
+from hireloom.llm.arrays import flat_bytes, ranges, scramble, slices, unite
 from hireloom.llm.corpus import let, numbered, task_count, unpacked, utf8
 from hireloom.llm.difference_cover import (
     POSITION_BITS,
@@ -30,26 +30,38 @@ from hireloom.llm.difference_cover import (
     by_position,
     rank_suffixes,
 )
-from hireloom.llm.parcels import Addressed, Parcels, deliver, pack
+from hireloom.llm.parcels import (
+    Addressed,
+    Parcels,
+    as_rows,
+    deliver,
+    deliver_as_rows,
+    pack,
+    schema_of,
+)
 from hireloom.llm.phrases import PHRASE, PhraseCutter, digests, phrase_bytes
 from hireloom.session import changed_settings
 from hireloom.storage.scratch import materialize, spooled
 
-# Each step's result is stored, so its shuffle files can go as soon as it ends.
-_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Each step's result is stored, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts and parcels are large rows, of which few should be in flight.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 # Bytes that are repeated if ``certain``, else starts of windows that may be.
 _SPAN = np.dtype([("start", "i4"), ("end", "i4"), ("certain", "?"), ("row", "i8")])
 _WINDOW = np.dtype([("name", "i8"), ("start", "i4"), ("repeated", "?"), ("row", "i8")])
-_RANKED_PHRASE = np.dtype([("phrase", PHRASE), ("rank", "i8")])
 _EXTENT = np.dtype([("size", "i8"), ("depth", "i8")])
 _CARRIED = ("row", "start", "lead", "lead_name", "needed", "skipped")
-_SUFFIX_ROWS = pa.schema(
+_SUFFIXES = pa.schema(
     [
         ("bucket", pa.int32()),
         ("rank", pa.int64()),
         ("prefix", pa.list_(pa.int64())),
-        *((name, pa.from_numpy_dtype(PHRASE[name])) for name in _CARRIED),
+        *map(schema_of(PHRASE).field, _CARRIED),
     ]
 )
 
@@ -77,12 +89,8 @@ def remove_repeated_strings(
         raise ValueError("window must be at least 2 bytes")
     rows = numbered(docs)
     texts = rows.select("row", utf8("doc.text").alias("text")).where(F.length("text") >= window)
-    with ExitStack() as scratch, changed_settings(docs.sparkSession, _EAGER_CLEANUP):
-
-        def store(parcels: Parcels) -> Parcels:
-            return Parcels(scratch.enter_context(spooled(parcels.rows)), parcels.dtype)
-
-        spans = materialize(_repeated_spans(texts, PhraseCutter(window), task_records, store))
+    with ExitStack() as scratch, changed_settings(docs.sparkSession, _SETTINGS):
+        spans = materialize(_repeated_spans(texts, PhraseCutter(window), task_records, scratch))
 
     removed = F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))
     cut = rows.join(spans, "row", "left").withColumn("spans", removed)
@@ -95,9 +103,16 @@ def remove_repeated_strings(
 
 
 def _repeated_spans(
-    texts: DataFrame, cutter: PhraseCutter, task_records: int, store: Callable[[Parcels], Parcels]
+    texts: DataFrame, cutter: PhraseCutter, task_records: int, scratch: ExitStack
 ) -> DataFrame:
-    """The ``spans`` to remove, for each ``row`` that has any."""
+    """The ``spans`` to remove, for each ``row`` that has any. It is valid while ``scratch`` is open."""
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return scratch.enter_context(spooled(rows))
+
+    def store(parcels: Parcels) -> Parcels:
+        return Parcels(keep(parcels.rows), parcels.dtype)
+
     spark, window = texts.sparkSession, cutter.window
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = task_count(spark, total_bytes / cutter.mean_phrase_bytes, task_records)
@@ -107,24 +122,20 @@ def _repeated_spans(
     extents = blocks.each(_EXTENT, partial(_extent, window)).collect()
     size, depth = int(extents["size"].sum()), int(extents["depth"].max(initial=1))
 
-    names = blocks.each(SYMBOL, lambda block, lined_up: (block, lined_up["name"]))
+    names = store(blocks.each(SYMBOL, lambda block, lined_up: (block, lined_up["name"])))
     ranks = rank_suffixes(names, size, depth, buckets, store)
-    ranked = deliver([blocks, ranks], buckets, _RANKED_PHRASE, _attach_ranks)
-    suffixes = ranked.expand(_SUFFIX_ROWS, partial(_suffix_rows, window))
+    suffixes = deliver_as_rows([blocks, ranks], buckets, _SUFFIXES, partial(_suffix_rows, window))
     by_range = suffixes.repartitionById(buckets, "bucket")
     compared = pack(by_range, _SPAN, partial(_compare_adjacent, window, buckets))
     found = store(deliver([compared], buckets, _SPAN, _unite_findings))
 
-    doubts = found.unpack().where("NOT certain")
-    doubted = doubts.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    confirmed = _keep_repeated(
-        texts.join(_listed(doubts), "row"),
-        _WINDOW,
-        partial(_windows, window, task_records),
-        task_count(spark, doubted, task_records),
-        buckets,
-    )
-    return _listed(deliver([found, confirmed], buckets, _SPAN, partial(_settle, window)).unpack())
+    excerpts = keep(_excerpts(texts, _listed(found.unpack().where("NOT certain")), window))
+    doubted = excerpts.agg(F.sum(F.length("text") - window + 1)).first()[0] or 0
+    checks = task_count(spark, doubted, task_records)
+    windows = partial(_windows, window, task_records)
+    confirmed = _keep_repeated(excerpts, _WINDOW, windows, checks, buckets)
+    settle = partial(_settle, window)
+    return _listed(deliver_as_rows([found, confirmed], buckets, schema_of(_SPAN), settle))
 
 
 def _keep_repeated(
@@ -196,15 +207,11 @@ def _extent(window: int, block: int, phrases: np.ndarray) -> Addressed:
     return block, np.array([(len(phrases), _prefix_sizes(window, phrases["name"]).max())], _EXTENT)
 
 
-def _attach_ranks(block: int, phrases: np.ndarray, ranks: np.ndarray) -> Addressed:
-    ranked = np.empty(len(phrases), _RANKED_PHRASE)
-    ranked["phrase"], ranked["rank"] = phrases, by_position(ranks)
-    return block, ranked
-
-
-def _suffix_rows(window: int, ranked: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _suffix_rows(
+    window: int, _: int, phrases: np.ndarray, ranked: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Each suffix with its prefix, for its range. The first of a range also ends the one before."""
-    phrases, ranks = ranked["phrase"], ranked["rank"]
+    ranks = by_position(ranked)
     sizes, home = _prefix_sizes(window, phrases["name"]), ranks >> POSITION_BITS
     firsts = np.flatnonzero((ranks & POSITION_MASK == 0) & (home > 0))
     sent, buckets = np.append(np.arange(len(ranks)), firsts), np.append(home, home[firsts] - 1)
@@ -215,7 +222,7 @@ def _suffix_rows(window: int, ranked: np.ndarray) -> Iterator[pa.RecordBatch]:
             phrases["name"][ranges(some, sizes[some])],
         )
         columns = [buckets[part], ranks[some], prefixes, *(phrases[n][some] for n in _CARRIED)]
-        yield pa.record_batch(columns, schema=_SUFFIX_ROWS)
+        yield pa.record_batch(columns, schema=_SUFFIXES)
 
 
 def _compare_adjacent(
@@ -227,7 +234,7 @@ def _compare_adjacent(
     Other neighbours that share enough are in doubt. Between any two suffixes with an equal window
     there are only such pairs, so each of them is either certain, or in doubt together with a twin.
     """
-    suffixes = pa.Table.from_batches((b.cast(_SUFFIX_ROWS) for b in batches), _SUFFIX_ROWS)
+    suffixes = pa.Table.from_batches((b.cast(_SUFFIXES) for b in batches), _SUFFIXES)
     if len(suffixes) < 2:
         return
     suffixes = suffixes.sort_by("rank")
@@ -259,17 +266,35 @@ def _common_bytes(prefixes: pa.ListArray) -> np.ndarray:
     return shared
 
 
-def _windows(window: int, limit: int, batch: pa.RecordBatch) -> Iterator[_Routed]:
-    """The windows that start in each text's ``spans``, at most ``limit`` at a time."""
-    for row, text, spans in zip(batch["row"], batch["text"], batch["spans"]):
-        text = text.as_py()
-        first, end = (bounds.to_numpy() for bounds in spans.values.flatten())
-        doubted = ranges(first, np.minimum(end, len(text) - window + 1) - first)
-        for starts in np.split(doubted, range(limit, len(doubted), limit)):
-            windows = np.zeros(len(starts), _WINDOW)
-            windows["name"], routes = digests(text, starts, starts + window)
-            windows["start"], windows["row"] = starts, row.as_py()
-            yield routes, windows
+def _excerpts(texts: DataFrame, doubts: DataFrame, window: int) -> DataFrame:
+    """The ``row``, ``start`` and ``text`` of each run of windows that start in the ``spans``."""
+
+    def cut(text: Column) -> Column:
+        def excerpt(span: Column) -> Column:
+            length = span["end"] - span["start"] + window - 1
+            part = F.substring(text, span["start"] + 1, length)
+            return F.struct(span["start"].alias("start"), part.alias("text"))
+
+        return F.transform("spans", excerpt)
+
+    return texts.join(doubts, "row").select("row", F.inline(let(F.col("text"), cut)))
+
+
+def _windows(window: int, limit: int, excerpts: pa.RecordBatch) -> Iterator[_Routed]:
+    """Every window of the excerpts, at most ``limit`` at a time."""
+    data, offsets = flat_bytes(excerpts["text"])
+    joined, counts = data.tobytes(), np.diff(offsets) - window + 1
+    before = np.cumulative_sum(counts, include_initial=True)
+    for first in range(0, before[-1], limit):
+        number = np.arange(first, min(first + limit, before[-1]))
+        excerpt = np.searchsorted(before, number, "right") - 1
+        shift = number - before[excerpt]
+        starts = offsets[excerpt] + shift
+        windows = np.zeros(len(number), _WINDOW)
+        windows["name"], routes = digests(joined, starts, starts + window)
+        windows["start"] = excerpts["start"].to_numpy()[excerpt] + shift
+        windows["row"] = excerpts["row"].to_numpy()[excerpt]
+        yield routes, windows
 
 
 def _unite_findings(block: int, spans: np.ndarray) -> Addressed:
@@ -277,9 +302,9 @@ def _unite_findings(block: int, spans: np.ndarray) -> Addressed:
     return block, np.concatenate(kinds)
 
 
-def _settle(window: int, block: int, found: np.ndarray, confirmed: np.ndarray) -> Addressed:
+def _settle(window: int, _: int, found: np.ndarray, confirmed: np.ndarray) -> list[pa.RecordBatch]:
     windows = _spans(confirmed["row"], confirmed["start"], confirmed["start"] + window, True)
-    return block, _united(np.concatenate([found[found["certain"]], windows]), True)
+    return [as_rows(_united(np.concatenate([found[found["certain"]], windows]), True))]
 
 
 def _united(spans: np.ndarray, certain: bool) -> np.ndarray:
