@@ -8,6 +8,11 @@ from dataclasses import dataclass, field, replace
 KEY = ("source", "id")
 IS_STAGE_CHANGE = "code = 'stage'"
 
+# The optional column that lists every leaf of a record, known or not, and the path that fills it.
+ALL_FIELDS = "all_fields"
+ALL_FIELDS_TYPE = "array<struct<path: string, value: string>>"
+EVERY_PATH = "_leaves"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -62,9 +67,10 @@ class Entity:
         """This entity for a target with the given columns.
 
         A column named like a path, such as ``attributes.sourced``, is filled from that path, so a
-        further field is loaded by adding its column to the stored table.
+        further field is loaded by adding its column to the stored table. ``ALL_FIELDS`` gets all.
         """
-        more = {column: column for column in columns if "." in column}
+        paths = {column: EVERY_PATH if column == ALL_FIELDS else column for column in columns}
+        more = {column: path for column, path in paths.items() if "." in path or path == EVERY_PATH}
         return replace(self, target=replace(self.target, fields={**self.target.fields, **more}))
 
 
@@ -174,6 +180,9 @@ ACTIVITY = Entity(
     relationship="activities",
 )
 
+# The relationships of an application whose links are followed, and what they lead to.
+APPLICATION_LINKS = {"candidate": CANDIDATE, "job": JOB, "stage": STAGE}
+
 DIMENSIONS = (COMPANY, DEPARTMENT, LOCATION, ROLE, USER, REJECT_REASON)
 FACTS = (JOB, APPLICATION, CANDIDATE)
 CHILDREN = (STAGE, ACTIVITY)

@@ -8,7 +8,32 @@ from pyspark.sql import functions as F
 # Spark's JSON reader accepts single quotes and NaN unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_FALSY = r"\A(?:false|-?0(?:\.0)?|\[\]|\{\})\z"
+# Spark writes anew any value that it reads as text: 1.50 becomes 1.5, and an emoji in a list a pair
+# of escapes. So such numbers are first turned into strings, and backslashes are set apart from what
+# follows them. The marks for both are noncharacters, which are reserved for uses like this.
+_NUMBER_MARK, _BACKSLASH_MARK = "\ufdd0", "\ufdd1"
+_UP_TO_ODD_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)([-+.\deE]++)'
+
+_FALSY = r"\A(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|\[\]|\{\})\z"
+
+
+def protected(json: str) -> str:
+    """SQL for valid JSON in a form from which Spark reads every value as it was written."""
+    as_string = f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"'
+    numbers = f"regexp_replace({json}, r'{_UP_TO_ODD_NUMBER}', '{as_string}')"
+    return rf"regexp_replace({numbers}, r'\\\\|\\u005[cC]', '$0{_BACKSLASH_MARK}')"
+
+
+def restored(value: str, kind: str) -> str:
+    """SQL for a value of type ``kind`` that was read from :func:`protected` JSON, without marks."""
+    marks = rf'(?:\\")?{_NUMBER_MARK}(.*?){_NUMBER_MARK}(?:\\")?|{_BACKSLASH_MARK}'
+    with_emoji = rf"replace(to_json(array({value})), r'\\uD', r'\uD')"
+    return f"from_json(regexp_replace({with_emoji}, r'{marks}', '$1'), 'array<{kind}>')[0]"
+
+
+def member_text(json: str, path: str) -> str:
+    """SQL for ``get_json_object`` that leaves the value as it was written."""
+    return restored(f"get_json_object({protected(json)}, {path})", "string")
 
 
 def string_list(column: str) -> Column:
@@ -19,12 +44,6 @@ def string_list(column: str) -> Column:
     return F.when(F.array_size(lists) == 2, F.get(lists, 0))
 
 
-def plain_list(text: Column) -> Column:
-    """A JSON list as text, without the escapes that Spark gives emoji when it writes one."""
-    escaped = text.startswith("[") & text.contains("\\uD")
-    return F.coalesce(F.when(escaped, F.to_json(F.try_parse_json(text))), text)
-
-
 def blank_if_falsy(text: Column, members: Column | str, name: str) -> Column:
     """``text``, or ``''`` if it stands for null, false, zero or an empty string, list or object.
 

@@ -54,7 +54,8 @@ def _leaf_maps(body: Column, describe: Callable[[Any], str | None]) -> Column:
 
 def _records(body: str) -> list[dict]:
     data = json.loads(body, parse_int=str.encode, parse_float=str.encode)["data"]
-    return [record or {} for record in data] if isinstance(data, list) else [data]
+    records = data if isinstance(data, list) else [data]
+    return [record if isinstance(record, dict) else {} for record in records]
 
 
 def _leaves(record: dict) -> dict[str, Any]:

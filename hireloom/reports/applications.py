@@ -21,16 +21,16 @@ from hireloom.entities import (
     related_ids,
     related_links,
 )
-from hireloom.functions.json_values import STRICT_JSON, blank_if_falsy
+from hireloom.functions.json_values import blank_if_falsy
 from hireloom.functions.text import clean_name, full_name, number, present
 from hireloom.functions.times import instant
 from hireloom.operators.joins import lookup
 from hireloom.operators.ordering import sort_groups
 from hireloom.operators.versions import keep_greatest
 from hireloom.reports.lookups import describe, enrich, is_rejected
-from hireloom.sources.folder import DataFolder, text_schema
+from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import follow_link
-from hireloom.sources.pages import FETCH_ORDER, read_records, records_and_rejects
+from hireloom.sources.pages import FETCH_ORDER, open_replies, read_records, records_and_rejects
 from hireloom.storage.scratch import cached
 from hireloom.storage.warehouse import Warehouse, open_folders, open_warehouse
 
@@ -126,10 +126,14 @@ def _last_fetched(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def falsy_to_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported attributes of every landed application, with ``''`` for any empty value."""
     pages = DataFolder(spark, data_dir).pages(APPLICATION)
-    texts = F.from_json("attributes", text_schema(REPORTED_ATTRIBUTES), STRICT_JSON)
-    records = read_records(pages, {"attributes": "attributes"}).withColumn("texts", texts)
+    # The attributes are opened like a reply of their own, and kept to tell each value's JSON type.
+    replies = read_records(pages, {"attributes": "attributes"}).selectExpr(
+        "* EXCEPT (page_count)", """concat('{"data":', attributes, '}') AS body"""
+    )
+    fields = {name: name for name in REPORTED_ATTRIBUTES}
+    records, texts = open_replies(replies, fields, expect_lists=False), F.get("records", 0)
     values = [
-        blank_if_falsy(F.col(f"texts.`{name}`"), "attributes", name).alias(name.replace("-", "_"))
+        blank_if_falsy(texts[name], "attributes", name).alias(name.replace("-", "_"))
         for name in REPORTED_ATTRIBUTES
     ]
     return records.select("page_id", "position", *KEY, *values)

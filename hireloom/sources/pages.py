@@ -5,25 +5,30 @@ single record. Any other reply holds no records, even if it starts with whole on
 
 Callers name the ``fields`` they want, as a mapping from column name to dotted path. Only those
 are decoded, and all as text, so a field that changes its type from one reply to the next is read
-all the same.
+all the same. Numbers, lists and objects stay as they were written, but for spaces.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.json_values import STRICT_JSON, plain_list
+from hireloom.entities import ALL_FIELDS_TYPE, EVERY_PATH
+from hireloom.functions.json_values import STRICT_JSON, member_text, protected, restored
+from hireloom.functions.leaves import leaf_values
 from hireloom.functions.text import quoted
 
 SCAN = ("source", "entity", "scan_id")
 PAGE_ORDER = ("fetched_at", "page_id")
 FETCH_ORDER = (*PAGE_ORDER, "position")
 
-_LIST_PATHS = frozenset({"attributes.tags"})
+# Values that Spark may have respelled: fractions, and lists or objects with one or with an emoji.
+_FRACTION = r'(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")'
+_RESPELLED = rf"\A(?:{_FRACTION}\z|[\[{{](?s:.*?)(?:(?<=[\[:,]){_FRACTION}[,\]}}]|\\uD))"
+_HAS_ZERO = r"\A(?:0\z|[\[{](?s:.*?)(?<=[\[:,])0[,\]}])"
+_NEGATIVE_ZERO = r"-0[\s,\]}]"
 
 
 def open_replies(
@@ -37,7 +42,8 @@ def open_replies(
 
     ``reason`` is null for a sound reply, else ``empty``, ``malformed`` or ``no_data``. A reply of
     the expected form is parsed once. Only the others are looked at again, to tell broken JSON
-    from a single record where a list was expected, or the reverse.
+    from a single record where a list was expected, or the reverse, and to read the few values
+    that Spark does not leave as they were written.
 
     Args:
         types: SQL types, by column name, for fields that are not to be read as text.
@@ -45,9 +51,9 @@ def open_replies(
     """
     types = types or {}
     wanted = {path: types.get(column, "string") for column, path in (fields or {}).items()}
+    with_leaves = wanted.pop(EVERY_PATH, None)
     record = _struct_of({"id": "string", **wanted})
-    body = _body_with_quoted_fractions([column for column in fields or () if "." in column])
-    parses = {"_as_list": _parse(body, f"array<{record}>"), "_as_single": _parse(body, record)}
+    parses = {"_as_list": _parse("body", f"array<{record}>"), "_as_single": _parse("body", record)}
     usual, other = parses if expect_lists else reversed(parses)
     parsed = replies.selectExpr("*", f"{parses[usual]} AS {usual}").selectExpr(
         "*",
@@ -57,16 +63,26 @@ def open_replies(
 
     whole = f"({_fits(usual)} OR {_fits('_as_anything')})"
     listed, single = f"{_reply('_as_list')}.data", f"{_reply('_as_single')}.data"
-    sound = f"({whole} AND ({listed} IS NOT NULL OR {single} IS NOT NULL))"
-    verdict = f"""struct(
-        CASE WHEN {sound} THEN NULL WHEN {whole} THEN 'no_data'
-             WHEN body <> '' THEN 'malformed' ELSE 'empty' END AS reason,
-        if({sound}, try_cast({_reply(usual)}.meta.`page-count` AS int), NULL) AS page_count,
-        if({sound}, coalesce({listed}, array({single})), NULL) AS records)"""
     # Filters cannot be pushed through a generator, so they do not make Spark parse a second time.
-    return parsed.selectExpr(
-        "* EXCEPT (_as_list, _as_single, _as_anything)", f"inline(array({verdict}))"
+    first_reading = parsed.selectExpr(
+        "* EXCEPT (_as_list, _as_single, _as_anything)",
+        f"""inline(array(struct(
+            {whole} AS _whole, {single} IS NOT NULL AS _single,
+            if({whole}, coalesce({listed}, nvl2({single}, array({single}), NULL)), NULL) AS _found,
+            try_cast({_reply(usual)}.meta.`page-count` AS int) AS _pages)))""",
+    )
+    texts = [path for path, kind in wanted.items() if kind == "string"]
+    is_odd = f"_whole AND (_found IS NULL OR {_is_respelled('_found', texts)})"
+    verdict = """struct(
+        CASE WHEN _records IS NOT NULL THEN NULL WHEN _whole THEN 'no_data'
+             WHEN body <> '' THEN 'malformed' ELSE 'empty' END AS reason,
+        nvl2(_records, _pages, NULL) AS page_count, _records AS records)"""
+    records = f"array(if({is_odd}, {_read_exactly(record, bool(texts))}, _found))"
+    opened = first_reading.selectExpr(
+        "* EXCEPT (_whole, _single, _found, _pages)",
+        f"inline(transform({records}, _records -> {verdict}))",
     )
+    return _add_leaves(opened) if with_leaves else opened
 
 
 def explode_records(
@@ -121,16 +137,42 @@ def _select_fields(
 ) -> DataFrame:
     fields = {"id": "id", **(fields or {})}
     paths = set(fields.values())
-    rows = rows.selectExpr(
+    return rows.selectExpr(
         "* EXCEPT (_index, _item)",
         "_index + 1 AS position",
         *(f"{_field(record, path, paths)} AS {quoted(name)}" for name, path in fields.items()),
         *more,
     )
-    for name, path in fields.items():
-        if path in _LIST_PATHS:
-            rows = rows.withColumn(name, plain_list(F.col(quoted(name))))
-    return rows
+
+
+def _add_leaves(opened: DataFrame) -> DataFrame:
+    """Give each record the list of all its leaves, by path."""
+
+    def add(record: Column, leaves: Column) -> Column:
+        listed = F.sort_array(F.map_entries(leaves)).cast(ALL_FIELDS_TYPE)
+        return record.withField(EVERY_PATH, listed)
+
+    sound_body = F.expr("""if(reason IS NULL, body, '{"data":[]}')""")
+    return opened.withColumn("records", F.zip_with("records", leaf_values(sound_body), add))
+
+
+def _is_respelled(records: str, paths: Collection[str]) -> str:
+    """SQL for whether a text at one of these paths may differ from what ``body`` has."""
+    outermost = [path for path in paths if not any(path.startswith(f"{p}.") for p in paths)]
+    if not outermost:
+        return "false"
+    texts = f"concat({', '.join(_field(records, path, outermost) for path in outermost)})"
+    return f"""(exists({texts}, text -> text RLIKE r'{_RESPELLED}')
+        OR exists({texts}, text -> text RLIKE r'{_HAS_ZERO}') AND body RLIKE r'{_NEGATIVE_ZERO}')"""
+
+
+def _read_exactly(record: str, has_texts: bool) -> str:
+    """SQL for the records of ``body``, each parsed alone, so that an odd one spoils no other."""
+    body, item = "body", f"from_json(item, '{record}')"
+    if has_texts:
+        body, item = protected(body), restored(item, record)
+    as_single, as_list = (_reply(_parse(body, kind)) for kind in ("string", "array<string>"))
+    return f"transform(if(_single, array({as_single}.data), {as_list}.data), item -> {item})"
 
 
 def _struct_of(types: Mapping[str, str]) -> str:
@@ -152,20 +194,7 @@ def _field(record: str, path: str, declared: Collection[str]) -> str:
     depth = next(n for n in range(1, len(names) + 1) if ".".join(names[:n]) in declared)
     value = ".".join([record, *map(quoted, names[:depth])])
     rest = "".join(f"['{name}']" for name in names[depth:])
-    return f'get_json_object({value}, "${rest}")' if rest else value
-
-
-def _body_with_quoted_fractions(paths: Collection[str]) -> str:
-    """SQL for ``body`` with quotes around any fraction at these paths, to keep its spelling.
-
-    Spark would turn ``12345678.50`` into ``1.23456785E7``. The search costs more than the parse,
-    so it is made only for columns named after a path; the API's usual fields hold no fractions.
-    """
-    if not paths:
-        return "body"
-    names = "|".join(re.escape(path.rpartition(".")[2]) for path in paths).replace("'", r"\x27")
-    fraction = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
-    return rf"""regexp_replace(body, r'("(?:{names})"\s*:\s*)({fraction})', '$1"$2"')"""
+    return member_text(value, f'"${rest}"') if rest else value
 
 
 def _parse(body: str, data_type: str | None = None) -> str:

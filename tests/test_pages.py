@@ -4,12 +4,16 @@ import pytest
 
 from hireloom.audits.landing import has_relationship, scan_completeness
 from hireloom.entities import attributes, related_ids
+from hireloom.plans.loads import sync_candidates
 from hireloom.plans.records import link_fetch, page_limit, relationship_keys, tolerant_scan
+from hireloom.plans.staging import stage_applications
+from hireloom.reports.applications import falsy_to_blank
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import link_answers
 from hireloom.sources.pages import open_replies, read_records
 from hireloom.storage.warehouse import Warehouse
-from tests.builders import at, listing, record, relation
+from hireloom.streaming.upserts import stream_sync
+from tests.builders import at, listing, record, relation, text_at
 from tests.compare import frame, tuples
 
 # Bodies that are made up, and mostly corrupted on purpose.
@@ -17,6 +21,7 @@ REASONS = {
     '{"data":[]}': None,
     ' {"meta":"odd","data":{"id":"1"}}\n': None,
     '{"data":[{"id":"1","attributes":[]}],"errors":{"a":1}}': None,
+    '{"data":[{"id":"1"},7]}': None,
     None: "empty",
     "": "empty",
     " ": "malformed",
@@ -121,6 +126,42 @@ def test_a_column_named_after_its_path_keeps_numbers_as_written(spark):
     assert values == sorted([*written[:4], 'say "pay": 1.50'])
 
 
+# JSON as it is written, and the text that it must give.
+AS_WRITTEN = {
+    **{same: same for same in ("1.50", "1e3", "33612345678.0", '["🌿"]', "-0", "1e999", "0")},
+    r'{"b": [-0, 2.50, true], "a": "\ud83c\udf3f 1.50"}': '{"b":[-0,2.50,true],"a":"🌿 1.50"}',
+    r'["\\uD83C", "\"\\", 0.10]': r'["\\uD83C","\"\\",0.10]',
+    r'"[\"\\uD83C\\uDF3F\", 1.50]"': r'["\uD83C\uDF3F", 1.50]',
+}
+
+
+@pytest.mark.parametrize("shape", ["[{}]", "{}", "[7, {}, null]"])
+def test_every_field_keeps_its_values_as_written(spark, shape):
+    records = ['{"id":"%d","attributes":{"phone":%s}}' % pair for pair in enumerate(AS_WRITTEN)]
+    pages = frame(spark, body=['{"data":%s}' % shape.format(one) for one in records])
+    found = read_records(pages, attributes("phone")).where("id IS NOT NULL")
+    assert tuples(found.selectExpr("int(id)", "phone")) == list(enumerate(AS_WRITTEN.values()))
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    [
+        (falsy_to_blank, "referring_site"),
+        (stage_applications, "referring_site"),
+        (stream_sync, "referring_site"),
+        (sync_candidates, "phone"),
+    ],
+)
+def test_jobs_keep_values_as_written(spark, tables, job, column):
+    written = ["1.50", "1e3", '["🌿"]', "33612345678.0", "0.0"]
+    for id, value in enumerate(written):
+        body = listing([record(id, updated_at=text_at(), referring_site="VALUE", phone="VALUE")])
+        for entity in ("job_application", "candidate"):
+            tables.add_page(entity, body.replace('"VALUE"', value))
+    expected = [*written[:-1], "" if job is falsy_to_blank else "0.0"]
+    assert [value for _, value in tuples(job(spark, tables.path), "id", column)] == expected
+
+
 def test_tolerant_scan_stores_records_and_rejects_once(spark, tables, warehouse_dir):
     # The first page is cut short on purpose.
     tables.add_page("job", '{"data":[{"id":"1"}', scan_id=1)

@@ -108,7 +108,8 @@ def test_filters_reach_the_scan_and_do_not_repeat_the_parse(spark, sample_dir, p
     plan = plan_of(records.where("updated_at > '2024' AND page_count > 0").select("id"))
     assert "EqualTo(entity,job_application)" in plan
     assert "GreaterThanOrEqual(run_no,3)" in plan
-    assert plan.count("from_json") == 3, "one parse, and two that only odd replies reach"
+    assert plan.count("from_json") == plan_of(records).count("from_json")
+    assert plan.count("AS _as_list") == 1
     assert "Python" not in plan
 
 
