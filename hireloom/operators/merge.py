@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hireloom.concurrency import run_together
 from hireloom.functions.text import quoted
 from hireloom.operators.conform import align, pair_by_name
 from hireloom.operators.joins import lookup, union_by_name
-from hireloom.storage.files import path_of
 from hireloom.storage.scratch import spooled
 from hireloom.storage.table import Table, Version
 
@@ -29,7 +30,7 @@ class Merge:
 
     Attributes:
         changes: The rows that were offered, one per key.
-        before: The target as it was.
+        before: The partitions of the target that they belong in, as they were.
         counts: ``inserted`` and ``updated`` keys, in one row per value of the ``count_by`` columns.
         result: The table's next version, unless nothing changes.
     """
@@ -107,35 +108,31 @@ def prepare_merge(
     *,
     if_ahead_by: Sequence[Column | str] = (),
     count_by: Sequence[str] = (),
-    cluster_by: Column | None = None,
 ) -> Merge:
-    """Prepare an upsert into a stored table, rewriting only the files that hold a changed key.
+    """Prepare an upsert that reads and rewrites only the partitions that the changes belong in.
 
-    A first pass reads just the keys of the table, to find those files.
+    The table's partitions must follow from the ``keys``.
 
     Args:
-        changes: At most one row per key, in some or all of the table's columns. It is read twice,
-            so store it first if it is costly.
+        changes: At most one row per key, in some or all of the table's columns. It is read more
+            than once, so store it first if it is costly.
         if_ahead_by: If given, only the changes that are :func:`ahead_of` the table are merged.
         count_by: Key columns with few values, such as ``source``, to count the keys by.
-        cluster_by: Rows with equal values are written together. The better it separates the keys
-            that still change from those that do not, the fewer files later merges rewrite.
     """
     version = table.version()
-    before = table.read(version)
-    changes = align(changes, version.schema, pair_by_name(changes.columns, before.columns))
-    stored = before.withColumn("_file", F.expr("_metadata.file_path" if version.paths else "''"))
-    homes = F.collect_set("_file").alias("_files")
-    with spooled(_compare(changes, stored, keys, if_ahead_by, homes)) as located:
-        counts = _count(located, count_by)
-        if version.is_stored and not counts:
-            return Merge(table, changes, before, counts, None)
-        files = sorted({path_of(uri) for row in counts for uri in row.files})
-        touched = table.read(replace(version, paths=files))
-        known = located.where("_files IS NOT NULL").drop("_files")
-        new = located.where("_files IS NULL").drop("_files")
-        rows = _in_even_files(union_by_name([overwrite(touched, known, keys), new]), cluster_by)
-        return Merge(table, changes, before, counts, table.rewrite(version, files, rows))
+    changes = align(changes, version.schema, pair_by_name(changes.columns, version.schema.names))
+    touched = version.partitions_for(changes)
+    before = table.read(version.only(touched))
+    with spooled(_compare(changes, before, keys, if_ahead_by, F.count("*").alias("_rows"))) as due:
+        if if_ahead_by:
+            touched = version.partitions_for(due)
+        known, new = (due.where(f"_rows IS {test}").drop("_rows") for test in ("NOT NULL", "NULL"))
+        rows = union_by_name([overwrite(table.read(version.only(touched)), known, keys), new])
+        steps = [partial(_count, due, count_by), partial(table.write, rows)]
+        counts, written = run_together(table.spark, steps)
+    is_news = counts or not (version.number or version.paths)
+    result = version.followed_by(written, replacing=touched) if is_news else None
+    return Merge(table, changes, before, counts, result)
 
 
 def _compare(
@@ -159,19 +156,9 @@ def _compare(
     return joined.where(F.isnull("_rank") | (rank > F.col("_rank"))).drop("_rank")
 
 
-def _count(located: DataFrame, count_by: Sequence[str]) -> list[Row]:
-    """Count the new and the known keys, and list the files that hold the known ones."""
-    homes = located.selectExpr(*count_by, "posexplode_outer(_files) AS (index, file)")
-    counts = homes.groupBy(*count_by).agg(
-        F.expr("count_if(index IS NULL) AS inserted"),
-        F.expr("count_if(index = 0) AS updated"),
-        F.expr("collect_set(file) AS files"),
+def _count(due: DataFrame, count_by: Sequence[str]) -> list[Row]:
+    """Count the new and the known keys."""
+    counts = due.groupBy(*count_by).agg(
+        F.expr("count_if(_rows IS NULL) AS inserted"), F.count("_rows").alias("updated")
     )
     return [row for row in counts.collect() if row.inserted or row.updated]
-
-
-def _in_even_files(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
-    """Let adaptive execution size the output files, splitting any cluster that is too large."""
-    if cluster_by is None:
-        return rows.hint("rebalance")
-    return rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster").drop("_cluster")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Location:
     """A file or folder on the file system that its path names."""
@@ -34,6 +36,15 @@ class Location:
         matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
+    def partition_folders(self, levels: int) -> list[str]:
+        """The folders that lie so many levels of partitions below this one."""
+        return self.matches("/".join(["*=*"] * levels)) if levels else [self.qualified()]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -69,7 +80,8 @@ class TemporaryFolder(Location):
         self._system.delete(self._path, True)
 
 
-def path_of(uri: str) -> str:
-    """Turn a file URI as Spark reports it into a path as Spark's readers take it."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+def partition_values(folder: str, levels: int) -> tuple[str, ...]:
+    """The values in the last names of a partition's folder. Null is ``''``."""
+    names = folder.split("/")[-levels:] if levels else []
+    values = (name.partition("=")[2] for name in names)
+    return tuple("" if value == _NULL_PARTITION else unquote(value) for value in values)

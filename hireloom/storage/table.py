@@ -1,17 +1,15 @@
 """A Parquet table that can be changed safely while it is being read.
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe. Here every change
-goes to a new folder, and then a small numbered file names the paths that make up the table. A job
-that fails before that leaves the table as it was, and a DataFrame that was read earlier keeps
-seeing the rows of its time. No data file is ever changed or removed.
+goes to new folders, and then a small numbered file names the folders that make up the table. A job
+that fails before that leaves the table as it was. No data file is ever changed or removed.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from threading import Lock
 from uuid import uuid4
@@ -21,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.functions.text import quoted
-from hireloom.storage.files import Location, path_of
+from hireloom.storage.files import Location, partition_values
+
+Partitions = Collection[tuple[str, ...]]
 
 
 class MissingTableError(LookupError):
@@ -33,36 +33,56 @@ class Version:
     """A table at one time. ``batch`` is the last streaming batch that was appended to it."""
 
     schema: StructType
-    partition_by: Sequence[str] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict)
     paths: Sequence[str] = ()
     number: int = 0
     batch: int = -1
 
-    @property
-    def is_stored(self) -> bool:
-        return self.number > 0 or bool(self.paths)
+    def partition_of(self, path: str) -> tuple[str, ...]:
+        return partition_values(path, len(self.partition_by))
+
+    def partitions_for(self, rows: DataFrame) -> Partitions:
+        """The partitions to look in for these rows. A table without partitions is one, ``()``."""
+        if not (self.partition_by and self.paths):
+            return {()}
+        values = [f"ifnull(string({value}), '')" for value in self.partition_by.values()]
+        return set(map(tuple, rows.selectExpr(*values).distinct().collect()))
+
+    def only(self, partitions: Partitions) -> Version:
+        return replace(self, paths=[p for p in self.paths if self.partition_of(p) in partitions])
+
+    def followed_by(self, written: Version, replacing: Partitions = ()) -> Version:
+        """The next version, which has the written rows and any new columns."""
+        fields = {column.name: column for column in self.schema}
+        for column in written.schema:
+            known = fields.setdefault(column.name, column)
+            if known.dataType.simpleString() != column.dataType.simpleString():
+                raise TypeError(f"Cannot store {column.simpleString()} in {known.simpleString()}")
+        kept = [path for path in self.paths if self.partition_of(path) not in replacing]
+        schema, paths = StructType(list(fields.values())), [*kept, *written.paths]
+        return Version(schema, written.partition_by, paths, self.number + 1, self.batch)
 
 
 class Table:
     """A stored table, with one writing application at a time.
 
     Args:
-        partition_by: Text columns, never null, that get a folder per value when the table is
-            created or replaced.
+        partition_by: The name of each level of folders, and SQL for its value. A level that is
+            named after a column stands for that column, which must be text and never null.
         base: Existing Parquet data that is the table's content until it is first changed. It is
-            only ever read, and files of it that no change touches are never copied.
+            only ever read.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: Sequence[str] = (),
+        partition_by: Mapping[str, str] | None = None,
         base: str | None = None,
     ):
         self.spark = spark
         self.path = Location(spark, path).qualified()
-        self._partition_by = tuple(partition_by)
+        self._blank = Version(StructType(), dict(partition_by or {}))
         self._base = base
         self._versions = Location(spark, f"{self.path}/versions")
         self._lock = Lock()
@@ -70,19 +90,18 @@ class Table:
     def or_empty(self, schema: StructType) -> Table:
         """This table, taken to be empty if it is absent. Nothing is stored until it is written."""
         if not self.exists():
-            self._base_version = Version(schema.toNullable(), self._partition_by)
+            self._base_version = replace(self._blank, schema=schema.toNullable())
         return self
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._latest() is not self._blank
 
     def was_changed(self) -> bool:
         """Whether the table is anything but its base."""
         return self._versions.last_name("*.json") is not None
 
     def version(self) -> Version:
-        version = self._latest()
-        if version is None:
+        if (version := self._latest()) is self._blank:
             raise MissingTableError(f"No table is stored at {self.path}")
         return version
 
@@ -92,117 +111,89 @@ class Table:
         if not version.paths:
             return no_rows(self.spark, version.schema)
         reader = self.spark.read.schema(version.schema)
-        if not version.partition_by:
+        if not (in_folders := [c for c in version.partition_by if c in version.schema.names]):
             return reader.parquet(*version.paths)
         rows = reader.option("basePath", f"{self.path}/data").parquet(*version.paths)
         # Spark puts rows with '' in the folder for null.
-        restored = rows.fillna("", list(version.partition_by))
-        return restored.selectExpr(*map(quoted, version.schema.names))
+        return rows.fillna("", in_folders).selectExpr(*map(quoted, version.schema.names))
 
-    def files(self, version: Version) -> list[str]:
-        """The data files that a version needs."""
-        return [path_of(uri) for uri in self.read(version).inputFiles()] if version.paths else []
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """Only those partitions of the latest version that ``rows`` belong in."""
+        latest = self.version()
+        return self.read(latest.only(latest.partitions_for(rows)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows and columns; return what it then holds."""
-        before = self._latest_or_blank()
-        written = self._write(rows, self._partition_by)
-        self.publish(replace(written, number=before.number + 1, batch=before.batch))
+        self.adopt(written := self.write(rows))
         return self.read(written)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> Version:
-        """Add rows, and any columns that are new. A repeated streaming ``batch`` adds nothing.
+    def adopt(self, written: Version) -> None:
+        """Make written rows the table's only ones."""
+        before = self._latest()
+        self.publish(replace(written, number=before.number + 1, batch=before.batch))
 
-        Returns:
-            The added rows alone, in the form that :meth:`read` takes.
-        """
-        before = self._latest_or_blank()
+    def append(self, rows: DataFrame, batch: int | None = None) -> Version:
+        """Add rows and any new columns, unless the streaming ``batch`` was; return those rows."""
+        before = self._latest()
         if batch is not None and batch <= before.batch:
             return replace(before, paths=())
-        written = self._write(rows, before.partition_by)
+        written = self.write(rows, like=before)
         with self._lock:
-            before = self._latest_or_blank()
-            before = before if batch is None else replace(before, batch=batch)
-            self.publish(_successor(before, before.paths, written))
+            after = self._latest().followed_by(written)
+            self.publish(after if batch is None else replace(after, batch=batch))
         return written
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and keep the others."""
-        columns = self._latest_or_blank().partition_by
-        if not columns:
-            raise ValueError(f"The table at {self.path} has no partitions")
-
-        def partition_of(folder: str) -> tuple[str, ...]:
-            return tuple(folder.split("/")[-len(columns) :])
-
-        written = self._write(rows, columns)
-        replaced = {partition_of(posixpath.dirname(file)) for file in self.files(written)}
+        written = self.write(rows, like=self._latest())
         with self._lock:
-            before = self._latest_or_blank()
-            folders = set(map(posixpath.dirname, self.files(before)))
-            kept = {folder for folder in folders if partition_of(folder) not in replaced}
-            paths = before.paths if kept == folders else sorted(kept)
-            self.publish(_successor(before, paths, written))
-
-    def rewrite(self, before: Version, files: Collection[str], rows: DataFrame) -> Version:
-        """Write ``rows`` in the place of some files, as a version that is yet to be published."""
-        present = set(self.files(before))
-        if strays := set(files) - present:
-            raise ValueError(f"{min(strays)} is no file of the table at {self.path}")
-        kept = sorted(present - set(files))
-        return _successor(before, kept, self._write(rows, before.partition_by))
-
-    def truncate(self, schema: StructType | None = None) -> None:
-        """Leave the table with its columns, plus those of ``schema``, and no rows."""
-        before = self._latest_or_blank() if schema else self.version()
-        self.publish(_successor(before, [], Version(schema or before.schema)))
+            replaced = set(map(written.partition_of, written.paths))
+            self.publish(self._latest().followed_by(written, replaced))
+
+    def truncate(self) -> None:
+        """Leave the table with its columns and no rows."""
+        self.adopt(replace(self.version(), paths=()))
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add the columns that the table lacks. They are null in its present rows."""
+        before = self.version()
+        if not set(columns.names) <= set(before.schema.names):
+            self.publish(before.followed_by(Version(columns, before.partition_by)))
+
+    def write(self, rows: DataFrame, like: Version | None = None) -> Version:
+        """Store rows in new folders, partitioned ``like`` a version, without publishing them."""
+        levels = (like or self._blank).partition_by
+        folder = Location(self.spark, f"{self.path}/data/_write=w{uuid4().hex}")
+        placed = rows.withColumns({name: F.expr(value) for name, value in levels.items()})
+        # Adaptive execution gives a partition as many tasks as its size calls for.
+        placed = placed.hint("rebalance", *levels) if levels else placed
+        placed.write.parquet(folder.qualified(), partitionBy=list(levels) or None)
+        return Version(rows.schema.toNullable(), levels, folder.partition_folders(len(levels)))
 
     def publish(self, version: Version) -> None:
         """Make a version the latest. This fails if another has been published in its place."""
         stored = vars(version) | {"schema": version.schema.jsonValue()}
         (self._versions / f"{version.number:012d}.json").publish_text(json.dumps(stored))
 
-    def _latest(self) -> Version | None:
+    def _latest(self) -> Version:
         name = self._versions.last_name("*.json")
         if name is None:
-            return self._base_version
+            return self._base_version or self._blank
         stored = json.loads((self._versions / name).read_text())
         return Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
-    def _latest_or_blank(self) -> Version:
-        return self._latest() or Version(StructType(), self._partition_by)
-
     @cached_property
     def _base_version(self) -> Version | None:
         base = self._base and Location(self.spark, self._base)
         if not base or not base.exists():
             return None
         rows = self.spark.read.parquet(self._base)
-        if self._partition_by or base.last_name("*=*"):
-            # Values that live in folder names would be lost when files are read one by one.
-            return self._write(rows, self._partition_by)
+        if base.last_name("*=*"):
+            # Values that live in folder names would be lost when it is read with other folders.
+            return self.write(rows)
         return Version(rows.schema, paths=[base.qualified()])
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> Version:
-        folder = f"{self.path}/data/_write=w{uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        return Version(rows.schema.toNullable(), partition_by, [folder])
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with these columns that the optimizer knows to be empty."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-
-
-def _successor(before: Version, kept: Sequence[str], written: Version) -> Version:
-    schema, paths = _with_columns(before.schema, written.schema), [*kept, *written.paths]
-    return replace(before, schema=schema, paths=paths, number=before.number + 1)
-
-
-def _with_columns(stored: StructType, written: StructType) -> StructType:
-    fields = {field.name: field for field in stored}
-    for field in written:
-        known = fields.setdefault(field.name, field)
-        if known.dataType.simpleString() != field.dataType.simpleString():
-            raise TypeError(f"Cannot store {field.simpleString()} in {known.simpleString()}")
-    return StructType(list(fields.values()))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from threading import RLock
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,19 @@ from hireloom.functions.times import audit_stamp_of, utc_now
 from hireloom.operators.joins import union_by_name, unseen
 from hireloom.operators.versions import current_rows
 from hireloom.sources.folder import DataFolder, text_schema
+from hireloom.storage.files import Location
 from hireloom.storage.scratch import new_folder
 from hireloom.storage.table import Table
 
 STAGING_PARTITIONS = ("entity", "source")
+STAGING_BY_SOURCE = "staging_by_source"
+
+# Ids rise over time and mostly recent records change, so a source is divided into ranges of ten
+# million ids. Beyond a billion the ranges widen, so that scattered ids make few partitions too.
+KEY_PARTITIONS = {
+    "source": "source",
+    "id_range": "if(length(id) > 7, rpad(left(id, least(length(id) - 7, 2)), length(id), 'x'), 'x')",
+}
 
 _STAGING_COLUMNS = (
     "id",
@@ -68,7 +78,9 @@ class Warehouse:
             self._root = self._root or new_folder(self.spark, "warehouse")
             return self._root
 
-    def table(self, name: str, partition_by: Sequence[str] = (), base: str | None = None) -> Table:
+    def table(
+        self, name: str, partition_by: Mapping[str, str] | None = None, base: str | None = None
+    ) -> Table:
         with self._lock:
             if name not in self._tables:
                 self._tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by, base)
@@ -102,18 +114,25 @@ class Warehouse:
     @property
     def staging(self) -> Table:
         """Rows that wait for their merge, in one partition per entity and source."""
-        return self.table("staging", STAGING_PARTITIONS)
+        return self.table("staging", {column: column for column in STAGING_PARTITIONS})
+
+    def staging_of(self, entity: Entity, source: str) -> Table:
+        """One source's staged rows as a table of their own, where a job has stored them so."""
+        return self.table(f"{STAGING_BY_SOURCE}/{entity.name}/source={quote(source, safe='')}")
 
     def stage(self, rows: DataFrame) -> None:
         """Add rows to staging."""
-        self.staging.append(by_partition(rows))
+        self.staging.append(rows)
 
     def restage(self, rows: DataFrame) -> None:
         """Put rows in the place of what is staged for their entities and sources."""
-        self.staging.replace_partitions(by_partition(rows))
+        self.staging.replace_partitions(rows)
 
     def reset_staging(self) -> None:
-        self.staging.truncate(text_schema(_STAGING_COLUMNS))
+        """Empty all staging tables. They keep their columns."""
+        self.staging.or_empty(text_schema(_STAGING_COLUMNS)).truncate()
+        for path in Location(self.spark, self.root).matches(f"{STAGING_BY_SOURCE}/*/source=*"):
+            Table(self.spark, path).truncate()
 
     @property
     def rejects(self) -> Table:
@@ -156,7 +175,8 @@ class Warehouse:
             raise
 
     def _target_table(self, target: Target) -> Table:
-        return self.table(target.name, base=self._exported and self._exported.path(target.name))
+        base = self._exported and self._exported.path(target.name)
+        return self.table(target.name, KEY_PARTITIONS, base)
 
 
 def stack_targets(rows: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -167,11 +187,6 @@ def stack_targets(rows: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
-def by_partition(rows: DataFrame) -> DataFrame:
-    """Bring each staging partition's rows together, in as many tasks as its size calls for."""
-    return rows.hint("rebalance", *STAGING_PARTITIONS)
-
-
 def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse in ``warehouse_dir``, whose targets start from the exports in ``data_dir``."""
     return Warehouse(spark, warehouse_dir, exported=DataFolder(spark, data_dir))

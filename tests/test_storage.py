@@ -49,7 +49,7 @@ def test_a_repeated_batch_is_appended_once(spark, warehouse_dir):
 
 def test_only_partitions_with_new_rows_are_replaced(spark, warehouse_dir):
     sources = ["", "007", "a/b %20=[é]*", "kept {x}"]
-    table = Table(spark, warehouse_dir, ["source"])
+    table = Table(spark, warehouse_dir, {"source": "source"})
     table.replace(frame(spark, source=sources, n=[1, 1, 1, 1]))
     table.replace_partitions(frame(spark, source=sources[:2], n=[2, 2]))
     table.replace_partitions(frame(spark, source=sources[1:3], n=[3, 3]))
