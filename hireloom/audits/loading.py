@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.entities import (
-    ACTIVITY,
-    APPLICATION,
-    CANDIDATE,
-    FACTS,
-    STAGE,
-    attributes,
-    related_links,
-)
+from hireloom.entities import ACTIVITY, FACTS, attributes
 from hireloom.functions.times import instant
 from hireloom.operators.joins import lookup, union_by_name
 from hireloom.operators.marks import LISTING, in_feed, is_due, read_marks
 from hireloom.operators.scans import summarize_scans
 from hireloom.operators.sizing import broadcast_if_small
 from hireloom.sources.folder import PAGE_TABLES, DataFolder
-from hireloom.sources.links import LINK, usable_replies
+from hireloom.sources.links import LINK, links_of, usable_replies
 from hireloom.sources.pages import SCAN, open_replies, read_records
 from hireloom.storage.warehouse import open_folders
 
@@ -66,29 +58,21 @@ def incremental_filter(
 def outstanding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has to be requested again for the landed data to be whole.
 
-    A ``lost_page`` is a page of a scan that never landed sound. An ``unanswered_link`` is a stage
-    or activities link of a landed record for which nothing usable came.
+    A ``lost_page`` is a run of pages of a scan, from ``page`` to ``last_page``, that never landed
+    sound. An ``unanswered_link`` is a stage, job, candidate or activities link of a landed record
+    for which nothing usable came.
     """
     data = DataFolder(spark, data_dir)
     pages = data.all_landed(PAGE_TABLES)
     incomplete = summarize_scans(open_replies(pages)).where("NOT complete")
-    lost = incomplete.selectExpr(
-        *SCAN, "explode(if(expected_pages IS NULL, array(1), missing_pages)) AS page"
-    )
+    gaps = "if(expected_pages IS NULL, array(struct(1 AS first, 1 AS last)), gaps)"
+    lost = incomplete.selectExpr(*SCAN, f"inline({gaps}) AS (page, last_page)")
     urls = pages.groupBy(*SCAN).agg(F.min("url").alias("url"))
 
-    fields = related_links(STAGE.relationship, ACTIVITY.relationship)
-    is_application = f"entity = '{APPLICATION.name}'"
-    links = read_records(data.pages(APPLICATION, CANDIDATE), fields).selectExpr(
-        "source",
-        f"if({is_application}, stage_link, activities_link) AS url",
-        f"if({is_application}, '{STAGE.name}', '{ACTIVITY.name}') AS entity",
-    )
-    link = [*LINK, "entity"]
-    answered = usable_replies(data.landed("link_responses"), {})
-    stages = answered.select(*LINK, F.lit(STAGE.name).alias("entity"))
-    reached = stages.union(data.pages(ACTIVITY).select(link)).distinct()
-    unanswered = links.dropna().distinct().join(reached, link, "left_anti")
+    links = links_of(data.landed("fact_pages")).withColumn("paged", F.col("entity") == ACTIVITY.name)
+    answered = usable_replies(data.landed("link_responses"), {}).selectExpr(*LINK, "false AS paged")
+    reached = answered.union(data.pages(ACTIVITY).selectExpr(*LINK, "true")).distinct()
+    unanswered = links.join(reached, [*LINK, "paged"], "left_anti")
 
     requests = union_by_name(
         [
@@ -96,4 +80,4 @@ def outstanding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             unanswered.withColumn("problem", F.lit("unanswered_link")),
         ]
     )
-    return requests.select("problem", *LISTING, "url", "scan_id", "page")
+    return requests.select("problem", *LISTING, "url", "scan_id", "page", "last_page")

@@ -30,17 +30,24 @@ FILTER_VERDICTS = f"""
 OUTSTANDING_REQUESTS = f"""
     WITH all_pages AS ({_ALL_PAGES}),
     unanswered AS (
-        FROM (SELECT source, 'stages' AS entity, {link("stage")} AS url FROM {APPLICATION_RECORDS})
+        FROM (SELECT source, unnest(['stages', 'job', 'candidate']) AS entity,
+                     unnest([{link("stage")}, {link("job")}, {link("candidate")}]) AS url
+              FROM {APPLICATION_RECORDS})
         ANTI JOIN (FROM {opened("link_responses")} WHERE sound AND status = 200) USING (source, url)
         UNION
         FROM (SELECT source, 'activities', {link("activities")} AS url FROM {FACT_RECORDS}
               WHERE entity = 'candidate')
-        ANTI JOIN activity_pages USING (source, url))
-    SELECT 'lost_page' AS problem, source, entity, url, scan_id,
-           unnest(if(expected_pages IS NULL, [1], missing_pages)) AS page
-    FROM {scans("all_pages")}
+        ANTI JOIN activity_pages USING (source, url)),
+    missing AS (
+        SELECT *, n - row_number() OVER (PARTITION BY source, entity, scan_id ORDER BY n) AS gap
+        FROM (SELECT source, entity, scan_id,
+                     unnest(if(expected_pages IS NULL, [1], missing_pages)) AS n
+              FROM {scans("all_pages")}))
+    SELECT 'lost_page' AS problem, source, entity, url, scan_id, page, last_page
+    FROM (SELECT source, entity, scan_id, gap, min(n) AS page, max(n) AS last_page
+          FROM missing GROUP BY ALL)
     JOIN (SELECT source, entity, scan_id, min(url) AS url FROM all_pages GROUP BY ALL)
     USING (source, entity, scan_id)
     UNION ALL
-    SELECT 'unanswered_link', source, entity, url, NULL, NULL
+    SELECT 'unanswered_link', source, entity, url, NULL, NULL, NULL
     FROM unanswered WHERE url IS NOT NULL"""

@@ -9,7 +9,9 @@ from hireloom.sources.pages import SCAN
 
 
 def summarize_scans(opened: DataFrame) -> DataFrame:
-    """One row per scan: ``expected_pages``, ``missing_pages``, ``complete`` and ``last_fetch``.
+    """One row per scan: ``expected_pages``, ``gaps``, ``complete`` and ``last_fetch``.
+
+    A gap is a run of missing pages, given by its ``first`` and its ``last``.
 
     The page count can change while a listing is read, so the first fetched sound page decides
     what is expected. A scan without a sound page expects nothing and is incomplete.
@@ -38,11 +40,12 @@ def summarize_scans(opened: DataFrame) -> DataFrame:
     )
     # The first gap starts at 1 and may be empty. The last has no end but the expected count.
     end = "least(last, coalesce(announced.pages, 0))"
-    gap = f"(first, last) -> if(first <= {end}, sequence(int(first), int({end})), array())"
+    span = f"struct(int(first) AS first, int({end}) AS last)"
+    gap = f"(first, last) -> if(first <= {end}, {span}, NULL)"
     return gaps.selectExpr(
         *SCAN,
         "announced.pages AS expected_pages",
-        f"flatten(zip_with(array_prepend(starts, 1L), ends, {gap})) AS missing_pages",
+        f"array_compact(zip_with(array_prepend(starts, 1L), ends, {gap})) AS gaps",
         "coalesce(if(has_first, first_run_end, 0) >= announced.pages, false) AS complete",
         "fetch AS last_fetch",
     )

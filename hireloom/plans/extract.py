@@ -9,40 +9,31 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hireloom.entities import (
-    ACTIVITY,
-    APPLICATION,
-    CANDIDATE,
-    Entity,
-    entities_of,
-    grouped,
-    names_of,
-    related_links,
-)
+from hireloom.entities import ACTIVITY, STAGE, Entity, entities_of, grouped, names_of
 from hireloom.functions.times import api_time, utc_now
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, read_marks
 from hireloom.sources.client import OK, ApiClient
 from hireloom.sources.folder import PAGE_TABLES, DataFolder
-from hireloom.sources.pages import open_replies, read_records
+from hireloom.sources.links import links_of
+from hireloom.sources.pages import open_replies
 from hireloom.storage.scratch import materialize
 from hireloom.storage.warehouse import Warehouse
 
 # Records per requested page.
 PAGE_SIZE = 30
 
-# The relationships of an application whose links are followed, and what they lead to.
-APPLICATION_LINKS = {"candidate": "candidate", "job": "job", "stage": "stages"}
-
+_PAGES_AT_ONCE = 50_000
 _ERROR_BODY = "to_json(struct(array(struct(string(status) AS status, body AS detail)) AS errors))"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """What an extraction landed. A request is *lost* if no attempt at it got status 200.
+    """What an extraction landed. A request is *lost* if no attempt at it got a usable reply.
 
     Attributes:
         counts: ``requests``, ``retries``, ``lost`` and ``bytes`` per table, source and entity.
+        lost_stages: Those of the ``lost_links`` that the sync needs. The others serve reports.
     """
 
     run_no: int
@@ -50,6 +41,12 @@ class Delivery:
     requests: int
     lost_pages: int
     lost_links: int
+    lost_stages: int
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether everything that the sync needs has landed."""
+        return not (self.lost_pages or self.lost_stages)
 
     @property
     def message(self) -> str:
@@ -80,11 +77,11 @@ class Extract:
     page_size: int = PAGE_SIZE
 
     def run(self, mode: str = "FULL") -> Delivery:
-        """Land a delivery and log it, as an ``ERROR`` if any page could not be fetched."""
+        """Land a delivery and log it, as an ``ERROR`` if a page or a stage link was lost."""
         entities, start = entities_of(mode), utc_now()
         with self.warehouse.failures_logged(start):
             delivery = self._deliver(entities)
-        log_type = "ERROR" if delivery.lost_pages else "SUCCESS"
+        log_type = "SUCCESS" if delivery.is_whole else "ERROR"
         self.warehouse.log_run(log_type, delivery.message, start)
         return delivery
 
@@ -112,21 +109,11 @@ class Extract:
         return _requests(sources, entity, F.lit(self.client.url_of(entity.endpoint)), params)
 
     def _read_children(self, pages: DataFrame, last_scan: int) -> dict[str, DataFrame]:
-        parents = pages.where(F.col("entity").isin(APPLICATION.name, CANDIDATE.name))
-        fields = related_links(*APPLICATION_LINKS, ACTIVITY.relationship)
-        records = read_records(parents.where(F.col("status") == OK), fields)
-        links = materialize(records.select(*LISTING, *fields))
-
-        pairs = ", ".join(f"'{kind}', {name}_link" for name, kind in APPLICATION_LINKS.items())
-        singles = links.where(F.col("entity") == APPLICATION.name).selectExpr(
-            "source", f"stack({len(APPLICATION_LINKS)}, {pairs}) AS (entity, url)"
-        )
-        lists = links.where(F.col("entity") == CANDIDATE.name).select("source", "activities_link")
-        activities = _requests(
-            lists.dropna().distinct(), ACTIVITY, F.col("activities_link"), ACTIVITY.params
-        )
+        links = materialize(links_of(pages.where("usable")))
+        is_list = F.col("entity") == ACTIVITY.name
+        activities = _requests(links.where(is_list), ACTIVITY, F.col("url"), ACTIVITY.params)
         return {
-            "link_responses": materialize(self.client.fetch(singles.dropna().distinct())),
+            "link_responses": materialize(self.client.fetch(links.where(~is_list))),
             "activity_pages": self._read_pages(activities, last_scan),
         }
 
@@ -134,9 +121,13 @@ class Extract:
         """Every attempt at every page of some listings."""
         listings = materialize(listings.withColumn("scan_id", _numbers_after(last_scan)))
         first = self._fetch_pages(listings.withColumn("page", F.lit(1)))
-        counts = open_replies(first.where(F.col("status") == OK)).where("page_count > 1")
+        counts = open_replies(first.where("usable")).where("page_count > 1")
         longer = listings.where("paged").join(counts.select("scan_id", "page_count"), "scan_id")
-        others = longer.withColumn("page", F.expr("explode(sequence(2, page_count))"))
+        # In two steps, so that no page count, however absurd, makes a long array.
+        last = f"int(least(start + {_PAGES_AT_ONCE - 1}L, page_count))"
+        others = longer.selectExpr(
+            "*", f"explode(sequence(2, page_count, {_PAGES_AT_ONCE})) AS start"
+        ).selectExpr("* EXCEPT (start)", f"explode(sequence(start, {last})) AS page")
         return first.unionByName(self._fetch_pages(others))
 
     def _fetch_pages(self, requests: DataFrame) -> DataFrame:
@@ -151,7 +142,7 @@ class Extract:
         if "status" not in columns:
             # A table of pages has no status, so a failure lands as an error object.
             rows = rows.withColumn("body", F.expr(f"if(status <> {OK}, {_ERROR_BODY}, body)"))
-        rows.select(columns).write.parquet(self.landing.path(table), mode="append")
+        self.landing.land(table, rows)
         return replies
 
     def _last_numbers(self) -> Row:
@@ -169,12 +160,13 @@ def _sum_up(run_no: int, attempts: DataFrame) -> Delivery:
         attempts.groupBy("run_no", "landed_in", *LISTING).agg(
             F.expr("count_if(attempt = 1) AS requests"),
             F.expr("count_if(attempt > 1) AS retries"),
-            F.expr(f"count_if(attempt = 1) - count_if(status = {OK}) AS lost"),
+            F.expr("count_if(attempt = 1) - count_if(usable) AS lost"),
             F.zeroifnull(F.sum(F.octet_length("body"))).alias("bytes"),
         )
     )
-    is_page, lost = F.col("landed_in").isin(*PAGE_TABLES), F.col("lost")
-    totals = counts.agg(*map(F.sum, ["requests", F.when(is_page, lost), F.when(~is_page, lost)]))
+    is_page = F.col("landed_in").isin(*PAGE_TABLES)
+    kinds = (is_page, ~is_page, F.col("entity") == STAGE.name)
+    totals = counts.agg(F.sum("requests"), *(F.sum(F.when(kind, F.col("lost"))) for kind in kinds))
     return Delivery(run_no, counts, *(total or 0 for total in totals.first()))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -36,6 +37,7 @@ _REPLY_SCHEMA = pa.schema(
         "fetched_at": pa.timestamp("us", "UTC"),
         "status": pa.int32(),
         "body": pa.string(),
+        "usable": pa.bool_(),
     }
 )
 
@@ -51,6 +53,14 @@ class Reply(NamedTuple):
     def transient(self) -> bool:
         return self.status in (None, THROTTLED) or self.status in SERVER_ERRORS
 
+    def is_usable(self, may_be_null: bool) -> bool:
+        """Whether it has status 200 and a whole body with ``data``."""
+        try:
+            data = json.loads(self.body)["data"] if self.status == OK else ""
+        except (ValueError, TypeError, KeyError):
+            return False
+        return isinstance(data, list | dict) or (may_be_null and data is None)
+
 
 Transport = Callable[[Mapping[str, Any], Mapping[str, str]], Reply]
 
@@ -104,7 +114,7 @@ class ApiClient:
         return f"{self.base_url.rstrip('/')}/{endpoint}"
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One row per ``attempt`` at each request, with ``fetched_at``, ``status`` and ``body``.
+        """One row per ``attempt``, with ``fetched_at``, ``status``, ``body`` and ``usable``.
 
         A request has a ``source``, an ``entity`` and a ``url``. That for a page also has its
         ``scan_id``, its ``page`` number and a map ``params``.
@@ -129,14 +139,20 @@ class ApiClient:
     def attempts(
         self, send: Transport, request: dict[str, Any], headers: Mapping[str, str]
     ) -> Iterator[dict[str, Any]]:
-        """Try one request until its reply is final or the attempts run out; yield each reply."""
+        """Try one request until its reply is final or the attempts run out; yield each reply.
+
+        A body that is cut short or holds no data is tried again, even if its status is 200. Only a
+        single link may lead to nothing.
+        """
         request = request | {"params": dict(request.get("params") or ())}
         own = request["url"].startswith(self.url_of(""))
         for attempt in range(1, self.max_attempts + 1):
             reply = send(request, headers) if own else Reply(MISDIRECTED)
-            now = datetime.now(timezone.utc)
-            yield request | reply._asdict() | {"attempt": attempt, "fetched_at": now}
-            if not reply.transient or attempt == self.max_attempts:
+            usable, now = reply.is_usable("page" not in request), datetime.now(timezone.utc)
+            outcome = {"attempt": attempt, "fetched_at": now, "usable": usable}
+            yield request | reply._asdict() | outcome
+            may_pass = reply.transient or (reply.status == OK and not usable)
+            if not may_pass or attempt == self.max_attempts:
                 return
-            backoff = self.first_wait * 2 ** (attempt - 1)
-            time.sleep(min(max(backoff, reply.retry_after), self.longest_wait))
+            backoff = min(self.first_wait * 2 ** (attempt - 1), self.longest_wait)
+            time.sleep(max(backoff, reply.retry_after))

@@ -44,8 +44,7 @@ class DataFolder:
     """A folder in which each table is a Parquet file or folder named ``<table>.parquet``.
 
     Attributes:
-        from_run: If given, replies of earlier deliveries are not read. A scheduled sync sets it,
-            so that its work follows the new deliveries and not all that has ever landed.
+        from_run: If given, replies of earlier deliveries are not read.
     """
 
     spark: SparkSession
@@ -69,13 +68,23 @@ class DataFolder:
         """``source``, ``country`` and ``sort_order`` of the sources that are to be loaded."""
         return self.read("cfg_sources").where("isactive = 'Y'").drop("isactive")
 
+    def replies(self, table: str) -> DataFrame:
+        """The raw replies from ``from_run`` on."""
+        rows = self.read(table)
+        return rows if self.from_run is None else rows.where(F.col("run_no") >= self.from_run)
+
     def landed(self, table: str) -> DataFrame:
         """Raw replies with ``landed_in``, in enough partitions for every core to parse some."""
-        replies = self.read(table)
-        if self.from_run is not None:
-            replies = replies.where(F.col("run_no") >= self.from_run)
+        replies = self.replies(table)
         return spread(replies, replies.columns[0]).withColumn("landed_in", F.lit(table))
 
+    def land(self, table: str, replies: DataFrame) -> None:
+        """Append replies, in a folder per delivery and entity unless the table has plain files."""
+        columns = self.columns(table)
+        is_plain = Location(self.spark, self.path(table)).last_name("*.parquet")
+        levels = None if is_plain else [name for name in ("run_no", "entity") if name in columns]
+        replies.select(columns).write.parquet(self.path(table), "append", partitionBy=levels)
+
     def all_landed(self, tables: Iterable[str]) -> DataFrame:
         return union_by_name(map(self.landed, tables))
 

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.entities import ACTIVITY, APPLICATION, APPLICATION_LINKS, related_links
 from hireloom.operators.joins import lookup
 from hireloom.operators.versions import keep_greatest
 from hireloom.sources.client import MAX_ATTEMPTS, OK, SERVER_ERRORS, THROTTLED
-from hireloom.sources.pages import explode_records, open_replies
+from hireloom.sources.pages import explode_records, open_replies, read_records
 
 LINK = ("source", "url")
 REPLY_ORDER = ("fetched_at", "response_id")
@@ -25,19 +26,30 @@ def is_transient(status: Column) -> Column:
     return status.isNull() | (status == THROTTLED) | is_server_error(status)
 
 
+def links_of(pages: DataFrame) -> DataFrame:
+    """The distinct links in pages of applications and candidates, with the ``entity`` of each."""
+    followed = [(APPLICATION, *link) for link in APPLICATION_LINKS.items()]
+    followed.append((ACTIVITY.parent, ACTIVITY.relationship, ACTIVITY))
+    cells = ", ".join(
+        f"'{leads_to.name}', if(entity = '{holder.name}', {name}_link, NULL)"
+        for holder, name, leads_to in followed
+    )
+    holders = pages.where(F.col("entity").isin(APPLICATION.name, ACTIVITY.parent.name))
+    records = read_records(holders, related_links(*(name for _, name, _ in followed)))
+    links = records.selectExpr("source", f"stack({len(followed)}, {cells}) AS (entity, url)")
+    return links.dropna().distinct()
+
+
 def usable_replies(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """One row per sound reply with status 200, with the ``id`` and ``fields`` of its record."""
+    """One row per record of the sound replies with status 200, and one for a reply without any."""
     opened = open_replies(responses.where(F.col("status") == OK), fields, expect_lists=False)
-    sound = opened.where("reason IS NULL").selectExpr(
-        "* EXCEPT (run_no, status, body, reason, page_count, records)",
-        "slice(records, -1, 1) AS records",
-    )
-    return explode_records(sound, fields, keep_empty=True).drop("position", "landed_in")
+    sound = opened.where("reason IS NULL").drop("run_no", "status", "body", "reason", "page_count")
+    return explode_records(sound, fields, keep_empty=True).drop("landed_in")
 
 
 def link_answers(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """The answer to each link that has one: the record of its last fetched usable reply."""
-    answers = keep_greatest(usable_replies(responses, fields), LINK, REPLY_ORDER)
+    """The answer to each link that has one: the last fetched record of its usable replies."""
+    answers = keep_greatest(usable_replies(responses, fields), LINK, [*REPLY_ORDER, "position"])
     return answers.where("id IS NOT NULL")
 
 

@@ -12,6 +12,7 @@ from hireloom.plans.extract import Extract
 from hireloom.plans.sync import Sync
 from hireloom.sources import client as client_module
 from hireloom.sources.client import ApiClient, Reply, http_transport
+from hireloom.sources.pages import read_records
 from hireloom.storage.warehouse import open_folders
 from tests.builders import API, Tables, record, relation, text_at
 from tests.compare import dicts, frame, tuples
@@ -20,7 +21,10 @@ LANDED = ["dim_pages", "fact_pages", "activity_pages", "link_responses"]
 
 
 def client_for(served: dict, failing: dict | None = None, calls: str | None = None) -> ApiClient:
-    """A client of an API that pages ``served`` by url, after the ``failing`` statuses."""
+    """A client of an API that pages ``served`` by url, after the ``failing`` statuses.
+
+    A failing status of 200 stands for a body that is cut short.
+    """
 
     def connect():
         failures = {key: list(statuses) for key, statuses in (failing or {}).items()}
@@ -33,7 +37,8 @@ def client_for(served: dict, failing: dict | None = None, calls: str | None = No
             if headers != {"Authorization": f"made-up-{source}"}:
                 return Reply(401)
             if statuses := failures.get((source, url, params.get("page[number]"))):
-                return Reply(statuses.pop(0), '{"data":[]}')
+                status = statuses.pop(0)
+                return Reply(status, '{"data":[' if status == 200 else '{"data":[]}')
             data = served.get(url, [])
             if isinstance(data, dict) or not params:
                 return Reply(200, json.dumps({"data": data}))
@@ -91,12 +96,33 @@ def test_a_delivery_is_requested_once_and_can_be_synced(spark, tmp_path, warehou
     assert delivery.message == "Delivery 1: 30 requests, 1 pages and 2 links lost"
     logged = tuples(warehouse.run_log.read(), "log_type", "log_message")
     assert ("ERROR", delivery.message) in logged
+    assert all("/run_no=1/entity=" in file for file in data.read("fact_pages").inputFiles())
     assert result.held_back == ["south/job_application"]
     assert tuples(warehouse.target(APPLICATION).read().groupBy("source").count()) == [("north", 61)]
     assert tuples(warehouse.target(STAGE).read(), "source", "name") == [("north", "Inbox")]
     assert tuples(warehouse.target(ACTIVITY).read(), "id") == [("31",), ("31",)]
 
 
+def test_a_cut_first_page_is_tried_again_or_counted_as_lost(spark, tables, warehouse_dir):
+    url = f"{API}/roles"
+    failing = {("north", url, "1"): [200], ("south", url, "1"): [200] * 5}
+    client = client_for({url: [record(n) for n in range(61)]}, failing)
+    data, warehouse = open_folders(spark, tables.path, warehouse_dir)
+    delivery = Extract(data.active_sources(), data, warehouse, client).run("DIM")
+    landed = read_records(data.read("dim_pages")).groupBy("source").count()
+    assert (tuples(landed), delivery.lost_pages) == ([("north", 61)], 1)
+    assert tuples(warehouse.run_log.read(), "log_type") == [("ERROR",)]
+
+
+def test_a_lost_stage_link_is_an_error(spark, tables, warehouse_dir):
+    served = {f"{API}/job-applications": [record(1, {"stage": relation(f"{API}/stage")})]}
+    client = client_for(served, {("north", f"{API}/stage", None): [404]})
+    data, warehouse = open_folders(spark, tables.path, warehouse_dir)
+    delivery = Extract(data.active_sources(), data, warehouse, client).run("FACT")
+    assert (delivery.lost_pages, delivery.lost_stages) == (0, 1)
+    assert tuples(warehouse.run_log.read(), "log_type") == [("ERROR",)]
+
+
 def test_each_delivery_gets_new_numbers(spark, tables, warehouse_dir):
     tables.add_page("roles", [], run_no=4)
     data, warehouse = open_folders(spark, tables.path, warehouse_dir)
@@ -121,11 +147,11 @@ def test_only_transient_failures_are_retried_and_only_so_often(spark):
 
 
 def test_waits_double_and_respect_the_reply_and_the_limit(monkeypatch):
-    waits, replies = [], iter([Reply(500), Reply(429, None, 7), Reply(500), Reply(500), Reply(500)])
+    waits, replies = [], iter([Reply(500), Reply(429, None, 300), *[Reply(500)] * 3])
     monkeypatch.setattr(client_module, "time", SimpleNamespace(sleep=waits.append))
     client = ApiClient(API, dict, first_wait=2, longest_wait=10)
     list(client.attempts(lambda *_: next(replies), {"url": f"{API}/a"}, {}))
-    assert waits == [2, 7, 8, 10]
+    assert waits == [2, 300, 8, 10]
 
 
 def test_the_http_transport_passes_requests_on_and_survives_lost_connections():
