@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hireloom.concurrency import run_together
 from hireloom.entities import APPLICATION, attributes, related_links
 from hireloom.functions.times import instant
-from hireloom.operators.joins import union_by_name, unseen
+from hireloom.operators.joins import lookup, union_by_name, unseen
 from hireloom.sources.links import LINK, usable_replies
 from hireloom.sources.pages import read_records
 from hireloom.storage.warehouse import open_folders
@@ -20,6 +20,8 @@ from hireloom.streaming.runner import FILES_PER_BATCH, catch_up
 REPLY_WITHIN = timedelta(minutes=15)
 
 _WITHIN_MICROS = REPLY_WITHIN // timedelta(microseconds=1)
+_DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
+_APPLICATIONS_PER_SALT = 1000
 
 
 def stream_version_log(
@@ -30,7 +32,8 @@ def stream_version_log(
 ) -> DataFrame:
     """Log each version of each fact once, though overlapping polls bring it again and again.
 
-    The log is its own record of what has been seen, so a repeated batch appends nothing.
+    The log is its own record of what has been seen, so a repeated batch appends nothing. A batch
+    reads only the months of the log that its own versions fall in.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     versions = (
@@ -38,10 +41,11 @@ def stream_version_log(
         .select("source", "entity", "id", instant("updated_at").alias("updated_at"))
         .dropna()
     )
-    log = warehouse.table("version_log").or_empty(versions.schema)
+    by_month = {"month": "trunc(date_from_unix_date(int(unix_seconds(updated_at) / 86400)), 'MM')"}
+    log = warehouse.table("version_log", by_month).or_empty(versions.schema)
 
     def handle(batch: DataFrame, _: int) -> None:
-        log.append(unseen(batch.distinct(), log.read(), batch.columns))
+        log.append(unseen(batch.distinct(), log.read_like(batch), batch.columns))
 
     catch_up(versions, warehouse, "version_log", handle)
     return log.read()
@@ -57,26 +61,24 @@ def stream_stage_join(
 
     Either half of a pair may arrive first, by any margin, so all halves are kept in a table. A
     pair is written by the batch that brings its second half, which reads only the stored halves
-    near its own times.
+    of the days around its own.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     halves = _halves(
         data.stream("fact_pages", files_per_batch), data.stream("link_responses", files_per_batch)
     )
-    seen = warehouse.table("stage_join/seen").or_empty(halves.withColumn("batch", F.lit(0)).schema)
+    seen = warehouse.table("stage_join/seen", {"day": f"micros div {_DAY_MICROS}"})
+    seen = seen.or_empty(halves.withColumn("batch", F.lit(0)).schema)
     pairs = warehouse.table("stage_join/pairs").or_empty(_pair(seen.read(), seen.read()).schema)
 
-    def write_pairs(new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
-        first, last = new.agg(F.min("micros"), F.max("micros")).first()
-        if first is not None:
-            near = F.col("micros").between(first - _WITHIN_MICROS, last + _WITHIN_MICROS)
-            old = earlier.where(near)
-            pairs.append(_pair(new, new.unionByName(old)).union(_pair(old, new)), batch_id)
+    def write_pairs(new: DataFrame, batch_id: int) -> None:
+        reach = f"explode(array(micros - {_WITHIN_MICROS}, micros + {_WITHIN_MICROS})) AS micros"
+        old = seen.read_like(new.selectExpr(reach)).where(F.col("batch") < batch_id).drop("batch")
+        pairs.append(_pair(new, new.unionByName(old)).union(_pair(old, new)), batch_id)
 
     def handle(new: DataFrame, batch_id: int) -> None:
-        earlier = seen.read().where(F.col("batch") < batch_id).drop("batch")
         remember = partial(seen.append, new.withColumn("batch", F.lit(batch_id)), batch_id)
-        run_together(spark, [partial(write_pairs, new, earlier, batch_id), remember])
+        run_together(spark, [partial(write_pairs, new, batch_id), remember])
 
     catch_up(halves, warehouse, "stage_join", handle)
     return pairs.read()
@@ -100,7 +102,8 @@ def _pair(left: DataFrame, right: DataFrame) -> DataFrame:
     """The applications of ``left`` with the replies of ``right`` within :data:`REPLY_WITHIN`.
 
     Time is cut into slots of that length and made part of the join key. A link that is fetched
-    all the time then meets only the replies of two slots, and not its whole history.
+    all the time then meets only the replies of two slots, and not its whole history. Where very many
+    applications share a link and a slot, they are salted, and the replies go to every salt.
     """
     slot = f"floor(micros / {_WITHIN_MICROS})"
     asked = left.where("application IS NOT NULL").selectExpr(
@@ -109,8 +112,17 @@ def _pair(left: DataFrame, right: DataFrame) -> DataFrame:
     answered = right.where("reply IS NOT NULL").selectExpr(
         *LINK, "reply", "micros AS answered", f"{slot} AS slot"
     )
+    key = [*LINK, "slot"]
+    salts = F.ceil(F.count("*") / _APPLICATIONS_PER_SALT).alias("salts")
+    crowded = asked.groupBy(key).agg(salts).where("salts > 1")
+    asked = lookup(asked, crowded, key).selectExpr(
+        "* EXCEPT (salts)", "pmod(xxhash64(application), ifnull(salts, 1)) AS salt"
+    )
+    answered = lookup(answered, crowded, key).selectExpr(
+        "* EXCEPT (salts)", "explode(sequence(0, ifnull(salts, 1) - 1)) AS salt"
+    )
     return (
-        asked.join(answered, [*LINK, "slot"])
+        asked.join(answered, [*key, "salt"])
         .where(f"answered - asked BETWEEN 0 AND {_WITHIN_MICROS}")
         .selectExpr(
             "application.page_id",

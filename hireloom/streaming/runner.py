@@ -11,7 +11,7 @@ from hireloom.session import changed_settings
 from hireloom.storage.scratch import spooled
 from hireloom.storage.warehouse import Warehouse
 
-# A batch reads the keys of the table that it adds to, so a backlog is best taken in large ones.
+# A batch reads the partitions that it adds to, so a backlog is best taken in large ones.
 FILES_PER_BATCH = 10_000
 
 _STATE_STORES = 4

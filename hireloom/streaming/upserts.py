@@ -21,7 +21,7 @@ from hireloom.plans.refresh import prepare_entity_merge
 from hireloom.sources.links import LINK
 from hireloom.sources.pages import FETCH_ORDER, read_records
 from hireloom.storage.scratch import spooled
-from hireloom.storage.warehouse import open_folders
+from hireloom.storage.warehouse import KEY_PARTITIONS, open_folders
 from hireloom.streaming.runner import FILES_PER_BATCH, catch_up
 
 
@@ -49,7 +49,8 @@ def stream_sync(
     entity = APPLICATION.stored_as(target.version().schema.names)
     scan = scan_changes(data, pages, [entity], wanted)
     rank = [*KEY, "updated_at", *FETCH_ORDER]
-    merged = warehouse.table("stream_sync/merged").or_empty(scan.select(rank).schema)
+    merged = warehouse.table("stream_sync/merged", KEY_PARTITIONS)
+    merged = merged.or_empty(scan.select(rank).schema)
 
     def merge_winners(batch: DataFrame) -> None:
         rows = target_rows(batch.where("reason IS NULL"), entity, run_time, *FETCH_ORDER)
@@ -90,7 +91,7 @@ def stream_latest_activity(
             *FETCH_ORDER,
         )
     )
-    table = warehouse.table("latest_activity").or_empty(changes.schema)
+    table = warehouse.table("latest_activity", {"source": "source"}).or_empty(changes.schema)
     order = ["activity_id", *FETCH_ORDER]
 
     def handle(batch: DataFrame, _: int) -> None:

@@ -85,6 +85,22 @@ def test_both_ends_of_the_reply_window_are_included(spark, tables):
     assert tuples(logs.stream_stage_join(spark, tables.path), "stage_id") == [("1",), ("2",)]
 
 
+def test_a_crowded_link_is_paired_across_midnight(spark, tables, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(logs, "_APPLICATIONS_PER_SALT", 4)
+    crowd = [record(id, {"stage": relation("s")}) for id in range(30)]
+    tables.add_page("job_application", crowd, fetched_at=at(1, minutes=-5))
+    tables.add_reply("s", record(1), fetched_at=at(-9))
+    logs.stream_stage_join(spark, tables.path, warehouse_dir)
+    for stage in (2, 3):
+        tables.add_reply("s", record(stage), fetched_at=at(1, minutes=stage))
+    pairs = logs.stream_stage_join(spark, tables.path, warehouse_dir)
+
+    expected = sorted((str(id), stage) for id in range(30) for stage in "23")
+    assert tuples(pairs, "job_application_id", "stage_id") == expected
+    seen = Warehouse(spark, warehouse_dir).table("stage_join/seen")
+    assert seen.read_like(seen.read().where("reply.id = '2'")).count() == 2
+
+
 def test_a_late_failure_joins_two_spells_into_a_burst(spark, tables, warehouse_dir):
     for minute, status in [(0, 429), (4, None), (14, 503), (9, 404), (19.001, 500)]:
         tables.add_reply("s", None, status=status, fetched_at=at(minutes=minute))
