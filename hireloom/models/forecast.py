@@ -18,7 +18,6 @@ WEEKS_AHEAD = 4
 _WEEK_SECONDS = 7 * SECONDS_PER_DAY
 _TREND_WEEKS = 13
 _WEEKLY_DECAY = 0.9
-_MAX_WEEKLY_GROWTH = 1.08
 # A source's own trend outweighs the common one once it rests on more applications than this.
 _TREND_PRIOR = 500
 
@@ -27,21 +26,23 @@ def forecast_weeks(events: DataFrame, start: datetime, weeks: int = WEEKS_AHEAD)
     """Forecast each source's weekly number of events from those before ``start``.
 
     Growth compares a source's last quarter with the one before, drawn towards the growth of all
-    sources together. The level is a decaying average of its weeks, each put on that growth curve,
-    so that a rising source is not held back by its smaller past. Weeks without events count as 0.
+    sources together. The level is a decaying average of the last quarter's weeks, each put on that
+    growth curve, so that a rising source is not held back by its smaller past. Weeks without events
+    count as 0.
 
     Args:
         events: ``source`` and the instant ``at`` of each event.
     """
     week = F.floor((F.unix_seconds("at") - int(start.timestamp())) / _WEEK_SECONDS)
+    is_recent = f"week BETWEEN -{_TREND_WEEKS} AND -1"
     sources = materialize(
         events.select("source", week.alias("week"))
         .groupBy("source")
         .agg(
             F.expr("-min(week) AS age"),
-            F.expr(f"count_if(week BETWEEN -{_TREND_WEEKS} AND -1) AS recent"),
+            F.expr(f"count_if({is_recent}) AS recent"),
             F.expr(f"count_if(week + {_TREND_WEEKS} BETWEEN -{_TREND_WEEKS} AND -1) AS earlier"),
-            F.expr(f"sum(if(week < 0, pow({_WEEKLY_DECAY}, -1 - week), 0)) AS decayed"),
+            F.expr(f"sum(if({is_recent}, pow({_WEEKLY_DECAY}, -1 - week), 0)) AS decayed"),
             F.array(*(F.expr(f"count_if(week = {ahead})") for ahead in range(weeks))).alias("came"),
         )
         .where("age > 0")
@@ -51,11 +52,11 @@ def forecast_weeks(events: DataFrame, start: datetime, weeks: int = WEEKS_AHEAD)
     recent, earlier = seasoned * F.col("recent"), seasoned * F.col("earlier")
     common = sources.agg((F.sum(recent) + 1) / (F.sum(earlier) + 1)).scalar()
     ratio = (recent + _TREND_PRIOR * common) / (earlier + _TREND_PRIOR)
-    limits = F.lit(1 / _MAX_WEEKLY_GROWTH), F.lit(_MAX_WEEKLY_GROWTH)
-    growth = F.greatest(limits[0], F.least(limits[1], F.pow(ratio, 1 / _TREND_WEEKS)))
+    growth = F.pow(ratio, 1 / _TREND_WEEKS)
 
-    fade = f"{_WEEKLY_DECAY} / growth"
-    level = f"decayed * (1 - {fade}) / (1 - pow({fade}, age))"
+    weeks_back = f"sequence(0, least(age, {_TREND_WEEKS}) - 1)"
+    weight = f"(total, back) -> total + pow({_WEEKLY_DECAY} / growth, back)"
+    level = f"decayed / aggregate({weeks_back}, 0D, {weight})"
     first_week = start.astimezone(timezone.utc).date()
     return (
         sources.withColumn("growth", growth)

@@ -25,8 +25,11 @@ from hireloom.storage.warehouse import Warehouse, open_warehouse
 
 TRAINED_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
-_HASH_BUCKETS = 2**16
-_MAX_ITERATIONS = 15
+# Traits are hashed into so many times more buckets that few of them share one.
+_BUCKETS_PER_TRAIT = 16
+_LEAST_BUCKETS = 4096
+# The tolerance alone ends the fit.
+_UNLIMITED_ITERATIONS = 2**31 - 1
 # Each weight has a normal prior of this precision, so a value seen a few times moves little.
 _PRIOR_PRECISION = 4.0
 _COMPLETE = ".complete"
@@ -64,14 +67,20 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         "CAST(array() AS array<string>) AS traits", "double(id) AS label"
     )
     labelled = examples.selectExpr("traits", "double(rejected) AS label").unionByName(blanks)
+    cases, traits = (
+        labelled.select(F.posexplode_outer("traits"))
+        .agg(F.expr("count_if(ifnull(pos, 0) = 0)"), F.approx_count_distinct("col"))
+        .first()
+    )
+    buckets = max(_LEAST_BUCKETS, 1 << (traits * _BUCKETS_PER_TRAIT).bit_length())
     regression = LogisticRegression(
         family="binomial",
-        maxIter=_MAX_ITERATIONS,
+        maxIter=_UNLIMITED_ITERATIONS,
         tol=1e-4,
-        regParam=_PRIOR_PRECISION / labelled.count(),
+        regParam=_PRIOR_PRECISION / cases,
         standardization=False,
     )
-    return regression.fit(_hashed(labelled, _HASH_BUCKETS))
+    return regression.fit(_hashed(labelled, buckets))
 
 
 def score(model: LogisticRegressionModel, applications: DataFrame) -> DataFrame:

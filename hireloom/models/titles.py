@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireloom.entities import JOB, KEY
@@ -25,11 +25,13 @@ FILLER_WORDS = ("and", "for", "in", "of", "the")
 
 # A word is a slip of another, one letter away, if the other is this many times as common.
 SLIP_RATIO = 10
+# Words shorter than this often differ by a letter, so they slip only by swapping two.
+SHORT_WORD = 6
 
 _NOTES = r"\([^()]*\)|\[[^\[\]]*\]|\b[mfwhdx](?:/[mfwhdx])+\b"
-_QUALIFIER = r"(?s)\s[-–—|@]\s.*"
+_SEPARATOR = r"\s[-–—|@]\s"
 _WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*"
-_SPELLABLE = r"\A\p{L}{6,30}\z"
+_LETTERS = r"\A\p{L}+\z"
 _COMBINING_ACCENT = r"[\u0300-\u036f]"
 _LATIN = "".join(map(chr, range(0xE0, 0x180)))
 _PLAIN_LATIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN)
@@ -38,11 +40,12 @@ _PLAIN_LATIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LA
 def title_families(titles: DataFrame) -> DataFrame:
     """Give each distinct ``title``, held by some number of ``jobs``, its ``level`` and ``family``.
 
-    A title's core is what is left without case, accents, bracketed notes, a trailing place and
+    A title's core is what is left without case, accents, bracketed notes, places and
     words of level. Rare misspellings are corrected from the vocabulary of all titles. Titles whose
     cores have the same words, in any order, are a family, named after its commonest wording.
     """
-    parsed = materialize(_parse(titles).withColumn("wording", _digest("core")))
+    cores = _cores(materialize(_parse(titles)))
+    parsed = materialize(cores.withColumn("wording", _digest("core")))
     words = parsed.selectExpr("wording", "jobs", "explode(core) AS word")
     vocabulary = words.groupBy("word").agg(F.sum("jobs").alias("uses"))
     signatures = (
@@ -65,21 +68,52 @@ def _digest(words: Column | str) -> Column:
 
 
 def _parse(titles: DataFrame) -> DataFrame:
+    """Each title's ``level``, ``all`` its words, and those of kind in its separate ``parts``."""
     lowered = F.regexp_replace(F.lower("title"), _COMBINING_ACCENT, "")
     rows = titles.withColumn("plain", F.translate(lowered, _LATIN, _PLAIN_LATIN))
-    head = F.regexp_replace(F.regexp_replace("plain", _NOTES, " "), _QUALIFIER, "")
-    rows = rows.select("title", "jobs", _words("plain", "all"), _words(head, "head"))
-
     dropped = F.lit([*FILLER_WORDS, *(word for words in LEVEL_WORDS.values() for word in words)])
-    # A title such as "Trainee" or "Intern - Payroll" has no core unless less is dropped.
-    cores = F.array(F.array_except("head", dropped), F.array_except("all", dropped), "all")
-    core = F.get(F.filter(cores, lambda words: F.size(words) > 0), 0)
+    texts = F.split(F.regexp_replace("plain", _NOTES, " "), _SEPARATOR)
+    parts = F.transform(texts, lambda text: F.array_except(_words(text), dropped))
     levels = [F.when(F.arrays_overlap("all", F.lit([*w])), name) for name, w in LEVEL_WORDS.items()]
-    return rows.select("title", "jobs", F.coalesce(*levels).alias("level"), core.alias("core"))
+    return rows.select(
+        "title",
+        "jobs",
+        F.md5("title").alias("title_key"),
+        _words("plain").alias("all"),
+        F.filter(parts, lambda words: F.size(words) > 0).alias("parts"),
+    ).withColumn("level", F.coalesce(*levels))
+
+
+def _cores(parsed: DataFrame) -> DataFrame:
+    """Add each title's ``core``: the words of all its parts but the places.
+
+    Titles of a single part show which words name jobs. A part is a place if it has no such word,
+    and somewhere stands beside a part with two or more, which names a job without it.
+    """
+    job_words = parsed.where("size(parts) = 1").selectExpr("explode(parts[0]) AS word", "1 AS known")
+    parts = parsed.where("size(parts) > 1").selectExpr("title_key", "explode(parts) AS words")
+    words = parts.select("title_key", _digest("words").alias("part"), F.explode("words").alias("word"))
+    scored = (
+        lookup(words, job_words.distinct(), ["word"])
+        .groupBy("title_key", "part")
+        .agg(F.count("known").alias("known"))
+        .withColumn("most_known", F.max("known").over(Window.partitionBy("title_key")))
+    )
+    places = scored.where("known = 0 AND most_known > 1").select("part").distinct()
+    placed = lookup(scored, places, ["part"], "left_semi").groupBy("title_key")
+    rows = parsed.join(placed.agg(F.collect_set("part").alias("places")), "title_key", "left")
+
+    def names_job(part: Column) -> Column:
+        return F.isnull("places") | ~F.array_contains("places", _digest(part))
+
+    # A title such as "Trainee" has no core unless less is dropped.
+    cores = F.array(F.array_distinct(F.flatten(F.filter("parts", names_job))), "all")
+    core = F.get(F.filter(cores, lambda words: F.size(words) > 0), 0)
+    return rows.select("title", "jobs", "level", core.alias("core"))
 
 
-def _words(text: Column | str, name: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0).alias(name)
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _slips(vocabulary: DataFrame) -> DataFrame:
@@ -88,9 +122,14 @@ def _slips(vocabulary: DataFrame) -> DataFrame:
     Such words become equal when each drops at most one letter. Only the commonest word is kept
     for each shortened form, so words are never compared in pairs.
     """
-    shortened = "transform(sequence(0, length(word)), at -> left(word, at) || substr(word, at + 2))"
-    forms = vocabulary.where(F.col("word").rlike(_SPELLABLE)).selectExpr(
-        "word", "uses", f"explode({shortened}) AS form"
+    words = vocabulary.where(F.col("word").rlike(_LETTERS)).withColumn("size", F.length("word"))
+    # No forms are needed at lengths where no word is that much commoner than another.
+    nearby = words.selectExpr("explode(sequence(size - 1, size + 1)) AS size", "uses")
+    uneven = nearby.groupBy("size").agg(F.expr(f"max(uses) >= {SLIP_RATIO} * min(uses) AS uneven"))
+    letters = f"if(size < {SHORT_WORD}, sort_array(split(word, '')), NULL)"
+    form = f"xxhash64(left(word, at) || substr(word, at + 2), {letters})"
+    forms = lookup(words, uneven.where("uneven"), ["size"], "left_semi").selectExpr(
+        "word", "uses", f"explode(transform(sequence(0, size), at -> {form})) AS form"
     )
     commonest = forms.groupBy("form").agg(F.max(F.struct("uses", "word")).alias("best"))
     return (
