@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from hireloom.entities import MODES
 from hireloom.functions.times import utc_now
 from hireloom.jobs import JOBS
 from hireloom.plans.extract import Extract
-from hireloom.plans.refresh import counts_message, logged_refresh
+from hireloom.plans.refresh import counts_message, refresh_staging
+from hireloom.plans.staging import start_staging
 from hireloom.plans.sync import Sync
 from hireloom.session import build_session
 from hireloom.sources.client import ApiClient
@@ -36,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _extract(arguments: argparse.Namespace) -> int:
-    """Read the API and land its replies in the data folder. Exits with 1 if a page was lost."""
+    """Read the API and land its replies in the data folder. Exits with 1 if they have gaps."""
     data, warehouse = open_folders(build_session(), arguments.data, arguments.warehouse)
     client = ApiClient(
         arguments.base_url, _header_files(arguments.headers), connections=arguments.connections
@@ -44,28 +46,39 @@ def _extract(arguments: argparse.Namespace) -> int:
     extract = Extract(data.active_sources(), data, warehouse, client, arguments.look_back)
     delivery = extract.run(arguments.mode)
     print(delivery.message)
-    return 1 if delivery.lost_pages else 0
+    return 0 if delivery.is_whole else 1
 
 
 def _sync(arguments: argparse.Namespace) -> int:
-    """Stage and merge what has landed. Exits with 1 if anything was held back."""
+    """Stage and merge what has landed. Exits with 1 if anything failed or was held back."""
+    sync = replace(_load(arguments), skip_merged=arguments.skip_merged, raise_failures=False)
+    result = sync.run(arguments.mode)
+    print(result.message)
+    return 0 if result.log_type == "SUCCESS" else 1
+
+
+def _stage(arguments: argparse.Namespace) -> int:
+    """Add what has changed to staging, for a later refresh."""
+    _load(arguments).stage(*MODES[arguments.mode])
+    return 0
+
+
+def _load(arguments: argparse.Namespace) -> Sync:
     data = DataFolder(build_session(), arguments.data, arguments.from_run)
-    sync = Sync(
+    return Sync(
         data,
         Warehouse(data.spark, arguments.warehouse, exported=data),
         look_back=arguments.look_back,
         hold_back_incomplete=arguments.hold_back_incomplete,
+        all_fields=arguments.all_fields,
     )
-    result = sync.run(arguments.mode)
-    print(result.message)
-    return 1 if result.held_back else 0
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
-    """Merge the data folder's staged_rows into the targets."""
+    """Merge the stored staging, which starts as the data folder's staged_rows, into the targets."""
     data, warehouse = open_folders(build_session(), arguments.data, arguments.warehouse)
-    merges = logged_refresh(warehouse, data.read("staged_rows"), MODES[arguments.mode])
-    print(counts_message(merges))
+    start_staging(data, warehouse)
+    print(counts_message(refresh_staging(warehouse, arguments.mode)))
     return 0
 
 
@@ -73,16 +86,14 @@ def _run(arguments: argparse.Namespace) -> int:
     """Run a ready-made job, and show its first rows or write all of them."""
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    if arguments.as_of and "as_of" not in accepted:
-        raise SystemExit(f"{arguments.job} takes no --as-of")
+    dates = {"as_of": arguments.as_of, "cutoff": arguments.cutoff}
+    for name, value in dates.items():
+        if value and name not in accepted:
+            raise SystemExit(f"{arguments.job} takes no --{name.replace('_', '-')}")
     spark = build_session()
     if arguments.warehouse and not Location(spark, arguments.warehouse).exists():
         logger.warning("Nothing is stored in %s yet", arguments.warehouse)
-    offered = {
-        "warehouse_dir": arguments.warehouse,
-        "run_time": utc_now(),
-        "as_of": arguments.as_of,
-    }
+    offered = {"warehouse_dir": arguments.warehouse, "run_time": utc_now(), **dates}
     options = {name: value for name, value in offered.items() if value and name in accepted}
     result = job(spark, arguments.data, **options)
     if arguments.output:
@@ -110,15 +121,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     extract, sync, refresh = add("extract", _extract), add("sync", _sync), add("refresh", _refresh)
-    run = add("run", _run)
+    stage, run = add("stage", _stage), add("run", _run)
     add("jobs", _jobs)
 
-    for each in (extract, sync, refresh, run):
+    for each in (extract, sync, stage, refresh, run):
         each.add_argument("--data", required=True, help="folder of input tables")
         each.add_argument("--warehouse", required=each is not run, help="folder of stored tables")
-    for each in (extract, sync, refresh):
+    for each in (extract, sync, stage, refresh):
         each.add_argument("--mode", choices=list(MODES), default="FULL")
-    for each in (extract, sync):
+    for each in (extract, sync, stage):
         each.add_argument(
             "--look-back",
             type=hours,
@@ -131,13 +142,16 @@ def _parser() -> argparse.ArgumentParser:
         "--headers", required=True, help="folder, on every executor, of <source>.json header files"
     )
     extract.add_argument("--connections", type=int, default=ApiClient.connections)
-    sync.add_argument("--from-run", type=int, help="skip the deliveries before this one")
-    sync.add_argument(
-        "--hold-back-incomplete", action="store_true", help="skip listings that lack pages"
-    )
+    on = {"action": argparse.BooleanOptionalAction, "default": True}
+    for each in (sync, stage):
+        each.add_argument("--from-run", type=int, help="skip the deliveries before this one")
+        each.add_argument("--all-fields", action="store_true", help="keep unknown fields too")
+        each.add_argument("--hold-back-incomplete", **on, help="skip listings that lack pages")
+    sync.add_argument("--skip-merged", **on, help="parse only deliveries that are not merged yet")
     run.add_argument("job", choices=list(JOBS), metavar="job")
     run.add_argument("--output", help="new folder to write the result to, as Parquet")
     run.add_argument("--as-of", type=day, metavar="YYYY-MM-DD", help="for jobs that take a date")
+    run.add_argument("--cutoff", type=day, metavar="YYYY-MM-DD", help="for candidate_retention")
     return parser
 
 

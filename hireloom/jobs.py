@@ -2,7 +2,7 @@
 
 from hireloom.audits import freshness, integrity, landing, loading
 from hireloom.models import forecast, identity, rejection, titles
-from hireloom.plans import loads, records, refresh, repairs, staging
+from hireloom.plans import loads, records, refresh, repairs, retention, staging
 from hireloom.reports import applications, recruiting, sourcing
 from hireloom.streaming import logs, monitors, upserts
 
@@ -19,6 +19,8 @@ _ALL = (
     loads.first_load,
     loads.partial_refresh,
     loads.sync_restart,
+    loads.sync_all_fields,
+    loads.sync_after_exception,
     refresh.refresh_all,
     refresh.merge_upsert,
     refresh.merge_narrow_view,
@@ -26,7 +28,9 @@ _ALL = (
     repairs.sync_run_by_run,
     repairs.full_reload,
     repairs.target_cleanup,
+    retention.candidate_retention,
     staging.stage_applications,
+    staging.stage_then_refresh,
     staging.staging_reset,
     staging.staging_append,
     staging.staging_overwrite,
@@ -67,6 +71,7 @@ _ALL = (
     applications.application_history,
     applications.application_wide_report,
     recruiting.recruiting_funnel,
+    recruiting.open_applications_daily,
     recruiting.stage_transitions,
     recruiting.top_reject_reasons,
     recruiting.recruiter_backlog,

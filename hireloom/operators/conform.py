@@ -9,15 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, TimestampType
 
-from hireloom.entities import Entity
-from hireloom.functions.json_values import string_list
+from hireloom.entities import ALL_FIELDS, Entity
+from hireloom.functions.json_values import member_text, string_list
 from hireloom.functions.text import number, present, quoted
 from hireloom.functions.times import audit_stamp_of, instant
 from hireloom.operators.joins import lookup
 
-MAX_PATH_COLUMNS = 1000
-OTHER_FIELDS = "other_fields"
-
 
 def target_rows(
     records: DataFrame, entity: Entity, run_time: datetime, *extra: Column | str
@@ -78,21 +75,40 @@ def align(view: DataFrame, target: StructType, pairs: Mapping[str, str]) -> Data
     return view.select(*(convert(pairs[f.name], f.name, f.dataType) for f in paired))
 
 
-def listed_paths(records: DataFrame, entities: Iterable[Entity]) -> DataFrame:
-    """One row per record and ``path`` that its entity defaults or blanks.
+def holder_of(path: str) -> str:
+    """The smallest part of a record that is read to tell a listed path's null from its absence."""
+    return ".".join(path.split(".")[:-1][:2])
+
+
+def listed_paths(records: DataFrame, entities: Iterable[Entity], *keys: str) -> DataFrame:
+    """The ``keys`` of each record, once per ``path`` that its entity defaults or blanks.
 
-    ``value`` comes from the record's ``leaves``, and ``has_path`` tells null from absent.
+    The records have the :func:`holder_of` each path as JSON text. ``has_path`` tells whether the
+    member exists, even as null, and is not an object; ``value`` is its text.
     """
-    rules = {
-        entity.name: [(path, path in entity.blanked) for path in entity.defaulted + entity.blanked]
-        for entity in entities
-    }
+
+    def rule(entity: Entity, path: str) -> str:
+        names = path.removeprefix(f"{holder_of(path)}.").split(".")
+        route = "".join(f"['{name}']" for name in names)
+        return f"""struct('{path}' AS path, {path in entity.blanked} AS blanked,
+                          {quoted(holder_of(path))} AS holder, "${route}" AS route)"""
+
     cases = " ".join(
-        f"WHEN '{name}' THEN array({', '.join(map(str, paths))})" for name, paths in rules.items()
+        f"WHEN '{e.name}' THEN array({', '.join(rule(e, p) for p in e.defaulted + e.blanked)})"
+        for e in entities
     )
-    listed = records.selectExpr("*", f"inline(CASE entity {cases} END) AS (path, blanked)")
-    return listed.selectExpr(
-        "* EXCEPT (leaves)", "map_contains_key(leaves, path) AS has_path", "leaves[path] AS value"
+    members = records.selectExpr(*keys, f"inline(CASE entity {cases} END)").selectExpr(
+        "*",
+        "try_variant_get(try_parse_json(holder), route, 'variant') AS member",
+        "schema_of_variant(member) AS kind",
+    )
+    return members.selectExpr(
+        *keys,
+        "path",
+        "blanked",
+        "coalesce(kind NOT LIKE 'OBJECT%', false) AS has_path",
+        f"""CASE WHEN kind = 'STRING' THEN string(member)
+                 WHEN has_path AND kind <> 'VOID' THEN {member_text("holder", "route")} END AS value""",
     )
 
 
@@ -109,25 +125,17 @@ def patch_batches(values: DataFrame, batch: Sequence[str]) -> DataFrame:
     return rows.drop("in_batch", "has_path", "blanked")
 
 
-def leaves_to_columns(records: DataFrame, max_columns: int = MAX_PATH_COLUMNS) -> DataFrame:
-    """Replace the map ``leaves`` by one column per path that any record has.
-
-    The commonest ``max_columns`` paths get a column. The rest, and paths that would clash with
-    another column, go into one JSON object, ``other_fields``, so that no field is lost.
-    """
-    counts = records.select(F.explode(F.map_keys("leaves")).alias("path")).groupBy("path").count()
-    found = [row.path for row in counts.orderBy(F.desc("count"), "path").take(max_columns + 1)]
-    taken = {column.lower() for column in (*records.columns, OTHER_FIELDS, "")}
-    paths = []
-    for path in found[:max_columns]:
-        if path.lower() not in taken:
-            taken.add(path.lower())
-            paths.append(path)
-
-    leaves = F.col("leaves")
-    columns = [leaves[path].alias(path) for path in sorted(paths)]
-    if len(paths) < len(found):
-        others = F.map_filter(leaves, lambda path, _: ~path.isin(paths))
-        in_order = F.map_from_entries(F.array_sort(F.map_entries(others)))
-        columns.append(F.when(F.size(others) > 0, F.to_json(in_order)).alias(OTHER_FIELDS))
-    return records.select("*", *columns).drop("leaves")
+def patch_all_fields(records: DataFrame, entity: Entity) -> DataFrame:
+    """:func:`patch_batches` for the ``ALL_FIELDS`` of an entity, with a source as the batch."""
+    if not (paths := entity.defaulted + entity.blanked):
+        return records
+    fields = F.col(ALL_FIELDS)
+    due = [
+        F.when(F.bool_or(F.array_contains(fields["path"], path)) == (path in entity.blanked), path)
+        for path in paths
+    ]
+    batches = records.groupBy("source").agg(F.array_compact(F.array(*due)).alias("_blanks"))
+    kept = F.filter(fields, lambda leaf: ~F.array_contains("_blanks", leaf["path"]))
+    blanks = F.expr("transform(_blanks, blank -> struct(blank AS path, '' AS value))")
+    patched = lookup(records, batches, ["source"], "inner")
+    return patched.withColumn(ALL_FIELDS, F.sort_array(F.concat(kept, blanks))).drop("_blanks")

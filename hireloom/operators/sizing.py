@@ -21,6 +21,11 @@ def broadcast_if_small(
     return F.broadcast(rows) if counted.offset(max_rows).isEmpty() else rows
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """A summary that has a few rows per source, computed once and then held by the application."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

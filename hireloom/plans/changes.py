@@ -8,10 +8,17 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.entities import ACTIVITY, IS_STAGE_CHANGE, Entity, fields_of, related_links
+from hireloom.entities import (
+    ACTIVITY,
+    ALL_FIELDS,
+    IS_STAGE_CHANGE,
+    Entity,
+    fields_of,
+    related_links,
+)
 from hireloom.functions.text import quoted
 from hireloom.functions.times import instant
-from hireloom.operators.conform import target_rows
+from hireloom.operators.conform import patch_all_fields, target_rows
 from hireloom.operators.joins import lookup
 from hireloom.operators.marks import is_due, listings, of_listings
 from hireloom.operators.versions import keep_greatest
@@ -55,7 +62,7 @@ def linked_records(parents: DataFrame, responses: DataFrame, entity: Entity) ->
     """The answers to the links that lead from some parent records to an entity."""
     links = parents.selectExpr("source", f"{entity.relationship}_link AS url", "country").distinct()
     answers = link_answers(lookup(responses, links, LINK, "inner"), entity.target.fields)
-    return answers.selectExpr("*", "response_id AS page_id", "1 AS position")
+    return answers.withColumn("page_id", F.col("response_id"))
 
 
 def latest_stage_changes(
@@ -79,6 +86,10 @@ def latest_stage_changes(
         *within, "source", "activities_link AS url", "id AS candidate_id", "country"
     )
     owned = lookup(owners.distinct(), keep_greatest(changes, link, order), link, "inner")
+    if ALL_FIELDS in owned.columns:
+        owner = F.expr("array(struct('candidate_id' AS path, candidate_id AS value))")
+        others = F.filter(ALL_FIELDS, lambda leaf: leaf["path"] != "candidate_id")
+        owned = owned.withColumn(ALL_FIELDS, F.sort_array(F.concat(others, owner)))
     return keep_greatest(owned, [*within, "source", "candidate_id"], order)
 
 
@@ -93,6 +104,8 @@ def staging_rows(records: DataFrame, entity: Entity, run_time: datetime) -> Data
     ``fetch_order`` is text that sorts like the last fetch of the row. It settles which version
     is merged when two claim the same instant.
     """
+    if ALL_FIELDS in entity.target.fields:
+        records = patch_all_fields(records, entity)
     tag = [] if entity.target.shared else [F.lit(entity.name).alias("entity")]
     fetch = F.expr("struct(unix_micros(fetched_at) AS micros, page_id, position) AS fetch")
     rows = target_rows(records, entity, run_time, *tag, fetch)

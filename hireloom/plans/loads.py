@@ -11,24 +11,27 @@ from pyspark.sql import functions as F
 
 from hireloom.entities import (
     ACTIVITY,
+    ALL_FIELDS,
     APPLICATION,
     CANDIDATE,
     COMPANY,
     FACTS,
     JOB,
     KEY,
+    MODES,
     STAGE,
     Entity,
+    names_of,
 )
 from hireloom.functions.text import number
 from hireloom.functions.times import instant
-from hireloom.operators.marks import LISTING, read_marks
+from hireloom.operators.marks import LISTING, listings
 from hireloom.operators.merge import match_keys
 from hireloom.plans.changes import DEFAULT_RUN_TIME
 from hireloom.plans.refresh import StoppedError
 from hireloom.plans.sync import Sync
 from hireloom.sources.folder import DataFolder
-from hireloom.storage.warehouse import Warehouse, open_folders, stack_targets
+from hireloom.storage.warehouse import Warehouse, open_folders, open_warehouse, stack_targets
 
 
 def sync_full(
@@ -88,19 +91,8 @@ def incremental_sync(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Sync the applications; show each active source's counts and how far its mark moved."""
-    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    result = Sync(data, warehouse, run_time).run_entities(APPLICATION)
-
-    def mark(target: DataFrame, name: str) -> DataFrame:
-        marks = read_marks(data.active_sources(), {APPLICATION: target})
-        return marks.select("source", F.col("mark").alias(name))
-
-    return (
-        mark(result.merges[APPLICATION].before, "mark_before")
-        .join(mark(warehouse.target(APPLICATION).read(), "mark_after"), "source")
-        .join(result.counts.drop("entity"), "source", "left")
-        .fillna(0, ["inserted", "updated"])
-    )
+    result = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time).run_entities(APPLICATION)
+    return _progress(result).select("source", "mark_before", "mark_after", "inserted", "updated")
 
 
 def sync_jobs(
@@ -173,17 +165,52 @@ def partial_refresh(
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     result = Sync(data, warehouse, run_time, hold_back_incomplete=True).run_entities(*FACTS)
-    marks = read_marks(data.active_sources(), {e: warehouse.target(e).read() for e in FACTS})
+    status = "if(complete, 'SUCCESS', 'ERROR') AS status"
+    outcomes = result.extraction.join(_progress(result), LISTING)
+    return outcomes.selectExpr(*LISTING, status, "inserted", "updated", "mark_after")
+
+
+def sync_all_fields(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Fill a new warehouse that keeps every field, known or not, and list the values it holds."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    result = Sync(DataFolder(spark, data_dir), warehouse, run_time, all_fields=True).run("FULL")
+    leaves = warehouse.stacked(*result.merges).select("entity", *KEY, F.inline(ALL_FIELDS))
+    return leaves.where("value IS NOT NULL")
+
+
+def sync_after_exception(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """A failure drill: sync the facts while link replies cannot be read; show how each fared.
+
+    The stages have ``failed``, their applications are ``held_back``, and the rest is ``merged``.
+    """
+    data, entities = _FolderWithoutLinks(spark, data_dir), MODES["FACT"]
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    result = Sync(data, warehouse, run_time, raise_failures=False).run("FACT")
+    status = (
+        F.when(F.col("entity").isin(names_of(result.failures)), "failed")
+        .when(F.col("entity").isin(names_of(result.merges)), "merged")
+        .otherwise("held_back")
+    )
+    per_listing = warehouse.stacked(*entities).groupBy(LISTING)
+    stored = per_listing.agg(
+        F.count("*").alias("target_rows"), F.max(instant("updated_at")).alias("mark_after")
+    )
     return (
-        result.extraction.join(result.counts, LISTING, "left")
-        .join(marks, LISTING)
-        .selectExpr(
-            *LISTING,
-            "if(complete, 'SUCCESS', 'ERROR') AS status",
-            "coalesce(inserted, 0) AS inserted",
-            "coalesce(updated, 0) AS updated",
-            "mark AS mark_after",
-        )
+        listings(data.active_sources(), entities)
+        .select(*LISTING, status.alias("status"))
+        .join(result.counts, LISTING, "left")
+        .join(stored, LISTING, "left")
+        .fillna(0, ["inserted", "updated", "target_rows"])
     )
 
 
@@ -217,6 +244,27 @@ def sync_restart(
     return per_candidate.join(owners, list(KEY), "left").fillna({"activity_rows": 0})
 
 
+class _FolderWithoutLinks(DataFolder):
+    """A data folder whose link replies are out of reach."""
+
+    def read(self, table: str) -> DataFrame:
+        if table == STAGE.landed_in:
+            raise OSError(f"{self.path(table)} is cut off for a drill")
+        return super().read(table)
+
+
+def _progress(result: SyncResult) -> DataFrame:
+    """Each listing's counts, and its mark before and after. No target is read again for them."""
+    changes = stack_targets({entity: merge.changes for entity, merge in result.merges.items()})
+    newest = changes.groupBy(LISTING).agg(F.max(instant("updated_at")).alias("newest"))
+    return (
+        result.marks.join(newest, LISTING, "left")
+        .selectExpr(*LISTING, "mark AS mark_before", "greatest(mark, newest) AS mark_after")
+        .join(result.counts, LISTING, "left")
+        .fillna(0, ["inserted", "updated"])
+    )
+
+
 def _sync_one(sync: Sync, entity: Entity) -> DataFrame:
     sync.run_entities(entity)
     return sync.warehouse.target(entity).read()

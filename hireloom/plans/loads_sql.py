@@ -1,9 +1,12 @@
 """What the jobs of :mod:`hireloom.plans.loads` return, as DuckDB SQL."""
 
+from hireloom.plans.records_sql import leaves
 from hireloom.sql_parts import (
     ACTIVE,
     ANSWERS,
+    CHILD_TARGETS,
     FACT_RECORDS,
+    FACT_TARGETS,
     HORIZON,
     IN_FEED,
     LAST_FETCHED,
@@ -48,21 +51,32 @@ ACTIVITY_ROW = f"""
 
 LATEST_VERSION = first_per("source, entity, id", f"updated DESC, {LAST_FETCHED}")
 
+
+def _stages_of(loaded: str) -> str:
+    """The answer to each stage link of the loaded applications."""
+    return f"""(
+        FROM (SELECT DISTINCT source, country, {link("stage")} AS url FROM {loaded}
+              WHERE entity = 'job_application')
+        JOIN {ANSWERS} USING (source, url))"""
+
+
+def _activities_of(loaded: str) -> str:
+    """The latest stage change of each loaded candidate."""
+    return f"""(
+        FROM (SELECT source, country, id AS candidate_id, {link("activities")} AS url FROM {loaded}
+              WHERE entity = 'candidate')
+        JOIN {records("activity_pages")} USING (source, url)
+        WHERE {attribute("code")} = 'stage'
+        {first_per("source, candidate_id", f"id::BIGINT DESC, {LAST_FETCHED}")})"""
+
+
 _DUE = f"""(
     FROM {FACT_RECORDS} JOIN {MARKS} USING (source, entity)
     WHERE updated >= read_from AND {IN_FEED})"""
 _WINNERS = f"(FROM {_DUE} {LATEST_VERSION})"
-_STAGES = f"""(
-    FROM (SELECT source, country, {link("stage")} AS url FROM {_DUE}
-          WHERE entity = 'job_application')
-    JOIN {ANSWERS} USING (source, url)
-    {first_per("source, id", "fetched_at DESC, response_id DESC")})"""
-_ACTIVITIES = f"""(
-    FROM (SELECT source, country, id AS candidate_id, {link("activities")} AS url FROM {_DUE}
-          WHERE entity = 'candidate')
-    JOIN {records("activity_pages")} USING (source, url)
-    WHERE {attribute("code")} = 'stage'
-    {first_per("source, candidate_id", f"id::BIGINT DESC, {LAST_FETCHED}")})"""
+_LAST_ANSWER = first_per("source, id", "fetched_at DESC, response_id DESC")
+_STAGES = f"(FROM {_stages_of(_DUE)} {_LAST_ANSWER})"
+_ACTIVITIES = _activities_of(_DUE)
 _DIMENSIONS = f"""(
     FROM {records("dim_pages")} JOIN {ACTIVE} USING (source)
     {first_per("source, entity, id", LAST_FETCHED)})"""
@@ -160,3 +174,77 @@ CANDIDATES_AFTER_RESTART = f"""
     LEFT JOIN (SELECT source, candidate_id AS id, count(*) AS n,
                       max(a.id::BIGINT) AS last_activity_id
                FROM ({SYNCED_ACTIVITIES}) a GROUP BY source, candidate_id) USING (source, id)"""
+
+OUTCOMES_WITHOUT_STAGES = f"""
+    SELECT source, entity, status, coalesce(added, 0) AS inserted,
+           coalesce(overwritten, 0) AS updated, coalesce(n, 0) + inserted AS target_rows,
+           greatest(mark, newest) AS mark_after
+    FROM (SELECT source, unnest({[*FACT_TARGETS, *CHILD_TARGETS]}) AS entity,
+                 unnest(['merged', 'held_back', 'merged', 'failed', 'merged']) AS status
+          FROM {ACTIVE})
+    LEFT JOIN (SELECT source, entity, 'merged' AS status, {tally("action = 'insert'")} AS added,
+                      {tally("action = 'update'")} AS overwritten,
+                      max({instant("updated_at")}) AS newest
+               FROM ({WRITTEN_FACT_KEYS}) GROUP BY ALL) USING (source, entity, status)
+    LEFT JOIN (SELECT source, entity, count(*) AS n, max(updated) AS mark
+               FROM {STORED_KEYS} GROUP BY ALL) USING (source, entity)"""
+
+KEYS_MERGED_LATER = f"""
+    WITH moves AS MATERIALIZED (SELECT entity, source, id FROM {_ACTIVITIES}),
+    waiting AS (
+        SELECT entity, source, id,
+               if(entity IN {list(FACT_TARGETS)}, {instant("updated_at")}, NULL) AS updated
+        FROM staged_rows ANTI JOIN moves USING (entity, source)
+        WHERE entity IN {[*FACT_TARGETS, *CHILD_TARGETS]}
+        UNION ALL SELECT entity, source, id, updated FROM {_DUE}
+        UNION ALL SELECT 'stages', source, id, NULL FROM {_STAGES}
+        UNION ALL SELECT *, NULL FROM moves)
+    SELECT entity, source, id, if(n IS NULL, 'insert', 'update') AS action,
+           coalesce(n, 1) AS target_rows, max(updated) AS updated_at
+    FROM waiting
+    LEFT JOIN (SELECT entity, source, id, count(*) AS n FROM {STORED_KEYS} GROUP BY ALL)
+    USING (entity, source, id)
+    GROUP BY ALL"""
+
+# The paths that become '' in a batch, and whether that takes a record that has them, or none.
+_PATCHES = """(VALUES
+    ('candidate', 'relationships.user.data', false),
+    ('users', 'relationships.department.data.id', false),
+    ('job_application', 'relationships.reject-reason.data.id', false),
+    ('job_application', 'relationships.reject-reason.data.type', true),
+    ('job', 'links.careersite-job-internal-url', false),
+    ('job', 'relationships.department.data.id', false),
+    ('job', 'relationships.location.data.id', false),
+    ('job', 'relationships.role.data', false),
+    ('job', 'relationships.role.data.id', false),
+    ('job', 'relationships.role.data.type', false)) patches(entity, path, if_present)"""
+
+ALL_STORED_FIELDS = f"""
+    WITH facts AS MATERIALIZED (
+        FROM {FACT_RECORDS} JOIN {ACTIVE} USING (source) WHERE updated >= {HORIZON} AND {IN_FEED}),
+    loaded AS MATERIALIZED (
+        SELECT entity, source, id, record, candidate_id,
+               1 = row_number() OVER (PARTITION BY entity, source, id
+                   ORDER BY updated DESC, {LAST_FETCHED}, candidate_id DESC) AS wins
+        FROM (FROM facts
+              UNION ALL BY NAME
+              SELECT * EXCLUDE (updated) FROM {records("dim_pages")} JOIN {ACTIVE} USING (source)
+              UNION ALL BY NAME
+              SELECT * EXCLUDE (updated), 'stages' AS entity, response_id AS page_id
+              FROM {_stages_of("facts")}
+              UNION ALL BY NAME
+              SELECT * EXCLUDE (updated) FROM {_activities_of("facts")})),
+    found AS MATERIALIZED (
+        SELECT entity, source, id, wins, path, json_extract_string(node, '$') AS value
+        FROM {leaves("loaded", "id, wins")}),
+    blanks AS (
+        SELECT entity, source, id, path, '' AS value
+        FROM loaded JOIN {_PATCHES} USING (entity)
+        LEFT JOIN (SELECT DISTINCT entity, source, path, true AS present FROM found)
+        USING (entity, source, path)
+        WHERE wins AND if_present = coalesce(present, false))
+    SELECT entity, source, id, path, value
+    FROM found ANTI JOIN blanks USING (entity, source, id, path) WHERE wins AND value IS NOT NULL
+    UNION ALL FROM blanks
+    UNION ALL SELECT entity, source, id, 'candidate_id', candidate_id
+    FROM loaded WHERE wins AND entity = 'activities'"""

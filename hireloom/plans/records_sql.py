@@ -18,13 +18,12 @@ from hireloom.sql_parts import (
 )
 
 
-def leaves(rows: str) -> str:
+def leaves(rows: str, carried: str = "landed_in, page_id, position, run_no, scan_id") -> str:
     """One row per leaf of some records, with its dotted ``path`` and its JSON ``node``."""
     members = """unnest(map_entries(json_transform(node, '"MAP(VARCHAR, JSON)"'))) AS member"""
     return f"""(
         WITH RECURSIVE nodes AS (
-            SELECT landed_in, page_id, position, run_no, scan_id, source, entity,
-                   NULL::VARCHAR AS path, record AS node
+            SELECT {carried}, source, entity, NULL::VARCHAR AS path, record AS node
             FROM {rows}
             UNION ALL
             SELECT * EXCLUDE (path, node, member), concat_ws('.', path, member.key),

@@ -16,6 +16,7 @@ from hireloom.entities import (
     KEY,
     MODES,
     Entity,
+    entities_of,
     fields_of,
     grouped,
     names_of,
@@ -31,8 +32,6 @@ from hireloom.storage.warehouse import Warehouse, open_folders
 COUNTS_MESSAGE = "Number of rows inserted: %d / Updated: %d"
 CONTACT_COLUMNS = ("id", "source", "updated_at", "email", "phone", "creation_dtm")
 
-# Ids rise over time and mostly recent records change, so ids are written in ranges of a million.
-_ID_BLOCK = "struct(source, left(id, length(id) - 6))"
 _COUNTS_SCHEMA = pa.schema(
     {"source": pa.string(), "entity": pa.string(), "inserted": pa.int64(), "updated": pa.int64()}
 )
@@ -75,7 +74,6 @@ def prepare_entity_merge(
         key,
         if_ahead_by=[instant("updated_at")] if only_newer else (),
         count_by=key[:-1],
-        cluster_by=F.expr(_ID_BLOCK),
     )
 
 
@@ -130,6 +128,18 @@ def logged_refresh(warehouse: Warehouse, staged: DataFrame, entities: Sequence[E
     return merges
 
 
+def refresh_staging(warehouse: Warehouse, mode: str = "FULL", by_fetch: bool = True) -> Merges:
+    """Merge everything that waits in the stored staging, and leave it there.
+
+    Args:
+        by_fetch: Whether, as in a sync, the last fetched wins among versions of one instant.
+            Otherwise the greatest row does, whichever load staged it.
+    """
+    staged = warehouse.staging.read()
+    entities = entities_of(mode)
+    return logged_refresh(warehouse, staged if by_fetch else staged.drop("fetch_order"), entities)
+
+
 def counts_message(merges: Merges) -> str:
     done = merges.values()
     return COUNTS_MESSAGE % (sum(m.inserted for m in done), sum(m.updated for m in done))

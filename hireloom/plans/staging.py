@@ -15,38 +15,42 @@ from hireloom.entities import (
     APPLICATION,
     CANDIDATE,
     JOB,
+    KEY,
     MODES,
     Entity,
     names_of,
     related_links,
 )
-from hireloom.functions.leaves import leaf_values
 from hireloom.functions.text import quoted
+from hireloom.functions.times import instant
 from hireloom.operators.conform import (
     align,
-    leaves_to_columns,
+    holder_of,
     listed_paths,
     pair_by_sorted_position,
     patch_batches,
     target_rows,
 )
 from hireloom.operators.joins import lookup, union_by_name
-from hireloom.operators.marks import is_due, of_listings, read_marks
+from hireloom.operators.merge import match_keys
 from hireloom.plans.changes import (
     DEFAULT_RUN_TIME,
     active_pages,
     latest_stage_changes,
     staging_rows,
 )
+from hireloom.plans.refresh import refresh_staging
+from hireloom.plans.sync import Sync
 from hireloom.sources.folder import LISTING_TABLES, DataFolder
-from hireloom.sources.pages import SCAN, read_leaves, read_records
+from hireloom.sources.pages import SCAN, read_records
 from hireloom.storage.scratch import materialize
-from hireloom.storage.table import Table, no_rows
+from hireloom.storage.table import Version, no_rows
 from hireloom.storage.warehouse import (
+    STAGING_BY_SOURCE,
     STAGING_PARTITIONS,
     Warehouse,
-    by_partition,
     open_folders,
+    open_warehouse,
     stack_targets,
 )
 
@@ -64,47 +68,38 @@ def staged(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.where(F.col("entity") == entity.name).selectExpr(*entity.target.columns)
 
 
-def stage_all_fields(
-    data: DataFolder, warehouse: Warehouse, entity: Entity, run_time: datetime
-) -> DataFrame:
-    """Stage a fact's changed records with every field they have, each under its dotted path."""
-    sources, fields = data.active_sources(), entity.target.fields
-    marks = read_marks(sources, {entity: warehouse.target_or_empty(entity).read()})
-    records = read_leaves(of_listings(data.pages(entity), marks, sources), leaf_values, fields)
-    declared = ["id", *fields.values()]
-    others = F.map_filter("leaves", lambda path, _: ~path.isin(declared)).alias("leaves")
-    changed = materialize(target_rows(records.where(is_due([entity])), entity, run_time, others))
-    flat = leaves_to_columns(changed.withColumnsRenamed(dict(fields))).distinct()
-    table = warehouse.table(f"flat_staging/{entity.name}", ["source"])
-    return table.replace(flat.hint("rebalance", "source"))
-
-
-def empty_staging(staging: Table) -> DataFrame:
+def empty_staging(warehouse: Warehouse) -> DataFrame:
     """Empty staging; count the rows before and after of each partition that had any."""
-    before = staging.read()
-    staging.truncate()
-    both = union_by_name([before.withColumn("old", F.lit(True)), staging.read()])
+    before = warehouse.staging.read()
+    warehouse.reset_staging()
+    both = union_by_name([before.withColumn("old", F.lit(True)), warehouse.staging.read()])
     return both.groupBy(*STAGING_PARTITIONS).agg(
         F.count("old").alias("rows_before"), F.count_if(F.isnull("old")).alias("rows_after")
     )
 
 
-def store_per_source(rows: DataFrame, warehouse: Warehouse, name: str) -> list[DataFrame]:
-    """Store each source's rows apart, in only the columns that it has a value in.
+def store_per_source(rows: DataFrame, warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """Store each source's rows as its own table, in only the columns that it has a value in.
 
-    Sources that have the same columns are written by one job, each to a partition of its own.
+    The tables are opened by ``Warehouse.staging_of``. Sources that have the same columns are
+    written by one job, and read by one scan in the union that is returned.
     """
     used = ", ".join(f"if(count({quoted(column)}) > 0, '1', '0')" for column in rows.columns)
     layouts = materialize(rows.groupBy("source").agg(F.expr(f"concat({used}) AS layout")))
+    folders = warehouse.table(f"{STAGING_BY_SOURCE}/{entity.name}", {"of": "source"})
 
     def store(layout: str) -> DataFrame:
         columns = [quoted(column) for column, kept in zip(rows.columns, layout) if kept == "1"]
         own = lookup(rows, layouts.where(F.col("layout") == layout), ["source"], "left_semi")
-        table = warehouse.table(f"{name}/columns_{layout}", ["source"])
-        return table.replace(own.selectExpr(*columns).hint("rebalance", "source"))
+        written = folders.write(own.selectExpr(*columns))
+        for path in written.paths:
+            (source,) = written.partition_of(path)
+            warehouse.staging_of(entity, source).adopt(Version(written.schema, paths=[path]))
+        return folders.read(written)
 
     found = [row.layout for row in layouts.select("layout").distinct().collect()]
-    return run_together(warehouse.spark, [partial(store, layout) for layout in found])
+    stored = run_together(warehouse.spark, [partial(store, layout) for layout in found])
+    return union_by_name([no_rows(warehouse.spark, rows.schema), *stored])
 
 
 def stage_applications(
@@ -113,11 +108,33 @@ def stage_applications(
     warehouse_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Stage the changed applications in full; return their distinct versions as target rows."""
-    flat = stage_all_fields(*open_folders(spark, data_dir, warehouse_dir), APPLICATION, run_time)
-    target = APPLICATION.target
-    paths = [quoted(target.fields.get(column, column)) for column in target.columns]
-    return flat.selectExpr(*paths).toDF(*target.columns).distinct()
+    """Stage the changed applications with all their fields, and list the versions now staged."""
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    Sync(data, warehouse, run_time, all_fields=True).stage(APPLICATION)
+    return staged(warehouse.staging.read(), APPLICATION).distinct()
+
+
+def stage_then_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Add the changed facts to what is staged, merge it all in a run of its own, list the keys."""
+    data, loading = open_folders(spark, data_dir, warehouse_dir)
+    start_staging(data, loading)
+    Sync(data, loading, run_time).stage(*MODES["FACT"])
+
+    warehouse = open_warehouse(spark, data_dir, loading.root)
+    merges = refresh_staging(warehouse, "FACT", by_fetch=False)
+    key = ["entity", *KEY]
+    changes = stack_targets({entity: merge.changes for entity, merge in merges.items()})
+    before = stack_targets({entity: merge.before for entity, merge in merges.items()})
+    after = warehouse.stacked(*merges).groupBy(key)
+    stored = after.agg(
+        F.count("*").alias("target_rows"), F.max(instant("updated_at")).alias("updated_at")
+    )
+    return match_keys(changes.select(key), before, key, key).drop("target_rows").join(stored, key)
 
 
 def staging_reset(
@@ -125,8 +142,8 @@ def staging_reset(
 ) -> DataFrame:
     """Empty staging, and report each entity and source that held any."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    _start_staging(data, warehouse)
-    return empty_staging(warehouse.staging)
+    start_staging(data, warehouse)
+    return empty_staging(warehouse)
 
 
 def staging_append(
@@ -137,7 +154,7 @@ def staging_append(
 ) -> DataFrame:
     """Add every landed job version of the active sources to the jobs that are already staged."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    _start_staging(data, warehouse, JOB)
+    start_staging(data, warehouse, JOB)
     records = read_records(active_pages(data, JOB), JOB.target.fields)
     warehouse.stage(staging_rows(records, JOB, run_time))
     return staged(warehouse.staging.read(), JOB)
@@ -162,7 +179,7 @@ def staging_overwrite(
         spark,
         [
             partial(materialize, target_rows(changes, ACTIVITY, run_time, "run_no")),
-            partial(_start_staging, data, warehouse, ACTIVITY),
+            partial(start_staging, data, warehouse, ACTIVITY),
         ],
     )
     last_runs = batches.groupBy("source").agg(F.max("run_no").alias("run_no"))
@@ -175,8 +192,7 @@ def staging_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """Store staged jobs per source with differing columns, and offer them as one view."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     jobs = staged(data.read("staged_rows"), JOB)
-    tables = store_per_source(jobs, warehouse, JOB_VIEW)
-    union_by_name([no_rows(spark, jobs.schema), *tables]).createOrReplaceTempView(JOB_VIEW)
+    store_per_source(jobs, warehouse, JOB).createOrReplaceTempView(JOB_VIEW)
     return spark.table(JOB_VIEW)
 
 
@@ -186,7 +202,7 @@ def distinct_rows(
     """Store staging without repeated rows, and count the ids that still have several versions."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     rows = data.read("staged_rows")
-    unique = warehouse.staging.replace(by_partition(rows.distinct()))
+    unique = warehouse.staging.replace(rows.distinct())
     per_id = unique.groupBy(*STAGING_PARTITIONS, "id").count()
     after = per_id.groupBy(*STAGING_PARTITIONS).agg(
         F.sum("count").alias("distinct_rows"),
@@ -208,14 +224,15 @@ def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's value of the paths that are defaulted or blanked, with a scan as the batch."""
     entities = [entity for entity in MODES["FULL"] if entity.defaulted or entity.blanked]
     pages = DataFolder(spark, data_dir).all_landed(LISTING_TABLES)
-    records = read_leaves(pages.where(F.col("entity").isin(names_of(entities))), leaf_values)
+    holders = {holder_of(p): holder_of(p) for e in entities for p in e.defaulted + e.blanked}
+    records = read_records(pages.where(F.col("entity").isin(names_of(entities))), holders)
     batch = ["landed_in", *SCAN]
-    values = listed_paths(records.select(*batch, "page_id", "position", "leaves"), entities)
+    values = listed_paths(records, entities, *batch, "page_id", "position")
     patched = patch_batches(materialize(values), batch)
     return patched.select("landed_in", "page_id", "position", "path", "entity", "value")
 
 
-def _start_staging(data: DataFolder, warehouse: Warehouse, only: Entity | None = None) -> None:
+def start_staging(data: DataFolder, warehouse: Warehouse, only: Entity | None = None) -> None:
     """Give a warehouse that has no staging yet a copy of the data folder's ``staged_rows``."""
     if warehouse.staging.exists():
         return

@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireloom.concurrency import run_together
-from hireloom.entities import ACTIVITY, CANDIDATE, IS_STAGE_CHANGE, Entity, entities_of, grouped
+from hireloom.entities import (
+    ACTIVITY,
+    ALL_FIELDS,
+    ALL_FIELDS_TYPE,
+    CANDIDATE,
+    IS_STAGE_CHANGE,
+    Entity,
+    entities_of,
+    grouped,
+)
 from hireloom.functions.times import utc_now
-from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, listings, of_listings, read_marks
 from hireloom.operators.scans import summarize_scans
+from hireloom.operators.sizing import gathered
 from hireloom.plans.changes import latest_stage_changes, linked_records, scan_changes, staging_rows
+from hireloom.plans.deliveries import DELIVERY, Backlog
 from hireloom.plans.refresh import Merges, counts_by_source, counts_message, refresh
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.pages import open_replies
-from hireloom.storage.scratch import cached, materialize
+from hireloom.storage.scratch import cached
 from hireloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,23 +45,32 @@ class SyncResult:
 
     Attributes:
         counts: ``inserted`` and ``updated`` keys per source and entity.
+        marks: The marks that the facts were read from, if any were.
         extraction: Whether each source and entity was ``complete``, if that was checked.
         held_back: Those that were not, as ``source/entity``.
+        failures: The entities that could not be staged. Their parents were not merged either.
     """
 
     merges: Merges
     counts: DataFrame
+    marks: DataFrame | None
     extraction: DataFrame | None
     held_back: Sequence[str]
+    failures: Mapping[Entity, Exception]
 
     @property
     def log_type(self) -> str:
-        return "ERROR" if self.held_back else "SUCCESS"
+        return "ERROR" if self.held_back or self.failures else "SUCCESS"
 
     @property
     def message(self) -> str:
-        failure = f"Incomplete and held back: {', '.join(self.held_back)}. "
-        return (failure if self.held_back else "") + counts_message(self.merges)
+        problems = [
+            f"Staging {entity.name} failed with {type(error).__name__}: {error}"
+            for entity, error in self.failures.items()
+        ]
+        if self.held_back:
+            problems.append(f"Incomplete and held back: {', '.join(self.held_back)}")
+        return ". ".join([*problems, counts_message(self.merges)])
 
 
 @dataclass(frozen=True)
@@ -62,6 +82,10 @@ class Sync:
         look_back: How far before its mark a source is read, to catch changes that land late.
         hold_back_incomplete: Whether to leave out a source's entity, and so keep its mark, when
             pages of it or of its activities are missing.
+        skip_merged: Whether to parse only the deliveries that no sync like this one has merged.
+        all_fields: Whether to keep every leaf of each record, in the column ``ALL_FIELDS``. A
+            target that has the column always gets it filled.
+        raise_failures: Whether an error in staging is raised once the rest is merged and logged.
         should_stop: Is asked between merges; see :func:`hireloom.plans.refresh.refresh`.
     """
 
@@ -70,6 +94,9 @@ class Sync:
     run_time: datetime = field(default_factory=utc_now)
     look_back: timedelta = timedelta()
     hold_back_incomplete: bool = False
+    skip_merged: bool = False
+    all_fields: bool = False
+    raise_failures: bool = True
     should_stop: Callable[[Merges], bool] | None = None
 
     def run(self, mode: str = "FULL") -> SyncResult:
@@ -79,81 +106,135 @@ class Sync:
     def run_entities(self, *entities: Entity) -> SyncResult:
         """Sync some entities. However the run ends, it adds one row to the run log.
 
-        Dimensions and facts are loaded side by side. If one of the two fails, the other is still
-        merged before the error is logged and raised.
+        An entity that cannot be staged stops only itself and its parent.
 
         A parent that is synced without its child moves the mark past that child's records, so
         sync the child with it or before it.
         """
         start, warehouse = utc_now(), self.warehouse
         with warehouse.failures_logged(start):
-            result = self._load_all(entities)
+            warehouse.reset_staging()
+            result = _Load(self, entities).stage_and_merge()
         log_run = partial(warehouse.log_run, result.log_type, result.message, start)
         log_counts = partial(warehouse.log_counts, result.counts, start)
         run_together(warehouse.spark, [log_run, log_counts])
         logger.info("%s: %s", result.log_type, result.message)
+        if self.raise_failures and result.failures:
+            raise next(iter(result.failures.values()))
         return result
 
-    def _load_all(self, entities: Sequence[Entity]) -> SyncResult:
-        spark, warehouse = self.warehouse.spark, self.warehouse
-        warehouse.reset_staging()
-        by_target = grouped([*entities, *_listed(entities)], lambda entity: entity.target)
-        run_together(spark, [partial(warehouse.target_or_empty, group[0]) for group in by_target])
-        entities = [e.stored_as(warehouse.target(e).version().schema.names) for e in entities]
-
-        extraction, held_back = None, []
-        if self.hold_back_incomplete:
-            extraction = materialize(check_extraction(self.data, _listed(entities)))
-            failed = extraction.where("NOT complete").collect()
-            held_back = sorted(f"{row.source}/{row.entity}" for row in failed)
-
-        by_table = grouped(entities, lambda entity: (entity.parent or entity).landed_in)
-        loads = run_together(spark, [partial(self._load, group, extraction) for group in by_table])
+    def stage(self, *entities: Entity) -> None:
+        """Add the changes of some entities to staging, for a later refresh. No target changes."""
+        load = _Load(self, entities)
+        # A refresh merges whatever it finds, so a parent is staged only after its children.
+        stage = partial(load.stage, children_first=True)
+        run_together(self.warehouse.spark, [partial(stage, group) for group in load.groups])
+        if load.failures:
+            raise next(iter(load.failures.values()))
+
+
+class _Load:
+    """One run's entities, in ``groups`` that share a landing table, and what it learns of them."""
+
+    def __init__(self, sync: Sync, entities: Sequence[Entity]):
+        self.sync, self.data, self.warehouse = sync, sync.data, sync.warehouse
+        warehouse, listed = sync.warehouse, _listed(entities)
+        by_target = grouped([*entities, *listed], lambda entity: entity.target)
+        run_together(warehouse.spark, [partial(warehouse.target_or_empty, g[0]) for g in by_target])
+        wanted = [ALL_FIELDS] if sync.all_fields else []
+        stored = [e.stored_as(warehouse.target(e).version().schema.names + wanted) for e in entities]
+        self.groups = grouped(stored, lambda entity: (entity.parent or entity).landed_in)
+
+        self.backlog = self.extraction = self.marks = None
+        self.failures: dict[Entity, Exception] = {}
+        if sync.skip_merged:
+            self.backlog = Backlog.of(self.data, warehouse, listed)
+            self.data = self.backlog.narrowed(self.data)
+        if sync.hold_back_incomplete:
+            judged = self.backlog and self.backlog.latest()
+            self.extraction = gathered(check_extraction(self.data, listed, judged))
+
+    def stage_and_merge(self) -> SyncResult:
+        spark = self.warehouse.spark
+        loads = run_together(spark, [partial(self._load, group) for group in self.groups])
         merges = {entity: merge for load in loads for entity, merge in load.items()}
-        return SyncResult(merges, counts_by_source(spark, merges), extraction, held_back)
+        if self.backlog:
+            merged = [entity for group in self.groups for entity in self._sound(group)]
+            self.backlog.record(merged, self.extraction)
+        gaps = [] if self.extraction is None else self.extraction.where("NOT complete").collect()
+        held_back = sorted(f"{row.source}/{row.entity}" for row in gaps)
+        counts = counts_by_source(spark, merges)
+        return SyncResult(merges, counts, self.marks, self.extraction, held_back, self.failures)
+
+    def stage(self, entities: Sequence[Entity], children_first: bool = False) -> None:
+        """Parse a group's pages and its children's pages once, and stage each entity."""
+        scans: dict[str, DataFrame] = {}
+
+        def parse(needed_by: Sequence[Entity], table: str, plan: Callable[[], DataFrame]) -> None:
+            with self._failing(needed_by):
+                scans[table] = stack.enter_context(cached(plan()))
+                self.warehouse.reject(scans[table])
 
-    def _load(self, entities: Sequence[Entity], extraction: DataFrame | None) -> Merges:
-        """Parse one landing table and its children's pages once, then stage and merge them."""
-        warehouse = self.warehouse
+        def write(entity: Entity) -> None:
+            with self._failing([entity]):
+                self._write(entity, scans)
+
+        listing_table = _listed(entities)[0].landed_in
+        parses = [partial(parse, entities, listing_table, partial(self._scan_listings, entities))]
+        parses += [
+            partial(parse, [child], child.landed_in, partial(self._scan_activities, child))
+            for child in entities
+            if child == ACTIVITY
+        ]
+        ordered = sorted(entities, key=lambda entity: entity.parent is None)
         with ExitStack() as stack:
-            scans = {
-                table: stack.enter_context(cached(scan))
-                for table, scan in self._scans(entities, extraction).items()
-            }
-            warehouse.reject(union_by_name(scans.values()))
-            run_together(warehouse.spark, [partial(self._stage, e, scans) for e in entities])
-        return refresh(
-            warehouse,
-            warehouse.staging.read(),
-            entities,
-            keep_newer=bool(self.look_back),
-            should_stop=self.should_stop,
-        )
-
-    def _scans(
-        self, entities: Sequence[Entity], extraction: DataFrame | None
-    ) -> dict[str, DataFrame]:
+            run_together(self.warehouse.spark, parses)
+            for turn in grouped(ordered, lambda entity: children_first and entity.parent is None):
+                run_together(self.warehouse.spark, [partial(write, e) for e in self._sound(turn)])
+
+    def _load(self, entities: Sequence[Entity]) -> Merges:
+        self.stage(entities)
+        sync, warehouse, sound = self.sync, self.warehouse, self._sound(entities)
+        for target in map(warehouse.target, sound if sync.all_fields else ()):
+            target.add_columns(StructType.fromDDL(f"{ALL_FIELDS} {ALL_FIELDS_TYPE}"))
+        options = {"keep_newer": bool(sync.look_back), "should_stop": sync.should_stop}
+        return refresh(warehouse, warehouse.staging.read(), sound, **options)
+
+    @contextmanager
+    def _failing(self, entities: Sequence[Entity]) -> Iterator[None]:
+        """Put any error of the block down to these entities, and let the others go on."""
+        try:
+            yield
+        except Exception as error:
+            self.failures.update(dict.fromkeys(entities, error))
+
+    def _sound(self, entities: Sequence[Entity]) -> list[Entity]:
+        """The entities that have not failed, and have no child that has."""
+        stopped = {*self.failures, *(entity.parent for entity in list(self.failures))}
+        return [entity for entity in entities if entity not in stopped]
+
+    def _scan_listings(self, entities: Sequence[Entity]) -> DataFrame:
         data, listed = self.data, _listed(entities)
-        sources = data.active_sources().drop("sort_order")
+        sources, pages = data.active_sources().drop("sort_order"), data.pages(*listed)
         if listed[0].incremental:
             targets = {entity: self.warehouse.target(entity).read() for entity in listed}
-            wanted = read_marks(sources, targets, self.look_back).drop("mark", "undated_rows")
+            self.marks = gathered(read_marks(sources, targets, self.sync.look_back))
+            wanted = self.marks.drop("mark", "undated_rows")
         else:
             wanted = listings(sources, listed)
-        if extraction is not None:
-            wanted = wanted.join(extraction.where("complete"), LISTING, "left_semi")
-
-        children = [entity for entity in entities if entity.parent]
-        links = [child.relationship for child in children]
-        pages = data.pages(*listed)
-        scans = {listed[0].landed_in: scan_changes(data, pages, listed, wanted, links)}
-        for child in children:
-            if child == ACTIVITY:
-                scan = scan_changes(data, data.pages(child), [child], listings(sources, [child]))
-                scans[child.landed_in] = scan.where(f"reason IS NOT NULL OR {IS_STAGE_CHANGE}")
-        return scans
-
-    def _stage(self, entity: Entity, scans: Mapping[str, DataFrame]) -> None:
+        if self.extraction is not None:
+            wanted = wanted.join(self.extraction.where("complete"), LISTING, "left_semi")
+        if self.backlog:
+            pages = pages.join(self.backlog.waiting, DELIVERY, "left_semi")
+        links = [entity.relationship for entity in entities if entity.parent]
+        return scan_changes(data, pages, listed, wanted, links)
+
+    def _scan_activities(self, child: Entity) -> DataFrame:
+        wanted = listings(self.data.active_sources().drop("sort_order"), [child])
+        scan = scan_changes(self.data, self.data.pages(child), [child], wanted)
+        return scan.where(f"reason IS NOT NULL OR {IS_STAGE_CHANGE}")
+
+    def _write(self, entity: Entity, scans: Mapping[str, DataFrame]) -> None:
         listed = entity.parent or entity
         scan = scans[listed.landed_in]
         records = scan.where(F.isnull("reason") & (F.col("entity") == listed.name))
@@ -163,22 +244,29 @@ class Sync:
             write = self.warehouse.restage
         elif entity.parent:
             records = linked_records(records, self.data.landed(entity.landed_in), entity)
-        write(staging_rows(records, entity, self.run_time))
+        write(staging_rows(records, entity, self.sync.run_time))
 
 
-def check_extraction(data: DataFolder, listed: Sequence[Entity]) -> DataFrame:
+def check_extraction(
+    data: DataFolder, listed: Sequence[Entity], deliveries: DataFrame | None = None
+) -> DataFrame:
     """Whether all scans are ``complete``, for each active source and entity that has pages.
 
-    A gap in a source's activities counts against its candidates.
+    A gap in a source's activities counts against its candidates. If ``deliveries`` are given, by
+    source, entity and ``run_no``, only their scans are judged.
     """
     checked = [*listed, ACTIVITY] if CANDIDATE in listed else listed
     sources = data.active_sources()
     pages = data.all_landed(sorted({entity.landed_in for entity in checked}))
-    scans = summarize_scans(open_replies(of_listings(pages, listings(sources, checked), sources)))
+    pages = of_listings(pages, listings(sources, checked), sources)
     is_own = F.col("entity") != ACTIVITY.name
     charged_to = F.when(is_own, F.col("entity")).otherwise(CANDIDATE.name)
+    if deliveries is not None:
+        judged = deliveries.withColumnRenamed("entity", "charged")
+        pages = pages.withColumn("charged", charged_to).join(judged, judged.columns, "left_semi")
     return (
-        scans.select("source", charged_to.alias("entity"), "complete", is_own.alias("own"))
+        summarize_scans(open_replies(pages))
+        .select("source", charged_to.alias("entity"), "complete", is_own.alias("own"))
         .groupBy(LISTING)
         .agg(F.bool_and("complete").alias("complete"), F.bool_or("own").alias("has_pages"))
         .where("has_pages")

@@ -49,6 +49,46 @@ def recruiting_funnel(
     )
 
 
+def open_applications_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each source's open applications at the end of every day, with what opened and closed on it.
+
+    An application opens on the UTC day of its creation. It closes on that of its rejection, or else
+    on that of its move to a stage of type ``hired``, but never before it opened.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    days = (utc_date(instant(column)).alias(column) for column in _DATES)
+    dated = warehouse.current(APPLICATION, *_DATES, "stage_id").select("source", "stage_id", *days)
+    hired_on = f"if(stage_type = '{HIRED}', changed_stage_at, NULL)"
+    events = enrich(dated, warehouse, "stage_id", "stage_type").selectExpr(
+        "source",
+        "created_at",
+        f"""stack(2, 'opened', created_at, nvl2(rejected_at, 'rejected', 'hired'),
+                  coalesce(rejected_at, {hired_on})) AS (event, day)""",
+    )
+    kinds = ("opened", "rejected", "hired")
+    busy_days = (
+        events.dropna(subset=["created_at", "day"])
+        .groupBy("source", F.greatest("created_at", "day").alias("busy_day"))
+        .agg(*(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds))
+    )
+    # A source has one row per day here, so this window grows only with the calendar.
+    so_far = Window.partitionBy("source").orderBy("busy_day")
+    spells = busy_days.withColumns(
+        {
+            "open_applications": F.sum(F.expr("opened - rejected - hired")).over(so_far),
+            "quiet_days": F.zeroifnull(F.datediff(F.lead("busy_day").over(so_far), "busy_day") - 1),
+        }
+    )
+    return spells.selectExpr("*", "explode(sequence(0, quiet_days)) AS later").selectExpr(
+        "source",
+        "date_add(busy_day, later) AS day",
+        *(f"if(later = 0, {kind}, 0) AS {kind}" for kind in kinds),
+        "open_applications",
+    )
+
+
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often candidates move from one stage type to another in a job, and how long it takes.
 

@@ -76,3 +76,23 @@ TIME_TO_HIRE = f"""
     FROM (SELECT *, epoch_ms(moved) - epoch_ms(created) AS took FROM {DESCRIBED_APPLICATIONS})
     LEFT JOIN cfg_sources USING (source)
     WHERE stage_type = 'hired' AND NOT is_rejected AND took >= 0 GROUP BY ALL"""
+
+DAILY_OPEN_APPLICATIONS = f"""
+    WITH dated AS (
+        SELECT a.source, {utc_start("day", instant("a.created_at"))} AS opens,
+               {utc_start("day", instant("a.rejected_at"))} AS refusal,
+               if(s.stage_type = 'hired', {utc_start("day", instant("changed_stage_at"))}, NULL)
+               AS hire
+        FROM {APPLICATIONS} a LEFT JOIN {STAGES} s ON a.source = s.source AND a.stage_id = s.id),
+    lives AS (
+        SELECT *, if(coalesce(refusal, hire) < opens, opens, coalesce(refusal, hire)) AS closes
+        FROM dated WHERE opens IS NOT NULL),
+    calendar AS (
+        SELECT source, unnest(generate_series(min(opens), max(coalesce(closes, opens)),
+                                              INTERVAL 1 DAY))::DATE AS day
+        FROM lives GROUP BY source)
+    SELECT source, day, {tally("opens = day")} AS opened,
+           {tally("closes = day AND refusal IS NOT NULL")} AS rejected,
+           {tally("closes = day AND refusal IS NULL")} AS hired,
+           {tally("opens <= day AND (closes <= day) IS NOT TRUE")} AS open_applications
+    FROM calendar JOIN lives USING (source) GROUP BY ALL"""

@@ -40,8 +40,14 @@ def start_cases(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir_if_any() -> str | None:
+    folder = os.environ.get("TEST_DATA_DIR")
+    return folder and os.path.join(folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(sample_dir_if_any) -> str:
+    return sample_dir_if_any or pytest.skip("TEST_DATA_DIR names no sample tables")
 
 
 @pytest.fixture(scope="session")

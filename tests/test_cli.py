@@ -23,7 +23,7 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 def test_a_sync_that_holds_something_back_says_so_and_exits_with_one(run, tables, capsys):
     tables.add_page("roles", [record(1)])
     tables.add_page("roles", listing([record(1)], page_count=2), source="south")
-    assert run("sync", "--mode", "DIM", "--hold-back-incomplete") == 1
+    assert run("sync", "--mode", "DIM") == 1
     assert capsys.readouterr().out == (
         "Incomplete and held back: south/roles. Number of rows inserted: 1 / Updated: 0\n"
     )
@@ -35,6 +35,14 @@ def test_a_refresh_merges_the_staged_rows(spark, run, tables, warehouse_dir):
     assert tuples(Warehouse(spark, warehouse_dir).target(JOB).read(), "title") == [("Clerk",)]
 
 
+def test_what_one_command_stages_another_merges(spark, run, tables, warehouse_dir):
+    tables.add_page("job", [record(1, updated_at=text_at(), feed="public", title="Clerk")])
+    assert run("stage", "--mode", "FACT") == 0
+    assert not Warehouse(spark, warehouse_dir).target(JOB).exists()
+    assert run("refresh", "--mode", "FACT") == 0
+    assert tuples(Warehouse(spark, warehouse_dir).target(JOB).read(), "title") == [("Clerk",)]
+
+
 def test_a_second_report_replaces_the_first(spark, run, tables, warehouse_dir):
     application = record(1, {"candidate": relation("c")}, created_at=text_at())
     tables.add_page("job_application", [application])

@@ -12,6 +12,7 @@ ROWS = {
     "incremental_sync": 1,
     "refresh_all": 6,
     "source_freshness": 3,
+    "sync_after_exception": 5,
 }
 
 

@@ -3,40 +3,79 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.entities import APPLICATION
-from hireloom.operators.conform import leaves_to_columns, pair_by_sorted_position
-from hireloom.plans import staging
-from hireloom.storage.warehouse import Warehouse
-from tests.builders import record, relation, text_at
-from tests.compare import dicts, frame, tuples
+from hireloom.entities import ALL_FIELDS, APPLICATION, JOB
+from hireloom.operators.conform import pair_by_sorted_position
+from hireloom.plans import loads, staging
+from hireloom.plans.refresh import refresh_staging
+from hireloom.storage.warehouse import Warehouse, open_warehouse
+from tests.builders import at, record, relation, text_at
+from tests.compare import assert_same_rows, frame, tuples
 
 
-def test_unknown_fields_reach_staging_under_their_paths(spark, tables, warehouse_dir):
-    related = {"reject-reason": relation(id=4)}
-    odd = record(1, related, updated_at=text_at(), custom={"travel": {"share": 0.25}, "none": {}})
+def test_any_number_of_unknown_fields_reach_staging_alike(spark, tables, warehouse_dir):
+    related, many = {"reject-reason": relation(id=4)}, {f"f{n}": n for n in range(1005)}
+    custom = {"travel": {"share": 0.25}, "none": {}, "A": 1, "a": 2}
+    odd = record(1, related, updated_at=text_at(), custom=custom, **many)
     tables.add_page("job_application", [odd, odd, record(2, updated_at=text_at())])
     tables.add_page("job_application", [record(3, updated_at="nan", unseen=1)], source="south")
     result = staging.stage_applications(spark, tables.path, warehouse_dir)
 
     warehouse = Warehouse(spark, warehouse_dir)
-    flat = warehouse.table("flat_staging/job_application").read()
-    assert tuples(flat, "id", "`attributes.custom.travel.share`") == [("1", "0.25"), ("2", None)]
-    assert not {"attributes.custom.none", "attributes.unseen"} & set(flat.columns)
-    assert all("/source=north/" in file for file in flat.inputFiles())
+    stored = warehouse.staging.read()
+    assert dict(tuples(stored.where("id = '1'").select(F.inline(ALL_FIELDS)))) == {
+        "id": "1",
+        "attributes.updated-at": text_at(),
+        "attributes.custom.travel.share": "0.25",
+        "attributes.custom.A": "1",
+        "attributes.custom.a": "2",
+        **{f"attributes.{name}": str(n) for name, n in many.items()},
+        "relationships.reject-reason.links.related": None,
+        "relationships.reject-reason.data.id": "4",
+        "relationships.reject-reason.data.type": "",
+    }
+    assert tuples(stored, "id") == [("1",), ("2",)]
+    assert all("/source=north/" in file for file in stored.inputFiles())
     assert tuples(result, "reject_reason_id", "reject_reason_type") == [(None, ""), ("4", "")]
     assert not warehouse.target(APPLICATION).exists()
 
 
-def test_paths_without_a_column_of_their_own_are_not_lost(spark):
-    leaves = [{"a": "1", "A": "2", "Source": "3", "b`": "4", "rare": "5"}, {"a": "6", "b`": None}]
-    records = frame(spark, source=["x", "y"], leaves=list(map(json.dumps, leaves)))
-    records = records.withColumn("leaves", F.from_json("leaves", "map<string, string>"))
-    assert dicts(leaves_to_columns(records, max_columns=4).orderBy("source")) == [
-        {"source": "x", "a": "1", "b`": "4", "other_fields": '{"A":"2","Source":"3","rare":"5"}'},
-        {"source": "y", "a": "6", "b`": None, "other_fields": None},
+def test_staging_and_then_a_refresh_end_like_a_sync(spark, messy_dir, warehouse_dir):
+    staging.stage_applications(spark, messy_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, messy_dir, warehouse_dir)
+    for _ in range(2):
+        refresh_staging(warehouse, "FACT")
+    assert_same_rows(warehouse.target(APPLICATION).read(), loads.sync_applications(spark, messy_dir))
+
+
+def test_a_later_load_replaces_staged_activities_and_adds_the_rest(spark, tables):
+    waiting = {"id": "5", "entity": "activities"}
+    newer = {"id": "1", "entity": "candidate", "updated_at": text_at(9)}
+    tables.add_stored("staged_rows", waiting, waiting | {"source": "south"}, newer)
+    tables.add_stored("wh_candidates", {"id": "1"}, {"id": "1"})
+    tables.add_page("candidate", [record(1, {"activities": relation("a")}, updated_at=text_at())])
+    tables.add_page("activities", [record(6, code="stage")], url="a")
+    assert tuples(staging.stage_then_refresh(spark, tables.path)) == [
+        ("activities", "north", "6", "insert", 1, None),
+        ("activities", "south", "5", "insert", 1, None),
+        ("candidate", "north", "1", "update", 2, at(9)),
     ]
 
 
+def test_a_listed_path_may_be_null_absent_or_an_object(spark, tables):
+    expected = {"null": None, None: "", '{"id":"1"}': "", "1.50": "1.50", '["🌿"]': '["🌿"]'}
+    cases = [(path, written) for path in JOB.defaulted for written in expected]
+    for number, (path, written) in enumerate(cases):
+        *parents, name = path.split(".")
+        member = {name: "VALUE"} if written else {}
+        for parent in reversed(parents):
+            member = {parent: member}
+        body = json.dumps({"data": [{"id": "1", **member}]}).replace('"VALUE"', written or "")
+        tables.add_page("job", body, page_id=number)
+    patched = staging.default_columns(spark, tables.path)
+    values = {(n, path): value for n, path, value in tuples(patched, "page_id", "path", "value")}
+    assert [values[n, path] for n, (path, _) in enumerate(cases)] == [expected[w] for _, w in cases]
+
+
 def test_defaults_depend_on_the_whole_batch(spark, tables):
     rejected = record(1, {"reject-reason": relation(id=4)})
     tables.add_page("job_application", [record(1)], page_id=1, scan_id=1)
@@ -57,11 +96,16 @@ def test_emptied_staging_keeps_its_columns_and_has_nothing_left(spark, tables, w
 
 def test_each_source_is_stored_in_the_columns_that_it_fills(spark, warehouse_dir):
     rows = frame(spark, source=list("aabc"), x=["", None, None, None], y=[None, None, "1", "2"])
-    stored = staging.store_per_source(rows, Warehouse(spark, warehouse_dir), "parts")
-    assert sorted((table.columns, tuples(table)) for table in stored) == [
+    assert_same_rows(staging.store_per_source(rows, Warehouse(spark, warehouse_dir), JOB), rows)
+    warehouse = Warehouse(spark, warehouse_dir)
+    stored = [warehouse.staging_of(JOB, source).read() for source in "abc"]
+    assert [(table.columns, tuples(table)) for table in stored] == [
         (["source", "x"], [("a", None), ("a", "")]),
-        (["source", "y"], [("b", "1"), ("c", "2")]),
+        (["source", "y"], [("b", "1")]),
+        (["source", "y"], [("c", "2")]),
     ]
+    warehouse.reset_staging()
+    assert all(warehouse.staging_of(JOB, source).read().isEmpty() for source in "abc")
 
 
 def test_sorted_positions_pair_only_sides_of_equal_width():

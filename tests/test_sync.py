@@ -11,7 +11,7 @@ from hireloom.audits.landing import run_log
 from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, COMPANY, JOB, MODES, STAGE
 from hireloom.functions.text import quoted
 from hireloom.plans import loads
-from hireloom.plans.changes import DEFAULT_RUN_TIME
+from hireloom.plans.changes import DEFAULT_RUN_TIME, staging_rows
 from hireloom.plans.refresh import StoppedError
 from hireloom.plans.repairs import sync_run_by_run
 from hireloom.plans.sync import Sync
@@ -137,6 +137,53 @@ def test_earlier_deliveries_can_be_skipped(spark, sync, tables):
     assert tuples(sync.warehouse.target(CANDIDATE).read(), "id") == [("2",)]
 
 
+def test_a_scheduled_sync_takes_only_new_and_held_back_deliveries(sync, tables):
+    def deliver(run_no: int, source: str, page_count: int = 1) -> None:
+        body = listing([record(run_no, updated_at=text_at())], page_count)
+        tables.add_page("candidate", body, run_no=run_no, source=source)
+
+    def merged() -> list[tuple]:
+        scheduled = Sync(sync.data, sync.warehouse, hold_back_incomplete=True, skip_merged=True)
+        return tuples(scheduled.run_entities(CANDIDATE).merges[CANDIDATE].changes, "source", "id")
+
+    deliver(1, "north")
+    deliver(1, "south", page_count=2)
+    assert merged() == [("north", "1")]
+    deliver(2, "north")
+    deliver(2, "south")
+    assert merged() == [("north", "2"), ("south", "1"), ("south", "2")]
+    assert merged() == []
+
+
+def test_an_error_in_staging_jobs_stops_no_other_entity(sync, tables, monkeypatch):
+    def failing_for_jobs(records, entity, run_time):
+        if entity == JOB:
+            raise OSError("a failure made up for the test")
+        return staging_rows(records, entity, run_time)
+
+    land_one_of_each(tables)
+    monkeypatch.setattr("hireloom.plans.sync.staging_rows", failing_for_jobs)
+    with pytest.raises(OSError):
+        sync.run("FACT")
+    rows = {entity: sync.warehouse.target(entity).read().count() for entity in MODES["FACT"]}
+    assert rows == {STAGE: 1, ACTIVITY: 1, JOB: 0, APPLICATION: 1, CANDIDATE: 1}
+    ((kind, message),) = tuples(sync.warehouse.run_log.read(), "log_type", "log_message")
+    assert kind == "ERROR" and "job failed with OSError: a failure made up" in message
+
+
+def test_all_fields_are_patched_source_by_source(spark, tables):
+    rejected = record(1, {"reject-reason": relation(id=4)}, updated_at=text_at())
+    tables.add_page("job_application", [rejected, record(2, updated_at=text_at())])
+    tables.add_page("job_application", [record(1, updated_at=text_at())], source="south")
+    leaves = loads.sync_all_fields(spark, tables.path).where("path LIKE 'relationships%'")
+    assert tuples(leaves.selectExpr("source", "id", "substring_index(path, '.', -1)", "value")) == [
+        ("north", "1", "id", "4"),
+        ("north", "1", "type", ""),
+        ("north", "2", "type", ""),
+        ("south", "1", "id", ""),
+    ]
+
+
 def test_a_stopped_sync_has_merged_children_but_no_parent(sync, tables):
     land_one_of_each(tables)
     with pytest.raises(StoppedError, match="wh_jobs"):
