@@ -6,12 +6,13 @@ The block tables are from Manku, Jain and Das Sarma, "Detecting near-duplicates
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -96,10 +97,8 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataF
     limit = max(bucket_limit, 2 << max_distance)
     crowded, masks, pairs = nodes.select("node", "bits", F.lit(0).alias("fixed")), [0], []
     while masks:
-        tables = _block_tables(nodes.sparkSession, masks, max_distance)
-        entries = crowded.join(tables, "fixed").selectExpr(
-            "node", "bits", "mask", "bits & mask AS block"
-        )
+        widened = crowded.withColumn("mask", F.explode(_next_masks(masks, max_distance)))
+        entries = widened.selectExpr("node", "bits", "mask", "bits & mask AS block")
         if pairs:
             entries = entries.distinct()
         sizes = entries.groupBy("mask", "block").count().where("count > 1")
@@ -115,10 +114,13 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataF
     return union_by_name(pairs)
 
 
-def _block_tables(spark: SparkSession, masks: Iterable[int], max_distance: int) -> DataFrame:
-    """Each ``fixed`` mask with each ``mask`` that adds two blocks. No corpus makes them more."""
-    table = np.array([(old, new) for old in masks for new in _wider_masks(old, max_distance)])
-    return spark.createDataFrame(pa.table({"fixed": table[:, 0], "mask": table[:, 1]}))
+def _next_masks(masks: Iterable[int], max_distance: int) -> Column:
+    """The masks that add two blocks to a row's ``fixed`` bits, which are one of ``masks``.
+
+    How many masks there can be depends on the parameters alone, not on the corpus.
+    """
+    table = json.dumps({mask: list(map(int, _wider_masks(mask, max_distance))) for mask in masks})
+    return F.from_json(F.lit(table), "map<string, array<long>>")[F.col("fixed").cast("string")]
 
 
 def _wider_masks(fixed: int, max_distance: int) -> Iterator[np.int64]:
