@@ -19,6 +19,7 @@ from math import ceil
 import numpy as np
 
 from hireloom.llm.arrays import scramble
+from hireloom.llm.corpus import task_count
 from hireloom.llm.parcels import Addressed, Parcels, deliver
 
 SYMBOL = np.dtype(np.int64)
@@ -29,6 +30,7 @@ POSITION_BITS = 32
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
 _SAMPLES_PER_RANGE = 64
+_PROBES_PER_RANGE = 8
 
 _VALUE = np.dtype([("position", "i4"), ("value", "i8")])
 _TRIPLE = np.dtype([("symbols", "i8", 3), ("place", "i8")])
@@ -37,20 +39,21 @@ _SUFFIX = np.dtype([("symbols", "i8", 2), ("ranks", "i8", 3), ("place", "i8")])
 
 
 def rank_suffixes(
-    text: Parcels, size: int, depth: int, buckets: int, store: Callable[[Parcels], Parcels]
+    text: Parcels, size: int, depth: int, range_size: int, store: Callable[[Parcels], Parcels]
 ) -> Parcels:
     """Order all suffixes of all blocks by their first ``depth`` symbols. Ties fall anyhow.
 
-    ``text`` has about ``size`` positive symbols, in blocks numbered below ``buckets``; a zero sorts
-    like the end of a block. ``store`` keeps the intermediate results that are read twice.
+    ``text`` has about ``size`` positive symbols; a zero sorts like the end of a block. A task sorts
+    at most about ``range_size`` suffixes. ``store`` keeps the results that are read twice.
 
     The ranks are addressed to their blocks, where :func:`by_position` lines them up. Each range of
     the order numbers its suffixes from zero, and no range between two others is empty.
     """
+    buckets = task_count(text.rows.sparkSession, size, range_size)
     names = _name_sample(text, size, buckets)
     if depth > 3:
         reduced = deliver([names], buckets, SYMBOL, lambda block, got: (block, by_position(got)))
-        names = rank_suffixes(store(reduced), ceil(size * 2 / 3), ceil(depth / 3), buckets, store)
+        names = rank_suffixes(store(reduced), size * 2 // 3, ceil(depth / 3), range_size, store)
     return _merge(store(deliver([text, names], buckets, _RANKED, _rank_sample)), size, buckets)
 
 
@@ -88,14 +91,14 @@ def _name_sample(text: Parcels, size: int, buckets: int) -> Parcels:
 def _merge(ranked: Parcels, size: int, buckets: int) -> Parcels:
     """Merge the unsampled suffixes with the sampled ones, and rank all."""
     drawn = _draw(ranked, _SUFFIX, _suffixes, size, buckets)
-    splitters = _evenly(drawn[_merged_order(drawn)], buckets)
+    # Tied suffixes of different residues compare inconsistently, so single splitters would divide
+    # them unevenly. The ranges are cut by how many of several times more probes precede a suffix.
+    probes = _evenly(drawn[_merged_order(drawn)], _PROBES_PER_RANGE * buckets)
+    cuts = np.unique(_evenly(np.sort(_count_before(drawn, probes)), buckets))
 
     def send(block: int, symbols: np.ndarray) -> Addressed:
         suffixes = _suffixes(block, symbols)
-        home = _count_before(suffixes, splitters)
-        own = np.flatnonzero(splitters["place"] >> POSITION_BITS == block)
-        home[splitters["place"][own] & POSITION_MASK] = own + 1
-        return home, suffixes
+        return np.searchsorted(cuts, _count_before(suffixes, probes), "right"), suffixes
 
     def rank(home: int, suffixes: np.ndarray) -> Addressed:
         places = suffixes["place"][_merged_order(suffixes)]

@@ -61,16 +61,16 @@ def pack(
 
 
 def deliver(
-    inputs: Sequence[Parcels], buckets: int, dtype: np.dtype, step: Callable[..., Addressed]
+    inputs: Sequence[Parcels], tasks: int, dtype: np.dtype, step: Callable[..., Addressed]
 ) -> Parcels:
-    """Shuffle parcels to a task per bucket. ``step`` gets the bucket and each input's records."""
-    rows = deliver_as_rows(inputs, buckets, _SCHEMA, lambda *received: [_wrap(*step(*received))])
+    """Deal buckets out to so many tasks. ``step`` gets each bucket and each input's records."""
+    rows = deliver_as_rows(inputs, tasks, _SCHEMA, lambda *received: [_wrap(*step(*received))])
     return Parcels(rows, dtype)
 
 
 def deliver_as_rows(
     inputs: Sequence[Parcels],
-    buckets: int,
+    tasks: int,
     schema: pa.Schema,
     step: Callable[..., Iterable[pa.RecordBatch]],
 ) -> DataFrame:
@@ -89,7 +89,7 @@ def deliver_as_rows(
     tagged = union_by_name(
         parcels.rows.withColumn("input", F.lit(number)) for number, parcels in enumerate(inputs)
     )
-    grouped = tagged.repartitionById(buckets, "bucket").groupBy("bucket")
+    grouped = tagged.repartitionById(tasks, "bucket").groupBy("bucket")
     return grouped.applyInArrow(receive, from_arrow_schema(schema))
 
 

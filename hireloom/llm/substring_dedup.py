@@ -75,8 +75,8 @@ def remove_repeated_strings(
     """Remove each byte that lies in a string of ``window`` bytes which also starts elsewhere.
 
     Every occurrence goes, the first too, in the same or another document; occurrences may overlap
-    but never cross the end of a text. ``task_records`` is about how many phrases, suffixes or
-    windows a task holds, at some 300 bytes of memory each. The added columns are:
+    but never cross the end of a text. ``task_records`` is about how many phrases or windows
+    a task holds, at some 300 bytes of memory each. The added columns are:
 
     - ``removed_spans``: the maximal removed runs, in UTF-8 bytes with exclusive ends;
     - ``kept_bytes``: the rest, concatenated;
@@ -87,10 +87,13 @@ def remove_repeated_strings(
     """
     if window < 2:
         raise ValueError("window must be at least 2 bytes")
-    rows = numbered(docs)
+    rows, cutter = numbered(docs), PhraseCutter(window)
     texts = rows.select("row", utf8("doc.text").alias("text")).where(F.length("text") >= window)
-    with ExitStack() as scratch, changed_settings(docs.sparkSession, _SETTINGS):
-        spans = materialize(_repeated_spans(texts, PhraseCutter(window), task_records, scratch))
+    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = task_count(docs.sparkSession, total_bytes / cutter.mean_phrase_bytes, task_records)
+    with changed_settings(docs.sparkSession, _SETTINGS):
+        found = _search(texts, cutter, blocks, task_records // 2)
+        spans = _check_edges(texts, found, window, blocks, task_records)
 
     removed = F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))
     cut = rows.join(spans, "row", "left").withColumn("spans", removed)
@@ -102,40 +105,40 @@ def remove_repeated_strings(
     )
 
 
-def _repeated_spans(
-    texts: DataFrame, cutter: PhraseCutter, task_records: int, scratch: ExitStack
-) -> DataFrame:
-    """The ``spans`` to remove, for each ``row`` that has any. It is valid while ``scratch`` is open."""
+def _search(texts: DataFrame, cutter: PhraseCutter, blocks: int, range_size: int) -> Parcels:
+    """Sort the suffixes, and store the certain and the doubtful spans that their order shows."""
+    window = cutter.window
+    with ExitStack() as scratch:
 
-    def keep(rows: DataFrame) -> DataFrame:
-        return scratch.enter_context(spooled(rows))
+        def store(parcels: Parcels) -> Parcels:
+            return Parcels(scratch.enter_context(spooled(parcels.rows)), parcels.dtype)
 
-    def store(parcels: Parcels) -> Parcels:
-        return Parcels(keep(parcels.rows), parcels.dtype)
+        repeated = _keep_repeated(texts, PHRASE, partial(_cut, cutter), blocks, blocks)
+        phrases = store(deliver([repeated], blocks, PHRASE, _line_up))
+        names = store(phrases.each(SYMBOL, lambda block, lined_up: (block, lined_up["name"])))
+        extents = names.each(_EXTENT, partial(_extent, window)).collect()
+        size, depth = int(extents["size"].sum()), int(extents["depth"].max(initial=1))
 
-    spark, window = texts.sparkSession, cutter.window
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = task_count(spark, total_bytes / cutter.mean_phrase_bytes, task_records)
+        ranks = rank_suffixes(names, size, depth, range_size, store)
+        suffixes = deliver_as_rows([phrases, ranks], blocks, _SUFFIXES, partial(_suffixes, window))
+        tasks = task_count(texts.sparkSession, size, range_size)
+        by_range = suffixes.repartitionById(tasks, "bucket")
+        compared = pack(by_range, _SPAN, partial(_compare_adjacent, window, blocks))
+        return Parcels(materialize(deliver([compared], blocks, _SPAN, _unite_findings).rows), _SPAN)
 
-    phrases = _keep_repeated(texts, PHRASE, partial(_cut, cutter), buckets, buckets)
-    blocks = store(deliver([phrases], buckets, PHRASE, _line_up))
-    extents = blocks.each(_EXTENT, partial(_extent, window)).collect()
-    size, depth = int(extents["size"].sum()), int(extents["depth"].max(initial=1))
 
-    names = store(blocks.each(SYMBOL, lambda block, lined_up: (block, lined_up["name"])))
-    ranks = rank_suffixes(names, size, depth, buckets, store)
-    suffixes = deliver_as_rows([blocks, ranks], buckets, _SUFFIXES, partial(_suffix_rows, window))
-    by_range = suffixes.repartitionById(buckets, "bucket")
-    compared = pack(by_range, _SPAN, partial(_compare_adjacent, window, buckets))
-    found = store(deliver([compared], buckets, _SPAN, _unite_findings))
-
-    excerpts = keep(_excerpts(texts, _listed(found.unpack().where("NOT certain")), window))
-    doubted = excerpts.agg(F.sum(F.length("text") - window + 1)).first()[0] or 0
-    checks = task_count(spark, doubted, task_records)
-    windows = partial(_windows, window, task_records)
-    confirmed = _keep_repeated(excerpts, _WINDOW, windows, checks, buckets)
-    settle = partial(_settle, window)
-    return _listed(deliver_as_rows([found, confirmed], buckets, schema_of(_SPAN), settle))
+def _check_edges(
+    texts: DataFrame, found: Parcels, window: int, blocks: int, task_records: int
+) -> DataFrame:
+    """Settle the doubtful windows, and store the ``spans`` to remove from each ``row``."""
+    doubts = _listed(found.unpack().where("NOT certain"))
+    with spooled(_excerpts(texts, doubts, window)) as excerpts:
+        doubted = excerpts.agg(F.sum(F.length("text") - window + 1)).first()[0] or 0
+        buckets = task_count(texts.sparkSession, doubted, task_records)
+        confirmed = _keep_repeated(excerpts, _WINDOW, partial(_windows, window), buckets, blocks)
+        settle = partial(_settle, window)
+        spans = deliver_as_rows([found, confirmed], blocks, schema_of(_SPAN), settle)
+        return materialize(_listed(spans))
 
 
 def _keep_repeated(
@@ -203,11 +206,11 @@ def _prefix_sizes(window: int, names: np.ndarray) -> np.ndarray:
     return np.minimum(filled, gaps[np.searchsorted(gaps, index)]) - index
 
 
-def _extent(window: int, block: int, phrases: np.ndarray) -> Addressed:
-    return block, np.array([(len(phrases), _prefix_sizes(window, phrases["name"]).max())], _EXTENT)
+def _extent(window: int, block: int, names: np.ndarray) -> Addressed:
+    return block, np.array([(len(names), _prefix_sizes(window, names).max())], _EXTENT)
 
 
-def _suffix_rows(
+def _suffixes(
     window: int, _: int, phrases: np.ndarray, ranked: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Each suffix with its prefix, for its range. The first of a range also ends the one before."""
@@ -280,7 +283,7 @@ def _excerpts(texts: DataFrame, doubts: DataFrame, window: int) -> DataFrame:
     return texts.join(doubts, "row").select("row", F.inline(let(F.col("text"), cut)))
 
 
-def _windows(window: int, limit: int, excerpts: pa.RecordBatch) -> Iterator[_Routed]:
+def _windows(window: int, excerpts: pa.RecordBatch, limit: int = 1 << 16) -> Iterator[_Routed]:
     """Every window of the excerpts, at most ``limit`` at a time."""
     data, offsets = flat_bytes(excerpts["text"])
     joined, counts = data.tobytes(), np.diff(offsets) - window + 1

@@ -73,13 +73,16 @@ def test_a_long_run_makes_few_phrases():
 
 
 def test_suffixes_are_sorted_and_equal_ones_are_spread(spark):
-    rng, depth, buckets = random.Random(0), 27, 6
+    rng, depth, range_size = random.Random(0), 27, 160
     blocks = [[rng.randint(1, 2) for _ in range(size)] for size in (1, 2, 3, 400, 601)] + [[1] * 900]
     rows = [(block, np.array(text, SYMBOL).tobytes()) for block, text in enumerate(blocks)]
     text = Parcels(spark.createDataFrame(rows, "bucket int, records binary"), SYMBOL)
     size = sum(map(len, blocks))
 
-    ranks = rank_suffixes(text, size, depth, buckets, lambda p: Parcels(materialize(p.rows), p.dtype))
+    def store(parcels: Parcels) -> Parcels:
+        return Parcels(materialize(parcels.rows), parcels.dtype)
+
+    ranks = rank_suffixes(text, size, depth, range_size, store)
     ranked = sorted(
         (int(rank), blocks[block][position : position + depth])
         for block, records in ranks.rows.collect()
@@ -88,7 +91,7 @@ def test_suffixes_are_sorted_and_equal_ones_are_spread(spark):
     assert len({rank for rank, _ in ranked}) == size
     assert [prefix for _, prefix in ranked] == sorted(prefix for _, prefix in ranked)
     loads = Counter(rank >> POSITION_BITS for rank, _ in ranked)
-    assert len(loads) == buckets and max(loads.values()) < 1.5 * size / buckets
+    assert len(loads) == 12 and max(loads.values()) < 1.5 * range_size
 
 
 def test_report_on_the_sample(spark, sample_dir, sample_docs):
