@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import run_heads, text_chunks
+from hireloom.llm.arrays import decoded, run_heads, text_chunks
 
 DISCOUNT = 0.75
 CHUNK_BYTES = 1 << 21
@@ -96,11 +96,6 @@ def cross_entropies(
     return bits / lengths[:, None], lengths
 
 
-def decoded(texts: pa.Array) -> list[str]:
-    """UTF-8 texts as strings, with U+FFFD for broken bytes."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
-
-
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = batch["language"].to_numpy()

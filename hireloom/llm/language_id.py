@@ -11,14 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.llm.arrays import decoded
 from hireloom.llm.corpus import let, map_texts, unpacked, utf8
-from hireloom.llm.kneser_ney import (
-    CHUNK_BYTES,
-    CharacterModel,
-    cross_entropies,
-    decoded,
-    fit_models,
-)
+from hireloom.llm.kneser_ney import CHUNK_BYTES, CharacterModel, cross_entropies, fit_models
 from hireloom.storage.scratch import spooled
 
 UNDETERMINED = "und"
@@ -69,13 +64,12 @@ class LanguageIdentifier:
         rows = docs.select(F.struct("*").alias("doc"), self._fit("text").alias("fit"))
         fit = F.col("fit")
         entropy = F.when(fit["has_letter"], F.array_min(fit["entropies"]))
-        best = F.array_position(fit["entropies"], entropy).cast("int") - 1
         score = _probability(fit, entropy, self.temperature)
-        doubtful = (score < min_score) | (self._excess(fit, best) > self.max_excess)
+        doubtful = (score < min_score) | (self._excess(fit) > self.max_excess)
         names = F.lit([*self.languages, UNDETERMINED])
         return unpacked(
             rows,
-            lang_pred=names[F.coalesce(best, F.lit(len(self.languages)))],
+            lang_pred=names[F.coalesce(_best(fit), F.lit(len(self.languages)))],
             score=F.coalesce(score, F.lit(0.0)),
             cross_entropy=entropy,
             rejected=F.coalesce(doubtful, ~fit["has_letter"]),
@@ -85,7 +79,8 @@ class LanguageIdentifier:
         """This identifier with the limits that unseen ``texts`` of a known ``language`` suggest."""
         fit, language = F.col("fit"), F.col("language")
         own = fit["entropies"][language]
-        losses = [-F.log(F.greatest(_probability(fit, own, t), F.lit(1e-6))) for t in _TEMPERATURES]
+        # A bounded loss, so that a few mislabelled or mixed texts do not make every score timid.
+        losses = [F.pow(1 - _probability(fit, own, t), 2) for t in _TEMPERATURES]
         with spooled(texts.select(language, self._fit("text").alias("fit"))) as scored:
             scored = scored.where(fit["has_letter"])
             summary = scored.groupBy(language).agg(
@@ -95,9 +90,11 @@ class LanguageIdentifier:
             if not found:
                 return self
             usual = [found[n].usual if n in found else inf for n in range(len(self.languages))]
-            loss = np.sum([row.losses for row in found.values()], axis=0).round(6)
-            tuned = replace(self, usual=usual, temperature=_TEMPERATURES[loss.argmin()])
-            limit = scored.agg(_quantile(tuned._excess(fit, language), 1 - reject_rate)).first()[0]
+            loss = np.sum([row.losses for row in found.values()], axis=0)
+            # The lowest temperature that is within one misjudged text of the best.
+            temperature = _TEMPERATURES[np.argmax(loss <= loss.min() + 1)]
+            tuned = replace(self, usual=usual, temperature=temperature)
+            limit = scored.agg(_quantile(tuned._excess(fit), 1 - reject_rate)).first()[0]
         return replace(tuned, max_excess=max(limit, min_excess))
 
     def _fit(self, text: str) -> Column:
@@ -111,9 +108,9 @@ class LanguageIdentifier:
 
         return map_texts(text, measure, _FIT, CHUNK_BYTES)
 
-    def _excess(self, fit: Column, language: Column) -> Column:
-        above = fit["entropies"][language] - F.lit([*self.usual, inf])[language]
-        return above / F.sqrt(1 + _NOISY_CHARS / fit["chars"])
+    def _excess(self, fit: Column) -> Column:
+        above = F.array_min(fit["entropies"]) - F.get(F.lit([*self.usual, inf]), _best(fit))
+        return F.when(above < 0, 0).otherwise(above) / F.sqrt(1 + _NOISY_CHARS / fit["chars"])
 
 
 def learn_languages(
@@ -121,7 +118,7 @@ def learn_languages(
     order: int = 4,
     max_grams: int = 1_000_000,
     reject_rate: float = 0.005,
-    min_excess: float = 0.75,
+    min_excess: float = 0.4,
 ) -> LanguageIdentifier:
     """Learn the languages in column ``lang`` from all of the texts that have one.
 
@@ -157,15 +154,22 @@ def learn_languages(
     return identifier.calibrated(texts.where(set_aside), reject_rate, min_excess)
 
 
+def _best(fit: Column) -> Column:
+    """The number of the language with the least cross-entropy; null for a text without letters."""
+    first_least = F.array_position(fit["entropies"], F.array_min(fit["entropies"]))
+    return F.when(fit["has_letter"], first_least.cast("int") - 1)
+
+
 def _probability(fit: Column, entropy: Column, temperature: float) -> Column:
-    """The posterior of the language with this cross-entropy, if all are equally likely a priori."""
+    """The posterior of the language with this cross-entropy, if all are equally likely a priori.
+
+    The characters of a text are not independent, so the evidence levels off with its length.
+    """
+    evidence = fit["chars"] / (1 + fit["chars"] / _NOISY_CHARS) / temperature
 
     def odds_against(chosen: Column) -> Column:
-        return F.aggregate(
-            fit["entropies"],
-            F.lit(0.0),
-            lambda odds, other: odds + F.pow(2.0, (chosen - other) * fit["chars"] / temperature),
-        )
+        odds = F.transform(fit["entropies"], lambda other: F.pow(2.0, (chosen - other) * evidence))
+        return F.aggregate(odds, F.lit(0.0), lambda total, more: total + more)
 
     return F.try_divide(F.lit(1.0), let(entropy, odds_against))
 

@@ -75,7 +75,8 @@ def test_equal_languages_tie_on_the_first_name(spark):
 def test_without_labels_nothing_is_named(spark):
     docs = corpus(spark, ["some words", "123"]).withColumn("lang", F.lit(None).cast("string"))
     rows = by_id(learn_languages(docs).identify(docs))
-    assert [(rows[n].lang_pred, rows[n].rejected) for n in (0, 1)] == [("und", False), ("und", True)]
+    verdicts = [(rows[n].lang_pred, rows[n].rejected) for n in (0, 1)]
+    assert verdicts == [("und", False), ("und", True)]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_docs):
@@ -84,3 +85,5 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_docs):
     assert len(held_out) == pytest.approx(len(sample_docs) / 5, rel=0.2)
     assert sum(row.lang_pred == doc["lang"] for row, doc in held_out) > 0.98 * len(held_out)
     assert sum(row.rejected for row in rows.values()) < 0.02 * len(rows)
+    short = [rows[doc["doc_id"]] for doc in sample_docs if doc["n_chars"] < 120]
+    assert sum(row.rejected for row in short) <= 0.1 * len(short)
