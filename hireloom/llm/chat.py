@@ -120,8 +120,8 @@ def read_chatml(text: str) -> list[tuple[str, str]]:
 def audit_chatml(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, to prove that their turns and masks are intact.
 
-    Each ``conv_id`` gets ``n_turns``, ``turns_sha256`` (of role, line break, content, line break for
-    each turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
+    Each ``conv_id`` gets ``n_turns``, ``turns_sha256`` (of role, line break, content, line break
+    for each turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
     ``formatted_chars``. A digest needs its input in order, so the parts of a long conversation
     stream through one task, a few at a time. Whole conversations are not shuffled.
     """

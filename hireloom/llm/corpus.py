@@ -79,5 +79,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
-    """Enough tasks to keep each one's share of ``amount`` within ``per_task`` and all cores busy."""
+    """Enough tasks to keep all cores busy and each share of ``amount`` within ``per_task``."""
     return max(spark.sparkContext.defaultParallelism, ceil(amount / per_task))

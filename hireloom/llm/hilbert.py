@@ -6,7 +6,7 @@ import numpy as np
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
-    """The position of each row of ``points``, whose coordinates have ``bits`` bits, 63 in all at most.
+    """The position of each row of ``points``, which has ``bits`` bits per axis and 63 at most.
 
     The method is from Skilling, "Programming the Hilbert curve" (2004).
     """

@@ -31,7 +31,7 @@ def maximal_repeats(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.nda
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in ascending order, by doubling the prefixes that are still tied."""
+    """The starts of all suffixes in ascending order, by doubling the prefixes that tie."""
     size = len(symbols)
     order, rank = np.arange(size), np.zeros(size + 1, np.int64)
     slots, keys, width = np.arange(size), symbols, 1

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hireloom.llm.arrays import flat_bytes, ranges, scramble, slices
+from hireloom.llm.arrays import decoded, flat_bytes, ranges, scramble, slices
 from hireloom.llm.corpus import task_count, utf8
 from hireloom.llm.hilbert import hilbert_keys
 from hireloom.llm.histogram_sort import KEY_BITS, exchange, find_splitters, long_array
@@ -49,9 +49,9 @@ def pack_along_curve(
     about ``task_tokens``. Each range knows the tokens before it, so only the very last sequence is
     not full, and the result does not depend on the partitioning.
 
-    There is a row for each piece of a document in a sequence: ``doc_id``, ``start`` in the document,
-    ``length``, ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` in the sequence, and ``ids`` as
-    little-endian unsigned 32-bit integers. Other columns of ``docs`` are dropped.
+    There is a row for each piece of a document in a sequence: ``doc_id``, ``start`` in the
+    document, ``length``, ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` in the sequence, and
+    ``ids`` as little-endian unsigned 32-bit integers. Other columns of ``docs`` are dropped.
 
     Every document ends with ``end_id``, which is all that a null or empty one has. Each of repeated
     rows is packed, next to the others. Documents at one point are ordered by a hash of their id,
@@ -83,7 +83,9 @@ def pack_along_curve(
     return placed.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
 
     A short sequence is padded to ``sequence_tokens``, unless its ``length`` is a power of two.
@@ -122,7 +124,7 @@ def _tokenize(
 
     for batch in batches:
         for part in slices(np.diff(flat_bytes(batch["text"])[1]), _CHUNK):
-            ids = [encode(text.decode(errors="replace")) for text in batch["text"][part].to_pylist()]
+            ids = [encode(text) for text in decoded(batch["text"][part])]
             # The logistic function spreads normally distributed coordinates about evenly.
             spread = 1 / (1 + np.exp(-1.7 * np.array([project(some) for some in ids])))
             keys = hilbert_keys(np.minimum(spread * (1 << bits), (1 << bits) - 1), bits)

@@ -124,7 +124,7 @@ def _compare(old: Column, new: Column) -> Column:
 
 
 def _peel(cells: Column, width: Column) -> Column:
-    """The digests in a table, as ``sum`` with a ``count`` of 1 or -1; null if some stay entangled."""
+    """The digests in a table, as ``sum`` with a ``count`` of 1 or -1; null if it gets stuck."""
 
     def take_out(state: Column, pure: Column) -> Column:
         opposites = F.transform(pure, lambda d: _entries(d["sum"], -d["count"], width))
@@ -180,7 +180,8 @@ def _add_up(cells: Column) -> Column:
         def runs(ends: Column) -> Column:
             def total(end: Column, number: Column) -> Column:
                 start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-                return F.aggregate(F.slice(ordered, start + 2, end - start - 1), ordered[start], add)
+                rest = F.slice(ordered, start + 2, end - start - 1)
+                return F.aggregate(rest, ordered[start], add)
 
             return F.transform(ends, total)
 

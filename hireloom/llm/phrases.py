@@ -25,7 +25,7 @@ PHRASE = np.dtype(
         ("name", "i8"),  # a hash of the phrase, with its length in the low bits
         ("lead_name", "i8"),  # a hash of the lead
         ("lead", "i1"),  # how many bytes before the phrase have its start as their anchor
-        ("needed", "i4"),  # bytes of phrases that repeat at least, if a window with this anchor does
+        ("needed", "i4"),  # the fewest bytes of phrases in any window with this anchor
         ("start", "i4"),
         ("skipped", "i4"),  # bytes of further copies of the phrase that follow it and are left out
         ("repeated", "?"),

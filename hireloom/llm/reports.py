@@ -1,4 +1,4 @@
-"""Each operator applied to a data folder's ``documents``, reduced to figures that are easy to audit."""
+"""Each operator applied to a data folder's ``documents``, reduced to figures for an audit."""
 
 from __future__ import annotations
 
@@ -54,12 +54,12 @@ def repeated_strings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from models that never saw the held-out ones."""
     docs = read_table(spark, data_dir).withColumn("held_out", F.expr(HELD_OUT))
-    identified = learn_languages(docs.where("NOT held_out")).identify(docs)
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    named = learn_languages(docs.where("NOT held_out")).identify(docs)
+    return named.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash and the least id that is linked to it by steps of two bits or less."""
+    """Each document's SimHash and the least id that steps of up to two bits lead to."""
     found = find_near_duplicates(read_table(spark, data_dir), shingle_words=3, max_distance=2)
     return found.select("doc_id", "fingerprint", "component_id")
 

@@ -24,7 +24,9 @@ KINDS = ("assign", "access", "hex", "novel")
 
 # Shapes that are reported whatever their content. The secret is the group.
 SHAPES = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"(AKIA[A-Z0-9]+)",
     "hex": r"([0-9a-f]{16,})",
 }

@@ -29,9 +29,9 @@ def shard_by_bytes(
     to tasks of about ``task_bytes``, so a large shard is sorted by many tasks.
 
     The added columns, which replace namesakes, are ``size`` (UTF-8 bytes of the text, none if it is
-    null, plus one for a separator), ``shard`` and ``slot`` (the place in the shard, gapless from 0).
-    Equal texts, repeated rows included, get adjacent slots, and are parted only where a cut has to
-    fall among them. With few or very unequal documents some shards stay empty.
+    null, plus one for a separator), ``shard`` and ``slot`` (the place in the shard, gapless from
+    0). Equal texts, repeated rows included, get adjacent slots, and are parted only where a cut has
+    to fall among them. With few or very unequal documents some shards stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

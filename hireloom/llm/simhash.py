@@ -87,9 +87,9 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataF
     """Each pair of ``node``s whose distinct ``bits`` differ in at most ``max_distance`` places.
 
     The bits are cut into ``max_distance + 2`` blocks, so a close pair agrees in two of them. Nodes
-    that agree in two blocks form a bucket, and are compared there. A bucket of over ``bucket_limit``
-    nodes is instead divided in the same way by the bits that are still free, so no pair is lost and
-    no large bucket is joined to itself. A pair may be returned more than once.
+    that agree in two blocks form a bucket, and are compared there. A bucket of over
+    ``bucket_limit`` nodes is instead divided in the same way by the bits that are still free, so no
+    pair is lost and no large bucket is joined to itself. A pair may be returned more than once.
     """
     if not 0 <= max_distance <= 8:
         raise ValueError("max_distance must be from 0 to 8")

@@ -54,7 +54,8 @@ _OPERATORS = {
 _QUOTED = r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
 _CODE = rf"""(?:{_QUOTED}|[^"'])*?"""
 _TAG = re.compile(
-    rf"\{{\{{-?(?P<output>{_CODE})-?\}}\}}|\{{%-?(?P<statement>{_CODE})-?%\}}|\{{#.*?#\}}", re.DOTALL
+    rf"\{{\{{-?(?P<output>{_CODE})-?\}}\}}|\{{%-?(?P<statement>{_CODE})-?%\}}|\{{#.*?#\}}",
+    re.DOTALL,
 )
 
 

@@ -1,4 +1,4 @@
-"""Turning texts into token ids with a tokenizer file in the format of the ``tokenizers`` library."""
+"""Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 

@@ -25,8 +25,8 @@ SCHEMA = pa.schema(
 
 def prose(words: int, seed: int, lang: str = "en") -> str:
     """Random words of an invented language."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    rng, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -36,7 +36,8 @@ def test_any_turns_survive_the_format(turns):
 
 
 def test_constants_are_folded_away():
-    source = "{{ upper(bos) + '!' }} {# note #}{% if 1 + 1 == 3 %}no{% elif on or 1 % 2 %}yes{% endif %}"
+    source = "{{ upper(bos) + '!' }} {# note #}"
+    source += "{% if 1 + 1 == 3 %}no{% elif on or 1 % 2 %}yes{% endif %}"
     looped = in_loop("{{ '[' + 'a' + m.role + (']' if on else m.content) }}.")
     assert fold(parse(source + looped, {"bos": "<s>", "on": True})) == [
         Output(Constant("<S>! yes")),
@@ -48,7 +49,8 @@ def test_a_template_with_branches_renders_alike_in_parts():
     source = """{{ bos }}
     {%- for turn in messages -%}
         {%- if loop.first and turn['role'] == 'system' %}<<{{ trim(turn.content) }}>>
-        {%- elif turn.role in ['user', 'tool'] %}[{{ loop.index }} {{ lower(turn.content) or '}}' }}]
+        {%- elif turn.role in ['user', 'tool'] -%}
+            [{{ loop.index }} {{ lower(turn.content) or '}}' }}]
         {%- else %}{% generation %}{{ turn.content + eos }}{% endgeneration %}
         {%- endif %}{{ '' if loop.last else ' ' }}
     {%- endfor %}."""
@@ -96,7 +98,8 @@ def test_odd_rows_have_a_defined_order(spark):
     extra = [F.lit("extra").alias(name) for name in ("message", "part", "count", "loss_spans")]
     turns = spark.createDataFrame(rows, COLUMNS).select("*", *extra)
     found = {row.conv_id: row for row in format_conversations(turns).collect()}
-    assert [text for _, text in read_chatml(found[1].text)] == ["", "again", "again", "a", "b", "last"]
+    texts = [text for _, text in read_chatml(found[1].text)]
+    assert texts == ["", "again", "again", "a", "b", "last"]
     assert [tuple(span) for span in found[None].loss_spans] == [(22, 2_000_022)]
     assert audit_chatml(format_conversations(turns.limit(0))).collect() == []
 
@@ -114,6 +117,7 @@ def test_an_endless_conversation_is_rendered_in_parts(spark):
     audited = {row.conv_id: row for row in audit_chatml(formatted).collect()}
     loss = "".join(content for role, content in turns if role == "assistant")
     whole = "".join(f"{role}\n{content}\n" for role, content in turns)
-    expected = (250, sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+    of_whole, of_loss = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+    expected = (250, of_whole, len(loss), of_loss)
     assert audited[7][1:5] == audited[None][1:5] == expected
     assert audited[8].n_turns == 1

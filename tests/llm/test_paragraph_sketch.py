@@ -34,13 +34,14 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 
     for doc_id, (old, new) in enumerate(map(digests, pair) for pair in pairs):
         assert (rows[doc_id].removed, rows[doc_id].added) == (sorted(old - new), sorted(new - old))
-        assert rows[doc_id].likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        common_share = len(old & new) / len(old | new) if old | new else 1
+        assert rows[doc_id].likeness == pytest.approx(common_share)
     assert rows[3].attempts > 2 and rows[4].attempts == 1
 
 
 def test_stored_fingerprints_can_be_compared_without_the_texts(spark):
     texts = [lines(range(5000)), lines(range(1, 5001)), lines(range(400)), None, "", "x", "x"]
-    prints = {n: row.fingerprint for n, row in by_id(add_fingerprints(corpus(spark, texts))).items()}
+    prints = dict(add_fingerprints(corpus(spark, texts)).select("doc_id", "fingerprint").collect())
     assert prints[3] == prints[4] != prints[5] == prints[6]
     assert len(prints[0]) < 2000
 

@@ -7,7 +7,7 @@ from corpus_pipeline import COLUMNS, STAGES, run
 from hireloom.storage.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, prose, table, words_of
 
-CLEAN = [(n, prose(80, n, ("en", "de")[n % 2]), ("en", "de")[n % 2], "abc"[n % 3]) for n in range(300)]
+CLEAN = [(n, prose(80, n, lang), lang, "abc"[n % 3]) for n, lang in enumerate(["en", "de"] * 150)]
 # The token is made up for the test.
 LEAK = f'{prose(300, 1000)} token = "0123456789abcdef0123"'
 DIRTY = [

@@ -15,7 +15,9 @@ from hireloom.llm.secret_scan import (
 )
 from tests.llm.corpora import by_id, corpus, prose
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def by_shape(text: str) -> list[tuple[str, int, int]]:
@@ -33,8 +35,10 @@ def random_key(seed: int, length: int) -> str:
 
 def test_shapes_equal_the_plain_patterns(spark):
     rng = random.Random(0)
-    parts = ["Token", "API_KEY'", "toKen", "ſecret", " = ", ":", '"', "AKIA", "ZZ12345", "abcdef01", "é🌿"]
-    texts = ["".join(rng.choices(parts, [2, 1, 1, 1, 2, 2, 1, 1, 3, 4, 1], k=60)) for _ in range(200)]
+    parts = ["Token", "API_KEY'", "toKen", "ſecret", " = ", ":", '"']
+    parts += ["AKIA", "ZZ12345", "abcdef01", "é🌿"]
+    weights = [2, 1, 1, 1, 2, 2, 1, 1, 3, 4, 1]
+    texts = ["".join(rng.choices(parts, weights, k=60)) for _ in range(200)]
     texts.append(f"{prose(300_000, 1, 'es')} passwd:{'x' * 1_000_000}")
     rows = by_id(scan_secrets(corpus(spark, texts)))
     for doc_id, text in enumerate(texts):
@@ -79,8 +83,9 @@ def test_overlapping_secrets_get_one_marker(spark):
 
 def test_the_corpus_teaches_its_identifiers_but_not_its_keys(spark):
     text = f"token(quokka_juxtapose_v2, {random_key(3, 30)}) quokka_juxtapose"
-    assert frequent_identifiers(corpus(spark, [text, text, "token other_name"])) == ["quokka_juxtapose"]
-    plain, taught = (primed_compressor(identifier_dictionary(n)) for n in ([], ["quokka_juxtapose"]))
+    learned = frequent_identifiers(corpus(spark, [text, text, "token other_name"]))
+    assert learned == ["quokka_juxtapose"]
+    plain, taught = (primed_compressor(identifier_dictionary(n)) for n in ([], learned))
     assert novelty(taught, text[:26], 6, 25) < 0.7 < novelty(plain, text[:26], 6, 25)
 
 

@@ -58,7 +58,7 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     docs = corpus(spark, [prose(10, n) for n in range(300)])
     write_shards(shard_by_bytes(docs, 2), str(tmp_path / "shards"))
     files = [sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet")) for shard in range(2)]
-    slots = [[n for file in some for n in pq.read_table(file)["slot"].to_pylist()] for some in files]
+    slots = [[n for f in some for n in pq.read_table(f)["slot"].to_pylist()] for some in files]
     assert sum(map(len, slots)) == 300
     assert all(some == list(range(len(some))) for some in slots)
 

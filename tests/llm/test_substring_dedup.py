@@ -48,7 +48,7 @@ def patchwork(window: int, seed: int) -> list[str]:
 @pytest.mark.parametrize("window", [2, 12, 200])
 def test_removal_equals_brute_force(spark, window):
     shared = prose(300, 9).replace(" ", "_")
-    edges = [f"{side}{shared[n * 250 :][: window + n - 1]}{side}" for n in range(3) for side in "<>"]
+    edges = [side + shared[n * 250 :][: window + n - 1] + side for n in range(3) for side in "<>"]
     texts = [*patchwork(window, 1), *patchwork(window, 2), *edges, "z" * window, "y" * (window + 1)]
     rows = by_id(remove_repeated_strings(corpus(spark, texts), window))
     for doc_id, (spans, kept) in enumerate(brute_force(texts, window)):
@@ -74,7 +74,8 @@ def test_a_long_run_makes_few_phrases():
 
 def test_suffixes_are_sorted_and_equal_ones_are_spread(spark):
     rng, depth, range_size = random.Random(0), 27, 160
-    blocks = [[rng.randint(1, 2) for _ in range(size)] for size in (1, 2, 3, 400, 601)] + [[1] * 900]
+    blocks = [[rng.randint(1, 2) for _ in range(size)] for size in (1, 2, 3, 400, 601)]
+    blocks.append([1] * 900)
     rows = [(block, np.array(text, SYMBOL).tobytes()) for block, text in enumerate(blocks)]
     text = Parcels(spark.createDataFrame(rows, "bucket int, records binary"), SYMBOL)
     size = sum(map(len, blocks))
