@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the ``COLUMNS`` of the documents; any others are dropped. Every row is a document
-of its own, even if its id is null or repeated, and no documents give no rows.
+but the last return the ``COLUMNS`` of the documents; any others are dropped. Every row is a
+document of its own, even if its id is null or repeated, and no documents give no rows.
 """
 
 from __future__ import annotations
