@@ -69,7 +69,8 @@ def outstanding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = incomplete.selectExpr(*SCAN, f"inline({gaps}) AS (page, last_page)")
     urls = pages.groupBy(*SCAN).agg(F.min("url").alias("url"))
 
-    links = links_of(data.landed("fact_pages")).withColumn("paged", F.col("entity") == ACTIVITY.name)
+    is_paged = F.col("entity") == ACTIVITY.name
+    links = links_of(data.landed("fact_pages")).withColumn("paged", is_paged)
     answered = usable_replies(data.landed("link_responses"), {}).selectExpr(*LINK, "false AS paged")
     reached = answered.union(data.pages(ACTIVITY).selectExpr(*LINK, "true")).distinct()
     unanswered = links.join(reached, [*LINK, "paged"], "left_anti")

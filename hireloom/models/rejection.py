@@ -6,6 +6,7 @@ The model knows nothing about the candidate. It is for judging sourcing channels
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -28,6 +29,8 @@ TRAINED_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 # Traits are hashed into so many times more buckets that few of them share one.
 _BUCKETS_PER_TRAIT = 16
 _LEAST_BUCKETS = 4096
+# Every iteration is a job, whose tasks should have enough to do.
+_CASES_PER_TASK = 200_000
 # The tolerance alone ends the fit.
 _UNLIMITED_ITERATIONS = 2**31 - 1
 # Each weight has a normal prior of this precision, so a value seen a few times moves little.
@@ -80,7 +83,7 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         regParam=_PRIOR_PRECISION / cases,
         standardization=False,
     )
-    return regression.fit(_hashed(labelled, buckets))
+    return regression.fit(_hashed(labelled.coalesce(ceil(cases / _CASES_PER_TASK)), buckets))
 
 
 def score(model: LogisticRegressionModel, applications: DataFrame) -> DataFrame:

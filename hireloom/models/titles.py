@@ -90,9 +90,10 @@ def _cores(parsed: DataFrame) -> DataFrame:
     Titles of a single part show which words name jobs. A part is a place if it has no such word,
     and somewhere stands beside a part with two or more, which names a job without it.
     """
-    job_words = parsed.where("size(parts) = 1").selectExpr("explode(parts[0]) AS word", "1 AS known")
+    plain = parsed.where("size(parts) = 1")
+    job_words = plain.selectExpr("explode(parts[0]) AS word", "1 AS known")
     parts = parsed.where("size(parts) > 1").selectExpr("title_key", "explode(parts) AS words")
-    words = parts.select("title_key", _digest("words").alias("part"), F.explode("words").alias("word"))
+    words = parts.withColumn("part", _digest("words")).withColumn("word", F.explode("words"))
     scored = (
         lookup(words, job_words.distinct(), ["word"])
         .groupBy("title_key", "part")

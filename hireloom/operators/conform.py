@@ -108,7 +108,8 @@ def listed_paths(records: DataFrame, entities: Iterable[Entity], *keys: str) ->
         "blanked",
         "coalesce(kind NOT LIKE 'OBJECT%', false) AS has_path",
         f"""CASE WHEN kind = 'STRING' THEN string(member)
-                 WHEN has_path AND kind <> 'VOID' THEN {member_text("holder", "route")} END AS value""",
+                 WHEN has_path AND kind <> 'VOID' THEN {member_text("holder", "route")}
+            END AS value""",
     )
 
 

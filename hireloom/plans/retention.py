@@ -52,7 +52,9 @@ def candidate_retention(
     rewrites = [partial(_without, erased, entity, table) for entity, table in targets.items()]
     for table, version in zip(targets.values(), run_together(spark, rewrites)):
         table.publish(version)
-    return erased.select(*KEY, "last_contact", "candidate_rows", "activity_rows", "application_rows")
+    return erased.select(
+        *KEY, "last_contact", "candidate_rows", "activity_rows", "application_rows"
+    )
 
 
 def _traces(entity: Entity, rows: DataFrame) -> DataFrame:

@@ -141,8 +141,8 @@ class _Load:
         warehouse, listed = sync.warehouse, _listed(entities)
         by_target = grouped([*entities, *listed], lambda entity: entity.target)
         run_together(warehouse.spark, [partial(warehouse.target_or_empty, g[0]) for g in by_target])
-        wanted = [ALL_FIELDS] if sync.all_fields else []
-        stored = [e.stored_as(warehouse.target(e).version().schema.names + wanted) for e in entities]
+        more = [ALL_FIELDS] if sync.all_fields else []
+        stored = [e.stored_as(warehouse.target(e).version().schema.names + more) for e in entities]
         self.groups = grouped(stored, lambda entity: (entity.parent or entity).landed_in)
 
         self.backlog = self.extraction = self.marks = None

@@ -13,6 +13,9 @@ SETTINGS = {
     # Adaptive execution sizes partitions and files, and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small change still spans many folders: all cores write them, and no job is run to list them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Lets a join skip its sort where each partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One sync compiles more code than the default cache holds.

@@ -25,10 +25,8 @@ STAGING_BY_SOURCE = "staging_by_source"
 
 # Ids rise over time and mostly recent records change, so a source is divided into ranges of ten
 # million ids. Beyond a billion the ranges widen, so that scattered ids make few partitions too.
-KEY_PARTITIONS = {
-    "source": "source",
-    "id_range": "if(length(id) > 7, rpad(left(id, least(length(id) - 7, 2)), length(id), 'x'), 'x')",
-}
+_ID_RANGE = "if(length(id) > 7, rpad(left(id, least(length(id) - 7, 2)), length(id), 'x'), 'x')"
+KEY_PARTITIONS = {"source": "source", "id_range": _ID_RANGE}
 
 _STAGING_COLUMNS = (
     "id",

@@ -33,7 +33,7 @@ def stream_version_log(
     """Log each version of each fact once, though overlapping polls bring it again and again.
 
     The log is its own record of what has been seen, so a repeated batch appends nothing. A batch
-    reads only the months of the log that its own versions fall in.
+    reads only the quarters of the log that its own versions fall in.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     versions = (
@@ -41,8 +41,9 @@ def stream_version_log(
         .select("source", "entity", "id", instant("updated_at").alias("updated_at"))
         .dropna()
     )
-    by_month = {"month": "trunc(date_from_unix_date(int(unix_seconds(updated_at) / 86400)), 'MM')"}
-    log = warehouse.table("version_log", by_month).or_empty(versions.schema)
+    # Versions reach back for years, so folders by day would hold a few rows each.
+    quarter = "trunc(date_from_unix_date(int(unix_seconds(updated_at) / 86400)), 'QUARTER')"
+    log = warehouse.table("version_log", {"quarter": quarter}).or_empty(versions.schema)
 
     def handle(batch: DataFrame, _: int) -> None:
         log.append(unseen(batch.distinct(), log.read_like(batch), batch.columns))
@@ -101,8 +102,8 @@ def _halves(pages: DataFrame, responses: DataFrame) -> DataFrame:
 def _pair(left: DataFrame, right: DataFrame) -> DataFrame:
     """The applications of ``left`` with the replies of ``right`` within :data:`REPLY_WITHIN`.
 
-    Time is cut into slots of that length and made part of the join key. A link that is fetched
-    all the time then meets only the replies of two slots, and not its whole history. Where very many
+    Time is cut into slots of that length and made part of the join key. A link that is fetched all
+    the time then meets only the replies of two slots, and not its whole history. Where very many
     applications share a link and a slot, they are salted, and the replies go to every salt.
     """
     slot = f"floor(micros / {_WITHIN_MICROS})"

@@ -74,6 +74,9 @@ def write_messy_tables(folder: Path, seed: int = 1) -> str:
         pages = [page for _ in range(scans) for page in world.scan(world.choice(entities))]
         tables.add(table, world.sample(pages, len(pages)))
     tables.add("link_responses", [world.reply() for _ in range(900)])
+    long_ago = {"id": "7001", "candidate_id": "7001", "created_at": "2021-03-01T00:00:00.000Z"}
+    for table in ("wh_candidates", "wh_candidates", "wh_applications"):
+        tables.add_stored(table, long_ago)
     return tables.path
 
 

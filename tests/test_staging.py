@@ -44,7 +44,8 @@ def test_staging_and_then_a_refresh_end_like_a_sync(spark, messy_dir, warehouse_
     warehouse = open_warehouse(spark, messy_dir, warehouse_dir)
     for _ in range(2):
         refresh_staging(warehouse, "FACT")
-    assert_same_rows(warehouse.target(APPLICATION).read(), loads.sync_applications(spark, messy_dir))
+    synced = loads.sync_applications(spark, messy_dir)
+    assert_same_rows(warehouse.target(APPLICATION).read(), synced)
 
 
 def test_a_later_load_replaces_staged_activities_and_adds_the_rest(spark, tables):
