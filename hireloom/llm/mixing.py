@@ -35,9 +35,9 @@ _WORD_WITH_SPACE = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 class Mixture:
     """A planned mix. It is made from sizes alone; texts move only when they are asked for.
 
-    ``pieces`` has a row for each part of a document in a slot: ``shard``, ``slot``, ``place`` in the
-    slot, the document's ``row``, the ``epoch`` (the pass over its source, from 0), and ``start`` and
-    ``length`` in words.
+    ``pieces`` has a row for each part of a document in a slot: ``shard``, ``slot``, ``place`` in
+    the slot, the document's ``row``, the ``epoch`` (the pass over its source, from 0), and
+    ``start`` and ``length`` in words.
     """
 
     rows: DataFrame
@@ -68,7 +68,8 @@ class Mixture:
     def blocks(self) -> DataFrame:
         """The mix itself: each ``shard`` and ``slot`` with its ``source`` and its ``pieces``.
 
-        A piece has ``doc_id``, ``start``, ``length`` and ``text``, after its ``place`` in the block.
+        A piece has ``doc_id``, ``start``, ``length`` and ``text``, after its ``place`` in the
+        block.
         """
         pieces = self._cut_texts().select("doc.doc_id", "doc.source", F.inline("pieces"))
         piece = F.struct("place", "doc_id", "start", "length", "text")
@@ -90,7 +91,8 @@ class Mixture:
 
             return F.transform("pieces", lambda piece: piece.withField("text", text_of(piece)))
 
-        words = F.when(~F.col("whole"), F.regexp_extract_all("doc.text", F.lit(_WORD_WITH_SPACE), 0))
+        split = F.regexp_extract_all("doc.text", F.lit(_WORD_WITH_SPACE), 0)
+        words = F.when(~F.col("whole"), split)
         return self.rows.join(listed, "row").select("doc", let(words, with_texts).alias("pieces"))
 
 
@@ -148,8 +150,9 @@ def mix_sources(
         plan.slots, "shard long, slot long, source_no long, epoch long, block long, words long"
     )
     blocks = _cut_blocks(sizes, sum(sources["rows"].to_pylist()), block_words, seed)
+    # Spark takes the slots to be as few as the shards that they are made from, and would broadcast.
     pieces = (
-        blocks.join(slots, ["source_no", "block"])
+        blocks.join(slots.hint("merge"), ["source_no", "block"])
         .where("place < words")
         .withColumn("length", F.expr("least(length, words - place)"))
     )
