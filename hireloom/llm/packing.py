@@ -20,7 +20,7 @@ from hireloom.storage.scratch import materialize
 
 _FEATURES = 2048
 _CURVE_BITS = 42
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
 _TOKENIZED = pa.schema(
     [("doc_id", pa.int64()), ("key", pa.int64()), ("weight", pa.int64()), ("ids", pa.binary())]
 )
