@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.llm.corpus import read_table
+from hireloom.llm.corpus import read_table, use_small_batches
 from hireloom.llm.language_id import learn_languages
 from hireloom.llm.mixing import mix_sources
 from hireloom.llm.packing import pack_along_curve
@@ -28,21 +28,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document with a null ``lang`` teaches nothing, but is judged like any other.
     """
-    docs = docs.select(*COLUMNS)
+    docs = _stage_input(spark, docs)
     identifier = learn_languages(docs.where(f"NOT {HELD_OUT}"))
     return identifier.identify(docs).where("NOT rejected").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of copies and near copies."""
-    found = find_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=2)
+    found = find_near_duplicates(_stage_input(spark, docs), shingle_words=3, max_distance=2)
     return found.where("is_first").select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a marker in place of every secret. Documents without one stay exactly as they are."""
     n_chars = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
-    scanned = scan_secrets(docs.select(*COLUMNS))
+    scanned = scan_secrets(_stage_input(spark, docs))
     return scanned.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).select(*COLUMNS)
 
 
@@ -52,13 +52,19 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document comes back up to three times under its id, or not at all, as one without words does.
     Where only some of its blocks are drawn, the row has just their words.
     """
-    mixed = mix_sources(docs.select(*COLUMNS), SOURCE_WEIGHTS).documents()
+    mixed = mix_sources(_stage_input(spark, docs), SOURCE_WEIGHTS).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces, with their token ``ids``, of all rows packed into sequences of 1024 tokens."""
-    return piece_checksums(pack_along_curve(docs, load_vocabulary()), "ids")
+    return piece_checksums(pack_along_curve(_stage_input(spark, docs), load_vocabulary()), "ids")
+
+
+def _stage_input(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The usual columns, in a session that suits them. Any stage may be the first that it runs."""
+    use_small_batches(spark)
+    return docs.select(*COLUMNS)
 
 
 STAGES = [
