@@ -70,6 +70,7 @@ def _load(arguments: argparse.Namespace) -> Sync:
         Warehouse(data.spark, arguments.warehouse, exported=data),
         look_back=arguments.look_back,
         hold_back_incomplete=arguments.hold_back_incomplete,
+        wait_for_stages=arguments.hold_back_incomplete,
         all_fields=arguments.all_fields,
     )
 
@@ -146,7 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     for each in (sync, stage):
         each.add_argument("--from-run", type=int, help="skip the deliveries before this one")
         each.add_argument("--all-fields", action="store_true", help="keep unknown fields too")
-        each.add_argument("--hold-back-incomplete", **on, help="skip listings that lack pages")
+        each.add_argument(
+            "--hold-back-incomplete", **on, help="skip listings that lack pages or stages"
+        )
     sync.add_argument("--skip-merged", **on, help="parse only deliveries that are not merged yet")
     run.add_argument("job", choices=list(JOBS), metavar="job")
     run.add_argument("--output", help="new folder to write the result to, as Parquet")

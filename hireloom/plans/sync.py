@@ -20,11 +20,14 @@ from hireloom.entities import (
     ALL_FIELDS_TYPE,
     CANDIDATE,
     IS_STAGE_CHANGE,
+    STAGE,
     Entity,
     entities_of,
     grouped,
+    related_links,
 )
 from hireloom.functions.times import utc_now
+from hireloom.operators.joins import lookup
 from hireloom.operators.marks import LISTING, listings, of_listings, read_marks
 from hireloom.operators.scans import summarize_scans
 from hireloom.operators.sizing import gathered
@@ -32,8 +35,9 @@ from hireloom.plans.changes import latest_stage_changes, linked_records, scan_ch
 from hireloom.plans.deliveries import DELIVERY, Backlog
 from hireloom.plans.refresh import Merges, counts_by_source, counts_message, refresh
 from hireloom.sources.folder import DataFolder
-from hireloom.sources.pages import open_replies
-from hireloom.storage.scratch import cached
+from hireloom.sources.links import LINK, lost_links
+from hireloom.sources.pages import open_replies, read_records
+from hireloom.storage.scratch import cached, materialize
 from hireloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -82,6 +86,7 @@ class Sync:
         look_back: How far before its mark a source is read, to catch changes that land late.
         hold_back_incomplete: Whether to leave out a source's entity, and so keep its mark, when
             pages of it or of its activities are missing.
+        wait_for_stages: Whether a lost stage link makes its source's applications incomplete too.
         skip_merged: Whether to parse only the deliveries that no sync like this one has merged.
         all_fields: Whether to keep every leaf of each record, in the column ``ALL_FIELDS``. A
             target that has the column always gets it filled.
@@ -94,6 +99,7 @@ class Sync:
     run_time: datetime = field(default_factory=utc_now)
     look_back: timedelta = timedelta()
     hold_back_incomplete: bool = False
+    wait_for_stages: bool = False
     skip_merged: bool = False
     all_fields: bool = False
     raise_failures: bool = True
@@ -152,7 +158,8 @@ class _Load:
             self.data = self.backlog.narrowed(self.data)
         if sync.hold_back_incomplete:
             judged = self.backlog and self.backlog.latest()
-            self.extraction = gathered(check_extraction(self.data, listed, judged))
+            needs_stages = sync.wait_for_stages and STAGE in entities
+            self.extraction = gathered(check_extraction(self.data, listed, judged, needs_stages))
 
     def stage_and_merge(self) -> SyncResult:
         spark = self.warehouse.spark
@@ -248,12 +255,16 @@ class _Load:
 
 
 def check_extraction(
-    data: DataFolder, listed: Sequence[Entity], deliveries: DataFrame | None = None
+    data: DataFolder,
+    listed: Sequence[Entity],
+    deliveries: DataFrame | None = None,
+    needs_stages: bool = False,
 ) -> DataFrame:
     """Whether all scans are ``complete``, for each active source and entity that has pages.
 
-    A gap in a source's activities counts against its candidates. If ``deliveries`` are given, by
-    source, entity and ``run_no``, only their scans are judged.
+    A gap in a source's activities counts against its candidates, and with ``needs_stages`` a lost
+    stage link against its applications. If ``deliveries`` are given, by source, entity and
+    ``run_no``, only their scans are judged.
     """
     checked = [*listed, ACTIVITY] if CANDIDATE in listed else listed
     sources = data.active_sources()
@@ -264,16 +275,30 @@ def check_extraction(
     if deliveries is not None:
         judged = deliveries.withColumnRenamed("entity", "charged")
         pages = pages.withColumn("charged", charged_to).join(judged, judged.columns, "left_semi")
+    findings = summarize_scans(open_replies(pages)).select(
+        "source", charged_to.alias("entity"), "complete", is_own.alias("own")
+    )
+    if needs_stages:
+        lacking = _lost_children(data, pages, STAGE)
+        findings = findings.union(lacking.selectExpr(*LISTING, "false AS complete", "true AS own"))
     return (
-        summarize_scans(open_replies(pages))
-        .select("source", charged_to.alias("entity"), "complete", is_own.alias("own"))
-        .groupBy(LISTING)
+        findings.groupBy(LISTING)
         .agg(F.bool_and("complete").alias("complete"), F.bool_or("own").alias("has_pages"))
         .where("has_pages")
         .drop("has_pages")
     )
 
 
+def _lost_children(data: DataFolder, pages: DataFrame, child: Entity) -> DataFrame:
+    """The lost links from ``pages`` to a child. Pages of sources that lost none are not parsed."""
+    lost = materialize(lost_links(data.landed(child.landed_in)))
+    parents = pages.where(F.col("entity") == child.parent.name)
+    suspects = parents.join(gathered(lost.select("source").distinct()), "source", "left_semi")
+    records = read_records(suspects, related_links(child.relationship))
+    links = records.selectExpr(*LISTING, f"{child.relationship}_link AS url")
+    return lookup(links, lost, LINK, "left_semi")
+
+
 def _listed(entities: Sequence[Entity]) -> list[Entity]:
     """The entities whose listings have to be read to load these."""
     own = [entity for entity in entities if not entity.parent]

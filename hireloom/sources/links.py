@@ -53,6 +53,20 @@ def link_answers(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return answers.where("id IS NOT NULL")
 
 
+def lost_links(responses: DataFrame) -> DataFrame:
+    """The links for which the last delivery to ask got neither a usable reply nor a refusal.
+
+    Asking again may still bring their record. It would not after a refusal, nor after a reply with
+    null ``data``, which says that there is no record.
+    """
+    status, data = F.col("status"), F.try_variant_get(F.try_parse_json("body"), "$.data", "variant")
+    usable = F.isnull("reason") | F.is_variant_null(data)
+    settled = F.when(status == OK, usable).otherwise(~is_transient(status))
+    latest = F.max(F.struct("run_no", settled.alias("settled"))).alias("latest")
+    outcomes = open_replies(responses, {}, expect_lists=False).groupBy(*LINK).agg(latest)
+    return outcomes.where("NOT latest.settled").select(*LINK)
+
+
 def follow_link(
     rows: DataFrame, link: str, responses: DataFrame, fields: Mapping[str, str]
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from hireloom import cli
-from hireloom.entities import JOB
+from hireloom.entities import APPLICATION, JOB, STAGE
 from hireloom.jobs import JOBS
 from hireloom.storage.warehouse import Warehouse
 from tests.builders import listing, record, relation, text_at
@@ -29,6 +29,26 @@ def test_a_sync_that_holds_something_back_says_so_and_exits_with_one(run, tables
     )
 
 
+def test_applications_wait_until_their_lost_stage_has_come(
+    spark, run, tables, warehouse_dir, capsys
+):
+    application = record(1, {"stage": relation("s"), "job": relation("j")}, updated_at=text_at())
+    for source, status in {"north": 503, "south": 404}.items():
+        tables.add_page("job_application", [application], source=source)
+        tables.add_reply("s", None, source=source, status=status)
+        tables.add_reply("j", None, source=source, status=503)
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    assert run("sync", "--mode", "FACT") == 1
+    assert capsys.readouterr().out.startswith("Incomplete and held back: north/job_application.")
+    assert tuples(warehouse.target(APPLICATION).read(), "source") == [("south",)]
+
+    tables.add_reply("s", record(7, name="Inbox"), run_no=2)
+    assert run("sync", "--mode", "FACT") == 0
+    assert tuples(warehouse.target(APPLICATION).read(), "source") == [("north",), ("south",)]
+    assert tuples(warehouse.target(STAGE).read(), "source", "name") == [("north", "Inbox")]
+
+
 def test_a_refresh_merges_the_staged_rows(spark, run, tables, warehouse_dir):
     tables.add_stored("staged_rows", {"id": "1", "entity": "job", "title": "Clerk"})
     assert run("refresh") == 0

@@ -16,6 +16,7 @@ from hireloom.plans.refresh import StoppedError
 from hireloom.plans.repairs import sync_run_by_run
 from hireloom.plans.sync import Sync
 from hireloom.sources.folder import DataFolder
+from hireloom.sources.links import lost_links
 from hireloom.storage.warehouse import Warehouse, open_folders
 from tests.builders import Tables, listing, record, relation, text_at
 from tests.compare import assert_same_rows, dicts, tuples
@@ -219,6 +220,26 @@ def test_a_gap_in_the_activities_holds_back_only_that_sources_candidates(
     assert "held back: o'west/candidate." in entry["log_message"]
 
 
+def test_a_link_is_lost_if_the_last_delivery_to_ask_did_not_settle_it(spark, tables):
+    replies = {
+        "answered on a retry": [{"status": 429}, {}],
+        "answered later": [{"status": 500}, {"run_no": 2}],
+        "refused": [{"status": 503}, {"status": 404}],
+        "without a record": [{"body": '{"data": null}'}],
+        "error": [{"body": '{"errors": []}'}],
+        "unreachable": [{"status": None, "body": None}],
+        # A body that is cut short on purpose.
+        "cut": [{"body": '{"data": {"id'}],
+        "stale": [{}, {"run_no": 2, "status": 429}],
+    }
+    for url, attempts in replies.items():
+        for columns in attempts:
+            tables.add_reply(url, record(1), **columns)
+    tables.add_reply("cut", record(1), source="south")
+    lost = lost_links(DataFolder(spark, tables.path).landed("link_responses"))
+    assert tuples(lost) == [("north", url) for url in ("cut", "error", "stale", "unreachable")]
+
+
 def test_facts_are_merged_even_if_the_dimensions_cannot_be_read(spark, tmp_path, warehouse_dir):
     tables = Tables(tmp_path / "data", without=["dim_pages"])
     tables.add_sources("north")
