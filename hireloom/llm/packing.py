@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -62,7 +63,8 @@ def pack_along_curve(
     if not 0 <= end_id < vocabulary.size:
         raise ValueError("end_id is not in the vocabulary")
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    tokenize = partial(_tokenize, vocabulary, end_id, dimensions, seed)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    tokenize = partial(_tokenize, shared, end_id, dimensions, seed)
     tie = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - KEY_BITS + _CURVE_BITS)
     key = F.shiftleft("key", KEY_BITS - _CURVE_BITS) + tie
     tokenized = texts.mapInArrow(tokenize, from_arrow_schema(_TOKENIZED)).withColumn("key", key)
@@ -105,14 +107,20 @@ def assemble_sequences(
     )
 
 
+@lru_cache(maxsize=1)
+def _encoder(shared: Broadcast[Vocabulary]) -> Callable[[str], np.ndarray]:
+    """One encoder for all tasks of a worker, as building it costs as much as megabytes of text."""
+    return shared.value.encoder()
+
+
 def _tokenize(
-    vocabulary: Vocabulary,
+    shared: Broadcast[Vocabulary],
     end_id: int,
     dimensions: int,
     seed: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encode, bits = vocabulary.encoder(), _CURVE_BITS // dimensions
+    vocabulary, encode, bits = shared.value, _encoder(shared), _CURVE_BITS // dimensions
     feature_of = (scramble(np.arange(vocabulary.size)) % _FEATURES).astype(np.intp)
     directions = np.random.default_rng(seed).standard_normal((dimensions, _FEATURES))
     ending = np.array(end_id, vocabulary.id_type).tobytes()
