@@ -133,23 +133,34 @@ def _peel(cells: Column, width: Column) -> Column:
         return F.when(F.size(pure) > 0, peeled)
 
     def step(state: Column, _: Column) -> Column:
-        single = F.filter(
-            state["cells"], lambda c: (F.abs(c["count"]) == 1) & (c["check"] == _check(c["sum"]))
-        )
-        pure = F.array_distinct(F.transform(single, lambda c: c.dropFields("index", "check")))
+        pure = F.concat(_alone(state["cells"], 1), _alone(state["cells"], -1))
         peeled = let(pure, lambda digests: take_out(state, digests))
         return F.when(F.array_size(state["cells"]) > 0, peeled).otherwise(state)
 
+    # Even an idle step copies the state, so steps come in doubling series that are skipped whole.
+    def series(state: Column, power: Column) -> Column:
+        stepped = F.aggregate(F.array_repeat(power, F.pow(2, power).cast("int")), state, step)
+        return F.when(F.array_size(state["cells"]) > 0, stepped).otherwise(state)
+
     # Every step empties a cell, so there are never more steps than cells.
     def run(table: Column) -> Column:
         start = F.struct(table.alias("cells"), F.array().cast(_SIGNED_DIGESTS).alias("found"))
+        powers = F.sequence(F.lit(0), F.log2(F.array_size(table) + 1).cast("int"))
         return F.aggregate(
-            table, start, step, lambda end: F.when(F.array_size(end["cells"]) == 0, end["found"])
+            powers, start, series, lambda end: F.when(F.array_size(end["cells"]) == 0, end["found"])
         )
 
     return let(cells, run)
 
 
+def _alone(cells: Column, count: int) -> Column:
+    """Each digest that has a cell to itself with this ``count``, once."""
+    single = F.filter(cells, lambda c: (c["count"] == count) & (c["check"] == _check(c["sum"])))
+    sign = F.lit(count).cast("long").alias("count")
+    # Spark finds repeated numbers by hashing, but would compare structs pair by pair.
+    return F.transform(F.array_distinct(single["sum"]), lambda d: F.struct(sign, d.alias("sum")))
+
+
 def _table(digests: Column, width: Column) -> Column:
     one = F.lit(1).cast("long")
     return _add_up(F.flatten(F.transform(digests, lambda digest: _entries(digest, one, width))))

@@ -39,6 +39,13 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     assert rows[3].attempts > 2 and rows[4].attempts == 1
 
 
+def test_long_versions_that_share_no_paragraph(spark):
+    old, new = lines(range(15_000)), lines(range(15_000, 30_000))
+    row = compare_versions(spark.createDataFrame([(old, new)], ["a", "b"]), "a", "b").first()
+    assert (row.removed, row.added) == (sorted(digests(old)), sorted(digests(new)))
+    assert row.likeness == 0
+
+
 def test_stored_fingerprints_can_be_compared_without_the_texts(spark):
     texts = [lines(range(5000)), lines(range(1, 5001)), lines(range(400)), None, "", "x", "x"]
     prints = dict(add_fingerprints(corpus(spark, texts)).select("doc_id", "fingerprint").collect())
