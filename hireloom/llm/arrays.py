@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,15 @@ def text_chunks(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     return (texts[part] for part in slices(pc.binary_length(texts).to_numpy(), limit))
 
 
+def stretches[T: (str, bytes)](text: T, border: re.Pattern[T], size: int) -> Iterator[T]:
+    """A text in one part or more, each cut before the first ``border`` beyond its ``size``."""
+    start = 0
+    while found := border.search(text, start + size):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """UTF-8 texts as strings, with U+FFFD for broken bytes."""
     return [text.decode(errors="replace") for text in texts.to_pylist()]

@@ -7,6 +7,7 @@ The block tables are from Manku, Jain and Das Sarma, "Detecting near-duplicates
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from hireloom.llm.arrays import stretches
 from hireloom.llm.corpus import map_texts, numbered, unpacked
 from hireloom.operators.components import connected_components
 from hireloom.operators.joins import lookup, union_by_name
@@ -23,6 +25,9 @@ from hireloom.storage.scratch import materialize
 
 SEED = 42
 
+_SPACE = re.compile(rb"\s")
+_STRETCH_BYTES = 1 << 18
+
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_limit: int = 128
@@ -65,22 +70,16 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """A text's 64-bit fingerprint: the bits that are set in over half of its shingles' XXH64.
 
     Words are separated by ASCII white space, and A-Z count as a-z. A shingle is ``shingle_words``
-    words joined by spaces, or all words if there are fewer. Repeated shingles count again.
+    words joined by spaces, or all words if there are fewer. Repeated shingles count again. A long
+    text is counted a stretch at a time, so its shingles are never all in memory.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
 
-    def fingerprint(text: bytes) -> int:
-        words = text.lower().split()
-        shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-        hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
-        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-        majority = bits.sum(axis=0, dtype=np.int32) > len(bits) // 2
-        return int.from_bytes(np.packbits(majority), signed=True)
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
 
-    return map_texts(
-        text, lambda texts: pa.array(map(fingerprint, texts.to_pylist()), pa.int64()), pa.int64()
-    )
+    return map_texts(text, fingerprints, pa.int64())
 
 
 def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
@@ -114,6 +113,22 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataF
     return union_by_name(pairs)
 
 
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    votes, shingles, words = np.zeros(64, np.int32), 0, []
+    for stretch in stretches(text, _SPACE, _STRETCH_BYTES):
+        words += stretch.lower().split()
+        windows = zip(*(words[skip:] for skip in range(shingle_words)))
+        hashes = b"".join(map(xxh64_digest, map(b" ".join, windows), repeat(SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.int32)
+        shingles += len(bits)
+        # The words that have not begun a shingle yet do so with those of the next stretch.
+        words = words[len(bits) :]
+    if words and not shingles:
+        return int.from_bytes(xxh64_digest(b" ".join(words), SEED), signed=True)
+    return int.from_bytes(np.packbits(votes > shingles // 2), signed=True)
+
+
 def _next_masks(masks: Iterable[int], max_distance: int) -> Column:
     """The masks that add two blocks to a row's ``fixed`` bits, which are one of ``masks``.
 

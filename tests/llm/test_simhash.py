@@ -5,8 +5,8 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from hireloom.llm.reports import near_duplicate_report
-from hireloom.llm.simhash import close_pairs, find_near_duplicates
-from tests.llm.corpora import ODD_ROWS, by_id, prose, table, words_of
+from hireloom.llm.simhash import close_pairs, find_near_duplicates, simhash
+from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, table, words_of
 
 
 def plain_simhash(text: str | None) -> int:
@@ -44,6 +44,13 @@ def test_groups_equal_brute_force(spark):
         assert [other.doc_id for other in members if other.is_first] == [least]
 
 
+def test_shingles_reach_across_the_stretches_of_a_long_text(spark):
+    gap, words = " " * 300_000, ["One", "two", "É" * 200_000, "four", "five", "six"]
+    texts = [gap + gap.join(words[:count]) for count in range(len(words) + 1)]
+    found = dict(corpus(spark, texts).select("doc_id", simhash("text")).collect())
+    assert [found[n] % 2**64 for n in range(len(texts))] == list(map(plain_simhash, texts))
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_crowded_buckets_lose_no_pair(spark, distance):
     rng = random.Random(distance)
