@@ -23,6 +23,11 @@ CHUNK_BYTES = 1 << 21
 # Below the single characters lies a uniform distribution over this many.
 _ALPHABET_SIZE = 1 << 16
 
+# However long a text is, no more of its grams than this are in memory.
+_GRAMS_AT_ONCE = CHUNK_BYTES * 3 // 2
+# Bits are added up as whole numbers of this unit, so that it does not matter where a text is cut.
+_BIT_UNIT = 2.0**-24
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -78,49 +83,69 @@ def cross_entropies(
     models: Sequence[CharacterModel], order: int, texts: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character, in a row per text and a column per model, and each text's characters."""
-    windows, lengths = _windows(texts, order)
+    line, lengths = _line_up(texts, order)
+    starts, done = np.cumsum(lengths) - lengths, 0
+    units = np.zeros((len(texts), len(models)), np.int64)
+    for windows in _windows(line, order):
+        first, end = np.searchsorted(starts, [done + 1, done + len(windows)])
+        present = slice(first - 1, end)
+        units[present] += _surprise(models, windows, np.maximum(starts[present] - done, 0))
+        done += len(windows)
+    return units * _BIT_UNIT / lengths[:, None], lengths
+
+
+def _surprise(
+    models: Sequence[CharacterModel], windows: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """Under each model, the ``_BIT_UNIT``s in the windows from each start to the next."""
     by_gram, heads = _group_equal(windows)
     grams, gram_of = windows[by_gram[heads]], np.empty(len(windows), np.int32)
     gram_of[by_gram] = np.cumsum(heads, dtype=np.int32) - 1
 
-    wanted = [[_hash(grams[:, -n:]), _hash(grams[:, -n:-1])] for n in range(1, order + 1)]
+    wanted = [[_hash(grams[:, -n:]), _hash(grams[:, -n:-1])] for n in range(1, grams.shape[1] + 1)]
     keys, key_of = np.unique(np.array(wanted), return_inverse=True)
-    bits = np.empty((len(texts), len(models)))
+    units = np.empty((len(starts), len(models)), np.int64)
     for column, model in enumerate(models):
         own, backoff = model.look_up(keys)
         probability = 1 / _ALPHABET_SIZE
         for gram, context in key_of:
             probability = own[gram] + backoff[context] * probability
-        surprise = -np.log2(probability)
-        bits[:, column] = np.add.reduceat(surprise.take(gram_of), np.cumsum(lengths) - lengths)
-    return bits / lengths[:, None], lengths
+        of_gram = np.rint(-np.log2(probability) / _BIT_UNIT).astype(np.int64)
+        units[:, column] = np.add.reduceat(of_gram.take(gram_of), starts)
+    return units
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(language: int, windows: np.ndarray) -> pa.RecordBatch:
+        by_gram, heads = _group_equal(windows)
+        grams = np.ascontiguousarray(windows[by_gram[heads]]).view(f"<U{order}").ravel()
+        n = np.diff(np.flatnonzero(heads), append=len(heads))
+        return pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "n": n})
+
     for batch in batches:
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):
             for chunk in text_chunks(batch["text"].filter(languages == language), CHUNK_BYTES):
-                windows, _ = _windows(decoded(chunk), order)
-                by_gram, heads = _group_equal(windows)
-                grams = np.ascontiguousarray(windows[by_gram[heads]]).view(f"<U{order}").ravel()
-                counts = np.diff(np.flatnonzero(heads), append=len(heads))
-                yield pa.record_batch(
-                    {"language": np.full(len(grams), language), "gram": grams, "n": counts}
-                )
+                line, _ = _line_up(decoded(chunk), order)
+                yield from (count(language, windows) for windows in _windows(line, order))
+
+
+def _line_up(texts: Sequence[str], order: int) -> tuple[str, np.ndarray]:
+    """The texts in one line, set in spaces and in lower case, and how many grams each has."""
+    margin, lowered = " " * (order - 1), [text.lower() for text in texts]
+    return margin.join(["", *lowered, ""]), np.array([len(text) + len(margin) for text in lowered])
 
 
-def _windows(texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every gram of the texts as a row of code points, and how many each text has.
+def _windows(line: str, order: int) -> Iterator[np.ndarray]:
+    """Every gram of a line as a row of code points, in arrays of ``_GRAMS_AT_ONCE`` rows at most.
 
-    Texts are set in spaces and in lower case. All digits are alike, as are all control characters.
+    All digits are alike, as are all control characters.
     """
-    margin, lowered = " " * (order - 1), [text.lower() for text in texts]
-    codes = np.frombuffer(margin.join(["", *lowered, ""]).encode("utf-32-le"), "<u4")
-    codes = np.maximum(codes, ord(" "))
-    codes[codes - ord("0") < 10] = ord("0")
-    lengths = np.array([len(text) + len(margin) for text in lowered])
-    return np.lib.stride_tricks.sliding_window_view(codes, order), lengths
+    for start in range(0, len(line) - order + 1, _GRAMS_AT_ONCE):
+        part = line[start : start + _GRAMS_AT_ONCE + order - 1]
+        codes = np.maximum(np.frombuffer(part.encode("utf-32-le"), "<u4"), ord(" "))
+        codes[codes - ord("0") < 10] = ord("0")
+        yield np.lib.stride_tricks.sliding_window_view(codes, order)
 
 
 def _hash(strings: np.ndarray) -> np.ndarray:

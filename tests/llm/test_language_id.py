@@ -4,6 +4,7 @@ from math import log2
 import pytest
 from pyspark.sql import functions as F
 
+from hireloom.llm import kneser_ney
 from hireloom.llm.kneser_ney import DISCOUNT, cross_entropies, fit_models
 from hireloom.llm.language_id import learn_languages
 from hireloom.llm.reports import language_report
@@ -50,6 +51,22 @@ def test_entropies_equal_the_textbook_formula(spark):
     assert sum((model.own > 0).sum() for model in fit_models(texts, [1, 1], 4, 100)) == 100
 
 
+@pytest.mark.parametrize("grams_at_once", [1, 3, 50])
+def test_entropies_do_not_depend_on_where_texts_are_cut(identifier, monkeypatch, grams_at_once):
+    texts = [prose(30, 1), "", "İ", prose(20, 2, "de"), ""]
+    whole, _ = cross_entropies(identifier.models, identifier.order, texts)
+    monkeypatch.setattr(kneser_ney, "_GRAMS_AT_ONCE", grams_at_once)
+    in_parts, _ = cross_entropies(identifier.models, identifier.order, texts)
+    assert in_parts.tolist() == whole.tolist()
+
+
+def test_every_gram_of_a_very_long_text_is_counted(spark):
+    size = 2 * kneser_ney.CHUNK_BYTES
+    texts = spark.range(1).selectExpr("0 AS language", f"binary(repeat('a', {size})) AS text")
+    (model,) = fit_models(texts, [size], 2, 100)
+    assert model.own.max() == (size - 1 - DISCOUNT) / size
+
+
 def test_unseen_texts_get_their_language_and_stay(spark, identifier):
     rows = [(n, prose(30, 1000 + n, lang), lang) for lang in SYLLABLES for n in range(50)]
     rows.append((0, prose(400_000, 1, "de"), "de"))
