@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
@@ -13,6 +14,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from hireloom.llm.arrays import stretches
+
 # How byte-level BPE splits a text before it merges. The group spares the regular expression engine
 # its backtracking, except for white space.
 _BYTE_LEVEL_SPLIT = (
@@ -20,6 +23,11 @@ _BYTE_LEVEL_SPLIT = (
 )
 _LONG_RUN = 2048
 
+# Places where byte-level BPE splits, whatever stands around them: between a letter or digit and
+# white space or a common sign, and between an ASCII letter and a digit.
+_WORD_END = re.compile(r"(?<=[^\W_])[ \t\r\n.,;:!?/+=，。、]|(?<=[A-Za-z])[0-9]")
+_STRETCH_CHARS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -39,17 +47,28 @@ class Vocabulary:
         """A function that gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
         Plain byte-level BPE is run by ``tiktoken``, which gives the same ids nine times as fast.
-        Texts with an added token or an enormous word or gap are left to ``tokenizers``.
+        It takes a long text a stretch of words at a time, and leaves only those stretches that have
+        an added token or an enormous word or gap to ``tokenizers``, which needs far more memory.
         """
         tokenizer = cache(lambda: Tokenizer.from_str(self.definition))
-        fast = self.byte_ranks and tiktoken.Encoding(
+
+        def encode_plainly(text: str) -> np.ndarray:
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+
+        if not self.byte_ranks:
+            return encode_plainly
+        fast = tiktoken.Encoding(
             "bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.byte_ranks, special_tokens={}
         )
 
+        def encode_stretch(text: str) -> np.ndarray:
+            if _has_long_run(text) or any(token in text for token in self.added_tokens):
+                return encode_plainly(text)
+            return fast.encode_to_numpy(text, disallowed_special=())
+
         def encode(text: str) -> np.ndarray:
-            if fast and not _has_long_run(text) and not any(t in text for t in self.added_tokens):
-                return fast.encode_to_numpy(text, disallowed_special=())
-            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+            parts = stretches(text, _WORD_END, _STRETCH_CHARS)
+            return np.concatenate([encode_stretch(part) for part in parts])
 
         return encode
 
@@ -77,6 +96,7 @@ def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
         or (splitter["add_prefix_space"], splitter.get("use_regex", True)) != (False, True)
         or spec["normalizer"]
         or any(map(model.get, variations))
+        or any(map(_reaches_across_words, spec["added_tokens"]))
     ):
         return None
     # Visible Latin-1 characters stand for themselves, and other bytes for U+0100 onwards.
@@ -92,6 +112,11 @@ def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
     return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
 
 
+def _reaches_across_words(token: dict) -> bool:
+    """Whether an added token could be read differently once a text is cut at a word's end."""
+    return token["rstrip"] or token["single_word"] or bool(_WORD_END.search(token["content"]))
+
+
 def _has_long_run(text: str) -> bool:
     """Whether some long stretch of a text lies within one word or one gap."""
     starts = range(0, len(text) - _LONG_RUN + 1, _LONG_RUN)

@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter
 from itertools import pairwise, product
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
@@ -54,6 +55,13 @@ def test_the_fast_encoder_gives_the_same_ids(encode, plain_ids, parts):
     assert encode("".join(parts)).tolist() == plain_ids("".join(parts))
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text() | st.sampled_from([*" \n\t.,/=。'_a1é語²", "'ll", "<|endoftext|>"])))
+def test_cutting_a_text_at_every_word_end_changes_no_id(encode, plain_ids, parts):
+    with patch("hireloom.llm.tokenizer._STRETCH_CHARS", 1):
+        assert encode("".join(parts)).tolist() == plain_ids("".join(parts))
+
+
 def test_other_tokenizers_are_not_taken_for_byte_level():
     words = load_vocabulary("word_bpe_49k.json")
     assert words.byte_ranks is None and len(words.encoder()("Two words")) == 2
