@@ -12,10 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import decoded, run_heads, text_chunks
+from hireloom.operators.ordering import number_rows
+from hireloom.storage.scratch import spooled
 
 DISCOUNT = 0.75
 CHUNK_BYTES = 1 << 21
@@ -73,8 +75,9 @@ def fit_models(
     same_context = Window.partitionBy("language", F.expr("left(gram, size - 1)"))
     shares = counts.withColumn("own", (F.col("n") - DISCOUNT) / F.sum("n").over(same_context))
     frequency = F.col("n") / F.lit(list(sizes))[F.col("language")]
-    kept = shares.orderBy(F.col("size") > 1, frequency.desc(), "language", "gram").limit(max_grams)
-    table = kept.select("language", "size", "gram", "own").toArrow()
+    with spooled(shares) as grams:
+        kept = _most_frequent(grams, frequency, max_grams)
+        table = kept.select("language", "size", "gram", "own").toArrow().sort_by("gram")
     language = table["language"].to_numpy()
     return [_as_arrays(table.filter(language == number), order) for number in range(len(sizes))]
 
@@ -94,6 +97,18 @@ def cross_entropies(
     return units * _BIT_UNIT / lengths[:, None], lengths
 
 
+def _most_frequent(grams: DataFrame, frequency: Column, most: int) -> DataFrame:
+    """The single characters and then the most frequent of the stored grams, ``most`` in all.
+
+    They are ranked by ranges, since a limit would send that many from each partition to one task.
+    """
+    if grams.count() <= most:
+        return grams
+    order = [F.col("size") > 1, frequency.desc(), "language", "gram"]
+    ranked = number_rows(grams.withColumn("corpus", F.lit(0)), ["corpus"], order)
+    return ranked.where(F.col("row_number") <= most)
+
+
 def _surprise(
     models: Sequence[CharacterModel], windows: np.ndarray, starts: np.ndarray
 ) -> np.ndarray:

@@ -51,6 +51,14 @@ def test_entropies_equal_the_textbook_formula(spark):
     assert sum((model.own > 0).sum() for model in fit_models(texts, [1, 1], 4, 100)) == 100
 
 
+def test_pruning_keeps_the_single_characters_and_the_commonest_grams(spark):
+    texts = spark.createDataFrame([(0, b"aaaaab")], "language int, text binary")
+    (model,) = fit_models(texts, [6], 2, 4)
+    # Of four different pairs, one ends in " ", one in "b" and two in "a". "aa" occurs four times.
+    shares = [(n - DISCOUNT) / total for n, total in [(1, 4), (1, 4), (2, 4), (4, 5)]]
+    assert sorted(model.own[model.own > 0]) == shares
+
+
 @pytest.mark.parametrize("grams_at_once", [1, 3, 50])
 def test_entropies_do_not_depend_on_where_texts_are_cut(identifier, monkeypatch, grams_at_once):
     texts = [prose(30, 1), "", "İ", prose(20, 2, "de"), ""]
