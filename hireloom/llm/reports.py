@@ -1,11 +1,17 @@
-"""Each operator applied to a data folder's ``documents``, reduced to figures for an audit."""
+"""Each operator applied to a data folder's ``documents`` or ``embeddings``, for an audit."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.llm.clustering import cluster_embeddings
 from hireloom.llm.corpus import read_table, utf8
+from hireloom.llm.hard_negatives import mine_hard_negatives
+from hireloom.llm.histogram_sort import long_array
+from hireloom.llm.jaccard_join import link_similar
 from hireloom.llm.language_id import learn_languages
 from hireloom.llm.mixing import mix_sources
 from hireloom.llm.packing import pack_along_curve
@@ -104,6 +110,36 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_checksums(pack_along_curve(read_table(spark, data_dir), load_vocabulary()))
 
 
+def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of 16 after three rounds, with inertias and a centroid digest."""
+    rows = read_table(spark, data_dir, "embeddings")
+    found = cluster_embeddings(rows, clusters=16, dimensions=64, rounds=3)
+    inertias = found.inertias()
+    digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    return found.members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        long_array(inertias)[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("long").alias("inertia"),
+        F.lit(digests).cast("array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def hard_negative_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hard negatives of every hundredth embedding, with every seventh in the next class."""
+    label = F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label)")
+    rows = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 3-word shingles, and the least id that links of 90% lead to."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    linked = link_similar(docs, shingle_words=3, min_percent=90)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
 def piece_checksums(pieces: DataFrame, *others: str) -> DataFrame:
     """Packed pieces with a CRC-32 in place of their ids, followed by the ``others`` columns."""
     checksum = F.crc32("ids").alias("ids_crc32")

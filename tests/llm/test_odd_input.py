@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hireloom.llm.jaccard_join import link_similar
 from hireloom.llm.language_id import learn_languages
 from hireloom.llm.mixing import mix_sources
 from hireloom.llm.paragraph_sketch import add_fingerprints
@@ -24,6 +25,7 @@ OPERATORS = {
     "redacted": scan_secrets,
     "taken": lambda docs: mix_sources(docs, [2, 1]).usage(),
     "fingerprint": add_fingerprints,
+    "n_shingles": link_similar,
 }
 INNER_NAMES = "doc row key weight range result fit spans bits first count language a.b`c".split()
 
