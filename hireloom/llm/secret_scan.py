@@ -7,7 +7,9 @@ those.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -32,7 +34,7 @@ SHAPES = {
 }
 MIN_LENGTHS = {"assign": 12, "access": 18, "hex": 16, "novel": 12}
 
-# What makes the rest of a line sensitive: a word for a credential, or the user in an address.
+# What makes its surroundings sensitive: a word for a credential, or the user in an address.
 SENSITIVE = (
     r"(?i:passw|passphrase|pwd|secret|token|credential|bearer|authoriz|signature|cookie|session"
     r"|key\b|key_|auth\b|auth_|salt\b)|://[A-Za-z0-9._-]{1,64}:"
@@ -49,15 +51,19 @@ service session settings signature signing staging storage string test token use
 variable your
 """.split()
 
-_REACH = 48
 _CONTEXT = 512
 _MAX_IDENTIFIER = 64
+_MIN_MATCH = 4
+_LETTER_SAMPLE = 4096
+_SIGNS, _SIGN_SAMPLE = b"0123456789..--//", 768
+# What rounding and chance may add to the compressed size of any string.
+_NOISE_BYTES = 3.5
 _SENSITIVE = re.compile(SENSITIVE, re.ASCII)
 _STRING = re.compile(r"(?<![\w+/-])[A-Za-z0-9+/_-]+(?:[.!#$%&*^~][A-Za-z0-9+/_-]+)*={0,2}")
 _IDENTIFIER = re.compile(
     r"\b(?:[a-z]{2,}(?:_[a-z]{2,})+|[A-Z]{2,}(?:_[A-Z]{2,})+|[a-z]{2,}(?:[A-Z][a-z]{2,})+)\b"
+    r"|(?<!\S)[A-Za-z][a-z]{3,10}(?!\S)"
 )
-_WORDY = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[^A-Za-z0-9])++")
 
 _SECRET = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _FINDINGS = pa.struct([("secrets", pa.list_(_SECRET)), ("redacted", pa.string())])
@@ -71,10 +77,11 @@ def scan_secrets(
 ) -> DataFrame:
     """Find and blank out the secrets in each ``text``. The texts are not shuffled.
 
-    Strings of the ``SHAPES`` are always secrets. Any other string of 12 characters or more that
-    shortly follows a ``SENSITIVE`` word on its line, and is not plain words, is a candidate. It is
-    of kind ``novel`` if its :func:`novelty` is at least ``min_novelty``. The compressor is primed
-    with ``identifiers``, by default the :func:`frequent_identifiers` of ``docs``.
+    Strings of the ``SHAPES`` are always secrets. Every other string of 12 characters or more is a
+    candidate if it stands on a line with a ``SENSITIVE`` word, in the block of lines that follows,
+    or in the armour that such a line begins. Compression alone then decides: it is of kind
+    ``novel`` if its :func:`novelty` is at least ``min_novelty``. The compressor is primed with
+    ``identifiers``, by default the :func:`frequent_identifiers` of ``docs``.
 
     The added columns, which replace namesakes, are:
 
@@ -91,9 +98,10 @@ def scan_secrets(
 
 
 def frequent_identifiers(docs: DataFrame, most: int = 2000) -> list[str]:
-    """The ``most`` compound names, such as ``api_client``, that most sensitive texts share.
+    """The ``most`` words and compound names, such as ``api_client``, that sensitive texts share.
 
-    A name consists of letters, so a leaked key does not become one by being copied.
+    A word is shorter than a secret, and a name consists of letters in parts, so a leaked key does
+    not become either by being copied.
     """
 
     def names_in(texts: pa.Array) -> pa.Array:
@@ -115,23 +123,34 @@ def identifier_dictionary(identifiers: Sequence[str]) -> bytes:
     return "_".join([*spellings, *reversed(identifiers)]).encode()
 
 
-def primed_compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """A compressor that has already seen an :func:`identifier_dictionary`."""
-    primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=15, dict_data=primer, write_content_size=False)
+class PrimedCompressor:
+    """A compressor that knows the strings of an :func:`identifier_dictionary` and their letters.
 
+    zstandard stores a short input as it is. Each one therefore follows a sample of the dictionary's
+    letters and of the signs in numbers, for which it builds a code in which those are short.
+    """
 
-def novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
-    """The compressed bytes that a part adds to the text around it, over those of a random string.
+    def __init__(self, dictionary: bytes):
+        primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+        # Shorter matches turn up by chance.
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            9, source_size=1 << 16, min_match=_MIN_MATCH
+        )
+        self._zstd = zstandard.ZstdCompressor(dict_data=primer, compression_params=settings)
+        draw = random.Random(0).choices
+        self._sample = bytes(draw(dictionary, k=_LETTER_SAMPLE) + draw(_SIGNS, k=_SIGN_SAMPLE))
 
-    The random string is as long as the part and draws on the same classes of characters.
-    """
-    candidate = text[start:end]
+    def size(self, text: str) -> int:
+        return len(self._zstd.compress(self._sample + text.encode()))
+
+
+def novelty(compressor: PrimedCompressor, text: str, start: int, end: int) -> float:
+    """The compressed bytes that a part adds to the text around it, over those of random letters."""
     around = f"{text[end : end + _CONTEXT]}\n{text[max(0, start - _CONTEXT) : start]}"
-    # Twice, since zstandard stores a very short input as it is, and so would hide any saving.
-    context = around.encode() * 2
-    without, together = (len(compressor.compress(context + t.encode())) for t in ("", candidate))
-    return (together - without) * 8 / (len(candidate) * _bits_per_character(candidate))
+    alphabets = string.ascii_lowercase * ((end - start) // len(string.ascii_lowercase) + 1)
+    letters = "".join(random.Random(0).sample(alphabets, len(alphabets)))
+    alone, added, by_chance = (compressor.size(around + t) for t in ("", text[start:end], letters))
+    return (added - alone - _NOISE_BYTES) / (end - start) * len(letters) / max(by_chance - alone, 1)
 
 
 def list_secrets(secrets: Column) -> Column:
@@ -141,7 +160,7 @@ def list_secrets(secrets: Column) -> Column:
 
 
 def _scan(dictionary: bytes, min_novelty: float, marker: str, texts: pa.Array) -> pa.Array:
-    compressor = primed_compressor(dictionary)
+    compressor = PrimedCompressor(dictionary)
     # Arrow's regular expressions tell twenty times as fast as Python's that a text has no match.
     patterns = [*SHAPES.values(), SENSITIVE]
     matches = np.column_stack([pc.match_substring_regex(texts, pattern) for pattern in patterns])
@@ -167,19 +186,26 @@ def _shaped(kind: str, text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The long strings that start within reach of a sensitive word before them on their line."""
-    cues = np.array([cue.end() for cue in _SENSITIVE.finditer(text)])
-    for match in _STRING.finditer(text):
-        start, end = match.span()
-        if end - start >= MIN_LENGTHS["novel"] and (passed := cues.searchsorted(start, "right")):
-            cue = cues[passed - 1]
-            if start - cue <= _REACH and "\n" not in text[cue:start]:
-                if not _WORDY.fullmatch(match[0]):
-                    yield start, end
-
-
-def _bits_per_character(candidate: str) -> int:
-    return 4 if re.fullmatch("[0-9a-fA-F-]+", candidate) else 6
+    """All long strings in the sensitive lines of a text."""
+    for line in _sensitive_lines(text):
+        for match in _STRING.finditer(text, *line):
+            if len(match[0]) >= MIN_LENGTHS["novel"]:
+                yield match.span()
+
+
+def _sensitive_lines(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each line that has a cue, or is in the block or armour after one."""
+    start, after_cue, in_block, in_armour = 0, False, False, False
+    for line in text.split("\n"):
+        if line.strip():
+            has_cue = bool(_SENSITIVE.search(line))
+            in_block, after_cue = in_block or after_cue or has_cue, has_cue
+            if in_block or in_armour:
+                yield start, start + len(line)
+            in_armour = (in_armour or has_cue and "-----BEGIN " in line) and "-----END " not in line
+        else:
+            in_block = False
+        start += len(line) + 1
 
 
 def _redacted(text: str, secrets: Sequence[tuple[str, int, int]], marker: str) -> str:

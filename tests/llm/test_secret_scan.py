@@ -7,10 +7,11 @@ from hashlib import sha256
 
 from hireloom.llm.reports import secret_report
 from hireloom.llm.secret_scan import (
+    SENSITIVE,
+    PrimedCompressor,
     frequent_identifiers,
     identifier_dictionary,
     novelty,
-    primed_compressor,
     scan_secrets,
 )
 from tests.llm.corpora import by_id, corpus, prose
@@ -59,12 +60,46 @@ def test_random_strings_in_sensitive_places_are_found(spark):
         assert rows[doc_id].redacted == place.format("[REDACTED]")
 
 
+def test_keys_of_any_alphabet_are_found_anywhere_near_their_cue(spark):
+    rng, mixed = random.Random(1), string.ascii_letters + string.digits
+    places = [
+        ("Bearer {}", string.ascii_lowercase),
+        ("Bearer {}", string.ascii_uppercase),
+        ("The password for the staging database in the Frankfurt region is now {}", mixed),
+        ("{} is my token", mixed),
+        ("api_key:\n\n  {}", mixed),
+        ("-----BEGIN PRIVATE KEY-----\nVersion: 1\n\n{}\n-----END PRIVATE KEY-----", mixed + "+/"),
+    ]
+    cases = [(p, "".join(rng.choices(alphabet, k=32))) for p, alphabet in places for _ in range(40)]
+    rows = by_id(scan_secrets(corpus(spark, [place.format(key) for place, key in cases])))
+    assert [rows[n].redacted for n in sorted(rows)] == [p.format("[REDACTED]") for p, _ in cases]
+
+
+def test_novel_spans_equal_those_of_measuring_every_string(spark):
+    rng, compressor = random.Random(2), PrimedCompressor(identifier_dictionary([]))
+    parts = ["token", "é🌿", "\n", "\n\n", "configuration_path", None]
+    texts = [
+        " ".join(part or random_key(rng.random(), 19) for part in rng.choices(parts, k=30))
+        for _ in range(60)
+    ]
+    rows, left_alone = by_id(scan_secrets(corpus(spark, texts), identifiers=[])), 0
+    for doc_id, text in enumerate(texts):
+        line_and_block = rf"(?m)^(?=(.*(?:{SENSITIVE}).*\s*(?:.*\S.*\n?)*))"
+        near = {at for cue in re.finditer(line_and_block, text) for at in range(*cue.span(1))}
+        spans = [found.span() for found in re.finditer(r"\S{12,}", text)]
+        novel = [span for span in spans if novelty(compressor, text, *span) >= 0.7]
+        reported = [(s.start, s.end) for s in rows[doc_id].secrets if s.kind == "novel"]
+        assert reported == [span for span in novel if span[0] in near]
+        left_alone += len(novel) - len(reported)
+    assert left_alone > 50
+
+
 def test_names_placeholders_and_prose_are_left_alone(spark):
     texts = [
         None,
         "",
         f"see {random_key(1, 30)} for more",
-        f"the signing key is below\n{random_key(2, 30)}",
+        f"the signing key is below\nREDACTED\n\nsee {random_key(2, 30)} for more",
         "Authorization: Bearer YOUR_ACCESS_TOKEN_HERE",
         "Authorization: Bearer 0000-0000-0000-0000-0000",
         "private_key = load(production_certificate_path_2)",
@@ -85,7 +120,7 @@ def test_the_corpus_teaches_its_identifiers_but_not_its_keys(spark):
     text = f"token(quokka_juxtapose_v2, {random_key(3, 30)}) quokka_juxtapose"
     learned = frequent_identifiers(corpus(spark, [text, text, "token other_name"]))
     assert learned == ["quokka_juxtapose"]
-    plain, taught = (primed_compressor(identifier_dictionary(n)) for n in ([], learned))
+    plain, taught = (PrimedCompressor(identifier_dictionary(n)) for n in ([], learned))
     assert novelty(taught, text[:26], 6, 25) < 0.7 < novelty(plain, text[:26], 6, 25)
 
 
