@@ -1,7 +1,7 @@
 """Character language models with interpolated Kneser-Ney smoothing.
 
 The estimate is that of Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling" (1998). Spark counts the grams of all texts; only the finished, pruned models leave it.
+modeling" (1998). Spark counts the grams of the texts; only the finished models leave it.
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import decoded, run_heads, text_chunks
-from hireloom.operators.ordering import number_rows
-from hireloom.storage.scratch import spooled
 
 DISCOUNT = 0.75
 CHUNK_BYTES = 1 << 21
@@ -50,13 +48,10 @@ class CharacterModel:
         return np.where(seen, self.own[slots], 0.0), np.where(seen, self.backoff[slots], 1.0)
 
 
-def fit_models(
-    texts: DataFrame, sizes: Sequence[int], order: int, max_grams: int
-) -> list[CharacterModel]:
+def fit_models(texts: DataFrame, languages: int, order: int) -> list[CharacterModel]:
     """A model for each ``language`` of ``texts``, which numbers them from 0 and has UTF-8 ``text``.
 
-    Over all languages the ``max_grams`` grams stay that are most frequent for their language's
-    size in ``sizes``. The probability of the others goes to shorter contexts.
+    The models have every gram of the texts, so the caller must bound how many texts there are.
     """
     counted = texts.select("language", "text").mapInArrow(
         partial(_count_grams, order), "language int, gram string, n long"
@@ -74,12 +69,9 @@ def fit_models(
     )
     same_context = Window.partitionBy("language", F.expr("left(gram, size - 1)"))
     shares = counts.withColumn("own", (F.col("n") - DISCOUNT) / F.sum("n").over(same_context))
-    frequency = F.col("n") / F.lit(list(sizes))[F.col("language")]
-    with spooled(shares) as grams:
-        kept = _most_frequent(grams, frequency, max_grams)
-        table = kept.select("language", "size", "gram", "own").toArrow().sort_by("gram")
+    table = shares.select("language", "size", "gram", "own").toArrow().sort_by("gram")
     language = table["language"].to_numpy()
-    return [_as_arrays(table.filter(language == number), order) for number in range(len(sizes))]
+    return [_as_arrays(table.filter(language == number), order) for number in range(languages)]
 
 
 def cross_entropies(
@@ -97,18 +89,6 @@ def cross_entropies(
     return units * _BIT_UNIT / lengths[:, None], lengths
 
 
-def _most_frequent(grams: DataFrame, frequency: Column, most: int) -> DataFrame:
-    """The single characters and then the most frequent of the stored grams, ``most`` in all.
-
-    They are ranked by ranges, since a limit would send that many from each partition to one task.
-    """
-    if grams.count() <= most:
-        return grams
-    order = [F.col("size") > 1, frequency.desc(), "language", "gram"]
-    ranked = number_rows(grams.withColumn("corpus", F.lit(0)), ["corpus"], order)
-    return ranked.where(F.col("row_number") <= most)
-
-
 def _surprise(
     models: Sequence[CharacterModel], windows: np.ndarray, starts: np.ndarray
 ) -> np.ndarray:

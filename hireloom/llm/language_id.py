@@ -8,19 +8,21 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import decoded
 from hireloom.llm.corpus import let, map_texts, unpacked, utf8
+from hireloom.llm.histogram_sort import long_array
 from hireloom.llm.kneser_ney import CHUNK_BYTES, CharacterModel, cross_entropies, fit_models
+from hireloom.operators.ordering import number_rows
 from hireloom.storage.scratch import spooled
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
-# One text in so many calibrates, in the languages that have enough texts for both purposes.
-_CALIBRATION_ONE_IN = 10
+# One text in ten calibrates, in the languages that have enough texts for both purposes.
+_IS_SPARE = "pmod(lot, 10) = 0"
 _MIN_TEXTS_PER_PURPOSE = 3
 _TEMPERATURES = [2.0**power for power in range(8)]
 
@@ -116,14 +118,15 @@ class LanguageIdentifier:
 def learn_languages(
     labelled: DataFrame,
     order: int = 4,
-    max_grams: int = 1_000_000,
+    max_texts: int = 100_000,
     reject_rate: float = 0.005,
     min_excess: float = 0.4,
 ) -> LanguageIdentifier:
-    """Learn the languages in column ``lang`` from all of the texts that have one.
+    """Learn the languages in column ``lang`` from the texts that have one.
 
-    The models predict a character from the ``order - 1`` before it. They keep ``max_grams`` grams
-    between them, which bounds what is sent to the executors at 48 bytes a gram.
+    The models predict a character from the ``order - 1`` before it. They are fitted on at most
+    ``max_texts`` different texts, an equal share for each language, and keep all their grams at 48
+    bytes each. Where a language has more texts, those with the least hashes are taken.
 
     A tenth of the texts, with all their copies, is set aside to calibrate. The limit on the excess
     rejects ``reject_rate`` of those, but is at least ``min_excess`` bits, so that a corpus without
@@ -133,27 +136,39 @@ def learn_languages(
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spare = F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0
     usable = labelled.where("lang IS NOT NULL AND text <> ''")
-    usable = usable.select("lang", "text", spare.alias("spare"))
-    can_spare = F.least(F.count_if("spare"), F.count_if(~F.col("spare"))) >= _MIN_TEXTS_PER_PURPOSE
-    census = usable.groupBy("lang").agg(F.sum(F.octet_length("text")), can_spare)
-    found = sorted(census.limit(MAX_LANGUAGES + 1).collect())
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"Column lang has over {MAX_LANGUAGES} values")
+    usable = usable.select("lang", "text", F.xxhash64("text").alias("lot"))
+    found = _census(usable)
     if not found:
         return LanguageIdentifier([], [], order, [])
+    share = max(max_texts // len(found), 1)
+    if max(row.texts for row in found) > share:
+        drawn = number_rows(usable.select("lang", "lot").distinct(), ["lang"], ["lot"])
+        found = _census(drawn.where(F.col("row_number") <= share))
 
-    languages, sizes, sparing = map(list, zip(*found))
+    languages, _, last_lots, sparing = map(list, zip(*found))
     language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     texts = usable.withColumn("language", language)
-    set_aside = F.col("spare") & F.get(F.lit(sparing), "language")
+    texts = texts.where(F.col("lot") <= F.get(long_array(last_lots), "language"))
+    set_aside = F.expr(_IS_SPARE) & F.get(F.lit(sparing), "language")
     training = texts.where(~set_aside).withColumn("text", utf8("text"))
-    models = fit_models(training, sizes, order, max_grams)
+    models = fit_models(training, len(languages), order)
     identifier = LanguageIdentifier(languages, models, order, [inf] * len(languages))
     return identifier.calibrated(texts.where(set_aside), reject_rate, min_excess)
 
 
+def _census(texts: DataFrame) -> list[Row]:
+    """Each ``lang`` in order, with its ``texts``, last ``lot`` and whether it can spare some."""
+    fewer = f"least(count_if({_IS_SPARE}), count_if(NOT {_IS_SPARE}))"
+    census = texts.groupBy("lang").agg(
+        F.count("*").alias("texts"), F.max("lot"), F.expr(f"{fewer} >= {_MIN_TEXTS_PER_PURPOSE}")
+    )
+    found = sorted(census.limit(MAX_LANGUAGES + 1).collect())
+    if len(found) > MAX_LANGUAGES:
+        raise ValueError(f"Column lang has over {MAX_LANGUAGES} values")
+    return found
+
+
 def _best(fit: Column) -> Column:
     """The number of the language with the least cross-entropy; null for a text without letters."""
     first_least = F.array_position(fit["entropies"], F.array_min(fit["entropies"]))

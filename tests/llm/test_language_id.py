@@ -45,18 +45,21 @@ def test_entropies_equal_the_textbook_formula(spark):
     texts = spark.createDataFrame(rows, "language int, text binary")
     unseen = [prose(9, 7), prose(9, 8, "de").upper(), "", "日本語"]
 
-    entropies, _ = cross_entropies(fit_models(texts, [1, 1], 4, 10_000), 4, unseen)
+    entropies, _ = cross_entropies(fit_models(texts, 2, 4), 4, unseen)
     for text, found in zip(unseen, entropies):
         assert list(found) == pytest.approx([textbook_entropy(some, text, 4) for some in training])
-    assert sum((model.own > 0).sum() for model in fit_models(texts, [1, 1], 4, 100)) == 100
 
 
-def test_pruning_keeps_the_single_characters_and_the_commonest_grams(spark):
-    texts = spark.createDataFrame([(0, b"aaaaab")], "language int, text binary")
-    (model,) = fit_models(texts, [6], 2, 4)
-    # Of four different pairs, one ends in " ", one in "b" and two in "a". "aa" occurs four times.
-    shares = [(n - DISCOUNT) / total for n, total in [(1, 4), (1, 4), (2, 4), (4, 5)]]
-    assert sorted(model.own[model.own > 0]) == shares
+def test_a_bounded_fit_keeps_every_gram_of_the_texts_that_it_draws(spark):
+    # Each text has a character of its own, which shows whether it was drawn.
+    rows = [(n, f"{prose(9, n)} {chr(0x4E00 + n)}", "en") for n in range(60)]
+    rows += [(60, prose(9, 1, "de"), "de")]
+    lots = table(spark, rows[:60]).orderBy(F.xxhash64("text")).take(5)
+    drawn = learn_languages(table(spark, [*(row[:3] for row in lots), rows[60]]))
+    bounded = learn_languages(table(spark, rows), max_texts=10)
+    for model, expected in zip(bounded.models, drawn.models, strict=True):
+        assert model.keys.tolist() == expected.keys.tolist()
+        assert model.own.tolist() == expected.own.tolist()
 
 
 @pytest.mark.parametrize("grams_at_once", [1, 3, 50])
@@ -71,7 +74,7 @@ def test_entropies_do_not_depend_on_where_texts_are_cut(identifier, monkeypatch,
 def test_every_gram_of_a_very_long_text_is_counted(spark):
     size = 2 * kneser_ney.CHUNK_BYTES
     texts = spark.range(1).selectExpr("0 AS language", f"binary(repeat('a', {size})) AS text")
-    (model,) = fit_models(texts, [size], 2, 100)
+    (model,) = fit_models(texts, 1, 2)
     assert model.own.max() == (size - 1 - DISCOUNT) / size
 
 
