@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the ``COLUMNS`` of the documents; any others are dropped. Every row is a
-document of its own, even if its id is null or repeated, and no documents give no rows.
+document of its own, even if its id is null or repeated, and no documents give no rows. A text of
+any length is processed whole, and none is dropped for being long.
 """
 
 from __future__ import annotations
@@ -34,13 +35,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies and near copies."""
+    """Keep one row, with the least id, of each group of copies and near copies.
+
+    Null, empty and blank texts are one such group.
+    """
     found = find_near_duplicates(_stage_input(spark, docs), shingle_words=3, max_distance=2)
     return found.where("is_first").select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every secret. Documents without one stay exactly as they are."""
+    """Put a marker in place of every secret. Other texts, null ones too, stay as they are."""
     n_chars = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
     scanned = scan_secrets(_stage_input(spark, docs))
     return scanned.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).select(*COLUMNS)
@@ -57,7 +61,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ``ids``, of all rows packed into sequences of 1024 tokens."""
+    """The pieces, with their token ``ids``, of all rows packed into sequences of 1024 tokens.
+
+    The copies that mixing has made of a document lie far apart. A null text is one end token.
+    """
     return piece_checksums(pack_along_curve(_stage_input(spark, docs), load_vocabulary()), "ids")
 
 

@@ -17,6 +17,7 @@ from hireloom.llm.corpus import task_count, utf8
 from hireloom.llm.hilbert import hilbert_keys
 from hireloom.llm.histogram_sort import KEY_BITS, exchange, find_splitters, long_array
 from hireloom.llm.tokenizer import Vocabulary
+from hireloom.operators.ordering import number_rows
 from hireloom.storage.scratch import materialize
 
 _FEATURES = 2048
@@ -54,9 +55,10 @@ def pack_along_curve(
     document, ``length``, ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` in the sequence, and
     ``ids`` as little-endian unsigned 32-bit integers. Other columns of ``docs`` are dropped.
 
-    Every document ends with ``end_id``, which is all that a null or empty one has. Each of repeated
-    rows is packed, next to the others. Documents at one point are ordered by a hash of their id,
-    which may be null.
+    Every document ends with ``end_id``, which is all that a null or empty one has. Rows with the
+    same id are copies of a document. Each is packed, but in another lap of the curve, so that a
+    sequence does not repeat itself. Documents at one point are ordered by a hash of their id, which
+    may be null.
     """
     if sequence_tokens < 1 or not 1 <= dimensions <= _CURVE_BITS:
         raise ValueError(f"sequence_tokens must be positive, and dimensions 1 to {_CURVE_BITS}")
@@ -68,7 +70,7 @@ def pack_along_curve(
     tie = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - KEY_BITS + _CURVE_BITS)
     key = F.shiftleft("key", KEY_BITS - _CURVE_BITS) + tie
     tokenized = texts.mapInArrow(tokenize, from_arrow_schema(_TOKENIZED)).withColumn("key", key)
-    tokenized = materialize(tokenized)
+    tokenized = _in_laps(materialize(tokenized.withColumn("row", F.monotonically_increasing_id())))
 
     total = tokenized.agg(F.sum("weight")).first()[0] or 0
     tasks = task_count(docs.sparkSession, total, task_tokens)
@@ -107,6 +109,19 @@ def assemble_sequences(
     )
 
 
+def _in_laps(tokenized: DataFrame) -> DataFrame:
+    """Put the number of each row among those of its id, from 0, in front of its ``key``."""
+    named = tokenized.where("doc_id IS NOT NULL")
+    copies = named.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    if not (bits := (copies - 1).bit_length()):
+        return tokenized
+    order = ["key", "content", "row"]
+    named = named.select("doc_id", "key", F.xxhash64("ids").alias("content"), "row")
+    laps = number_rows(named, ["doc_id"], order).selectExpr("row", "row_number - 1 AS lap")
+    key = F.shiftleft(F.zeroifnull("lap"), KEY_BITS - bits) + F.shiftright("key", bits)
+    return materialize(tokenized.join(laps.where("lap > 0"), "row", "left").withColumn("key", key))
+
+
 @lru_cache(maxsize=1)
 def _encoder(shared: Broadcast[Vocabulary]) -> Callable[[str], np.ndarray]:
     """One encoder for all tasks of a worker, as building it costs as much as megabytes of text."""

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hireloom.llm.arrays import scramble
 from hireloom.llm.hilbert import hilbert_keys
 from hireloom.llm.packing import assemble_sequences, pack_along_curve
 from hireloom.llm.reports import packing_report
@@ -98,6 +99,21 @@ def test_similar_documents_become_neighbours_however_partitioned(spark, vocabula
     assert in_stream_order(again, 1024) == pieces
 
 
+def test_the_order_is_a_plain_sort_by_lap_and_hilbert_key(spark, vocabulary, plain_ids):
+    texts = [prose(40, n, lang) for n, lang in enumerate([*SYLLABLES] * 40)]
+    features = [(scramble(np.array(plain_ids(text))) % 2048).astype(int) for text in texts]
+    counts = np.array([np.bincount(some, minlength=2048) for some in features])
+    directions = np.random.default_rng(0).standard_normal((6, 2048))
+    points = np.sqrt(counts / counts.sum(axis=1, keepdims=True)) @ directions.T
+    keys = hilbert_keys(128 / (1 + np.exp(-1.7 * points)), 7)
+    copies = sorted((lap, keys[n], n) for n in range(len(texts)) for lap in range(1 + n % 3))
+
+    docs = table(spark, sorted((n, texts[n]) for *_, n in copies)).repartition(3)
+    pieces = in_stream_order(pack_along_curve(docs, vocabulary, task_tokens=999).collect(), 1024)
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == [n for *_, n in copies]
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+
+
 def test_copies_are_spread_over_tasks(spark, vocabulary):
     packed = pack_along_curve(corpus(spark, ["the same text"] * 2000), vocabulary, task_tokens=800)
     loads = packed.groupBy(F.spark_partition_id()).sum("length").collect()

@@ -41,11 +41,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(run(spark, str(tmp_path)).collect()) == sorted(pieces)
 
 
+def test_no_sequence_holds_two_copies_of_a_document(spark, sample_dir):
+    pieces = run(spark, sample_dir).select("sequence_id", "doc_id", "start").collect()
+    assert max(Counter(piece.doc_id for piece in pieces if piece.start == 0).values()) > 1
+    assert len({piece[:2] for piece in pieces}) == len(pieces)
+
+
+# How often each stage returns the null, the empty and the blank text of the odd rows.
+BLANKS_KEPT = {
+    "language_id": [0, 0, 0],
+    "simhash_near_dedup": [1, 0, 0],
+    "secret_scan": [1, 1, 1],
+    "source_mixing": [0, 0, 0],
+    "packing": [1, 1, 1],
+}
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, name, stage):
     extra = [F.lit("extra").alias(n) for n in ("rejected", "is_first", "secrets", "epoch", "row")]
     docs = table(spark, [*ODD_ROWS, (9, prose(100_000, 1))]).select("*", *extra)
     result = stage(spark, docs, "")
-    assert 9 in {row.doc_id for row in result.collect()}
+    rows = Counter(row.doc_id for row in result.collect())
+    assert rows[9] and [rows[doc_id] for doc_id in (1, 2, 3)] == BLANKS_KEPT[name]
     assert name == "packing" or tuple(result.columns) == COLUMNS
     assert stage(spark, docs.limit(0), "").collect() == []
