@@ -83,7 +83,7 @@ def difference(old: Column, new: Column) -> Column:
     - ``attempts``: how many sizes of table were tried.
 
     If peeling gets stuck, both tables are rebuilt larger until it succeeds. That needs the digests;
-    without them the first three fields are null, and wider fingerprints have to be made.
+    without them the two lists are null, and the likeness of equally wide tables is an estimate.
     """
     return let(F.struct(old.alias("old"), new.alias("new")), lambda p: _compare(p["old"], p["new"]))
 
@@ -95,9 +95,12 @@ def _compare(old: Column, new: Column) -> Column:
         rebuilt = _table(sketched["digests"], width)
         return F.when(sketched["width"] == width, sketched["cells"]).otherwise(rebuilt)
 
-    def decode(width: Column) -> Column:
+    def subtracted(width: Column) -> Column:
         negated = F.transform(table_at(new, width), lambda c: c.withField("count", -c["count"]))
-        return _peel(_add_up(F.concat(table_at(old, width), negated)), width)
+        return _add_up(F.concat(table_at(old, width), negated))
+
+    def decode(width: Column) -> Column:
+        return _peel(subtracted(width), width)
 
     def attempt(state: Column, number: Column) -> Column:
         width = old["width"] * F.pow(1 << _GROWTH_BITS, number - 1).cast("long")
@@ -110,8 +113,11 @@ def _compare(old: Column, new: Column) -> Column:
             return F.sort_array(F.filter(state["found"], lambda d: d["count"] == count)["sum"])
 
         removed, added = with_count(1), with_count(-1)
-        had = F.aggregate(old["cells"]["count"], F.lit(0.0), lambda total, n: total + n) / ROWS
-        common, either = had - F.array_size(removed), had + F.array_size(added)
+        had, has = (_sum_per_row(sketched["cells"]["count"]) for sketched in (old, new))
+        estimate = _estimated_size(subtracted(old["width"]), old["width"], had - has)
+        differing = F.coalesce(F.array_size(state["found"]), F.least(estimate, had + has))
+        differing = F.when(state["found"].isNotNull() | (old["width"] == new["width"]), differing)
+        common, either = (had + has - differing) / 2, (had + has + differing) / 2
         return F.struct(
             removed.alias("removed"),
             added.alias("added"),
@@ -123,6 +129,17 @@ def _compare(old: Column, new: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_ATTEMPTS)), untried, attempt, report)
 
 
+def _estimated_size(cells: Column, width: Column, surplus: Column) -> Column:
+    """About how many digests a table has whose signs add up to ``surplus``, by their spread."""
+    squares = _sum_per_row(F.transform(cells["count"], lambda count: count * count))
+    estimate = F.try_divide(squares * width - surplus * surplus, width - 1)
+    return F.greatest(estimate, F.abs(surplus), F.lit(1))
+
+
+def _sum_per_row(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number) / ROWS
+
+
 def _peel(cells: Column, width: Column) -> Column:
     """The digests in a table, as ``sum`` with a ``count`` of 1 or -1; null if it gets stuck."""
 

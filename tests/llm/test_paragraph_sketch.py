@@ -9,6 +9,8 @@ from hireloom.llm.paragraph_sketch import (
     compare_versions,
     difference,
     from_fingerprint,
+    sketch,
+    to_fingerprint,
 )
 from tests.llm.corpora import by_id, corpus
 
@@ -57,10 +59,27 @@ def test_stored_fingerprints_can_be_compared_without_the_texts(spark):
     pairs = spark.createDataFrame(stored, "doc_id long, a string, b string")
     rows = by_id(pairs.select("doc_id", found))
     assert rows[0].found == ([*digests(lines([0]))], [*digests(lines([5000]))], 4999 / 5001, 1)
-    assert rows[1].found == (None, None, None, 1)
+    assert rows[1].found == (None, None, pytest.approx(400 / 5000, abs=0.08), 1)
     assert rows[2].found == ([], [*digests("x")], 0.0, 1)
 
 
+def test_stored_fingerprints_that_cannot_be_peeled_still_give_a_likeness(spark):
+    texts = [(n, lines(range(400)), lines(range(n, 400 + n))) for n in (40, 100, 400)]
+    pairs = spark.createDataFrame(texts, "doc_id long, a string, b string")
+    stored = pairs.select("doc_id", *(to_fingerprint(sketch(name)).alias(name) for name in "ab"))
+    found = difference(from_fingerprint("a"), from_fingerprint("b"))
+    for n, (removed, _, likeness, _) in stored.select("doc_id", found).collect():
+        assert removed is None and likeness == pytest.approx((400 - n) / (400 + n), abs=0.2)
+
+
+def test_comparing_takes_clashing_columns_and_no_rows(spark):
+    columns = "added string, doc string, result string, LIKENESS string"
+    versions = spark.createDataFrame([("a", None, "x", "y")], columns)
+    row = compare_versions(versions, "added", "doc").first()
+    assert tuple(row) == (None, "x", [*digests("a")], [], 0.0, 1)
+    assert compare_versions(versions.limit(0), "added", "doc").collect() == []
+
+
 def test_the_plan_has_neither_python_nor_a_shuffle(spark, capsys):
     versions = spark.range(3).selectExpr("string(id) AS a", "string(-id) AS b")
     compare_versions(versions, "a", "b").explain()
