@@ -79,8 +79,8 @@ def anchor_windows(index: BlockIndex, positives: int, batch_anchors: int) -> Dat
     The window starts at the score that so many rows of the anchor's own block reach. A batch is a
     stretch of the curve, so its anchors need much the same blocks.
     """
-    homes = index.blocks.where("size(anchors) > 0")
-    anchors = homes.mapInArrow(partial(_anchors, index.space, positives), from_arrow_schema(_ANCHOR))
+    pick = partial(_anchors, index.space, positives)
+    anchors = index.blocks.where("size(anchors) > 0").mapInArrow(pick, from_arrow_schema(_ANCHOR))
     numbered = number_rows(anchors.withColumn("curve", F.lit(0)), ["curve"], ["anchor"])
     return materialize(
         numbered.selectExpr(

@@ -96,7 +96,7 @@ def link_similar(
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``key``, ``band`` and most typical node, the ``pivot``, of its buckets.
+    """Each ``node`` with the ``key``, ``band`` and most typical node (``pivot``) of its buckets.
 
     A node passes over its spare segments, the commonest first. All nodes rank the segments alike,
     so linked ones still meet, in the rarest segment that they share. Empty segments and those that
@@ -134,7 +134,7 @@ def _components(
     close = _with_both(spokes, sketches, "band").where(slack >= 0).select("a", "b").distinct()
     roots = connected_components(_verified(sketcher, close, sets).where("linked").select("a", "b"))
 
-    crowds = materialize(_crowds(_with_roots(buckets, roots), roots).join(sketches, ["node", "band"]))
+    crowds = materialize(_crowds(buckets, roots).join(sketches, ["node", "band"]))
     proposals = _close_pairs(sketcher, _with_roots(crowds, roots), tile_rows, spanning=True)
     checked = materialize(_verified(sketcher, proposals, sets))
     if checked.isEmpty():
@@ -153,6 +153,7 @@ def _crowds(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     The buckets of a band that have the same largest component, their ``leader``, are one *crowd*.
     Nodes that share many buckets are so compared once, and not once for each.
     """
+    buckets = _with_roots(buckets, roots)
     weighed = lookup(buckets, roots.groupBy("root").count(), ["root"])
     leaders = weighed.groupBy("key").agg(
         F.expr("max(struct(count, root)).root AS leader"), F.expr("min(root) < max(root) AS open")
@@ -220,7 +221,7 @@ def _verified(sketcher: Sketcher, pairs: DataFrame, sets: DataFrame) -> DataFram
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """Add the rows of a table that have ``a`` and ``b`` as their ``node``, as ``of_a``, ``of_b``."""
+    """Add the rows of a table whose ``node`` is ``a`` and ``b``, as ``of_a`` and ``of_b``."""
     for end in ("a", "b"):
         rows = table.selectExpr(f"node AS {end}", *keys, f"struct(*) AS of_{end}")
         pairs = lookup(pairs, rows, [end, *keys], "inner")

@@ -111,7 +111,7 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's cluster out of 16 after three rounds, with inertias and a centroid digest."""
+    """Each embedding's cluster out of 16 after three rounds, with inertias and its digest."""
     rows = read_table(spark, data_dir, "embeddings")
     found = cluster_embeddings(rows, clusters=16, dimensions=64, rounds=3)
     inertias = found.inertias()

@@ -89,7 +89,9 @@ class BlockIndex:
         choose = partial(_choose_blocks, self.space, same_label)
         return materialize(together.applyInArrow(choose, "batch long, block long"))
 
-    def search(self, windows: DataFrame, most: int, same_label: bool, task_blocks: int) -> DataFrame:
+    def search(
+        self, windows: DataFrame, most: int, same_label: bool, task_blocks: int
+    ) -> DataFrame:
         """The ``most`` best rows of each ``window``: their ``rank``, ``vec_id`` and ``score``.
 
         Higher scores come first, then smaller ids.

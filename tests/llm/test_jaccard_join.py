@@ -88,8 +88,8 @@ def test_shingles_do_not_depend_on_where_a_text_is_cut(monkeypatch):
 
 @pytest.mark.parametrize("width, percent, tile_rows", [(3, 90, 7), (5, 80, 2048), (1, 95, 3)])
 def test_chains_of_edits_equal_brute_force(spark, width, percent, tile_rows):
-    groups = assert_like_brute_force(spark, drifting_texts(300), width, percent, tile_rows=tile_rows)
-    assert 8 < groups < 200
+    texts = drifting_texts(300)
+    assert 8 < assert_like_brute_force(spark, texts, width, percent, tile_rows=tile_rows) < 200
 
 
 def test_the_threshold_case_short_blank_and_long_texts(spark):

@@ -4,10 +4,15 @@ from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from hireloom.llm.chat import chatml, format_conversations
+from hireloom.llm.clustering import cluster_embeddings
+from hireloom.llm.hard_negatives import mine_hard_negatives
 from hireloom.llm.packing import pack_along_curve
 from hireloom.llm.tokenizer import load_vocabulary
 from tests.llm.corpora import ODD_ROWS, table
+from tests.llm.embeddings import ODD_VECTORS, embeddings
 from tests.llm.test_odd_input import OPERATORS
 
 WITH_PACKING = OPERATORS | {"sequence_id": lambda docs: pack_along_curve(docs, load_vocabulary())}
@@ -22,6 +27,12 @@ def lose_executor_data(spark) -> None:
         environment.blockManager().master().removeRdd(rdd, True)
 
 
+def assert_same_after_a_loss(result) -> None:
+    before = Counter(map(repr, result.collect()))
+    lose_executor_data(result.sparkSession)
+    assert before and Counter(map(repr, result.collect())) == before
+
+
 def test_the_loss_makes_spark_go_back_to_the_input(spark, tmp_path):
     spark.range(10).coalesce(1).write.parquet(str(tmp_path / "numbers"))
     shuffled = spark.read.parquet(str(tmp_path / "numbers")).repartition(2, "id")
@@ -36,7 +47,15 @@ def test_the_loss_makes_spark_go_back_to_the_input(spark, tmp_path):
 
 @pytest.mark.parametrize("added", WITH_PACKING)
 def test_a_result_is_the_same_after_a_loss(spark, added):
-    result = WITH_PACKING[added](table(spark, ODD_ROWS).repartition(3))
-    before = Counter(map(repr, result.collect()))
-    lose_executor_data(spark)
-    assert before and Counter(map(repr, result.collect())) == before
+    assert_same_after_a_loss(WITH_PACKING[added](table(spark, ODD_ROWS).repartition(3)))
+
+
+def test_conversations_are_the_same_after_a_loss(spark):
+    turns = table(spark, ODD_ROWS).toDF("conv_id", "text", "role", "source", "turn")
+    assert_same_after_a_loss(format_conversations(turns.repartition(3), chatml()))
+
+
+def test_clusters_and_negatives_are_the_same_after_a_loss(spark):
+    rows = embeddings(spark, ODD_VECTORS).repartition(3)
+    assert_same_after_a_loss(cluster_embeddings(rows, 3, 2, 1).members)
+    assert_same_after_a_loss(mine_hard_negatives(rows, F.lit(True)))

@@ -33,6 +33,15 @@ def test_splitters_are_refined_into_clustered_keys(spark):
         assert abs(splitter.weight - weight) <= tolerance
 
 
+def test_shards_and_slots_follow_a_plain_sort_by_the_texts_hashes(spark):
+    docs = corpus(spark, [prose(5 + n % 40, n) for n in range(800)])
+    lot = F.xxhash64(F.lit(0), F.col("text").cast("binary"))
+    rows = shard_by_bytes(docs.withColumn("lot", lot), 5, task_bytes=9000).collect()
+    places = [(row.shard, row.slot) for row in sorted(rows, key=lambda row: row.lot % 2**64)]
+    sizes = Counter(row.shard for row in rows)
+    assert places == [(shard, slot) for shard in range(5) for slot in range(sizes[shard])]
+
+
 def test_a_huge_group_of_copies_is_divided(spark):
     docs = corpus(spark, [prose(20, 0)] * 1500 + [prose(n % 40, n) for n in range(3000)])
     sharded = shard_by_bytes(docs, 4, task_bytes=20_000).withColumn("task", F.spark_partition_id())
