@@ -10,8 +10,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark writes anew any value that it reads as text: 1.50 becomes 1.5, and an emoji in a list a pair
 # of escapes. So such numbers are first turned into strings, and backslashes are set apart from what
-# follows them. The marks for both are noncharacters, which are reserved for uses like this.
-_NUMBER_MARK, _BACKSLASH_MARK = "\ufdd0", "\ufdd1"
+# follows them. Each mark is a noncharacter and a letter. One stands for the noncharacter itself.
+_MARK = "\ufdd0"
+_NUMBER_MARK, _BACKSLASH_MARK, _LITERAL_MARK = (_MARK + letter for letter in "nbl")
 _UP_TO_ODD_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)([-+.\deE]++)'
 
 _FALSY = r"\A(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|\[\]|\{\})\z"
@@ -20,15 +21,18 @@ _FALSY = r"\A(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|\[\]|\{\})\z"
 def protected(json: str) -> str:
     """SQL for valid JSON in a form from which Spark reads every value as it was written."""
     as_string = f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"'
-    numbers = f"regexp_replace({json}, r'{_UP_TO_ODD_NUMBER}', '{as_string}')"
-    return rf"regexp_replace({numbers}, r'\\\\|\\u005[cC]', '$0{_BACKSLASH_MARK}')"
+    unmarked = f"replace({json}, '{_MARK}', '{_LITERAL_MARK}')"
+    numbers = f"regexp_replace({unmarked}, r'{_UP_TO_ODD_NUMBER}', '{as_string}')"
+    backslashes = rf"regexp_replace({numbers}, r'\\\\|\\u005[cC]', '$0{_BACKSLASH_MARK}')"
+    return rf"regexp_replace({backslashes}, r'\\u(?i:{ord(_MARK):x})', '{_LITERAL_MARK}')"
 
 
 def restored(value: str, kind: str) -> str:
     """SQL for a value of type ``kind`` that was read from :func:`protected` JSON, without marks."""
-    marks = rf'(?:\\")?{_NUMBER_MARK}(.*?){_NUMBER_MARK}(?:\\")?|{_BACKSLASH_MARK}'
     with_emoji = rf"replace(to_json(array({value})), r'\\uD', r'\uD')"
-    return f"from_json(regexp_replace({with_emoji}, r'{marks}', '$1'), 'array<{kind}>')[0]"
+    number = rf'(?:\\")?{_NUMBER_MARK}(.*?){_NUMBER_MARK}(?:\\")?'
+    unmarked = f"regexp_replace({with_emoji}, r'{number}|{_BACKSLASH_MARK}', '$1')"
+    return f"from_json(replace({unmarked}, '{_LITERAL_MARK}', '{_MARK}'), 'array<{kind}>')[0]"
 
 
 def member_text(json: str, path: str) -> str:

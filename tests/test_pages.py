@@ -1,6 +1,8 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hireloom.audits.landing import has_relationship, scan_completeness
 from hireloom.entities import attributes, related_ids
@@ -143,6 +145,31 @@ def test_every_field_keeps_its_values_as_written(spark, shape):
     assert tuples(found.selectExpr("int(id)", "phone")) == list(enumerate(AS_WRITTEN.values()))
 
 
+def assert_unchanged_beside_a_fraction(spark, texts: list[str]) -> None:
+    records = [record(n, name=text, tags=[text, 1.5], pay=2.5) for n, text in enumerate(texts)]
+    bodies = [json.dumps({"data": r}, ensure_ascii=escape) for r in records for escape in (0, 1)]
+    found = read_records(frame(spark, body=bodies), attributes("name", "tags", "pay")).distinct()
+    assert tuples(found.selectExpr("int(id)", "name", "tags", "pay")) == [
+        (n, text, f"[{json.dumps(text, ensure_ascii=False)},1.5]", "2.5")
+        for n, text in enumerate(texts)
+    ]
+
+
+def test_all_of_unicode_comes_back_unchanged_beside_a_fraction(spark):
+    characters = "".join(map(chr, [*range(0x20, 0xD800), *range(0xE000, 0x110000)]))
+    texts = [characters[start : start + 5000] for start in range(0, len(characters), 5000)]
+    assert_unchanged_beside_a_fraction(spark, texts)
+
+
+_AWKWARD = st.sampled_from([*'\ufdd0\ufdd1nbl"\\\n🌿', "\ufdd0n", "ufdd0", "\\u005c", "1.50", "$1"])
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(_AWKWARD, min_size=1).map("".join), min_size=80, max_size=80))
+def test_the_parsers_own_marks_come_back_unchanged(spark, texts):
+    assert_unchanged_beside_a_fraction(spark, ["a\ufdd1b\ufdd0", "\ufdd0n1.50\ufdd0n", *texts])
+
+
 @pytest.mark.parametrize(
     "job, column",
     [
