@@ -29,6 +29,8 @@ TRAINED_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 # Traits are hashed into so many times more buckets that few of them share one.
 _BUCKETS_PER_TRAIT = 16
 _LEAST_BUCKETS = 4096
+# The weights go to every task, so they take 16 MB at most. More traits then share a bucket.
+_MOST_BUCKETS = 1 << 21
 # Every iteration is a job, whose tasks should have enough to do.
 _CASES_PER_TASK = 200_000
 # The tolerance alone ends the fit.
@@ -76,6 +78,7 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         .first()
     )
     buckets = max(_LEAST_BUCKETS, 1 << (traits * _BUCKETS_PER_TRAIT).bit_length())
+    buckets = min(buckets, _MOST_BUCKETS)
     regression = LogisticRegression(
         family="binomial",
         maxIter=_UNLIMITED_ITERATIONS,

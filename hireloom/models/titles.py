@@ -28,8 +28,14 @@ SLIP_RATIO = 10
 # Words shorter than this often differ by a letter, so they slip only by swapping two.
 SHORT_WORD = 6
 
-_NOTES = r"\([^()]*\)|\[[^\[\]]*\]|\b[mfwhdx](?:/[mfwhdx])+\b"
-_SEPARATOR = r"\s[-–—|@]\s"
+# A part qualifies a job, as a place does, only if so many different jobs show it.
+QUALIFIER_JOBS = 3
+# A separator is for qualifiers if this share of the different parts behind it has no word of a job.
+QUALIFIER_SHARE = 0.9
+
+_GENDERS = r"\b[mfwhdx](?:/[mfwhdx])+\b"
+_BEFORE_SEPARATOR = r"(?=[()\[\]])|\s(?=[-–—|@]\s)"
+_SEPARATOR = r"\A[-–—|@(\[]"
 _WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*"
 _LETTERS = r"\A\p{L}+\z"
 _COMBINING_ACCENT = r"[\u0300-\u036f]"
@@ -40,8 +46,9 @@ _PLAIN_LATIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LA
 def title_families(titles: DataFrame) -> DataFrame:
     """Give each distinct ``title``, held by some number of ``jobs``, its ``level`` and ``family``.
 
-    A title's core is what is left without case, accents, bracketed notes, places and
-    words of level. Rare misspellings are corrected from the vocabulary of all titles. Titles whose
+    Dashes and brackets divide a title into parts. Those that only qualify the job, such as places,
+    become its ``qualifiers``. The core is what is left without them, case, accents and words of
+    level. Rare misspellings are corrected from the vocabulary of all titles. Titles whose
     cores have the same words, in any order, are a family, named after its commonest wording.
     """
     cores = _cores(materialize(_parse(titles)))
@@ -59,7 +66,7 @@ def title_families(titles: DataFrame) -> DataFrame:
         "signature", "initcap(array_join(core, ' ')) AS family"
     )
     families = lookup(signed, names, ["signature"]).select("wording", "family")
-    return lookup(parsed, families, ["wording"]).select("title", "level", "family")
+    return lookup(parsed, families, ["wording"]).select("title", "level", "family", "qualifiers")
 
 
 def _digest(words: Column | str) -> Column:
@@ -72,45 +79,66 @@ def _parse(titles: DataFrame) -> DataFrame:
     lowered = F.regexp_replace(F.lower("title"), _COMBINING_ACCENT, "")
     rows = titles.withColumn("plain", F.translate(lowered, _LATIN, _PLAIN_LATIN))
     dropped = F.lit([*FILLER_WORDS, *(word for words in LEVEL_WORDS.values() for word in words)])
-    texts = F.split(F.regexp_replace("plain", _NOTES, " "), _SEPARATOR)
-    parts = F.transform(texts, lambda text: F.array_except(_words(text), dropped))
+    texts = F.split(F.regexp_replace("plain", _GENDERS, " "), _BEFORE_SEPARATOR)
+
+    def as_part(text: Column) -> Column:
+        words = F.array_except(_words(text), dropped).alias("words")
+        return F.struct(F.regexp_extract(text, _SEPARATOR, 0).alias("separator"), words)
+
     levels = [F.when(F.arrays_overlap("all", F.lit([*w])), name) for name, w in LEVEL_WORDS.items()]
     return rows.select(
         "title",
         "jobs",
         F.md5("title").alias("title_key"),
         _words("plain").alias("all"),
-        F.filter(parts, lambda words: F.size(words) > 0).alias("parts"),
+        F.filter(F.transform(texts, as_part), lambda part: F.size(part.words) > 0).alias("parts"),
     ).withColumn("level", F.coalesce(*levels))
 
 
 def _cores(parsed: DataFrame) -> DataFrame:
-    """Add each title's ``core``: the words of all its parts but the places.
+    """Add each title's ``qualifiers``, and its ``core``: the words of its other parts."""
+    found = _qualifiers(parsed).groupBy("title_key").agg(F.collect_set("part").alias("aside"))
+
+    def qualifies(part: Column) -> Column:
+        return F.isnotnull("aside") & F.array_contains("aside", _digest(part))
+
+    kept = F.array_distinct(F.flatten(F.filter("parts.words", lambda part: ~qualifies(part))))
+    # A title such as "Trainee" has no core unless less is dropped.
+    core = F.get(F.filter(F.array(kept, "all"), lambda words: F.size(words) > 0), 0)
+    aside = F.transform(F.filter("parts.words", qualifies), lambda part: F.array_join(part, " "))
+    rows = parsed.join(found, "title_key", "left")
+    return rows.select("title", "jobs", "level", core.alias("core"), aside.alias("qualifiers"))
+
 
-    Titles of a single part show which words name jobs. A part is a place if it has no such word,
-    and somewhere stands beside a part with two or more, which names a job without it.
+def _qualifiers(parsed: DataFrame) -> DataFrame:
+    """Each ``title_key`` with every ``part`` that says where or how a job is done, and not which.
+
+    Titles of a single part show which words name jobs. A qualifier has none of them, and there must
+    be evidence for it: either it stands beside several different jobs, or it stands beside one and
+    behind a separator that is in the habit of bringing such parts. A job takes two words.
     """
     plain = parsed.where("size(parts) = 1")
-    job_words = plain.selectExpr("explode(parts[0]) AS word", "1 AS known")
-    parts = parsed.where("size(parts) > 1").selectExpr("title_key", "explode(parts) AS words")
+    job_words = plain.selectExpr("explode(parts[0].words) AS word", "1 AS known")
+    parts = parsed.where("size(parts) > 1").selectExpr("title_key", "inline(parts)")
     words = parts.withColumn("part", _digest("words")).withColumn("word", F.explode("words"))
-    scored = (
+    main = F.max(F.struct("known", "part")).over(Window.partitionBy("title_key"))
+    scored = materialize(
         lookup(words, job_words.distinct(), ["word"])
-        .groupBy("title_key", "part")
+        .groupBy("title_key", "part", "separator")
         .agg(F.count("known").alias("known"))
-        .withColumn("most_known", F.max("known").over(Window.partitionBy("title_key")))
+        .withColumn("main", main)
+        .withColumn("job", F.expr("if(known = 0 AND main.known > 1, main.part, NULL)"))
     )
-    places = scored.where("known = 0 AND most_known > 1").select("part").distinct()
-    placed = lookup(scored, places, ["part"], "left_semi").groupBy("title_key")
-    rows = parsed.join(placed.agg(F.collect_set("part").alias("places")), "title_key", "left")
-
-    def names_job(part: Column) -> Column:
-        return F.isnull("places") | ~F.array_contains("places", _digest(part))
-
-    # A title such as "Trainee" has no core unless less is dropped.
-    cores = F.array(F.array_distinct(F.flatten(F.filter("parts", names_job))), "all")
-    core = F.get(F.filter(cores, lambda words: F.size(words) > 0), 0)
-    return rows.select("title", "jobs", "level", core.alias("core"))
+    jobs = F.count_distinct("job").alias("jobs")
+    widespread = scored.groupBy("part").agg(jobs).where(f"jobs >= {QUALIFIER_JOBS}")
+    strange = F.count_distinct(F.expr("if(known = 0, part, NULL)")).alias("strange")
+    habits = scored.groupBy("separator").agg(jobs, strange, F.count_distinct("part").alias("parts"))
+    habitual = habits.where(
+        f"least(jobs, strange) >= {QUALIFIER_JOBS} AND strange >= {QUALIFIER_SHARE} * parts"
+    )
+    by_part = lookup(scored.where("main.known > 0"), widespread, ["part"], "left_semi")
+    by_habit = lookup(scored.where("job IS NOT NULL"), habitual, ["separator"], "left_semi")
+    return by_part.union(by_habit).select("title_key", "part")
 
 
 def _words(text: Column | str) -> Column:
@@ -144,8 +172,9 @@ def _slips(vocabulary: DataFrame) -> DataFrame:
 def job_title_families(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Each current job with the level and the family of its title; both null if it has none."""
+    """Each current job with its title's level, family and qualifiers; null if it has no title."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     jobs = warehouse.current(JOB, "title").withColumn("title", present("title"))
     titles = jobs.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("jobs"))
-    return lookup(jobs, title_families(titles), ["title"]).select(*KEY, "title", "level", "family")
+    placed = lookup(jobs, title_families(titles), ["title"])
+    return placed.select(*KEY, "title", "level", "family", "qualifiers")
