@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 from functools import cache
 from typing import Any, NamedTuple
 
@@ -80,13 +81,23 @@ def http_transport(timeout: float = 30.0, session: Any = None) -> Transport:
             )
         except requests.RequestException:
             return Reply(None)
-        wait = response.headers.get("Retry-After", "")
-        body = response.content.decode(errors="replace")
-        return Reply(response.status_code, body, float(wait) if wait.isdecimal() else 0.0)
+        wait = seconds_to_wait(response.headers.get("Retry-After", ""))
+        return Reply(response.status_code, response.content.decode(errors="replace"), wait)
 
     return send
 
 
+def seconds_to_wait(retry_after: str) -> float:
+    """What a Retry-After header asks for, in seconds or as a date; 0 if it is neither."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    try:
+        until = parsedate_to_datetime(retry_after)
+    except ValueError:
+        return 0.0
+    return max(until.replace(tzinfo=until.tzinfo or timezone.utc).timestamp() - time.time(), 0.0)
+
+
 @dataclass(frozen=True)
 class ApiClient:
     """Fetches requests in parallel, with a bounded number of attempts for each.

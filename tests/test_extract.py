@@ -174,3 +174,11 @@ def test_the_http_transport_passes_requests_on_and_survives_lost_connections():
     assert send({"url": f"{API}/jobs", "params": {"page[size]": "30"}}, headers) == (429, "é", 3)
     assert send({"url": f"{API}/down", "params": {}}, headers) == Reply(None)
     assert seen[0] == (f"{API}/jobs?page%5Bsize%5D=30", "made-up", 5)
+
+
+@pytest.mark.parametrize(
+    "header, seconds", [("7", 7), ("Thu, 01 Jan 1970 00:02:00 GMT", 20), ("soon", 0), ("", 0)]
+)
+def test_retry_after_is_seconds_or_a_date(monkeypatch, header, seconds):
+    monkeypatch.setattr(client_module, "time", SimpleNamespace(time=lambda: 100))
+    assert client_module.seconds_to_wait(header) == seconds
