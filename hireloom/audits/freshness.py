@@ -113,5 +113,5 @@ def vanished_dimensions(
 
 
 def _marks(data: DataFolder, warehouse: Warehouse) -> DataFrame:
-    targets = {entity: warehouse.read(entity.target) for entity in FACTS}
-    return read_marks(data.active_sources(), targets)
+    updates = {entity: warehouse.latest_updates(entity.target) for entity in FACTS}
+    return read_marks(data.active_sources(), updates)

@@ -39,7 +39,7 @@ def incremental_filter(
     """Count the landed fact records by whether the next sync takes them, or else why not."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     sources = data.active_sources()
-    marks = read_marks(sources, {entity: warehouse.read(entity.target) for entity in FACTS})
+    marks = read_marks(sources, {fact: warehouse.latest_updates(fact.target) for fact in FACTS})
     records = read_records(data.pages(*FACTS), attributes("updated_at", "feed"))
     verdict = (
         F.when(is_due(FACTS), "due")

@@ -17,7 +17,7 @@ from hireloom.jobs import JOBS
 from hireloom.plans.extract import Extract
 from hireloom.plans.refresh import counts_message, refresh_staging
 from hireloom.plans.staging import start_staging
-from hireloom.plans.sync import Sync
+from hireloom.plans.sync import StageResult, Sync, SyncResult
 from hireloom.session import build_session
 from hireloom.sources.client import ApiClient
 from hireloom.sources.folder import DataFolder
@@ -51,16 +51,19 @@ def _extract(arguments: argparse.Namespace) -> int:
 
 def _sync(arguments: argparse.Namespace) -> int:
     """Stage and merge what has landed. Exits with 1 if anything failed or was held back."""
-    sync = replace(_load(arguments), skip_merged=arguments.skip_merged, raise_failures=False)
-    result = sync.run(arguments.mode)
-    print(result.message)
-    return 0 if result.log_type == "SUCCESS" else 1
+    sync = replace(_load(arguments), skip_merged=arguments.skip_merged)
+    return _report(sync.run(arguments.mode))
 
 
 def _stage(arguments: argparse.Namespace) -> int:
-    """Add what has changed to staging, for a later refresh."""
-    _load(arguments).stage(*MODES[arguments.mode])
-    return 0
+    """Stage what has changed, for a later refresh. Exits with 1 if anything is left out."""
+    sync = replace(_load(arguments), delivery=arguments.delivery)
+    return _report(sync.stage(*MODES[arguments.mode]))
+
+
+def _report(result: SyncResult | StageResult) -> int:
+    print(result.message)
+    return 0 if result.log_type == "SUCCESS" else 1
 
 
 def _load(arguments: argparse.Namespace) -> Sync:
@@ -71,7 +74,9 @@ def _load(arguments: argparse.Namespace) -> Sync:
         look_back=arguments.look_back,
         hold_back_incomplete=arguments.hold_back_incomplete,
         wait_for_stages=arguments.hold_back_incomplete,
+        add_columns=arguments.add_columns,
         all_fields=arguments.all_fields,
+        raise_failures=False,
     )
 
 
@@ -146,11 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     on = {"action": argparse.BooleanOptionalAction, "default": True}
     for each in (sync, stage):
         each.add_argument("--from-run", type=int, help="skip the deliveries before this one")
-        each.add_argument("--all-fields", action="store_true", help="keep unknown fields too")
+        each.add_argument("--all-fields", action="store_true", help="list all fields in a column")
+        each.add_argument("--add-columns", **on, help="give each new field a column of its own")
         each.add_argument(
             "--hold-back-incomplete", **on, help="skip listings that lack pages or stages"
         )
     sync.add_argument("--skip-merged", **on, help="parse only deliveries that are not merged yet")
+    stage.add_argument("--delivery", type=int, metavar="RUN_NO", help="stage only this delivery")
     run.add_argument("job", choices=list(JOBS), metavar="job")
     run.add_argument("--output", help="new folder to write the result to, as Parquet")
     run.add_argument("--as-of", type=day, metavar="YYYY-MM-DD", help="for jobs that take a date")

@@ -8,8 +8,11 @@ from dataclasses import dataclass, field, replace
 KEY = ("source", "id")
 IS_STAGE_CHANGE = "code = 'stage'"
 
-# The optional column that lists every leaf of a record, known or not, and the path that fills it.
+# Two optional columns that list leaves of a record: all of them, and those that have a value but no
+# declared column. Then the type of both, and the path that fills them.
 ALL_FIELDS = "all_fields"
+NEW_FIELDS = "new_fields"
+LEAF_LISTS = (ALL_FIELDS, NEW_FIELDS)
 ALL_FIELDS_TYPE = "array<struct<path: string, value: string>>"
 EVERY_PATH = "_leaves"
 
@@ -67,9 +70,9 @@ class Entity:
         """This entity for a target with the given columns.
 
         A column named like a path, such as ``attributes.sourced``, is filled from that path, so a
-        further field is loaded by adding its column to the stored table. ``ALL_FIELDS`` gets all.
+        further field is loaded by adding its column to the stored table. So are ``LEAF_LISTS``.
         """
-        paths = {column: EVERY_PATH if column == ALL_FIELDS else column for column in columns}
+        paths = {column: EVERY_PATH if column in LEAF_LISTS else column for column in columns}
         more = {column: path for column, path in paths.items() if "." in path or path == EVERY_PATH}
         return replace(self, target=replace(self.target, fields={**self.target.fields, **more}))
 

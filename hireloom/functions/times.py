@@ -26,9 +26,12 @@ def instant(column: str) -> Column:
 
     Offsets are mixed within a source, so times are always compared as instants, never as text.
     """
-    return F.expr(
-        f"CASE WHEN `{column}` RLIKE r'{_API_TIME}' THEN try_cast(`{column}` AS timestamp_ltz) END"
-    )
+    return F.expr(instant_sql(f"`{column}`"))
+
+
+def instant_sql(text: str) -> str:
+    """SQL for the :func:`instant` of any expression."""
+    return f"CASE WHEN {text} RLIKE r'{_API_TIME}' THEN try_cast({text} AS timestamp_ltz) END"
 
 
 def utc_date(moment: Column | str, unit: str | None = None) -> Column:

@@ -2,8 +2,8 @@
 
 from hireloom.audits import freshness, integrity, landing, loading
 from hireloom.models import forecast, identity, rejection, titles
-from hireloom.plans import loads, records, refresh, repairs, retention, staging
-from hireloom.reports import applications, recruiting, sourcing
+from hireloom.plans import journal, loads, records, refresh, repairs, retention, staging
+from hireloom.reports import applications, export, recruiting, sourcing
 from hireloom.streaming import logs, monitors, upserts
 
 _ALL = (
@@ -21,7 +21,10 @@ _ALL = (
     loads.sync_restart,
     loads.sync_all_fields,
     loads.sync_after_exception,
+    loads.target_evolution,
+    journal.load_journal,
     refresh.refresh_all,
+    refresh.catalog_refresh,
     refresh.merge_upsert,
     refresh.merge_narrow_view,
     refresh.key_match,
@@ -70,6 +73,7 @@ _ALL = (
     applications.candidate_names,
     applications.application_history,
     applications.application_wide_report,
+    export.candidate_export,
     recruiting.recruiting_funnel,
     recruiting.open_applications_daily,
     recruiting.stage_transitions,

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, TimestampType
 
-from hireloom.entities import ALL_FIELDS, Entity
+from hireloom.entities import ALL_FIELDS, NEW_FIELDS, Entity
 from hireloom.functions.json_values import member_text, string_list
 from hireloom.functions.text import number, present, quoted
 from hireloom.functions.times import audit_stamp_of, instant
 from hireloom.operators.joins import lookup
+from hireloom.operators.sizing import broadcast_if_small, gathered
 
 
 def target_rows(
@@ -24,12 +25,12 @@ def target_rows(
     The records must carry their source's ``country``. ``extra`` columns follow the target's.
     """
     fields = entity.target.fields
-    fixed = {column: "" for column, path in fields.items() if path in entity.blanked}
-    fixed["creation_dtm"] = audit_stamp_of(run_time)
-    columns = [
-        F.lit(fixed[column]).alias(column) if column in fixed else quoted(column)
-        for column in entity.target.columns
-    ]
+    made = {column: F.lit("") for column, path in fields.items() if path in entity.blanked}
+    made["creation_dtm"] = F.lit(audit_stamp_of(run_time))
+    made[NEW_FIELDS] = F.filter(
+        NEW_FIELDS, lambda leaf: F.isnotnull(leaf.value) & ~leaf.path.isin("id", *fields.values())
+    )
+    columns = [made[c].alias(c) if c in made else quoted(c) for c in entity.target.columns]
     return records.select(*columns, *extra)
 
 
@@ -138,5 +139,5 @@ def patch_all_fields(records: DataFrame, entity: Entity) -> DataFrame:
     batches = records.groupBy("source").agg(F.array_compact(F.array(*due)).alias("_blanks"))
     kept = F.filter(fields, lambda leaf: ~F.array_contains("_blanks", leaf["path"]))
     blanks = F.expr("transform(_blanks, blank -> struct(blank AS path, '' AS value))")
-    patched = lookup(records, batches, ["source"], "inner")
+    patched = records.join(broadcast_if_small(gathered(batches)), "source")
     return patched.withColumn(ALL_FIELDS, F.sort_array(F.concat(kept, blanks))).drop("_blanks")

@@ -27,27 +27,30 @@ def listings(sources: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     return sources.withColumn("entity", F.explode(F.lit(names_of(entities))))
 
 
+def latest_updates(target: DataFrame) -> DataFrame:
+    """Each source's ``mark``, its latest ``updated_at`` in a target, and its ``undated`` rows."""
+    stored = target.select("source", instant("updated_at").alias("updated"))
+    return stored.groupBy("source").agg(
+        F.max("updated").alias("mark"), F.count_if(F.isnull("updated")).alias("undated")
+    )
+
+
 def read_marks(
-    sources: DataFrame, targets: Mapping[Entity, DataFrame], look_back: timedelta = timedelta()
+    sources: DataFrame, updates: Mapping[Entity, DataFrame], look_back: timedelta = timedelta()
 ) -> DataFrame:
     """One row per source and entity with its ``mark``, ``read_from`` and ``undated_rows``.
 
-    The mark is the latest ``updated_at`` in the target. Reading starts ``look_back`` before it,
-    or at the horizon for a source that has no mark yet.
+    ``updates`` has the :func:`latest_updates` of each entity's target. Reading starts
+    ``look_back`` before the mark, or at the horizon for a source that has no mark yet.
     """
-    updated = instant("updated_at").alias("updated")
-    stored = union_by_name(
-        rows.select("source", F.lit(entity.name).alias("entity"), updated)
-        for entity, rows in targets.items()
-    )
-    marks = stored.groupBy(LISTING).agg(
-        F.max("updated").alias("mark"), F.count_if(F.isnull("updated")).alias("undated")
+    marks = union_by_name(
+        rows.withColumn("entity", F.lit(entity.name)) for entity, rows in updates.items()
     )
     start = F.col("mark")
     if look_back:
         start = F.timestamp_micros(F.unix_micros(start) - look_back // timedelta(microseconds=1))
     return (
-        listings(sources, targets)
+        listings(sources, updates)
         .join(marks, LISTING, "left")
         .select(
             "*",

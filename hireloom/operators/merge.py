@@ -6,20 +6,22 @@ them, and nothing is ever deleted. A key with a null in it matches nothing.
 
 from __future__ import annotations
 
+import json
 import logging
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hireloom.concurrency import run_together
 from hireloom.functions.text import quoted
 from hireloom.operators.conform import align, pair_by_name
 from hireloom.operators.joins import lookup, union_by_name
-from hireloom.storage.scratch import spooled
-from hireloom.storage.table import Table, Version
+from hireloom.operators.key_filter import totals_by_key
+from hireloom.storage.scratch import materialize, spooled
+from hireloom.storage.table import Partitions, Table, Version
 
 logger = logging.getLogger(__name__)
 
@@ -65,13 +67,15 @@ def match_keys(
 ) -> DataFrame:
     """Add to each change its ``target_rows`` and the ``action`` that a merge would take.
 
-    The two key lists pair up by position. ``totals`` are aggregates over a key's target rows.
+    The two key lists pair up by position. ``totals`` are aggregates over a key's target rows. The
+    changes are stored and counted, and only their keys of the target are shuffled.
     """
     if not change_keys or len(change_keys) != len(target_keys):
         raise ValueError(f"Cannot match the keys {list(change_keys)} with {list(target_keys)}")
-    pairs = zip(target_keys, change_keys, strict=True)
-    keys = [F.expr(f"{quoted(theirs)} AS {quoted(ours)}") for theirs, ours in pairs]
-    stored = target.groupBy(keys).agg(F.count("*").alias("_rows"), *totals)
+    changes = materialize(changes)
+    wanted = changes.select(*map(quoted, change_keys)).toDF(*target_keys)
+    stored = totals_by_key(target, wanted, changes.count(), [F.count("*").alias("_rows"), *totals])
+    stored = stored.toDF(*change_keys, *stored.columns[len(change_keys) :])
     return changes.join(stored, list(change_keys), "left").selectExpr(
         "* EXCEPT (_rows)",
         "if(_rows IS NULL, 'insert', 'update') AS action",
@@ -79,13 +83,6 @@ def match_keys(
     )
 
 
-def ahead_of(
-    changes: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """The changes whose key is new, or that rank above all of its target rows by ``order``."""
-    return _compare(changes, target, keys, order)
-
-
 def overwrite(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target's rows, each with the values of the change to its key, if there is one.
 
@@ -108,6 +105,7 @@ def prepare_merge(
     *,
     if_ahead_by: Sequence[Column | str] = (),
     count_by: Sequence[str] = (),
+    schema: StructType | None = None,
 ) -> Merge:
     """Prepare an upsert that reads and rewrites only the partitions that the changes belong in.
 
@@ -116,22 +114,27 @@ def prepare_merge(
     Args:
         changes: At most one row per key, in some or all of the table's columns. It is read more
             than once, so store it first if it is costly.
-        if_ahead_by: If given, only the changes that are :func:`ahead_of` the table are merged.
-        count_by: Key columns with few values, such as ``source``, to count the keys by.
+        if_ahead_by: If given, a change is merged only if it ranks above all rows of its key by it.
+        count_by: Text key columns with few values, such as ``source``, to count the keys by.
+        schema: The table's columns and further ones, which it gains with the commit.
     """
     version = table.version()
+    version = replace(version, schema=schema or version.schema)
     changes = align(changes, version.schema, pair_by_name(changes.columns, version.schema.names))
-    touched = version.partitions_for(changes)
-    before = table.read(version.only(touched))
-    with spooled(_compare(changes, before, keys, if_ahead_by, F.count("*").alias("_rows"))) as due:
-        if if_ahead_by:
-            touched = version.partitions_for(due)
+    group = F.struct(version.partition_to_search().alias("partition"), *count_by)
+    offered = changes.groupBy(group.alias("group")).count().collect()
+    searched = version.only({tuple(row.group.partition) for row in offered})
+    before = table.read(searched)
+    to_find = sum(row["count"] for row in offered) if searched.paths else 0
+
+    tally = _Tally(count_by)
+    compared = _compare(changes, before, keys, if_ahead_by, to_find)
+    with spooled(tally.watching(compared, group, len(offered))) as due:
+        counts, touched = tally.result()
         known, new = (due.where(f"_rows IS {test}").drop("_rows") for test in ("NOT NULL", "NULL"))
         rows = union_by_name([overwrite(table.read(version.only(touched)), known, keys), new])
-        steps = [partial(_count, due, count_by), partial(table.write, rows)]
-        counts, written = run_together(table.spark, steps)
-    is_news = counts or not (version.number or version.paths)
-    result = version.followed_by(written, replacing=touched) if is_news else None
+        is_news = counts or not (version.number or version.paths)
+        result = version.followed_by(table.write(rows), replacing=touched) if is_news else None
     return Merge(table, changes, before, counts, result)
 
 
@@ -140,25 +143,38 @@ def _compare(
     target: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    *totals: Column,
+    count: int,
 ) -> DataFrame:
-    """Add ``totals`` over each key's target rows; drop the changes that are not ahead by ``order``.
-
-    The target is first cut down to the changed keys, so it is not shuffled for a few changes.
-    """
+    """Add each key's ``_rows`` in the target; drop the changes that are not ahead by ``order``."""
     rank = F.struct(*order)
-    ranks = [F.max(rank).alias("_rank")] if order else []
-    known = lookup(target, changes.select(*map(quoted, keys)), keys, "left_semi")
-    summaries = known.groupBy(*map(quoted, keys)).agg(*ranks, *totals)
-    joined = changes.join(summaries, list(keys), "left")
+    totals = [F.count("*").alias("_rows"), *([F.max(rank).alias("_rank")] if order else [])]
+    stored = totals_by_key(target, changes.select(*map(quoted, keys)), count, totals)
+    joined = changes.join(stored, list(keys), "left")
     if not order:
         return joined
     return joined.where(F.isnull("_rank") | (rank > F.col("_rank"))).drop("_rank")
 
 
-def _count(due: DataFrame, count_by: Sequence[str]) -> list[Row]:
-    """Count the new and the known keys."""
-    counts = due.groupBy(*count_by).agg(
-        F.expr("count_if(_rows IS NULL) AS inserted"), F.count("_rows").alias("updated")
-    )
-    return [row for row in counts.collect() if row.inserted or row.updated]
+class _Tally:
+    """Counts a merge's new and known keys, and notes their partitions, while they are written."""
+
+    def __init__(self, count_by: Sequence[str]):
+        self._count_by, self._observation = count_by, Observation()
+
+    def watching(self, compared: DataFrame, group: Column, groups: int) -> DataFrame:
+        """An observation cannot group, but a sketch with room for all items counts exactly."""
+        item = F.to_json(group.withField("known", F.isnotnull("_rows")))
+        room = 2 * groups + 8
+        tally = F.call_function("approx_top_k", item, F.lit(room), F.lit(room))
+        return compared.observe(self._observation, tally.alias("tally"))
+
+    def result(self) -> tuple[list[Row], Partitions]:
+        keys: dict[tuple, Counter] = {}
+        touched = set()
+        for item, count in self._observation.get["tally"]:
+            found = json.loads(item)
+            touched.add(tuple(found["partition"]))
+            counted = keys.setdefault(tuple(map(found.get, self._count_by)), Counter())
+            counted[found["known"]] += count
+        as_row = Row(*self._count_by, "inserted", "updated")
+        return [as_row(*group, n[False], n[True]) for group, n in keys.items()], touched

@@ -23,7 +23,7 @@ def summarize_scans(opened: DataFrame) -> DataFrame:
     sound = "(reason IS NULL AND page >= 1)"
     marked = opened.selectExpr(
         *SCAN,
-        "struct(fetched_at, page_id) AS fetch",
+        "struct(fetched_at, page_id, run_no) AS fetch",
         "if(reason IS NULL, struct(fetch, coalesce(page_count, 1) AS pages), NULL) AS announced",
         f"stack(2, page + 0L, {sound}, false, page + 1L, false, {sound}) AS (number, here, after)",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -21,9 +21,9 @@ def broadcast_if_small(
     return F.broadcast(rows) if counted.offset(max_rows).isEmpty() else rows
 
 
-def gathered(rows: DataFrame) -> DataFrame:
+def gathered(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """A summary that has a few rows per source, computed once and then held by the application."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+    return (spark or rows.sparkSession).createDataFrame(rows.toArrow(), rows.schema)
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from hireloom.entities import (
     ACTIVITY,
     ALL_FIELDS,
+    EVERY_PATH,
     IS_STAGE_CHANGE,
+    LEAF_LISTS,
     Entity,
     fields_of,
     related_links,
@@ -24,7 +26,13 @@ from hireloom.operators.marks import is_due, listings, of_listings
 from hireloom.operators.versions import keep_greatest
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import LINK, link_answers
-from hireloom.sources.pages import FETCH_ORDER, records_and_rejects
+from hireloom.sources.pages import (
+    FETCH_ORDER,
+    add_leaves,
+    explode_records,
+    latest_update,
+    open_replies,
+)
 
 # The time that jobs stamp rows with unless they are given one, so that a rerun writes equal rows.
 DEFAULT_RUN_TIME = datetime(2024, 11, 12, 5, tzinfo=timezone.utc)
@@ -43,9 +51,11 @@ def scan_changes(
     wanted: DataFrame,
     links: Sequence[str] = (),
 ) -> DataFrame:
-    """Parse pages once into the records that are due and the pages that are unsound.
+    """Parse pages once into the records that are ``due``, and a row for each page, its ``head``.
 
-    The two are told apart by ``reason``, which is null for records.
+    A row can be both. A head has the page's ``latest_update`` if the entities are incremental, and
+    its ``reason`` and ``body`` if it is unsound. A page that lies wholly below the mark is not
+    taken apart or flattened.
 
     Args:
         entities: The entities of the pages, either all incremental or none.
@@ -54,8 +64,17 @@ def scan_changes(
         links: Relationships whose links are needed besides the fields of the targets.
     """
     fields = fields_of(entities) | related_links(*links)
-    scan = records_and_rejects(of_listings(pages, wanted, data.active_sources()), fields)
-    return scan.where(F.isnotnull("reason") | is_due(entities)) if entities[0].incremental else scan
+    declared = {column: path for column, path in fields.items() if path != EVERY_PATH}
+    opened = open_replies(of_listings(pages, wanted, data.active_sources()), declared)
+    due = F.isnotnull("id")
+    if entities[0].incremental:
+        records = F.expr("if(latest_update >= read_from, records, NULL)")
+        opened = opened.withColumn("latest_update", latest_update()).withColumn("records", records)
+        due &= is_due(entities)
+    opened = opened if declared == fields else add_leaves(opened)
+    opened = opened.withColumn("body", F.expr("nvl2(reason, body, NULL)"))
+    roles = {"due": due, "head": F.expr("ifnull(position, 1) = 1")}
+    return explode_records(opened, fields, keep_empty=True).withColumns(roles).where("head OR due")
 
 
 def linked_records(parents: DataFrame, responses: DataFrame, entity: Entity) -> DataFrame:
@@ -114,4 +133,9 @@ def staging_rows(records: DataFrame, entity: Entity, run_time: datetime) -> Data
         f"lpad(hex(max(fetch).{part} ^ shiftleft(1L, 63)), 16, '0')"
         for part in ("micros", "page_id", "position")
     )
-    return rows.groupBy(*map(quoted, rows.columns[:-1])).agg(F.expr(f"{digits} AS fetch_order"))
+    # Lists of leaves are long, so rows are sorted and told apart by their digests.
+    names = rows.columns[:-1]
+    keys = [F.xxhash64(name) if name in LEAF_LISTS else quoted(name) for name in names]
+    lists = [F.first(name).alias(name) for name in names if name in LEAF_LISTS]
+    distinct = rows.groupBy(keys).agg(F.expr(f"{digits} AS fetch_order"), *lists)
+    return distinct.select(*map(quoted, names), "fetch_order")

@@ -23,7 +23,7 @@ _NO_RUN = 2**31 - 1
 
 @dataclass(frozen=True)
 class Backlog:
-    """The deliveries of each active source and listed entity that are ``waiting`` to be merged.
+    """The deliveries of each active source and listed entity that are ``waiting`` or ``merged``.
 
     A delivery is recorded in the ``ledger`` with its number of pages, so it waits again if more of
     its pages land later. A new warehouse has no ledger, and takes everything.
@@ -31,6 +31,7 @@ class Backlog:
 
     ledger: Table
     waiting: DataFrame
+    merged: DataFrame
 
     @classmethod
     def of(cls, data: DataFolder, warehouse: Warehouse, listed: Sequence[Entity]) -> Backlog:
@@ -39,17 +40,15 @@ class Backlog:
         landed = pages.where(F.col("entity").isin(names_of(listed))).groupBy(DELIVERY).count()
         ledger = warehouse.table("merged_deliveries").or_empty(landed.schema)
         active = landed.join(data.active_sources(), "source", "left_semi")
-        return cls(ledger, gathered(active.join(ledger.read(), landed.columns, "left_anti")))
+        recorded = ledger.read().distinct().withColumn("done", F.lit(True))
+        known = gathered(active.join(recorded, landed.columns, "left"))
+        return cls(ledger, known.where("done IS NULL").drop("done"), known.where("done"))
 
     def narrowed(self, data: DataFolder) -> DataFolder:
         """The folder without the deliveries that came before all waiting ones."""
         first = self.waiting.agg(F.min("run_no")).first()[0]
         return replace(data, from_run=_NO_RUN if first is None else first)
 
-    def latest(self) -> DataFrame:
-        """Each listing's last waiting delivery. As the mark stood still, it covers the earlier."""
-        return self.waiting.groupBy(LISTING).agg(F.max("run_no").alias("run_no"))
-
     def record(self, merged: Sequence[Entity], extraction: DataFrame | None) -> None:
         """Note the deliveries of these entities as merged, but for the incomplete listings."""
         done = self.waiting.where(F.col("entity").isin(names_of(merged)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hireloom.entities import ACTIVITY, STAGE, Entity, entities_of, grouped, names_of
-from hireloom.functions.times import api_time, utc_now
+from hireloom.functions.times import api_time, instant, utc_now
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, read_marks
 from hireloom.sources.client import OK, ApiClient
@@ -23,6 +23,7 @@ from hireloom.storage.warehouse import Warehouse
 # Records per requested page.
 PAGE_SIZE = 30
 
+_LOWER_BOUND = "filter[updated-at][from]"
 _PAGES_AT_ONCE = 50_000
 _ERROR_BODY = "to_json(struct(array(struct(string(status) AS status, body AS detail)) AS errors))"
 
@@ -88,13 +89,15 @@ class Extract:
     def _deliver(self, entities: Sequence[Entity]) -> Delivery:
         last = self._last_numbers()
         listed = [entity for entity in entities if entity.endpoint]
-        pages = self._read_pages(union_by_name(map(self._listing, listed)), last.scan_id)
+        listings = materialize(union_by_name(map(self._listing, listed)))
+        pages = self._read_pages(listings, last.scan_id)
 
         # Children land first, so that a sync never sees a parent without them.
         replies = self._read_children(pages, last.scan_id) if ACTIVITY in entities else {}
         for group in grouped(listed, lambda entity: entity.landed_in):
             replies[group[0].landed_in] = pages.where(F.col("entity").isin(names_of(group)))
         landed = [self._land(table, rows, last) for table, rows in replies.items()]
+        self._land_bounds(listings, last.run_no + 1)
         return _sum_up(last.run_no + 1, union_by_name(landed))
 
     def _listing(self, entity: Entity) -> DataFrame:
@@ -103,9 +106,9 @@ class Extract:
         if entity.feeds:
             params["filter[feed]"] = ",".join(entity.feeds)
         if entity.incremental:
-            target = self.warehouse.target_or_empty(entity).read()
-            sources = read_marks(sources, {entity: target}, self.look_back)
-            params |= {"sort": "updated-at", "filter[updated-at][from]": api_time("read_from")}
+            updates = self.warehouse.target_or_empty(entity).latest_updates()
+            sources = read_marks(sources, {entity: updates}, self.look_back)
+            params |= {"sort": "updated-at", _LOWER_BOUND: api_time("read_from")}
         return _requests(sources, entity, F.lit(self.client.url_of(entity.endpoint)), params)
 
     def _read_children(self, pages: DataFrame, last_scan: int) -> dict[str, DataFrame]:
@@ -145,6 +148,12 @@ class Extract:
         self.landing.land(table, rows)
         return replies
 
+    def _land_bounds(self, listings: DataFrame, run_no: int) -> None:
+        """Record where each listing began, which shows the sync what earlier gaps it has closed."""
+        asked = listings.withColumn("bound", F.col("params")[_LOWER_BOUND]).dropna(subset="bound")
+        bounds = asked.withColumns({"run_no": F.lit(run_no), "asked_from": instant("bound")})
+        self.landing.land("scan_bounds", bounds.coalesce(1))
+
     def _last_numbers(self) -> Row:
         """The greatest ``row_id``, ``run_no`` and ``scan_id`` that any landed table has used."""
         names = ("row_id", "run_no", "scan_id")

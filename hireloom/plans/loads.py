@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hireloom.entities import (
     ACTIVITY,
     ALL_FIELDS,
+    ALL_FIELDS_TYPE,
     APPLICATION,
     CANDIDATE,
     COMPANY,
@@ -19,17 +20,20 @@ from hireloom.entities import (
     JOB,
     KEY,
     MODES,
+    NEW_FIELDS,
     STAGE,
     Entity,
     names_of,
 )
-from hireloom.functions.text import number
+from hireloom.functions.text import number, quoted
 from hireloom.functions.times import instant
+from hireloom.operators.evolution import added_columns
+from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, listings
 from hireloom.operators.merge import match_keys
 from hireloom.plans.changes import DEFAULT_RUN_TIME
 from hireloom.plans.refresh import StoppedError
-from hireloom.plans.sync import Sync
+from hireloom.plans.sync import Sync, SyncResult, fixed_sync
 from hireloom.sources.folder import DataFolder
 from hireloom.storage.warehouse import Warehouse, open_folders, open_warehouse, stack_targets
 
@@ -41,7 +45,7 @@ def sync_full(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Sync all eleven entities; count the keys inserted, updated and now stored, per source."""
-    sync = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
+    sync = fixed_sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
     result = sync.run("FULL")
     stored = sync.warehouse.stacked(*result.merges)
     ids = stored.groupBy(LISTING).agg(F.count_distinct("id").alias("target_ids"))
@@ -55,7 +59,7 @@ def sync_dimensions(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Read the six dimensions in full, upsert each id's last fetched record, return the target."""
-    sync = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
+    sync = fixed_sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
     sync.run("DIM")
     return sync.warehouse.target(COMPANY).read()
 
@@ -67,11 +71,13 @@ def sync_facts(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Sync jobs, applications and candidates with their children, and list every key written."""
-    merges = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time).run("FACT").merges
+    sync = fixed_sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
+    merges = sync.run("FACT").merges
     changes = stack_targets({entity: merge.changes for entity, merge in merges.items()})
     before = stack_targets({entity: merge.before for entity, merge in merges.items()})
     key = ["entity", *KEY]
-    return match_keys(changes, before, key, key).select(*key, "action", "updated_at")
+    matched = match_keys(changes.select(*key, "updated_at"), before, key, key)
+    return matched.select(*key, "action", "updated_at")
 
 
 def sync_applications(
@@ -81,7 +87,7 @@ def sync_applications(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Upsert the applications that changed since each source's mark, and return the target."""
-    return _sync_one(Sync(*open_folders(spark, data_dir, warehouse_dir), run_time), APPLICATION)
+    return _sync_one(*open_folders(spark, data_dir, warehouse_dir), run_time, APPLICATION)
 
 
 def incremental_sync(
@@ -91,7 +97,8 @@ def incremental_sync(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Sync the applications; show each active source's counts and how far its mark moved."""
-    result = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time).run_entities(APPLICATION)
+    sync = fixed_sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
+    result = sync.run_entities(APPLICATION)
     return _progress(result).select("source", "mark_before", "mark_after", "inserted", "updated")
 
 
@@ -102,7 +109,7 @@ def sync_jobs(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Upsert the changed jobs of the public and internal feeds, and return the target."""
-    return _sync_one(Sync(*open_folders(spark, data_dir, warehouse_dir), run_time), JOB)
+    return _sync_one(*open_folders(spark, data_dir, warehouse_dir), run_time, JOB)
 
 
 def sync_candidates(
@@ -112,7 +119,7 @@ def sync_candidates(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Upsert the changed candidates, their values as delivered, and return the target."""
-    return _sync_one(Sync(*open_folders(spark, data_dir, warehouse_dir), run_time), CANDIDATE)
+    return _sync_one(*open_folders(spark, data_dir, warehouse_dir), run_time, CANDIDATE)
 
 
 def sync_stages(
@@ -122,7 +129,7 @@ def sync_stages(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Upsert the stages that changed applications link to, and return the target."""
-    return _sync_one(Sync(*open_folders(spark, data_dir, warehouse_dir), run_time), STAGE)
+    return _sync_one(*open_folders(spark, data_dir, warehouse_dir), run_time, STAGE)
 
 
 def sync_activities(
@@ -132,7 +139,7 @@ def sync_activities(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Upsert the latest stage change of each changed candidate, and return the target."""
-    return _sync_one(Sync(*open_folders(spark, data_dir, warehouse_dir), run_time), ACTIVITY)
+    return _sync_one(*open_folders(spark, data_dir, warehouse_dir), run_time, ACTIVITY)
 
 
 def first_load(
@@ -143,7 +150,7 @@ def first_load(
 ) -> DataFrame:
     """Fill a new warehouse with the facts since the horizon; show what each source now has."""
     warehouse = Warehouse(spark, warehouse_dir)
-    Sync(DataFolder(spark, data_dir), warehouse, run_time).run_entities(*FACTS)
+    fixed_sync(DataFolder(spark, data_dir), warehouse, run_time).run_entities(*FACTS)
     updated = warehouse.stacked(*FACTS).withColumn("updated", instant("updated_at"))
     return updated.groupBy(LISTING).agg(
         F.count("*").alias("target_rows"),
@@ -164,9 +171,9 @@ def partial_refresh(
     a gap is held back with status ``ERROR`` while all others go ahead.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    result = Sync(data, warehouse, run_time, hold_back_incomplete=True).run_entities(*FACTS)
+    result = fixed_sync(data, warehouse, run_time, hold_back_incomplete=True).run_entities(*FACTS)
     status = "if(complete, 'SUCCESS', 'ERROR') AS status"
-    outcomes = result.extraction.join(_progress(result), LISTING)
+    outcomes = result.extraction.where("has_pages").join(_progress(result), LISTING)
     return outcomes.selectExpr(*LISTING, status, "inserted", "updated", "mark_after")
 
 
@@ -177,12 +184,39 @@ def sync_all_fields(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Fill a new warehouse that keeps every field, known or not, and list the values it holds."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    result = Sync(DataFolder(spark, data_dir), warehouse, run_time, all_fields=True).run("FULL")
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    result = fixed_sync(data, warehouse, run_time, all_fields=True).run("FULL")
     leaves = warehouse.stacked(*result.merges).select("entity", *KEY, F.inline(ALL_FIELDS))
     return leaves.where("value IS NOT NULL")
 
 
+def target_evolution(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    first_until_run: int = 3,
+) -> DataFrame:
+    """Sync the facts in two goes, and profile the columns that new fields have added after each.
+
+    The first sync takes the deliveries up to ``first_until_run``. Per ``sync_no``, entity, source
+    and ``path``, a row counts the ``filled_rows``, their ``distinct_values`` and ``total_length``.
+    """
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    parts = replace(data, to_run=first_until_run), replace(data, from_run=first_until_run + 1)
+    cells = []
+    for sync_no, part in enumerate(parts, 1):
+        Sync(part, warehouse, run_time).run_entities(*FACTS)
+        stored = stack_targets({entity: _added_cells(warehouse, entity) for entity in FACTS})
+        cells.append(stored.withColumn("sync_no", F.lit(sync_no)))
+    filled = union_by_name(cells).where("value <> ''")
+    return filled.groupBy("sync_no", "entity", "source", "path").agg(
+        F.count("*").alias("filled_rows"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.sum(F.length("value")).alias("total_length"),
+    )
+
+
 def sync_after_exception(
     spark: SparkSession,
     data_dir: str,
@@ -195,7 +229,7 @@ def sync_after_exception(
     """
     data, entities = _FolderWithoutLinks(spark, data_dir), MODES["FACT"]
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    result = Sync(data, warehouse, run_time, raise_failures=False).run("FACT")
+    result = fixed_sync(data, warehouse, run_time, raise_failures=False).run("FACT")
     status = (
         F.when(F.col("entity").isin(names_of(result.failures)), "failed")
         .when(F.col("entity").isin(names_of(result.merges)), "merged")
@@ -225,12 +259,12 @@ def sync_restart(
     The second run knows only what is stored. The result sums up each candidate's rows and
     activities, and equals that of one unbroken run.
     """
-    first = Sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
+    first = fixed_sync(*open_folders(spark, data_dir, warehouse_dir), run_time)
     with suppress(StoppedError):
         replace(first, should_stop=lambda merges: len(merges) > 0).run_entities(CANDIDATE, ACTIVITY)
 
     data, warehouse = open_folders(spark, data_dir, first.warehouse.root)
-    Sync(data, warehouse, run_time).run_entities(CANDIDATE, ACTIVITY)
+    fixed_sync(data, warehouse, run_time).run_entities(CANDIDATE, ACTIVITY)
 
     candidates = warehouse.target(CANDIDATE).read().groupBy(*KEY)
     activities = warehouse.target(ACTIVITY).read().groupBy("source", "candidate_id")
@@ -265,6 +299,20 @@ def _progress(result: SyncResult) -> DataFrame:
     )
 
 
-def _sync_one(sync: Sync, entity: Entity) -> DataFrame:
-    sync.run_entities(entity)
-    return sync.warehouse.target(entity).read()
+def _added_cells(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The ``source``, ``path`` and ``value`` of every field that a target has gained."""
+    table = warehouse.target(entity)
+    schema = table.version().schema
+    pairs = [F.struct(F.lit(path), quoted(name)) for name, path in added_columns(schema).items()]
+    cells = F.array(*(pair.cast("struct<path: string, value: string>") for pair in pairs))
+    cells = cells.cast(ALL_FIELDS_TYPE)
+    if NEW_FIELDS in schema.names:
+        cells = F.concat(cells, F.coalesce(NEW_FIELDS, F.array()))
+    return table.read().select("source", F.inline(cells))
+
+
+def _sync_one(
+    data: DataFolder, warehouse: Warehouse, run_time: datetime, entity: Entity
+) -> DataFrame:
+    fixed_sync(data, warehouse, run_time).run_entities(entity)
+    return warehouse.target(entity).read()

@@ -248,3 +248,36 @@ ALL_STORED_FIELDS = f"""
     UNION ALL FROM blanks
     UNION ALL SELECT entity, source, id, 'candidate_id', candidate_id
     FROM loaded WHERE wins AND entity = 'activities'"""
+
+_ORIGINAL_PATHS = {
+    "job": r"attributes\.(title|human-status|feed)|links\.careersite-job-internal-url"
+    r"|relationships\.(department|location|role|user)\.data\.id",
+    "job_application": r"attributes\.(rejected-at|changed-stage-at|referring-site)"
+    r"|relationships\.((candidate|job|stage|reject-reason)\.data\.id|reject-reason\.data\.type)",
+    "candidate": r"attributes\.(first-name|last-name|email|phone|tags)",
+}
+_IS_ORIGINAL = " OR ".join(
+    rf"entity = '{entity}' AND regexp_full_match(path, 'id|attributes\.(cre|upd)ated-at|{paths}')"
+    for entity, paths in _ORIGINAL_PATHS.items()
+)
+
+ADDED_COLUMN_PROFILE = f"""
+    WITH offered AS MATERIALIZED (
+        SELECT *, max(updated) FILTER (WHERE run_no <= 3) OVER (PARTITION BY source, entity)
+                  AS next_mark
+        FROM {_DUE}),
+    winners AS MATERIALIZED (
+        SELECT sync_no, source, entity, record, coalesce(n, 1) AS copies
+        FROM ((SELECT 1 AS sync_no, * FROM offered WHERE run_no <= 3 {LATEST_VERSION})
+              UNION ALL
+              (SELECT 2, * FROM offered WHERE run_no <= 3 OR coalesce(updated >= next_mark, true)
+               {first_per("source, entity, id", f"updated DESC, run_no <= 3, {LAST_FETCHED}")}))
+        LEFT JOIN (SELECT entity, source, id, count(*) AS n FROM {STORED_FACTS} GROUP BY ALL)
+        USING (entity, source, id))
+    SELECT sync_no, entity, source, path, sum(copies)::BIGINT AS filled_rows,
+           count(DISTINCT value) AS distinct_values,
+           sum(copies * length(value))::BIGINT AS total_length
+    FROM (SELECT *, json_extract_string(node, '$') AS value
+          FROM {leaves("winners", "sync_no, copies")})
+    WHERE value <> '' AND NOT ({_IS_ORIGINAL})
+    GROUP BY ALL"""

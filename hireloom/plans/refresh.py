@@ -15,19 +15,22 @@ from hireloom.entities import (
     CANDIDATE,
     KEY,
     MODES,
+    NEW_FIELDS,
     Entity,
     entities_of,
     fields_of,
     grouped,
     names_of,
 )
-from hireloom.functions.text import quoted
+from hireloom.functions.text import present, quoted
 from hireloom.functions.times import instant, utc_now
+from hireloom.operators.evolution import spread_new_fields
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.merge import Merge, match_keys, prepare_merge
 from hireloom.operators.versions import keep_greatest
+from hireloom.storage.catalog import Catalog, MismatchError, entity_named, name_of
 from hireloom.storage.table import MissingTableError
-from hireloom.storage.warehouse import Warehouse, open_folders
+from hireloom.storage.warehouse import TARGET_PREFIX, Warehouse, open_folders
 
 COUNTS_MESSAGE = "Number of rows inserted: %d / Updated: %d"
 CONTACT_COLUMNS = ("id", "source", "updated_at", "email", "phone", "creation_dtm")
@@ -43,91 +46,141 @@ class StoppedError(RuntimeError):
     """A load was asked to stop before all of its merges were done."""
 
 
-def staged_changes(
-    staged: DataFrame, *entities: Entity, stored: Sequence[str] | None = None
-) -> DataFrame:
-    """The row to merge for each staged key of entities that share a target.
-
-    The version updated last wins, then the one fetched last if staging knows, then the greatest.
+def view_of(staged: DataFrame, *entities: Entity, stored: Sequence[str] | None = None) -> DataFrame:
+    """The part of stacked staging that is for entities that share a target, in its columns.
 
     Args:
         stored: The target's columns, if not the usual ones. Those are taken that staging has,
             unless it has them only for other entities.
     """
     (target,) = {entity.target for entity in entities}
-    offered = set(staged.columns) - (fields_of(MODES["FULL"]).keys() - target.fields.keys())
-    columns = [c for c in (*(stored or target.columns), "fetch_order") if c in offered]
-    order = [instant("updated_at")] if "updated_at" in columns else []
-    order += ["fetch_order"] if "fetch_order" in columns else []
-    rows = staged.where(F.col("entity").isin(names_of(entities))).selectExpr(*map(quoted, columns))
-    return keep_greatest(rows, target.key, order).drop("fetch_order")
+    foreign = fields_of(MODES["FULL"]).keys() - target.fields.keys() if target.fields else set()
+    wanted = dict.fromkeys([*(stored or target.columns), NEW_FIELDS, "fetch_order"])
+    columns = [quoted(name) for name in wanted if name in staged.columns and name not in foreign]
+    return staged.where(F.col("entity").isin(names_of(entities))).selectExpr(*columns)
+
+
+def current_changes(view: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row to merge for each key of a staging view.
+
+    The version updated last wins, then the one fetched last if the view knows, then the greatest.
+    """
+    order = [instant("updated_at")] if "updated_at" in view.columns else []
+    order += ["fetch_order"] if "fetch_order" in view.columns else []
+    return keep_greatest(view, key, order).drop("fetch_order")
+
+
+def staged_changes(staged: DataFrame, entity: Entity) -> DataFrame:
+    """The :func:`current_changes` of one entity in stacked staging."""
+    return current_changes(view_of(staged, entity), entity.target.key)
 
 
 def prepare_entity_merge(
     warehouse: Warehouse, entity: Entity, changes: DataFrame, *, only_newer: bool = False
 ) -> Merge:
-    """An upsert into an entity's target; with ``only_newer``, one that never goes back in time."""
-    key = entity.target.key
-    return prepare_merge(
-        warehouse.target(entity),
-        changes,
-        key,
-        if_ahead_by=[instant("updated_at")] if only_newer else (),
-        count_by=key[:-1],
-    )
+    """An upsert into an entity's target; with ``only_newer``, one that never goes back in time.
+
+    If the changes list ``NEW_FIELDS``, the target gains a column for each that it lacks.
+    """
+    table, key, schema = warehouse.target(entity), entity.target.key, None
+    if NEW_FIELDS in changes.columns:
+        changes, schema = spread_new_fields(changes, table.version().schema)
+    order = [instant("updated_at")] if only_newer else ()
+    return prepare_merge(table, changes, key, if_ahead_by=order, count_by=key[:-1], schema=schema)
 
 
-def refresh(
+def merge_views(
     warehouse: Warehouse,
-    staged: DataFrame,
-    entities: Sequence[Entity],
+    views: Mapping[Entity, DataFrame],
     *,
     keep_newer: bool = False,
     should_stop: Callable[[Merges], bool] | None = None,
 ) -> Merges:
-    """Merge the staged rows of some entities into their targets, in the columns stored there.
+    """Merge the staging view of each entity into its target.
 
-    The merges are written side by side, and no target changes unless all exist and all merges
-    were written. They are then committed one by one, children before parents: a parent's merge
-    moves the mark, after which the children of its records would never be read again.
+    The merges are written side by side, and no target changes unless all were written. They are
+    then committed one by one, children before parents: a parent's merge moves the mark, after
+    which the children of its records would never be read again.
 
     Args:
         keep_newer: Whether a stored fact is overwritten only by a later version of it.
         should_stop: Is asked before each commit, with the merges that are committed so far.
-
-    Returns:
-        One merge per target, under the first of the entities that share it.
     """
-    children_first = sorted(entities, key=lambda entity: entity.parent is None)
-    sharing = {group[0]: group for group in grouped(children_first, lambda entity: entity.target)}
-    exist = run_together(warehouse.spark, [warehouse.target(entity).exists for entity in sharing])
-    if absent := [entity.target.name for entity, found in zip(sharing, exist) if not found]:
-        raise MissingTableError(f"Nothing was merged, for lack of {', '.join(absent)}")
 
     def prepare(entity: Entity) -> Merge:
-        stored = warehouse.target(entity).version().schema.names
-        changes = staged_changes(staged, *sharing[entity], stored=stored)
+        changes = current_changes(views[entity], entity.target.key)
         only_newer = keep_newer and entity.incremental
         return prepare_entity_merge(warehouse, entity, changes, only_newer=only_newer)
 
-    prepared = run_together(warehouse.spark, [partial(prepare, entity) for entity in sharing])
+    children_first = sorted(views, key=lambda entity: entity.parent is None)
+    prepared = run_together(warehouse.spark, [partial(prepare, e) for e in children_first])
     merges: dict[Entity, Merge] = {}
-    for entity, merge in zip(sharing, prepared):
+    for entity, merge in zip(children_first, prepared):
         if should_stop and should_stop(merges):
             raise StoppedError(f"Stopped before the merge into {entity.target.name}")
         merges[entity] = merge.commit()
     return merges
 
 
-def logged_refresh(warehouse: Warehouse, staged: DataFrame, entities: Sequence[Entity]) -> Merges:
-    """:func:`refresh` as a run of its own, with a row in the run log however it ends."""
-    start = utc_now()
+def refresh(
+    warehouse: Warehouse, staged: DataFrame, entities: Sequence[Entity], **options
+) -> Merges:
+    """:func:`merge_views` for the staged rows of some entities, unless one lacks its target.
+
+    Returns:
+        One merge per target, under the first of the entities that share it.
+    """
+    sharing = {group[0]: group for group in grouped(entities, lambda entity: entity.target)}
+    stored = _stored_columns(warehouse, list(sharing))
+    if absent := [entity.target.name for entity in sharing if entity not in stored]:
+        raise MissingTableError(f"Nothing was merged, for lack of {', '.join(absent)}")
+    views = {entity: view_of(staged, *sharing[entity], stored=stored[entity]) for entity in sharing}
+    return merge_views(warehouse, views, **options)
+
+
+def enter_staging(catalog: Catalog, staged: DataFrame, mode: str = "FULL") -> None:
+    """Enter stacked staging in a catalog as one view per target, and the targets that exist.
+
+    That covers the entities of the ``mode``, and all that the sync does not know but that have
+    staged rows or a target.
+    """
+    warehouse, known = catalog.warehouse, MODES["FULL"]
+    unknown = staged.where(~F.col("entity").isin(names_of(known))).select("entity").distinct()
+    tables = warehouse.target_names() - {entity.target.name for entity in known}
+    others = {row.entity for row in unknown.collect()}
+    others |= {table.removeprefix(TARGET_PREFIX) for table in tables}
+    entities = [*entities_of(mode), *map(entity_named, sorted(others))]
+    sharing = {group[0]: group for group in grouped(entities, lambda entity: entity.target)}
+    stored = _stored_columns(warehouse, list(sharing))
+    for entity, group in sharing.items():
+        catalog.add_view(name_of(entity), view_of(staged, *group, stored=stored.get(entity)))
+        if entity in stored:
+            catalog.add_target(name_of(entity))
+
+
+def refresh_catalog(catalog: Catalog) -> Merges:
+    """Merge every staging view of a catalog into its target, and log the run however it ends.
+
+    Nothing is written if a view or a target lacks its partner, or a view has a column that its
+    target has not.
+    """
+    start, warehouse = utc_now(), catalog.warehouse
     with warehouse.failures_logged(start):
-        merges = refresh(warehouse, staged, entities)
+        merges = merge_views(warehouse, catalog.pairs())
+        for entity in merges:
+            catalog.add_target(name_of(entity))
     warehouse.log_run("SUCCESS", counts_message(merges), start)
     return merges
 
 
+def refresh_rows(warehouse: Warehouse, staged: DataFrame, mode: str = "FULL") -> Merges:
+    """:func:`refresh_catalog` for what :func:`enter_staging` finds in stacked staging."""
+    with Catalog(warehouse) as catalog:
+        with warehouse.failures_logged(utc_now()):
+            enter_staging(catalog, staged, mode)
+        return refresh_catalog(catalog)
+
+
 def refresh_staging(warehouse: Warehouse, mode: str = "FULL", by_fetch: bool = True) -> Merges:
     """Merge everything that waits in the stored staging, and leave it there.
 
@@ -136,8 +189,7 @@ def refresh_staging(warehouse: Warehouse, mode: str = "FULL", by_fetch: bool = T
             Otherwise the greatest row does, whichever load staged it.
     """
     staged = warehouse.staging.read()
-    entities = entities_of(mode)
-    return logged_refresh(warehouse, staged if by_fetch else staged.drop("fetch_order"), entities)
+    return refresh_rows(warehouse, staged if by_fetch else staged.drop("fetch_order"), mode)
 
 
 def counts_message(merges: Merges) -> str:
@@ -158,7 +210,7 @@ def counts_by_source(spark: SparkSession, merges: Merges) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge all staged facts and children, and report the counts of each entity and in total."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    merges = logged_refresh(warehouse, data.read("staged_rows"), MODES["FACT"])
+    merges = refresh_rows(warehouse, data.read("staged_rows"), "FACT")
     per_entity = union_by_name(
         warehouse.target(entity)
         .read()
@@ -175,6 +227,25 @@ def refresh_all(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return per_entity.rollup("entity").agg(*sums).fillna("total").withColumn("message", message)
 
 
+def catalog_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Bring a new entity, the candidates' contact data, into the refresh by its catalog entries.
+
+    The first attempt finds its view but no target, and is ``refused``. The second finds both, and
+    every pair is ``merged``. A row counts, per attempt, entity and source, the keys inserted and
+    updated, and the ``target_rows`` and their ``filled_cells`` afterwards.
+    """
+    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    staged, contact = data.read("staged_rows"), ["id", "source", "updated_at", "email", "phone"]
+    with Catalog(warehouse) as catalog:
+        enter_staging(catalog, staged, "FACT")
+        catalog.add_view("contact", view_of(staged, CANDIDATE).select(contact))
+        first = _attempt(catalog).selectExpr("1 AS attempt", "*")
+        catalog.add_target("contact", warehouse.read(CANDIDATE.target).select(contact))
+        return first.union(_attempt(catalog).selectExpr("2 AS attempt", "*"))
+
+
 def merge_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the staged applications, even where they are older, and return the whole target."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
@@ -206,3 +277,31 @@ def key_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
     return match_keys(changes, targets, key, key, latest.alias("stored")).selectExpr(
         *key, "action", "target_rows", "coalesce(staged < stored, false) AS goes_back"
     )
+
+
+def _stored_columns(warehouse: Warehouse, entities: Sequence[Entity]) -> dict[Entity, list[str]]:
+    """The columns of those entities' targets that exist."""
+    tables = {entity: warehouse.target(entity) for entity in entities}
+    exist = run_together(warehouse.spark, [table.exists for table in tables.values()])
+    return {e: tables[e].version().schema.names for e, found in zip(tables, exist) if found}
+
+
+def _attempt(catalog: Catalog) -> DataFrame:
+    """Try a refresh, and sum up each entity and source as it is then stored."""
+    try:
+        status, merges = "merged", refresh_catalog(catalog)
+    except MismatchError:
+        status, merges = "refused", {}
+    parts = [counts_by_source(catalog.warehouse.spark, merges)]
+    for name, view in catalog.views().items():
+        parts.append(view.select(F.lit(name).alias("entity"), "source"))
+    for name, target in catalog.targets().items():
+        filled = sum(F.isnotnull(present(column)).cast("long") for column in target.columns)
+        cells = F.lit(1).alias("target_rows"), filled.alias("filled_cells")
+        parts.append(target.select(F.lit(name).alias("entity"), "source", *cells))
+    totals = [
+        F.zeroifnull(F.sum(column)).alias(column)
+        for column in ("inserted", "updated", "target_rows", "filled_cells")
+    ]
+    listings = union_by_name(parts).groupBy("entity", "source")
+    return listings.agg(F.lit(status).alias("status"), *totals)

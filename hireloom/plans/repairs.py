@@ -45,10 +45,10 @@ def sync_run_by_run(
     start = utc_now()
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     with warehouse.failures_logged(start):
-        sources, before = data.active_sources(), warehouse.target_or_empty(APPLICATION).read()
-        first_marks = read_marks(sources, {APPLICATION: before})
+        sources, target = data.active_sources(), warehouse.target_or_empty(APPLICATION)
+        first_marks = read_marks(sources, {APPLICATION: target.latest_updates()})
         pages = of_listings(data.pages(APPLICATION), first_marks, sources)
-        entity = APPLICATION.stored_as(before.columns)
+        entity, before = warehouse.as_stored(APPLICATION), target.read()
         records = read_records(pages, entity.target.fields)
         rows = target_rows(records, entity, run_time, "run_no", "read_from", *FETCH_ORDER)
         offered = keep_greatest(rows, [*KEY, "run_no"], version_order()).drop(*FETCH_ORDER)
@@ -106,8 +106,7 @@ def full_reload(
     Unlike the sync, this overwrites a key only with a strictly later version.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    target = warehouse.target_or_empty(APPLICATION)
-    entity = APPLICATION.stored_as(target.version().schema.names)
+    target, entity = warehouse.target(APPLICATION), warehouse.as_stored(APPLICATION)
     records = read_records(active_pages(data, entity), entity.target.fields)
     rows = target_rows(records.where(is_due([entity], HORIZON)), entity, run_time, *FETCH_ORDER)
     with spooled(keep_greatest(rows, KEY, version_order()).drop(*FETCH_ORDER)) as winners:

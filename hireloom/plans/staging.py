@@ -40,7 +40,7 @@ from hireloom.plans.changes import (
     staging_rows,
 )
 from hireloom.plans.refresh import refresh_staging
-from hireloom.plans.sync import Sync
+from hireloom.plans.sync import fixed_sync
 from hireloom.sources.folder import LISTING_TABLES, DataFolder
 from hireloom.sources.pages import SCAN, read_records
 from hireloom.storage.scratch import materialize
@@ -110,7 +110,7 @@ def stage_applications(
 ) -> DataFrame:
     """Stage the changed applications with all their fields, and list the versions now staged."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    Sync(data, warehouse, run_time, all_fields=True).stage(APPLICATION)
+    fixed_sync(data, warehouse, run_time, all_fields=True).stage(APPLICATION)
     return staged(warehouse.staging.read(), APPLICATION).distinct()
 
 
@@ -123,7 +123,7 @@ def stage_then_refresh(
     """Add the changed facts to what is staged, merge it all in a run of its own, list the keys."""
     data, loading = open_folders(spark, data_dir, warehouse_dir)
     start_staging(data, loading)
-    Sync(data, loading, run_time).stage(*MODES["FACT"])
+    fixed_sync(data, loading, run_time).stage(*MODES["FACT"])
 
     warehouse = open_warehouse(spark, data_dir, loading.root)
     merges = refresh_staging(warehouse, "FACT", by_fetch=False)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,48 +18,40 @@ from hireloom.entities import (
     ACTIVITY,
     ALL_FIELDS,
     ALL_FIELDS_TYPE,
-    CANDIDATE,
     IS_STAGE_CHANGE,
+    NEW_FIELDS,
     STAGE,
     Entity,
     entities_of,
     grouped,
-    related_links,
 )
 from hireloom.functions.times import utc_now
-from hireloom.operators.joins import lookup
-from hireloom.operators.marks import LISTING, listings, of_listings, read_marks
-from hireloom.operators.scans import summarize_scans
+from hireloom.operators.joins import union_by_name
+from hireloom.operators.marks import LISTING, listings, read_marks
 from hireloom.operators.sizing import gathered
 from hireloom.plans.changes import latest_stage_changes, linked_records, scan_changes, staging_rows
+from hireloom.plans.completeness import check_extraction
 from hireloom.plans.deliveries import DELIVERY, Backlog
+from hireloom.plans.page_index import PageIndex
 from hireloom.plans.refresh import Merges, counts_by_source, counts_message, refresh
-from hireloom.sources.folder import DataFolder
-from hireloom.sources.links import LINK, lost_links
-from hireloom.sources.pages import open_replies, read_records
-from hireloom.storage.scratch import cached, materialize
+from hireloom.sources.folder import DataFolder, text_schema
+from hireloom.storage.scratch import cached
+from hireloom.storage.table import Version
 from hireloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class SyncResult:
-    """What a sync did.
+class Outcome:
+    """How a load fared.
 
     Attributes:
-        counts: ``inserted`` and ``updated`` keys per source and entity.
-        marks: The marks that the facts were read from, if any were.
-        extraction: Whether each source and entity was ``complete``, if that was checked.
-        held_back: Those that were not, as ``source/entity``.
-        failures: The entities that could not be staged. Their parents were not merged either.
+        held_back: The listings that were left out as incomplete, as ``source/entity``.
+        failures: The entities that could not be staged. Their parents were left out too.
     """
 
-    merges: Merges
-    counts: DataFrame
-    marks: DataFrame | None
-    extraction: DataFrame | None
-    held_back: Sequence[str]
+    held_back: list[str]
     failures: Mapping[Entity, Exception]
 
     @property
@@ -67,14 +59,51 @@ class SyncResult:
         return "ERROR" if self.held_back or self.failures else "SUCCESS"
 
     @property
-    def message(self) -> str:
+    def problems(self) -> list[str]:
         problems = [
             f"Staging {entity.name} failed with {type(error).__name__}: {error}"
             for entity, error in self.failures.items()
         ]
         if self.held_back:
             problems.append(f"Incomplete and held back: {', '.join(self.held_back)}")
-        return ". ".join([*problems, counts_message(self.merges)])
+        return problems
+
+
+@dataclass(frozen=True)
+class SyncResult(Outcome):
+    """What a sync did.
+
+    Attributes:
+        counts: ``inserted`` and ``updated`` keys per source and entity.
+        marks: The marks that the facts were read from, if any were.
+        extraction: Whether each source and entity was ``complete``, if that was checked.
+    """
+
+    merges: Merges
+    counts: DataFrame
+    marks: DataFrame | None
+    extraction: DataFrame | None
+
+    @property
+    def message(self) -> str:
+        return ". ".join([*self.problems, counts_message(self.merges)])
+
+
+@dataclass(frozen=True)
+class StageResult(Outcome):
+    """What a load that only stages has stored: the rows that it ``staged`` and ``logged``."""
+
+    message: str
+    staged: DataFrame
+    logged: DataFrame
+
+
+class HeldBackError(RuntimeError):
+    """A load has staged all that it could, but not the listings that are incomplete."""
+
+    def __init__(self, result: StageResult):
+        super().__init__(result.message)
+        self.result = result
 
 
 @dataclass(frozen=True)
@@ -85,12 +114,16 @@ class Sync:
         run_time: What written rows are stamped with.
         look_back: How far before its mark a source is read, to catch changes that land late.
         hold_back_incomplete: Whether to leave out a source's entity, and so keep its mark, when
-            pages of it or of its activities are missing.
+            pages of it or of its activities are missing; see :func:`check_extraction`.
         wait_for_stages: Whether a lost stage link makes its source's applications incomplete too.
         skip_merged: Whether to parse only the deliveries that no sync like this one has merged.
+        delivery: The only delivery to load. Gaps in earlier ones still hold its facts back.
+        add_columns: Whether a target gains a column for each field that it has none for. One that
+            has gained any goes on doing so.
         all_fields: Whether to keep every leaf of each record, in the column ``ALL_FIELDS``. A
             target that has the column always gets it filled.
         raise_failures: Whether an error in staging is raised once the rest is merged and logged.
+            For :meth:`stage`, holding a listing back is such an error.
         should_stop: Is asked between merges; see :func:`hireloom.plans.refresh.refresh`.
     """
 
@@ -101,6 +134,8 @@ class Sync:
     hold_back_incomplete: bool = False
     wait_for_stages: bool = False
     skip_merged: bool = False
+    delivery: int | None = None
+    add_columns: bool = True
     all_fields: bool = False
     raise_failures: bool = True
     should_stop: Callable[[Merges], bool] | None = None
@@ -129,14 +164,33 @@ class Sync:
             raise next(iter(result.failures.values()))
         return result
 
-    def stage(self, *entities: Entity) -> None:
-        """Add the changes of some entities to staging, for a later refresh. No target changes."""
-        load = _Load(self, entities)
-        # A refresh merges whatever it finds, so a parent is staged only after its children.
-        stage = partial(load.stage, children_first=True)
-        run_together(self.warehouse.spark, [partial(stage, group) for group in load.groups])
-        if load.failures:
-            raise next(iter(load.failures.values()))
+    def stage(self, *entities: Entity) -> StageResult:
+        """Add the changes of some entities to staging, for a later refresh. No target changes.
+
+        However the run ends, it adds one row to the run log.
+        """
+        start, warehouse = utc_now(), self.warehouse
+        with warehouse.failures_logged(start):
+            load = _Load(self, entities)
+            # A refresh merges whatever it finds, so a parent is staged only after its children.
+            stage = partial(load.stage, children_first=True)
+            run_together(warehouse.spark, [partial(stage, group) for group in load.groups])
+            outcome = Outcome(load.held_back(), load.failures)
+        done = "The rest is staged" if outcome.problems else "All changes are staged"
+        message = ". ".join([*outcome.problems, done])
+        logged = warehouse.run_log.read(warehouse.log_run(outcome.log_type, message, start))
+        logger.info("%s: %s", outcome.log_type, message)
+        written = reduce(Version.followed_by, load.written, Version(text_schema([*LISTING, "id"])))
+        staged = warehouse.staging.read(written)
+        result = StageResult(outcome.held_back, outcome.failures, message, staged, logged)
+        if self.raise_failures and outcome.problems:
+            raise next(iter(outcome.failures.values()), HeldBackError(result))
+        return result
+
+
+def fixed_sync(data: DataFolder, warehouse: Warehouse, run_time: datetime, **options) -> Sync:
+    """A sync for jobs whose results have fixed columns. It adds none, and so needs no Python."""
+    return Sync(data, warehouse, run_time, add_columns=False, **options)
 
 
 class _Load:
@@ -147,52 +201,51 @@ class _Load:
         warehouse, listed = sync.warehouse, _listed(entities)
         by_target = grouped([*entities, *listed], lambda entity: entity.target)
         run_together(warehouse.spark, [partial(warehouse.target_or_empty, g[0]) for g in by_target])
-        more = [ALL_FIELDS] if sync.all_fields else []
-        stored = [e.stored_as(warehouse.target(e).version().schema.names + more) for e in entities]
+        lists = {NEW_FIELDS: sync.add_columns, ALL_FIELDS: sync.all_fields}
+        stored = [warehouse.as_stored(entity, *filter(lists.get, lists)) for entity in entities]
         self.groups = grouped(stored, lambda entity: (entity.parent or entity).landed_in)
 
-        self.backlog = self.extraction = self.marks = None
+        self.backlog = self.marks = None
         self.failures: dict[Entity, Exception] = {}
+        self.checks: list[DataFrame] = []
+        self.written: list[Version] = []
+        if sync.delivery is not None:
+            self.data = replace(self.data, from_run=sync.delivery, to_run=sync.delivery)
         if sync.skip_merged:
             self.backlog = Backlog.of(self.data, warehouse, listed)
             self.data = self.backlog.narrowed(self.data)
-        if sync.hold_back_incomplete:
-            judged = self.backlog and self.backlog.latest()
-            needs_stages = sync.wait_for_stages and STAGE in entities
-            self.extraction = gathered(check_extraction(self.data, listed, judged, needs_stages))
 
     def stage_and_merge(self) -> SyncResult:
         spark = self.warehouse.spark
         loads = run_together(spark, [partial(self._load, group) for group in self.groups])
         merges = {entity: merge for load in loads for entity, merge in load.items()}
+        extraction = union_by_name(self.checks) if self.checks else None
         if self.backlog:
             merged = [entity for group in self.groups for entity in self._sound(group)]
-            self.backlog.record(merged, self.extraction)
-        gaps = [] if self.extraction is None else self.extraction.where("NOT complete").collect()
-        held_back = sorted(f"{row.source}/{row.entity}" for row in gaps)
+            self.backlog.record(merged, extraction)
         counts = counts_by_source(spark, merges)
-        return SyncResult(merges, counts, self.marks, self.extraction, held_back, self.failures)
+        return SyncResult(self.held_back(), self.failures, merges, counts, self.marks, extraction)
+
+    def held_back(self) -> list[str]:
+        gaps = (row for check in self.checks for row in check.where("NOT complete").collect())
+        return sorted(f"{row.source}/{row.entity}" for row in gaps)
 
     def stage(self, entities: Sequence[Entity], children_first: bool = False) -> None:
         """Parse a group's pages and its children's pages once, and stage each entity."""
         scans: dict[str, DataFrame] = {}
 
-        def parse(needed_by: Sequence[Entity], table: str, plan: Callable[[], DataFrame]) -> None:
+        def parse(needed_by: Sequence[Entity], own: Sequence[Entity], plan: Callable) -> None:
             with self._failing(needed_by):
-                scans[table] = stack.enter_context(cached(plan()))
-                self.warehouse.reject(scans[table])
+                scan = scans[own[0].landed_in] = stack.enter_context(cached(plan(needed_by)))
+                self._note_pages(own, scan.where("head"))
 
         def write(entity: Entity) -> None:
             with self._failing([entity]):
                 self._write(entity, scans)
 
-        listing_table = _listed(entities)[0].landed_in
-        parses = [partial(parse, entities, listing_table, partial(self._scan_listings, entities))]
-        parses += [
-            partial(parse, [child], child.landed_in, partial(self._scan_activities, child))
-            for child in entities
-            if child == ACTIVITY
-        ]
+        parses = [partial(parse, entities, _listed(entities), self._scan_listings)]
+        if activities := [entity for entity in entities if entity == ACTIVITY]:
+            parses.append(partial(parse, activities, activities, self._scan_activities))
         ordered = sorted(entities, key=lambda entity: entity.parent is None)
         with ExitStack() as stack:
             run_together(self.warehouse.spark, parses)
@@ -222,81 +275,61 @@ class _Load:
 
     def _scan_listings(self, entities: Sequence[Entity]) -> DataFrame:
         data, listed = self.data, _listed(entities)
-        sources, pages = data.active_sources().drop("sort_order"), data.pages(*listed)
-        if listed[0].incremental:
-            targets = {entity: self.warehouse.target(entity).read() for entity in listed}
-            self.marks = gathered(read_marks(sources, targets, self.sync.look_back))
+        sources, incremental = data.active_sources().drop("sort_order"), listed[0].incremental
+        if incremental:
+            steps = [self.warehouse.target(entity).latest_updates for entity in listed]
+            updates = dict(zip(listed, run_together(data.spark, steps)))
+            self.marks = gathered(read_marks(sources, updates, self.sync.look_back))
             wanted = self.marks.drop("mark", "undated_rows")
         else:
             wanted = listings(sources, listed)
-        if self.extraction is not None:
-            wanted = wanted.join(self.extraction.where("complete"), LISTING, "left_semi")
+        if self.sync.hold_back_incomplete:
+            wanted = wanted.join(self._complete_listings(entities, wanted), LISTING, "left_semi")
+        if incremental:
+            pages = PageIndex(data, self.warehouse, listed).worth_parsing(wanted)
+        else:
+            pages = data.pages(*listed)
         if self.backlog:
             pages = pages.join(self.backlog.waiting, DELIVERY, "left_semi")
         links = [entity.relationship for entity in entities if entity.parent]
         return scan_changes(data, pages, listed, wanted, links)
 
-    def _scan_activities(self, child: Entity) -> DataFrame:
-        wanted = listings(self.data.active_sources().drop("sort_order"), [child])
-        scan = scan_changes(self.data, self.data.pages(child), [child], wanted)
+    def _complete_listings(self, entities: Sequence[Entity], wanted: DataFrame) -> DataFrame:
+        sync, judged, listed = self.sync, self.data, _listed(entities)
+        if sync.delivery is not None and listed[0].incremental:
+            judged = replace(judged, from_run=sync.data.from_run)
+        merged = self.backlog and self.backlog.merged
+        needs_stages = sync.wait_for_stages and STAGE in entities
+        check = check_extraction(judged, self.warehouse, listed, wanted, merged, needs_stages)
+        self.checks.append(check := gathered(check))
+        return check.where("complete")
+
+    def _scan_activities(self, activities: Sequence[Entity]) -> DataFrame:
+        wanted = listings(self.data.active_sources().drop("sort_order"), activities)
+        scan = scan_changes(self.data, self.data.pages(*activities), activities, wanted)
         return scan.where(f"reason IS NOT NULL OR {IS_STAGE_CHANGE}")
 
+    def _note_pages(self, entities: Sequence[Entity], heads: DataFrame) -> None:
+        """Index and reject parsed pages, unless the check for lost pages does that."""
+        if self.sync.hold_back_incomplete:
+            return
+        if entities[0].incremental:
+            PageIndex(self.data, self.warehouse, entities).add(heads)
+        else:
+            self.warehouse.reject(heads)
+
     def _write(self, entity: Entity, scans: Mapping[str, DataFrame]) -> None:
         listed = entity.parent or entity
-        scan = scans[listed.landed_in]
-        records = scan.where(F.isnull("reason") & (F.col("entity") == listed.name))
-        write = self.warehouse.stage
+        records = scans[listed.landed_in].where(F.col("due") & (F.col("entity") == listed.name))
         if entity == ACTIVITY:
-            records = latest_stage_changes(records, scans[entity.landed_in], entity.target.fields)
-            write = self.warehouse.restage
+            activities = scans[entity.landed_in].where("due")
+            records = latest_stage_changes(records, activities, entity.target.fields)
         elif entity.parent:
             records = linked_records(records, self.data.landed(entity.landed_in), entity)
-        write(staging_rows(records, entity, self.sync.run_time))
-
-
-def check_extraction(
-    data: DataFolder,
-    listed: Sequence[Entity],
-    deliveries: DataFrame | None = None,
-    needs_stages: bool = False,
-) -> DataFrame:
-    """Whether all scans are ``complete``, for each active source and entity that has pages.
-
-    A gap in a source's activities counts against its candidates, and with ``needs_stages`` a lost
-    stage link against its applications. If ``deliveries`` are given, by source, entity and
-    ``run_no``, only their scans are judged.
-    """
-    checked = [*listed, ACTIVITY] if CANDIDATE in listed else listed
-    sources = data.active_sources()
-    pages = data.all_landed(sorted({entity.landed_in for entity in checked}))
-    pages = of_listings(pages, listings(sources, checked), sources)
-    is_own = F.col("entity") != ACTIVITY.name
-    charged_to = F.when(is_own, F.col("entity")).otherwise(CANDIDATE.name)
-    if deliveries is not None:
-        judged = deliveries.withColumnRenamed("entity", "charged")
-        pages = pages.withColumn("charged", charged_to).join(judged, judged.columns, "left_semi")
-    findings = summarize_scans(open_replies(pages)).select(
-        "source", charged_to.alias("entity"), "complete", is_own.alias("own")
-    )
-    if needs_stages:
-        lacking = _lost_children(data, pages, STAGE)
-        findings = findings.union(lacking.selectExpr(*LISTING, "false AS complete", "true AS own"))
-    return (
-        findings.groupBy(LISTING)
-        .agg(F.bool_and("complete").alias("complete"), F.bool_or("own").alias("has_pages"))
-        .where("has_pages")
-        .drop("has_pages")
-    )
-
-
-def _lost_children(data: DataFolder, pages: DataFrame, child: Entity) -> DataFrame:
-    """The lost links from ``pages`` to a child. Pages of sources that lost none are not parsed."""
-    lost = materialize(lost_links(data.landed(child.landed_in)))
-    parents = pages.where(F.col("entity") == child.parent.name)
-    suspects = parents.join(gathered(lost.select("source").distinct()), "source", "left_semi")
-    records = read_records(suspects, related_links(child.relationship))
-    links = records.selectExpr(*LISTING, f"{child.relationship}_link AS url")
-    return lookup(links, lost, LINK, "left_semi")
+        # The activities of a single delivery do not include those of candidates staged before.
+        replaces = entity == ACTIVITY and self.sync.delivery is None
+        write = self.warehouse.restage if replaces else self.warehouse.stage
+        self.written.append(write(staging_rows(records, entity, self.sync.run_time)))
 
 
 def _listed(entities: Sequence[Entity]) -> list[Entity]:

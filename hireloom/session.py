@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,11 +43,35 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
     Other threads of the session see the change too, so keep the block short.
     """
     with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name) for name in values}
+        before = {name: spark.conf.get(name, None) for name in values}
         try:
             for name, value in values.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which nobody else sees."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (dict(inherited) | dict(values)).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def under_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows in a :func:`side_session`, so that they are planned with these settings."""
+    spark, name = rows.sparkSession, f"hireloom_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return side_session(spark, values).table(f"{database}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -13,6 +13,7 @@ from hireloom.entities import MODES, Entity, names_of
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.sizing import spread
 from hireloom.storage.files import Location
+from hireloom.storage.table import no_rows
 
 LISTING_TABLES = ("dim_pages", "fact_pages")
 PAGE_TABLES = (*LISTING_TABLES, "activity_pages")
@@ -35,6 +36,7 @@ SCHEMAS = {
     "cfg_sources": "source string, country string, isactive string, sort_order int",
     **dict.fromkeys(PAGE_TABLES, PAGE_SCHEMA),
     "link_responses": RESPONSE_SCHEMA,
+    "scan_bounds": "run_no int, source string, entity string, asked_from timestamp_ltz",
     **{entity.target.name: text_schema(entity.target.columns) for entity in MODES["FULL"]},
 }
 
@@ -45,11 +47,13 @@ class DataFolder:
 
     Attributes:
         from_run: If given, replies of earlier deliveries are not read.
+        to_run: If given, neither are those of later ones.
     """
 
     spark: SparkSession
     root: str
     from_run: int | None = None
+    to_run: int | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
@@ -57,6 +61,11 @@ class DataFolder:
     def has(self, table: str) -> bool:
         return Location(self.spark, self.path(table)).exists()
 
+    def tables(self, prefix: str) -> list[str]:
+        """The names of the tables that start with a prefix."""
+        paths = Location(self.spark, self.root).matches(f"{prefix}*.parquet")
+        return [path.rpartition("/")[2].removesuffix(".parquet") for path in paths]
+
     def columns(self, table: str) -> list[str]:
         return StructType.fromDDL(SCHEMAS[table]).names
 
@@ -68,10 +77,20 @@ class DataFolder:
         """``source``, ``country`` and ``sort_order`` of the sources that are to be loaded."""
         return self.read("cfg_sources").where("isactive = 'Y'").drop("isactive")
 
+    def scan_bounds(self) -> DataFrame:
+        """The instant that each delivery of a listing was ``asked_from``, where it is known."""
+        if self.has("scan_bounds"):
+            return self.read("scan_bounds")
+        return no_rows(self.spark, StructType.fromDDL(SCHEMAS["scan_bounds"]))
+
     def replies(self, table: str) -> DataFrame:
-        """The raw replies from ``from_run`` on."""
-        rows = self.read(table)
-        return rows if self.from_run is None else rows.where(F.col("run_no") >= self.from_run)
+        return self.in_runs(self.read(table))
+
+    def in_runs(self, rows: DataFrame) -> DataFrame:
+        """The rows of the deliveries from ``from_run`` to ``to_run``."""
+        if self.from_run is not None:
+            rows = rows.where(F.col("run_no") >= self.from_run)
+        return rows if self.to_run is None else rows.where(F.col("run_no") <= self.to_run)
 
     def landed(self, table: str) -> DataFrame:
         """Raw replies with ``landed_in``, in enough partitions for every core to parse some."""

@@ -19,6 +19,7 @@ from hireloom.entities import ALL_FIELDS_TYPE, EVERY_PATH
 from hireloom.functions.json_values import STRICT_JSON, member_text, protected, restored
 from hireloom.functions.leaves import leaf_values
 from hireloom.functions.text import quoted
+from hireloom.functions.times import instant_sql
 
 SCAN = ("source", "entity", "scan_id")
 PAGE_ORDER = ("fetched_at", "page_id")
@@ -82,7 +83,24 @@ def open_replies(
         "* EXCEPT (_whole, _single, _found, _pages)",
         f"inline(transform({records}, _records -> {verdict}))",
     )
-    return _add_leaves(opened) if with_leaves else opened
+    return add_leaves(opened) if with_leaves else opened
+
+
+def latest_update() -> Column:
+    """The latest instant of a reply's records, if it was opened with their ``updated-at``."""
+    updates = f"transform(records.attributes.`updated-at`, text -> {instant_sql('text')})"
+    return F.expr(f"array_max({updates})")
+
+
+def add_leaves(opened: DataFrame) -> DataFrame:
+    """Give each record the list of all its leaves. Only bodies with ``records`` reach Python."""
+
+    def add(record: Column, leaves: Column) -> Column:
+        listed = F.sort_array(F.map_entries(leaves)).cast(ALL_FIELDS_TYPE)
+        return record.withField(EVERY_PATH, listed)
+
+    body = F.expr("""nvl2(records, body, '{"data":[]}')""")
+    return opened.withColumn("records", F.zip_with("records", leaf_values(body), add))
 
 
 def explode_records(
@@ -145,17 +163,6 @@ def _select_fields(
     )
 
 
-def _add_leaves(opened: DataFrame) -> DataFrame:
-    """Give each record the list of all its leaves, by path."""
-
-    def add(record: Column, leaves: Column) -> Column:
-        listed = F.sort_array(F.map_entries(leaves)).cast(ALL_FIELDS_TYPE)
-        return record.withField(EVERY_PATH, listed)
-
-    sound_body = F.expr("""if(reason IS NULL, body, '{"data":[]}')""")
-    return opened.withColumn("records", F.zip_with("records", leaf_values(sound_body), add))
-
-
 def _is_respelled(records: str, paths: Collection[str]) -> str:
     """SQL for whether a text at one of these paths may differ from what ``body`` has."""
     outermost = [path for path in paths if not any(path.startswith(f"{p}.") for p in paths)]

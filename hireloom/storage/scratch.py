@@ -30,18 +30,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/hireloom/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, in ``spark`` if that is given.
 
     This cuts their lineage, fixes whatever depended on partitioning, and gives the optimizer
     their real size. The files last until the application ends.
     """
-    return _write_and_read(rows, rows.sparkSession)[1]
+    return _write_and_read(rows, spark or rows.sparkSession)[1]
 
 
 @contextmanager
 def spooled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block, read back in ``spark`` if that is given."""
+    """:func:`materialize` for the length of a block."""
     folder, stored = _write_and_read(rows, spark or rows.sparkSession)
     try:
         yield stored

@@ -14,7 +14,7 @@ from functools import cached_property
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,12 +41,17 @@ class Version:
     def partition_of(self, path: str) -> tuple[str, ...]:
         return partition_values(path, len(self.partition_by))
 
+    def partition_to_search(self) -> Column:
+        """The partition to look in for a row. A table without partitions is one, ``[]``."""
+        values = [f"ifnull(string({value}), '')" for value in self.partition_by.values()]
+        return F.expr(f"array({', '.join(values if self.paths else ())})").cast("array<string>")
+
     def partitions_for(self, rows: DataFrame) -> Partitions:
-        """The partitions to look in for these rows. A table without partitions is one, ``()``."""
+        """The partitions to look in for these rows."""
         if not (self.partition_by and self.paths):
             return {()}
-        values = [f"ifnull(string({value}), '')" for value in self.partition_by.values()]
-        return set(map(tuple, rows.selectExpr(*values).distinct().collect()))
+        found = rows.select(self.partition_to_search()).distinct().collect()
+        return {tuple(values) for (values,) in found}
 
     def only(self, partitions: Partitions) -> Version:
         return replace(self, paths=[p for p in self.paths if self.partition_of(p) in partitions])
@@ -71,6 +76,7 @@ class Table:
             named after a column stands for that column, which must be text and never null.
         base: Existing Parquet data that is the table's content until it is first changed. It is
             only ever read.
+        file_format: What the files are written as, if other tools need something else.
     """
 
     def __init__(
@@ -79,11 +85,13 @@ class Table:
         path: str,
         partition_by: Mapping[str, str] | None = None,
         base: str | None = None,
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = Location(spark, path).qualified()
         self._blank = Version(StructType(), dict(partition_by or {}))
         self._base = base
+        self._format = file_format
         self._versions = Location(spark, f"{self.path}/versions")
         self._lock = Lock()
 
@@ -110,10 +118,10 @@ class Table:
         version = version or self.version()
         if not version.paths:
             return no_rows(self.spark, version.schema)
-        reader = self.spark.read.schema(version.schema)
+        reader = self.spark.read.format(self._format).schema(version.schema)
         if not (in_folders := [c for c in version.partition_by if c in version.schema.names]):
-            return reader.parquet(*version.paths)
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*version.paths)
+            return reader.load(list(version.paths))
+        rows = reader.option("basePath", f"{self.path}/data").load(list(version.paths))
         # Spark puts rows with '' in the folder for null.
         return rows.fillna("", in_folders).selectExpr(*map(quoted, version.schema.names))
 
@@ -137,18 +145,22 @@ class Table:
         before = self._latest()
         if batch is not None and batch <= before.batch:
             return replace(before, paths=())
-        written = self.write(rows, like=before)
+        return self.extend(self.write(rows, like=before), batch)
+
+    def extend(self, written: Version, batch: int | None = None) -> Version:
+        """Add written rows to the table's, and return them."""
         with self._lock:
             after = self._latest().followed_by(written)
             self.publish(after if batch is None else replace(after, batch=batch))
         return written
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and keep the others."""
+    def replace_partitions(self, rows: DataFrame) -> Version:
+        """Put rows in the place of their partitions, keeping the others; return those rows."""
         written = self.write(rows, like=self._latest())
         with self._lock:
             replaced = set(map(written.partition_of, written.paths))
             self.publish(self._latest().followed_by(written, replaced))
+        return written
 
     def truncate(self) -> None:
         """Leave the table with its columns and no rows."""
@@ -162,19 +174,23 @@ class Table:
 
     def write(self, rows: DataFrame, like: Version | None = None) -> Version:
         """Store rows in new folders, partitioned ``like`` a version, without publishing them."""
-        levels = (like or self._blank).partition_by
-        folder = Location(self.spark, f"{self.path}/data/_write=w{uuid4().hex}")
-        placed = rows.withColumns({name: F.expr(value) for name, value in levels.items()})
-        # Adaptive execution gives a partition as many tasks as its size calls for.
-        placed = placed.hint("rebalance", *levels) if levels else placed
-        placed.write.parquet(folder.qualified(), partitionBy=list(levels) or None)
-        return Version(rows.schema.toNullable(), levels, folder.partition_folders(len(levels)))
+        return self._write(rows, like, "w")
 
     def publish(self, version: Version) -> None:
         """Make a version the latest. This fails if another has been published in its place."""
         stored = vars(version) | {"schema": version.schema.jsonValue()}
         (self._versions / f"{version.number:012d}.json").publish_text(json.dumps(stored))
 
+    def _write(self, rows: DataFrame, like: Version | None, label: str) -> Version:
+        levels = (like or self._blank).partition_by
+        folder = Location(self.spark, f"{self.path}/data/_write={label}{uuid4().hex}")
+        placed = rows.withColumns({name: F.expr(value) for name, value in levels.items()})
+        # Adaptive execution gives a partition as many tasks as its size calls for.
+        placed = placed.hint("rebalance", *levels) if levels else placed
+        writer = placed.write.format(self._format).option("ignoreNullFields", False)
+        writer.save(folder.qualified(), partitionBy=list(levels) or None)
+        return Version(rows.schema.toNullable(), levels, folder.partition_folders(len(levels)))
+
     def _latest(self) -> Version:
         name = self._versions.last_name("*.json")
         if name is None:

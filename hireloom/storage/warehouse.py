@@ -11,22 +11,26 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.entities import MODES, Entity, Target, fields_of
+from hireloom.entities import MODES, NEW_FIELDS, Entity, Target, fields_of
 from hireloom.functions.times import audit_stamp_of, utc_now
+from hireloom.operators.evolution import added_columns
 from hireloom.operators.joins import union_by_name, unseen
+from hireloom.operators.marks import latest_updates
 from hireloom.operators.versions import current_rows
 from hireloom.sources.folder import DataFolder, text_schema
 from hireloom.storage.files import Location
 from hireloom.storage.scratch import new_folder
-from hireloom.storage.table import Table
+from hireloom.storage.table import Table, Version
+from hireloom.storage.target import TargetTable
 
+TARGET_PREFIX = "wh_"
 STAGING_PARTITIONS = ("entity", "source")
 STAGING_BY_SOURCE = "staging_by_source"
 
 # Ids rise over time and mostly recent records change, so a source is divided into ranges of ten
 # million ids. Beyond a billion the ranges widen, so that scattered ids make few partitions too.
-_ID_RANGE = "if(length(id) > 7, rpad(left(id, least(length(id) - 7, 2)), length(id), 'x'), 'x')"
-KEY_PARTITIONS = {"source": "source", "id_range": _ID_RANGE}
+ID_RANGE = "if(length({0}) > 7, rpad(left({0}, least(length({0}) - 7, 2)), length({0}), 'x'), 'x')"
+KEY_PARTITIONS = {"source": "source", "id_range": ID_RANGE.format("id")}
 
 _STAGING_COLUMNS = (
     "id",
@@ -37,7 +41,7 @@ _STAGING_COLUMNS = (
     "creation_dtm",
     "fetch_order",
 )
-_REJECT_COLUMNS = (
+REJECT_COLUMNS = (
     "landed_in",
     "page_id",
     "run_no",
@@ -68,6 +72,7 @@ class Warehouse:
         self._root = root
         self._exported = exported
         self._tables: dict[str, Table] = {}
+        self._targets: dict[str, TargetTable] = {}
         self._lock = RLock()
 
     @property
@@ -76,27 +81,43 @@ class Warehouse:
             self._root = self._root or new_folder(self.spark, "warehouse")
             return self._root
 
-    def table(
-        self, name: str, partition_by: Mapping[str, str] | None = None, base: str | None = None
-    ) -> Table:
+    def table(self, name: str, partition_by: Mapping[str, str] | None = None) -> Table:
         with self._lock:
             if name not in self._tables:
-                self._tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by, base)
+                self._tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by)
             return self._tables[name]
 
-    def target(self, entity: Entity) -> Table:
+    def target(self, entity: Entity) -> TargetTable:
         return self._target_table(entity.target)
 
-    def target_or_empty(self, entity: Entity) -> Table:
+    def target_names(self) -> set[str]:
+        """The names of all targets that are stored or exported, of known entities or not."""
+        stored = Location(self.spark, self.root).matches(f"{TARGET_PREFIX}*/versions")
+        exported = self._exported.tables(TARGET_PREFIX) if self._exported else ()
+        return {*(path.split("/")[-2] for path in stored), *exported}
+
+    def as_stored(self, entity: Entity, *more: str) -> Entity:
+        """An entity with the fields that fill its target as it is stored, and ``more`` columns."""
+        schema = self.target_or_empty(entity).version().schema
+        added = added_columns(schema)
+        return entity.stored_as([NEW_FIELDS if c in added else c for c in [*schema.names, *more]])
+
+    def target_or_empty(self, entity: Entity) -> TargetTable:
         """An entity's target, which counts as empty if it is absent. An unreadable one raises."""
         return self.target(entity).or_empty(text_schema(entity.target.columns))
 
     def read(self, target: Target) -> DataFrame:
         """All rows of a target as it now stands, repeated keys included."""
-        if self._exported and not (self._root and self._target_table(target).was_changed()):
+        if self._is_as_exported(target):
             return self._exported.read(target.name)
         return self._target_table(target).read()
 
+    def latest_updates(self, target: Target) -> DataFrame:
+        """Each source's ``mark`` in a target as it now stands, and its ``undated`` rows."""
+        if self._is_as_exported(target):
+            return latest_updates(self.read(target))
+        return self._target_table(target).latest_updates()
+
     def current(self, entity: Entity, *columns: str) -> DataFrame:
         """The key and some columns, or all, of an entity's current rows."""
         rows = self.read(entity.target)
@@ -118,19 +139,24 @@ class Warehouse:
         """One source's staged rows as a table of their own, where a job has stored them so."""
         return self.table(f"{STAGING_BY_SOURCE}/{entity.name}/source={quote(source, safe='')}")
 
-    def stage(self, rows: DataFrame) -> None:
+    def staging_tables_of(self, entity_name: str = "*") -> list[Table]:
+        """All stored tables of :meth:`staging_of`, for one entity or for all."""
+        folder = Location(self.spark, f"{self.root}/{STAGING_BY_SOURCE}")
+        return [Table(self.spark, path) for path in folder.matches(f"{entity_name}/source=*")]
+
+    def stage(self, rows: DataFrame) -> Version:
         """Add rows to staging."""
-        self.staging.append(rows)
+        return self.staging.append(rows)
 
-    def restage(self, rows: DataFrame) -> None:
+    def restage(self, rows: DataFrame) -> Version:
         """Put rows in the place of what is staged for their entities and sources."""
-        self.staging.replace_partitions(rows)
+        return self.staging.replace_partitions(rows)
 
     def reset_staging(self) -> None:
         """Empty all staging tables. They keep their columns."""
         self.staging.or_empty(text_schema(_STAGING_COLUMNS)).truncate()
-        for path in Location(self.spark, self.root).matches(f"{STAGING_BY_SOURCE}/*/source=*"):
-            Table(self.spark, path).truncate()
+        for table in self.staging_tables_of():
+            table.truncate()
 
     @property
     def rejects(self) -> Table:
@@ -139,7 +165,7 @@ class Warehouse:
 
     def reject(self, opened: DataFrame) -> None:
         """Set the unsound among some opened pages aside, unless an earlier run has done so."""
-        unsound = opened.where("reason IS NOT NULL").selectExpr(*_REJECT_COLUMNS)
+        unsound = opened.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
         if self.rejects.exists():
             unsound = unseen(unsound, self.rejects.read(), ["landed_in", "page_id"])
         self.rejects.append(unsound.hint("rebalance"))
@@ -148,15 +174,15 @@ class Warehouse:
     def run_log(self) -> Table:
         return self.table("run_log")
 
-    def log_runs(self, outcomes: DataFrame, start: datetime) -> None:
+    def log_runs(self, outcomes: DataFrame, start: datetime) -> Version:
         """Log runs that end now, each given by its ``log_type`` and ``log_message``."""
         began, ended = audit_stamp_of(start), audit_stamp_of(utc_now())
         times = f"'{began}' AS start_dtm", f"'{ended}' AS end_dtm"
-        self.run_log.append(outcomes.selectExpr(f"'{ended}' AS log_dtm", "*", *times))
+        return self.run_log.append(outcomes.selectExpr(f"'{ended}' AS log_dtm", "*", *times))
 
-    def log_run(self, log_type: str, message: str, start: datetime) -> None:
+    def log_run(self, log_type: str, message: str, start: datetime) -> Version:
         outcome = F.lit(log_type).alias("log_type"), F.lit(message).alias("log_message")
-        self.log_runs(self.spark.range(1, numPartitions=1).select(*outcome), start)
+        return self.log_runs(self.spark.range(1, numPartitions=1).select(*outcome), start)
 
     def log_counts(self, counts: DataFrame, start: datetime) -> None:
         """Keep a run's counts per source and entity; ``start_dtm`` ties them to the run log."""
@@ -172,9 +198,17 @@ class Warehouse:
             self.log_run("ERROR", f"{type(error).__name__}: {error}", start)
             raise
 
-    def _target_table(self, target: Target) -> Table:
-        base = self._exported and self._exported.path(target.name)
-        return self.table(target.name, KEY_PARTITIONS, base)
+    def _is_as_exported(self, target: Target) -> bool:
+        was_changed = self._root and self._target_table(target).was_changed()
+        return self._exported is not None and not was_changed
+
+    def _target_table(self, target: Target) -> TargetTable:
+        name, base = target.name, self._exported and self._exported.path(target.name)
+        with self._lock:
+            if name not in self._targets:
+                path = f"{self.root}/{name}"
+                self._targets[name] = TargetTable(self.spark, path, KEY_PARTITIONS, base)
+            return self._targets[name]
 
 
 def stack_targets(rows: Mapping[Entity, DataFrame]) -> DataFrame:

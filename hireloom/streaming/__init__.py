@@ -1,6 +1,6 @@
 """Structured Streaming jobs over files as they land.
 
 Replies can be stored days after they were fetched, and nothing bounds that delay, so no job sets
-a watermark: it would drop data. Spark's state store holds only aggregates that grow with the
-calendar. Whatever grows with the data is kept in stored tables.
+a watermark: it would drop data. State that grows with the data is kept per key in RocksDB, on the
+executors' disks and in the stream's progress folder, so a batch touches only its own keys.
 """

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from hireloom.concurrency import run_together
 from hireloom.entities import APPLICATION, attributes, related_links
 from hireloom.functions.times import instant
-from hireloom.operators.joins import lookup, union_by_name, unseen
+from hireloom.operators.joins import lookup, union_by_name
 from hireloom.sources.links import LINK, usable_replies
 from hireloom.sources.pages import read_records
 from hireloom.storage.warehouse import open_folders
-from hireloom.streaming.runner import FILES_PER_BATCH, catch_up
+from hireloom.streaming.runner import FILES_PER_BATCH, catch_up, keyed_state
 
 REPLY_WITHIN = timedelta(minutes=15)
 
@@ -32,23 +32,17 @@ def stream_version_log(
 ) -> DataFrame:
     """Log each version of each fact once, though overlapping polls bring it again and again.
 
-    The log is its own record of what has been seen, so a repeated batch appends nothing. A batch
-    reads only the quarters of the log that its own versions fall in.
+    The versions that have been seen are kept as state, so a batch never reads the log.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     versions = (
         read_records(data.stream("fact_pages", files_per_batch), attributes("updated_at"))
         .select("source", "entity", "id", instant("updated_at").alias("updated_at"))
         .dropna()
+        .distinct()
     )
-    # Versions reach back for years, so folders by day would hold a few rows each.
-    quarter = "trunc(date_from_unix_date(int(unix_seconds(updated_at) / 86400)), 'QUARTER')"
-    log = warehouse.table("version_log", {"quarter": quarter}).or_empty(versions.schema)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        log.append(unseen(batch.distinct(), log.read_like(batch), batch.columns))
-
-    catch_up(versions, warehouse, "version_log", handle)
+    log = warehouse.table("version_log").or_empty(versions.schema)
+    catch_up(versions, warehouse, "version_log", log.append, "append", keyed_state(spark))
     return log.read()
 
 

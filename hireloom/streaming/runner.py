@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hireloom.operators.merge import prepare_merge
+from hireloom.operators.versions import keep_greatest
 from hireloom.session import changed_settings
 from hireloom.storage.scratch import spooled
 from hireloom.storage.warehouse import Warehouse
@@ -15,6 +17,33 @@ from hireloom.storage.warehouse import Warehouse
 FILES_PER_BATCH = 10_000
 
 _STATE_STORES = 4
+_STATE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keyed_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream whose state grows with its keys.
+
+    The state lies on disk, with a bounded cache, and a batch uploads only what it has changed.
+    There is one store for each core of the cluster that first starts the stream.
+    """
+    return {
+        f"{_STATE}.providerClass": _ROCKSDB,
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+
+
+def new_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """In update mode, the rows of each batch that are now the greatest of their keys by ``order``.
+
+    The state has one row per key. Spark passes that on whenever a batch has the key, so it carries
+    the time of the batch that brought it, which stays the same if that batch is run again.
+    """
+    earliness = -F.unix_micros(F.current_timestamp())
+    winners = keep_greatest(rows.withColumn("_earliness", earliness), keys, order)
+    return winners.where(F.col("_earliness") == earliness).drop("_earliness")
 
 
 def catch_up(

@@ -14,15 +14,19 @@ from hireloom.functions.text import number
 from hireloom.functions.times import instant
 from hireloom.operators.conform import target_rows
 from hireloom.operators.marks import read_marks
-from hireloom.operators.merge import ahead_of, prepare_merge
-from hireloom.operators.versions import keep_greatest
+from hireloom.operators.merge import prepare_merge
 from hireloom.plans.changes import DEFAULT_RUN_TIME, scan_changes, version_order
 from hireloom.plans.refresh import prepare_entity_merge
 from hireloom.sources.links import LINK
 from hireloom.sources.pages import FETCH_ORDER, read_records
-from hireloom.storage.scratch import spooled
-from hireloom.storage.warehouse import KEY_PARTITIONS, open_folders
-from hireloom.streaming.runner import FILES_PER_BATCH, catch_up
+from hireloom.storage.warehouse import ID_RANGE, REJECT_COLUMNS, open_folders
+from hireloom.streaming.runner import FILES_PER_BATCH, catch_up, keyed_state, new_winners
+
+# The last number in an activities link is the id of its candidate.
+_LINK_PARTITIONS = {
+    "source": "source",
+    "id_range": ID_RANGE.format("regexp_extract(url, '([0-9]+)[^0-9]*$')"),
+}
 
 
 def stream_sync(
@@ -35,38 +39,34 @@ def stream_sync(
     """Merge application pages into the target as they land, and return the target.
 
     It ends as one batch sync over the same pages would. For that the marks are fixed at the first
-    start, and the rank of each merged version is kept, so a late older version cannot win.
+    start, and each key's winning version is kept as state, so a late older one never reaches the
+    target.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     pages = data.stream("fact_pages", files_per_batch).where(F.col("entity") == APPLICATION.name)
     target = warehouse.target_or_empty(APPLICATION)
     first_marks = warehouse.table("stream_sync/marks")
     if not first_marks.exists():
-        stored = target.read().select("source", "updated_at")
-        first_marks.replace(keep_greatest(stored, ["source"], [instant("updated_at")]))
+        first_marks.replace(target.latest_updates())
 
     wanted = read_marks(data.active_sources(), {APPLICATION: first_marks.read()})
-    entity = APPLICATION.stored_as(target.version().schema.names)
-    scan = scan_changes(data, pages, [entity], wanted)
-    rank = [*KEY, "updated_at", *FETCH_ORDER]
-    merged = warehouse.table("stream_sync/merged", KEY_PARTITIONS)
-    merged = merged.or_empty(scan.select(rank).schema)
-
-    def merge_winners(batch: DataFrame) -> None:
-        rows = target_rows(batch.where("reason IS NULL"), entity, run_time, *FETCH_ORDER)
-        best = keep_greatest(rows, KEY, version_order())
-        with spooled(ahead_of(best, merged.read(), KEY, version_order())) as winners:
-            changes, ranks = winners.drop(*FETCH_ORDER), winners.select(rank)
-            into_target = partial(prepare_entity_merge, warehouse, entity, changes)
-            into_ranks = partial(prepare_merge, merged, ranks, KEY)
-            # The target goes first: a batch that stops in between finds the same winners again.
-            for merge in run_together(spark, [into_target, into_ranks]):
-                merge.commit()
+    entity = warehouse.as_stored(APPLICATION)
+    scan = scan_changes(data, pages, [entity], wanted).where("due OR reason IS NOT NULL")
+    # An unsound page travels with the records, as a key of its own, so no page is parsed twice.
+    unsound = (
+        F.expr("nvl2(reason, page_id, NULL) AS unsound_id"),
+        F.expr(f"nvl2(reason, struct({', '.join(REJECT_COLUMNS)}), NULL) AS unsound"),
+    )
+    rows = target_rows(scan, entity, run_time, *FETCH_ORDER, *unsound)
+    winners = new_winners(rows, ["unsound_id", *KEY], version_order()).drop(*FETCH_ORDER)
 
     def handle(batch: DataFrame, _: int) -> None:
-        run_together(spark, [partial(warehouse.reject, batch), partial(merge_winners, batch)])
+        changes = batch.where("unsound_id IS NULL").drop("unsound_id", "unsound")
+        prepare = partial(prepare_entity_merge, warehouse, entity, changes)
+        reject = partial(warehouse.reject, batch.select("unsound.*"))
+        run_together(spark, [prepare, reject])[0].commit()
 
-    catch_up(scan, warehouse, "stream_sync", handle)
+    catch_up(winners, warehouse, "stream_sync", handle, "update", keyed_state(spark))
     return target.read()
 
 
@@ -91,11 +91,11 @@ def stream_latest_activity(
             *FETCH_ORDER,
         )
     )
-    table = warehouse.table("latest_activity", {"source": "source"}).or_empty(changes.schema)
-    order = ["activity_id", *FETCH_ORDER]
+    winners = new_winners(changes, LINK, ["activity_id", *FETCH_ORDER]).drop(*FETCH_ORDER)
+    table = warehouse.table("latest_activity", _LINK_PARTITIONS).or_empty(winners.schema)
 
     def handle(batch: DataFrame, _: int) -> None:
-        prepare_merge(table, keep_greatest(batch, LINK, order), LINK, if_ahead_by=order).commit()
+        prepare_merge(table, batch, LINK).commit()
 
-    catch_up(changes, warehouse, "latest_activity", handle)
-    return table.read().drop(*FETCH_ORDER)
+    catch_up(winners, warehouse, "latest_activity", handle, "update", keyed_state(spark))
+    return table.read()

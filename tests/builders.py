@@ -39,6 +39,7 @@ _SCHEMAS = {
         **{"response_id": pa.int64(), "run_no": pa.int32(), "source": _TEXT, "url": _TEXT},
         **{"fetched_at": _TIME, "status": pa.int32(), "body": _TEXT},
     },
+    "scan_bounds": {"run_no": pa.int32(), "source": _TEXT, "entity": _TEXT, "asked_from": _TIME},
     **dict.fromkeys(["dim_pages", "fact_pages", "activity_pages"], _PAGES),
     **{
         table: dict.fromkeys(["id", "source", *columns, "country", "creation_dtm"], _TEXT)
@@ -112,6 +113,10 @@ class Tables:
         }
         self.add(_LANDED_IN.get(entity, "dim_pages"), [page | columns])
 
+    def add_bound(self, entity: str, asked_from: datetime, **columns) -> None:
+        bound = {"run_no": 1, "source": "north", "entity": entity, "asked_from": asked_from}
+        self.add("scan_bounds", [bound | columns])
+
     def add_reply(self, url: str, answer: dict | None, **columns) -> None:
         number = next(self._serial)
         reply = {

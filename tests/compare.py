@@ -63,4 +63,6 @@ def _bag(rows: Rows) -> Counter:
 def _plain(value):
     if isinstance(value, float):
         return f"{value:.11g}"
-    return tuple(value) if isinstance(value, list) else value
+    if isinstance(value, dict):
+        return tuple(value.items())
+    return tuple(map(_plain, value)) if isinstance(value, list) else value

@@ -29,6 +29,14 @@ def test_a_sync_that_holds_something_back_says_so_and_exits_with_one(run, tables
     )
 
 
+def test_staging_that_holds_something_back_is_logged_and_exits_with_one(
+    spark, run, tables, warehouse_dir
+):
+    tables.add_page("roles", listing([record(1)], page_count=2))
+    assert run("stage", "--mode", "DIM") == 1
+    assert tuples(Warehouse(spark, warehouse_dir).run_log.read(), "log_type") == [("ERROR",)]
+
+
 def test_applications_wait_until_their_lost_stage_has_come(
     spark, run, tables, warehouse_dir, capsys
 ):

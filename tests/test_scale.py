@@ -6,19 +6,21 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.entities import APPLICATION, attributes
+from hireloom.entities import APPLICATION, FACTS, attributes
+from hireloom.operators import key_filter
 from hireloom.operators.components import connected_components
 from hireloom.operators.joins import lookup
 from hireloom.operators.ordering import number_rows, sort_groups
 from hireloom.operators.sizing import broadcast_if_small, spread
 from hireloom.operators.versions import keep_greatest
+from hireloom.plans import refresh, refresh_sql
 from hireloom.session import changed_settings
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import replay_attempts
 from hireloom.sources.pages import read_records
 from hireloom.storage.scratch import materialize
 from hireloom.storage.warehouse import open_warehouse
-from tests.compare import assert_same_rows, frame, tuples
+from tests.compare import assert_same_rows, frame, run_sql, tuples
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "9",
@@ -49,6 +51,32 @@ def test_a_lookup_in_a_reduced_table_is_split_at_its_hot_key(spark, plan_of):
         assert "skew=true" in plan_of(joined)
 
 
+def test_few_staged_keys_cut_the_targets_down_by_a_broadcast(spark, sample_dir, plan_of):
+    with changed_settings(spark, MANY_PARTITIONS):
+        plan = plan_of(refresh.key_match(spark, sample_dir))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
+
+
+def test_many_staged_keys_cut_the_targets_down_by_a_bloom_filter(spark, sample_dir, capsys):
+    key = ["entity", "source", "id"]
+    wanted = materialize(DataFolder(spark, sample_dir).read("staged_rows").select(key))
+    targets, settings = open_warehouse(spark, sample_dir, None).stacked(*FACTS), spark.conf.getAll
+    key_filter.bloom_semi_join(targets, wanted, wanted.count()).select(key).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Filter might_contain") == len(FACTS)
+    assert plan.index("Exchange hashpartitioning") < plan.index("Filter might_contain")
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("max_bits", [64, 1 << 20])
+def test_no_size_of_the_bloom_filter_changes_a_result(spark, messy_dir, monkeypatch, max_bits):
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(key_filter, "_MAX_BITS", max_bits)
+    matched, merged = (job(spark, messy_dir) for job in (refresh.key_match, refresh.merge_upsert))
+    assert_same_rows(matched, run_sql(refresh_sql.KEY_MATCHES, messy_dir))
+    assert_same_rows(merged, run_sql(refresh_sql.MERGED_APPLICATIONS, messy_dir))
+
+
 def test_sorted_groups_match_windows_without_a_task_per_group(spark):
     rows = spark.range(3000).selectExpr(
         "id", "CASE WHEN id % 3 > 0 THEN 5 WHEN id % 7 > 0 THEN id % 40 END AS team", "-id AS at"

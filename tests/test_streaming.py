@@ -3,6 +3,8 @@
 import shutil
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +79,44 @@ def test_the_mark_stays_put_and_a_late_older_version_loses(spark, tables, wareho
     assert tuples(Warehouse(spark, warehouse_dir).rejects.read(), "reason") == [("empty",)]
 
 
+@pytest.mark.parametrize("stream", list(STREAMS)[:3], ids=lambda stream: stream.__name__)
+def test_only_news_leaves_the_state(spark, tables, warehouse_dir, monkeypatch, stream):
+    batches, catch_up = [], runner.catch_up
+
+    def watched(rows, warehouse, name, handle, *more):
+        def count_then_handle(batch, batch_id):
+            batches.append(tuples(batch, "source"))
+            handle(batch, batch_id)
+
+        catch_up(rows, warehouse, name, count_then_handle, *more)
+
+    def land(source: str, *numbers: int) -> None:
+        page = {"source": source, "fetched_at": at(-len(batches))}
+        versions = [record(1, updated_at=text_at(number)) for number in numbers]
+        tables.add_page("job_application", versions, **page)
+        tables.add_page("activities", [record(number, code="stage") for number in numbers], **page)
+
+    for module in (upserts, logs):
+        monkeypatch.setattr(module, "catch_up", watched)
+    land("north", 3, 5)
+    before = tuples(first := stream(spark, tables.path, warehouse_dir))
+    land("north", 3, 5)
+    land("south", 1)
+
+    # What is stored so far is unreadable, on purpose, for as long as the second batch takes.
+    paths = (Path(url2pathname(urlparse(uri).path)) for uri in first.inputFiles())
+    stored = {file: file.read_bytes() for file in paths}
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    after = stream(spark, tables.path, warehouse_dir)
+    for file, content in stored.items():
+        file.write_bytes(content)
+
+    assert batches[1] == [("south",)]
+    assert (tuples(after.where("source = 'north'")), after.count()) == (before, len(before) + 1)
+    assert list(Path(warehouse_dir).glob("progress/*/state/0/*/2*.changelog"))
+
+
 def test_both_ends_of_the_reply_window_are_included(spark, tables):
     asked = at(minutes=14)
     tables.add_page("job_application", [record(1, {"stage": relation("s")})], fetched_at=asked)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.audits.landing import run_log
 from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, COMPANY, JOB, MODES, STAGE
 from hireloom.functions.text import quoted
+from hireloom.operators.marks import HORIZON
 from hireloom.plans import loads
 from hireloom.plans.changes import DEFAULT_RUN_TIME, staging_rows
 from hireloom.plans.refresh import StoppedError
@@ -18,7 +19,7 @@ from hireloom.plans.sync import Sync
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.links import lost_links
 from hireloom.storage.warehouse import Warehouse, open_folders
-from tests.builders import Tables, listing, record, relation, text_at
+from tests.builders import Tables, at, listing, record, relation, text_at
 from tests.compare import assert_same_rows, dicts, tuples
 
 
@@ -152,7 +153,9 @@ def test_a_scheduled_sync_takes_only_new_and_held_back_deliveries(sync, tables):
     assert merged() == [("north", "1")]
     deliver(2, "north")
     deliver(2, "south")
-    assert merged() == [("north", "2"), ("south", "1"), ("south", "2")]
+    assert merged() == [("north", "2")]
+    tables.add_bound("candidate", HORIZON, source="south", run_no=2)
+    assert merged() == [("south", "1"), ("south", "2")]
     assert merged() == []
 
 
@@ -172,6 +175,20 @@ def test_an_error_in_staging_jobs_stops_no_other_entity(sync, tables, monkeypatc
     assert kind == "ERROR" and "job failed with OSError: a failure made up" in message
 
 
+def test_the_failure_drill_merges_what_does_not_need_stages(spark, tables):
+    land_one_of_each(tables)
+    for target in ("wh_jobs", "wh_applications"):
+        tables.add_stored(target, {"id": "1", "updated_at": text_at(1)})
+    outcomes = loads.sync_after_exception(spark, tables.path).where("source = 'north'")
+    assert tuples(outcomes.drop("source")) == [
+        ("activities", "merged", 1, 0, 1, None),
+        ("candidate", "merged", 1, 0, 1, at(5)),
+        ("job", "merged", 0, 1, 1, at(5)),
+        ("job_application", "held_back", 0, 0, 1, at(1)),
+        ("stages", "failed", 0, 0, 0, None),
+    ]
+
+
 def test_all_fields_are_patched_source_by_source(spark, tables):
     rejected = record(1, {"reject-reason": relation(id=4)}, updated_at=text_at())
     tables.add_page("job_application", [rejected, record(2, updated_at=text_at())])
