@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireloom.concurrency import run_together
-from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, KEY, Entity
+from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE, KEY, LEAF_LISTS, Entity
+from hireloom.functions.text import quoted
 from hireloom.functions.times import instant
+from hireloom.operators.evolution import added_columns
 from hireloom.operators.joins import lookup, union_by_name
 from hireloom.storage.scratch import materialize
 from hireloom.storage.table import Table, Version
@@ -25,6 +28,7 @@ _HOLDERS = {
     APPLICATION: ("candidate_id", "application_rows"),
     CANDIDATE: ("id", "candidate_rows"),
 }
+_CANDIDATE_PATHS = "relationships.candidate."
 
 
 def candidate_retention(
@@ -37,9 +41,11 @@ def candidate_retention(
 
     The last contact is the latest creation or update in any row of the candidate, its applications
     or its activities; one without any date stays. Its own rows and its activities are deleted. Its
-    applications stay for the reports, with a null ``candidate_id``.
+    applications stay for the reports, without its id and link in any column. The same goes for
+    its rows in staging.
 
-    The folders of the targets' earlier versions still hold the erased rows until you remove them.
+    Landed pages, rejects, stored reports, the state of streams and the folders of earlier versions
+    keep what they hold until you remove them.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     targets = {entity: warehouse.target(entity) for entity in _HOLDERS}
@@ -49,8 +55,12 @@ def candidate_retention(
     expired = (F.col("candidate_rows") > 0) & (F.col("last_contact") < cutoff)
     erased = materialize(candidates.where(expired))
 
-    rewrites = [partial(_without, erased, entity, table) for entity, table in targets.items()]
-    for table, version in zip(targets.values(), run_together(spark, rewrites)):
+    holders = [(warehouse.staging, F.col("entity"))] if warehouse.staging.exists() else []
+    for entity, target in targets.items():
+        tables = [*warehouse.staging_tables_of(entity.name), target]
+        holders += [(table, F.lit(entity.name)) for table in tables]
+    rewrites = [partial(_without, erased, *holder) for holder in holders]
+    for (table, _), version in zip(holders, run_together(spark, rewrites)):
         table.publish(version)
     return erased.select(
         *KEY, "last_contact", "candidate_rows", "activity_rows", "application_rows"
@@ -64,15 +74,35 @@ def _traces(entity: Entity, rows: DataFrame) -> DataFrame:
     return rows.select("source", F.col(column).alias("id"), contact, F.lit(1).alias(counted_as))
 
 
-def _without(erased: DataFrame, entity: Entity, table: Table) -> Version:
-    """A target's next version. Only the partitions with rows of erased candidates are written."""
-    column, version = _HOLDERS[entity][0], table.version()
-    key = ["source", column]
-    gone = erased.selectExpr("source", f"id AS {column}", "true AS _gone")
-    touched = version.partitions_for(lookup(table.read(version), gone, key, "left_semi"))
-    rows = lookup(table.read(version.only(touched)), gone, key)
-    if entity == APPLICATION:
-        rows = rows.withColumn(column, F.when(F.isnull("_gone"), F.col(column)))
-    else:
-        rows = rows.where("_gone IS NULL")
-    return version.followed_by(table.write(rows.drop("_gone")), replacing=touched)
+def _without(erased: DataFrame, table: Table, entity: Column) -> Version:
+    """A table's next version. Only the partitions with rows of erased candidates are written."""
+    version, key = table.version(), ["source", "_owner"]
+    owners = [
+        F.when(entity == holder.name, F.col(column))
+        for holder, (column, _) in _HOLDERS.items()
+        if column in version.schema.names
+    ]
+
+    def owned(part: Version) -> DataFrame:
+        return table.read(part).withColumn("_owner", F.coalesce(*owners))
+
+    gone = erased.selectExpr("source", "id AS _owner", "true AS _gone")
+    touched = version.partitions_for(lookup(owned(version), gone, key, "left_semi"))
+    rows = lookup(owned(version.only(touched)), gone, key)
+    kept = rows.where(F.isnull("_gone") | (entity == APPLICATION.name))
+    unlinked = kept.withColumns(_unlinked(version.schema)).drop("_owner", "_gone")
+    return version.followed_by(table.write(unlinked), replacing=touched)
+
+
+def _unlinked(schema: StructType) -> dict[str, Column]:
+    """The columns that lead from an application to its candidate, cleared if that is gone."""
+    paths = APPLICATION.stored_as(schema.names).target.fields | added_columns(schema)
+    cleared = {}
+    for name in schema.names:
+        unless_gone = F.when(F.isnull("_gone"), F.col(quoted(name)))
+        if name in LEAF_LISTS:
+            others = F.filter(name, lambda leaf: ~leaf.path.startswith(_CANDIDATE_PATHS))
+            cleared[name] = unless_gone.otherwise(others)
+        elif f"{paths.get(name)}.".startswith(_CANDIDATE_PATHS):
+            cleared[name] = unless_gone
+    return cleared

@@ -1,8 +1,9 @@
 from hireloom.entities import ACTIVITY, APPLICATION, CANDIDATE
 from hireloom.plans.retention import candidate_retention
-from hireloom.storage.warehouse import Warehouse
-from tests.builders import at, text_at
-from tests.compare import tuples
+from hireloom.plans.sync import Sync
+from hireloom.storage.warehouse import Warehouse, open_folders
+from tests.builders import at, record, relation, text_at
+from tests.compare import dicts, tuples
 
 SOUTH = {"source": "south"}
 
@@ -24,3 +25,23 @@ def test_retention_erases_only_those_without_any_later_contact(spark, tables, wa
     assert tuples(read(CANDIDATE.target), "source", "id") == kept
     assert tuples(read(ACTIVITY.target), "id") == [("2",), ("4",)]
     assert tuples(read(APPLICATION.target), "candidate_id") == [(None,), ("2",), ("4",)]
+
+
+def test_no_column_of_a_target_or_of_staging_keeps_a_trace(spark, tables, warehouse_dir):
+    # The people are made up for the test.
+    for id, day, name in [(7001, -1, "erased"), (7002, 1, "stays")]:
+        dates, history = {"updated_at": text_at(day)}, {"activities": relation(f"{name}/history")}
+        tables.add_page("candidate", [record(id, history, email=f"{name}@example.com", **dates)])
+        tables.add_page("activities", [record(id, code="stage", note=name)], url=f"{name}/history")
+        applied = record(day + 2, {"candidate": relation(f"{name}/self", id)}, pay=5, **dates)
+        tables.add_page("job_application", [applied])
+    data, warehouse = open_folders(spark, tables.path, warehouse_dir)
+    Sync(data, warehouse, all_fields=True).run_entities(APPLICATION, CANDIDATE, ACTIVITY)
+
+    erased = candidate_retention(spark, tables.path, warehouse_dir, at(0))
+    assert tuples(erased, "id") == [("7001",)]
+    for table in (warehouse.staging, *map(warehouse.target, (APPLICATION, CANDIDATE, ACTIVITY))):
+        held = str(dicts(table.read().drop("fetch_order")))
+        assert "erased" not in held and "7001" not in held
+        assert "stays" in held and "7002" in held
+    assert tuples(warehouse.target(APPLICATION).read(), "`attributes.pay`") == [("5",)] * 2
