@@ -143,6 +143,48 @@ def test_leaves_keep_numbers_and_lists_as_written(spark):
     }
 
 
+def leaves_of(spark, body: str) -> list[dict]:
+    """For each record of a body, the value and the type at each path."""
+    both = F.array(leaf_values(F.col("value")), leaf_types(F.col("value")))
+    values, types = evaluate(spark, both, [body])[body]
+    return [
+        {path: (value, dict(kinds)[path]) for path, value in texts}
+        for texts, kinds in zip(values, types, strict=True)
+    ]
+
+
+def test_strings_that_look_like_other_values_or_like_marks_stay_strings(spark):
+    texts = ['{"a": 1}', "{}", "[1.50]", "true", "false", "null", "-0", "12", 'a"{', 'a:"1', ""]
+    texts += ["\\", "\\uD83C", "🌿", "\ufdd0", "\ufdd0n1\ufdd0n", "\ufdd0b", "\ufdd0l"]
+    records = [{"s": text, text: {"n": 1.5, "l": [text, 2.5]}} for text in texts]
+    expected = [
+        {
+            "s": (text, "string"),
+            f"{text}.n": ("1.5", "number"),
+            f"{text}.l": (f"[{json.dumps(text, ensure_ascii=False)},2.5]", "list"),
+        }
+        for text in texts
+    ]
+    for ensure_ascii in (True, False):
+        body = json.dumps({"data": records}, ensure_ascii=ensure_ascii)
+        assert leaves_of(spark, body) == expected
+    escaped = r'{"data": {"a": "\u007b}", "b": "\u0074rue", "c": "\u0031"}}'
+    assert leaves_of(spark, escaped) == [
+        {"a": ("{}", "string"), "b": ("true", "string"), "c": ("1", "string")}
+    ]
+
+
+def test_any_depth_repeated_names_and_elements_that_are_no_records(spark):
+    deep = '{"k":' * 300 + "1e3" + "}" * 300
+    repeated = '{"a": {"b": 1}, "a": 2, "c": 3, "c": {"d": 4}, "e.f": 5, "e": {"f": 6}}'
+    body = f'{{"data": [{deep}, {repeated}, null, 7, "{{}}", [{{"a": 1}}], {{}}]}}'
+    assert leaves_of(spark, body) == [
+        {".".join("k" * 300): ("1e3", "number")},
+        {"a": ("2", "number"), "c.d": ("4", "number"), "e.f": ("6", "number")},
+        *[{}] * 5,
+    ]
+
+
 _NAMES = st.text("ab-é ", min_size=1, max_size=2)
 _SCALARS = st.none() | st.booleans() | st.integers() | st.text(max_size=5)
 _TREES = st.recursive(
