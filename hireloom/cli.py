@@ -14,6 +14,7 @@ from pathlib import Path
 from hireloom.entities import MODES
 from hireloom.functions.times import utc_now
 from hireloom.jobs import JOBS
+from hireloom.plans.compaction import compact_targets
 from hireloom.plans.extract import Extract
 from hireloom.plans.refresh import counts_message, refresh_staging
 from hireloom.plans.staging import start_staging
@@ -88,6 +89,13 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(arguments: argparse.Namespace) -> int:
+    """Rewrite the targets in buckets by id, which spares the reports a shuffle of each."""
+    _, warehouse = open_folders(build_session(), arguments.data, arguments.warehouse)
+    print(compact_targets(warehouse, arguments.mode, arguments.buckets))
+    return 0
+
+
 def _run(arguments: argparse.Namespace) -> int:
     """Run a ready-made job, and show its first rows or write all of them."""
     job = JOBS[arguments.job]
@@ -127,13 +135,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     extract, sync, refresh = add("extract", _extract), add("sync", _sync), add("refresh", _refresh)
-    stage, run = add("stage", _stage), add("run", _run)
+    stage, compact, run = add("stage", _stage), add("compact", _compact), add("run", _run)
     add("jobs", _jobs)
 
-    for each in (extract, sync, stage, refresh, run):
+    for each in (extract, sync, stage, refresh, compact, run):
         each.add_argument("--data", required=True, help="folder of input tables")
         each.add_argument("--warehouse", required=each is not run, help="folder of stored tables")
-    for each in (extract, sync, stage, refresh):
+    for each in (extract, sync, stage, refresh, compact):
         each.add_argument("--mode", choices=list(MODES), default="FULL")
     for each in (extract, sync, stage):
         each.add_argument(
@@ -158,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     sync.add_argument("--skip-merged", **on, help="parse only deliveries that are not merged yet")
     stage.add_argument("--delivery", type=int, metavar="RUN_NO", help="stage only this delivery")
+    compact.add_argument("--buckets", type=int, help="by default, as each target's size calls for")
     run.add_argument("job", choices=list(JOBS), metavar="job")
     run.add_argument("--output", help="new folder to write the result to, as Parquet")
     run.add_argument("--as-of", type=day, metavar="YYYY-MM-DD", help="for jobs that take a date")

@@ -2,7 +2,7 @@
 
 from hireloom.audits import freshness, integrity, landing, loading
 from hireloom.models import forecast, identity, rejection, titles
-from hireloom.plans import journal, loads, records, refresh, repairs, retention, staging
+from hireloom.plans import compaction, journal, loads, records, refresh, repairs, retention, staging
 from hireloom.reports import applications, export, recruiting, sourcing
 from hireloom.streaming import logs, monitors, upserts
 
@@ -31,6 +31,7 @@ _ALL = (
     repairs.sync_run_by_run,
     repairs.full_reload,
     repairs.target_cleanup,
+    compaction.target_compaction,
     retention.candidate_retention,
     staging.stage_applications,
     staging.stage_then_refresh,

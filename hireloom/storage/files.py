@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Location:
@@ -31,6 +31,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
@@ -84,4 +88,4 @@ def partition_values(folder: str, levels: int) -> tuple[str, ...]:
     """The values in the last names of a partition's folder. Null is ``''``."""
     names = folder.split("/")[-levels:] if levels else []
     values = (name.partition("=")[2] for name in names)
-    return tuple("" if value == _NULL_PARTITION else unquote(value) for value in values)
+    return tuple("" if value == NULL_PARTITION else unquote(value) for value in values)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.functions.text import quoted
+from hireloom.storage.buckets import save_in_buckets
 from hireloom.storage.files import Location, partition_values
 
 Partitions = Collection[tuple[str, ...]]
@@ -30,17 +31,31 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one time. ``batch`` is the last streaming batch that was appended to it."""
+    """A table at one time.
+
+    Attributes:
+        batch: The last streaming batch that was appended to it.
+        buckets: Into how many buckets by ``id`` all its files are divided, if they are.
+    """
 
     schema: StructType
     partition_by: Mapping[str, str] = field(default_factory=dict)
     paths: Sequence[str] = ()
     number: int = 0
     batch: int = -1
+    buckets: int = 0
 
     def partition_of(self, path: str) -> tuple[str, ...]:
         return partition_values(path, len(self.partition_by))
 
+    def folder_columns(self) -> list[str]:
+        """The columns whose values are in the names of folders."""
+        return [level for level in self.partition_by if level in self.schema.names]
+
+    def own_columns(self, scan: DataFrame) -> DataFrame:
+        """A scan of the folders in the table's columns. Spark stores ``''`` under null."""
+        return scan.fillna("", self.folder_columns()).selectExpr(*map(quoted, self.schema.names))
+
     def partition_to_search(self) -> Column:
         """The partition to look in for a row. A table without partitions is one, ``[]``."""
         values = [f"ifnull(string({value}), '')" for value in self.partition_by.values()]
@@ -65,7 +80,8 @@ class Version:
                 raise TypeError(f"Cannot store {column.simpleString()} in {known.simpleString()}")
         kept = [path for path in self.paths if self.partition_of(path) not in replacing]
         schema, paths = StructType(list(fields.values())), [*kept, *written.paths]
-        return Version(schema, written.partition_by, paths, self.number + 1, self.batch)
+        buckets = self.buckets if not written.paths or written.buckets == self.buckets else 0
+        return Version(schema, written.partition_by, paths, self.number + 1, self.batch, buckets)
 
 
 class Table:
@@ -119,11 +135,10 @@ class Table:
         if not version.paths:
             return no_rows(self.spark, version.schema)
         reader = self.spark.read.format(self._format).schema(version.schema)
-        if not (in_folders := [c for c in version.partition_by if c in version.schema.names]):
+        if not version.folder_columns():
             return reader.load(list(version.paths))
-        rows = reader.option("basePath", f"{self.path}/data").load(list(version.paths))
-        # Spark puts rows with '' in the folder for null.
-        return rows.fillna("", in_folders).selectExpr(*map(quoted, version.schema.names))
+        reader = reader.option("basePath", f"{self.path}/data")
+        return version.own_columns(reader.load(list(version.paths)))
 
     def read_like(self, rows: DataFrame) -> DataFrame:
         """Only those partitions of the latest version that ``rows`` belong in."""
@@ -173,7 +188,7 @@ class Table:
             self.publish(before.followed_by(Version(columns, before.partition_by)))
 
     def write(self, rows: DataFrame, like: Version | None = None) -> Version:
-        """Store rows in new folders, partitioned ``like`` a version, without publishing them."""
+        """Store rows in new folders, laid out ``like`` a version, without publishing them."""
         return self._write(rows, like, "w")
 
     def publish(self, version: Version) -> None:
@@ -182,14 +197,19 @@ class Table:
         (self._versions / f"{version.number:012d}.json").publish_text(json.dumps(stored))
 
     def _write(self, rows: DataFrame, like: Version | None, label: str) -> Version:
-        levels = (like or self._blank).partition_by
+        layout = like or self._blank
+        levels = layout.partition_by
         folder = Location(self.spark, f"{self.path}/data/_write={label}{uuid4().hex}")
         placed = rows.withColumns({name: F.expr(value) for name, value in levels.items()})
-        # Adaptive execution gives a partition as many tasks as its size calls for.
-        placed = placed.hint("rebalance", *levels) if levels else placed
-        writer = placed.write.format(self._format).option("ignoreNullFields", False)
-        writer.save(folder.qualified(), partitionBy=list(levels) or None)
-        return Version(rows.schema.toNullable(), levels, folder.partition_folders(len(levels)))
+        if layout.buckets:
+            save_in_buckets(placed, folder.qualified(), list(levels), layout.buckets)
+        else:
+            # Adaptive execution gives a partition as many tasks as its size calls for.
+            placed = placed.hint("rebalance", *levels) if levels else placed
+            writer = placed.write.format(self._format).option("ignoreNullFields", False)
+            writer.save(folder.qualified(), partitionBy=list(levels) or None)
+        paths = folder.partition_folders(len(levels))
+        return Version(rows.schema.toNullable(), levels, paths, buckets=layout.buckets)
 
     def _latest(self) -> Version:
         name = self._versions.last_name("*.json")

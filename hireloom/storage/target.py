@@ -1,4 +1,4 @@
-"""A table that knows each source's latest update without reading its rows."""
+"""A table that knows each source's latest update unread, and can keep a key's rows together."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from hireloom.functions.times import instant
 from hireloom.operators.marks import latest_updates
 from hireloom.operators.sizing import gathered
 from hireloom.session import side_session
+from hireloom.storage.buckets import fitting_buckets, open_buckets
 from hireloom.storage.table import Table, Version
 
 # What the folders are labelled with whose files have the instants as numbers.
@@ -18,6 +19,9 @@ _DATED = "dated"
 # Stands for no instant, since a file in which a column is always null has no maximum for it.
 _NEVER = -(2**62)
 
+# A bucket is read by one task. A table that calls for this many times its buckets is shuffled.
+_OUTGROWN = 4
+
 _PUSH_DOWN = {
     "spark.sql.sources.useV1SourceList": "",
     "spark.sql.parquet.aggregatePushdown": "true",
@@ -30,7 +34,33 @@ class TargetTable(Table):
     Readers of the table do not see that number, but the Parquet footers keep its maximum.
     """
 
+    def compact(self, buckets: int | None = None) -> int:
+        """Rewrite all rows in sorted buckets by ``id``, and return how many buckets there are.
+
+        Later changes keep that layout. Without a number, it follows from the table's size.
+        """
+        before = self.version()
+        buckets = fitting_buckets(self.spark, before.paths) if buckets is None else buckets
+        if buckets < 1:
+            raise ValueError("A table needs at least one bucket")
+        self.adopt(self.write(self.read(before), replace(self._blank, buckets=buckets)))
+        return buckets
+
+    def read_by_key(self) -> DataFrame:
+        """The latest rows. If they are compacted, grouping them by ``id`` needs no shuffle."""
+        version = self.version()
+        if not (version.buckets and version.paths):
+            return self.read(version)
+        if fitting_buckets(self.spark, version.paths) >= _OUTGROWN * version.buckets:
+            return self.read(version)
+        levels = ["_write", *version.partition_by]
+        with self._lock:
+            scan = open_buckets(self.spark, version.schema, version.paths, levels, version.buckets)
+        return version.own_columns(scan)
+
     def write(self, rows: DataFrame, like: Version | None = None) -> Version:
+        if like is None and self.was_changed():
+            like = replace(self._blank, buckets=self.version().buckets)
         if ("updated_at", "string") not in rows.dtypes:
             return super().write(rows, like)
         # The numbers come first, since Spark finds a column in a footer by its position.

@@ -110,7 +110,7 @@ class Warehouse:
         """All rows of a target as it now stands, repeated keys included."""
         if self._is_as_exported(target):
             return self._exported.read(target.name)
-        return self._target_table(target).read()
+        return self._target_table(target).read_by_key()
 
     def latest_updates(self, target: Target) -> DataFrame:
         """Each source's ``mark`` in a target as it now stands, and its ``undated`` rows."""

@@ -93,3 +93,10 @@ def test_reports_read_what_the_sync_has_merged(spark, run, tables, tmp_path):
 def test_bad_arguments_are_refused(run, words):
     with pytest.raises(SystemExit, match="2"):
         run(*words.split())
+
+
+def test_compaction_reports_the_buckets_of_each_target(spark, run, tables, warehouse_dir, capsys):
+    tables.add_stored("wh_dimensions", {"id": "1", "entity": "roles"})
+    assert run("compact", "--mode", "DIM", "--buckets", "2") == 0
+    assert capsys.readouterr().out == "Buckets after compaction: wh_dimensions 2\n"
+    assert tuples(Warehouse(spark, warehouse_dir).run_log.read(), "log_type") == [("SUCCESS",)]
