@@ -77,7 +77,7 @@ def link_similar(
 
     # Equal sets are one node, named after the first of them, so copies never form pairs.
     nodes = materialize(signed.where("size > 0").groupBy("digest").agg(F.min("row").alias("node")))
-    buckets = _buckets(signed.withColumnRenamed("row", "node").join(nodes, "node", "left_semi"))
+    buckets = _buckets(signed, nodes)
     suspects = materialize(buckets.selectExpr("node AS row").distinct())
     content = map_texts("doc.text", partial(_contents, sketcher), _CONTENT).alias("content")
     sets = rows.join(suspects, "row", "left_semi").select(F.col("row").alias("node"), content)
@@ -95,19 +95,23 @@ def link_similar(
     )
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
+def _buckets(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``node`` with the ``key``, ``band`` and most typical node (``pivot``) of its buckets.
 
     A node passes over its spare segments, the commonest first. All nodes rank the segments alike,
     so linked ones still meet, in the rarest segment that they share. Empty segments and those that
     only a widespread passage fills thus bring no documents together that differ elsewhere.
+
+    Any ranking finds all links, so copies may count towards it. They are dropped once only shared
+    segments are left, which spares a shuffle of all the others.
     """
-    segments = signed.selectExpr("node", "inline(bands)").selectExpr(
+    segments = signed.selectExpr("row AS node", "inline(bands)").selectExpr(
         "node", "band", "spare", "explode(keys) AS key"
     )
     shared = materialize(segments.groupBy("key").count().where("count > 1"))
     sketch = Window.partitionBy("node", "band")
-    ranked = segments.join(shared, "key").select(
+    counted = segments.join(shared, "key").join(nodes, "node", "left_semi")
+    ranked = counted.select(
         "*",
         F.row_number().over(sketch.orderBy(F.desc("count"), "key")).alias("rank"),
         F.sum("count").over(sketch).alias("typical"),
