@@ -6,7 +6,8 @@ of names is sorted by recursion, and the remaining suffixes are merged in: any t
 the sample together within two symbols.
 
 The text consists of *blocks*, one parcel each. Both sorts are sample sorts over Spark's shuffle, so
-no task sees more than one block or one range of the order.
+no task sees more than one block or one range of the order. The splitters come from a draw of
+bounded size, which decides how even the ranges are but never the order.
 """
 
 from __future__ import annotations
@@ -29,9 +30,18 @@ SYMBOL = np.dtype(np.int64)
 POSITION_BITS = 32
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
+# A sort draws about this many records at most, of 48 bytes or fewer. What it broadcasts is a part
+# of them. Beyond 16,384 ranges each has fewer records in the draw, so their sizes vary more.
+MAX_DRAWN = 1 << 20
 _SAMPLES_PER_RANGE = 64
 _PROBES_PER_RANGE = 8
 
+# For the residues of two suffixes, after how many symbols both are in the sample.
+_SHIFTS = {
+    (a, b): next(step for step in range(3) if (a + step) % 3 and (b + step) % 3)
+    for a, b in product(range(3), repeat=2)
+}
+
 _VALUE = np.dtype([("position", "i4"), ("value", "i8")])
 _TRIPLE = np.dtype([("symbols", "i8", 3), ("place", "i8")])
 _RANKED = np.dtype([("symbol", "i8"), ("rank", "i8")])
@@ -67,11 +77,12 @@ def by_position(values: np.ndarray) -> np.ndarray:
 def _name_sample(text: Parcels, size: int, buckets: int) -> Parcels:
     """Name the sample's triples in ascending order, at their positions in the reduced text."""
     drawn = _draw(text, _TRIPLE, _triples, size, buckets)
-    splitters = np.unique(_evenly(np.sort(_sort_keys(drawn["symbols"])), buckets))
+    share = text.rows.sparkSession.sparkContext.broadcast
+    splitters = share(np.unique(_evenly(np.sort(_sort_keys(drawn["symbols"])), buckets)))
 
     def locate(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        home = np.searchsorted(splitters, keys, "right")
-        return home, home != np.searchsorted(splitters, keys, "left")
+        home = np.searchsorted(splitters.value, keys, "right")
+        return home, home != np.searchsorted(splitters.value, keys, "left")
 
     def send(block: int, symbols: np.ndarray) -> Addressed:
         triples = _triples(block, symbols)
@@ -93,12 +104,13 @@ def _merge(ranked: Parcels, size: int, buckets: int) -> Parcels:
     drawn = _draw(ranked, _SUFFIX, _suffixes, size, buckets)
     # Tied suffixes of different residues compare inconsistently, so single splitters would divide
     # them unevenly. The ranges are cut by how many of several times more probes precede a suffix.
-    probes = _evenly(drawn[_merged_order(drawn)], _PROBES_PER_RANGE * buckets)
-    cuts = np.unique(_evenly(np.sort(_count_before(drawn, probes)), buckets))
+    probes = _Sorted(_evenly(drawn[_merged_order(drawn)], _PROBES_PER_RANGE * buckets))
+    cuts = np.unique(_evenly(np.sort(probes.count_before(drawn)), buckets))
+    borders = ranked.rows.sparkSession.sparkContext.broadcast((probes, cuts))
 
     def send(block: int, symbols: np.ndarray) -> Addressed:
-        suffixes = _suffixes(block, symbols)
-        return np.searchsorted(cuts, _count_before(suffixes, probes), "right"), suffixes
+        suffixes, (probes, cuts) = _suffixes(block, symbols), borders.value
+        return np.searchsorted(cuts, probes.count_before(suffixes), "right"), suffixes
 
     def rank(home: int, suffixes: np.ndarray) -> Addressed:
         places = suffixes["place"][_merged_order(suffixes)]
@@ -138,29 +150,37 @@ def _suffixes(block: int, ranked: np.ndarray) -> np.ndarray:
 
 
 def _merged_order(suffixes: np.ndarray) -> np.ndarray:
-    return np.lexsort((suffixes["place"], _count_before(suffixes, suffixes)))
+    return np.lexsort((suffixes["place"], _Sorted(suffixes).count_before(suffixes)))
 
 
-def _count_before(suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """How many of ``others`` precede each suffix.
+class _Sorted:
+    """Some suffixes, sorted once for each way in which another can be compared with them.
 
     Two suffixes are compared by their symbols up to where both are in the sample, then by the
     ranks there. Their places settle ties, so that equal suffixes can be split between ranges.
     """
 
+    def __init__(self, suffixes: np.ndarray):
+        self._keys = {way: np.sort(keys) for way, keys in _comparable(suffixes)[1].items()}
+
+    def count_before(self, suffixes: np.ndarray) -> np.ndarray:
+        """How many of these precede each of the given suffixes."""
+        (members, keys), before = _comparable(suffixes), np.zeros(len(suffixes), np.int64)
+        for (a, b), shift in _SHIFTS.items():
+            before[members[a]] += np.searchsorted(self._keys[b, shift], keys[a, shift])
+        return before
+
+
+def _comparable(suffixes: np.ndarray) -> tuple[list[np.ndarray], dict[tuple, np.ndarray]]:
+    """The indices of each residue's suffixes, and their sort keys by residue and shift."""
+
     def keys(some: np.ndarray, shift: int) -> np.ndarray:
         return _sort_keys(some["symbols"][:, :shift], some["ranks"][:, shift], some["place"])
 
-    def residues(some: np.ndarray) -> list[np.ndarray]:
-        residue = (some["place"] & POSITION_MASK) % 3
-        return [np.flatnonzero(residue == wanted) for wanted in range(3)]
-
-    before = np.zeros(len(suffixes), np.int64)
-    for (a, ours), (b, theirs) in product(*map(enumerate, map(residues, (suffixes, others)))):
-        shift = next(step for step in range(3) if (a + step) % 3 and (b + step) % 3)
-        ordered = np.sort(keys(others.take(theirs), shift))
-        before[ours] += np.searchsorted(ordered, keys(suffixes.take(ours), shift))
-    return before
+    residues = (suffixes["place"] & POSITION_MASK) % 3
+    members = [np.flatnonzero(residues == residue) for residue in range(3)]
+    ways = {(residue, shift) for (residue, _), shift in _SHIFTS.items()}
+    return members, {(a, shift): keys(suffixes.take(members[a]), shift) for a, shift in ways}
 
 
 def _draw(
@@ -170,8 +190,8 @@ def _draw(
     size: int,
     buckets: int,
 ) -> np.ndarray:
-    """A few records per range, to choose splitters from."""
-    one_in = max(1, size // (_SAMPLES_PER_RANGE * buckets))
+    """A few records per range, and about ``MAX_DRAWN`` at most, to choose splitters from."""
+    one_in = max(1, size // (_SAMPLES_PER_RANGE * buckets), ceil(size / MAX_DRAWN))
     return text.each(dtype, partial(_thinned, make, one_in)).collect()
 
 

@@ -6,6 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from hireloom.llm import difference_cover
 from hireloom.llm.difference_cover import POSITION_BITS, SYMBOL, rank_suffixes
 from hireloom.llm.parcels import Parcels
 from hireloom.llm.phrases import PhraseCutter
@@ -72,8 +73,9 @@ def test_a_long_run_makes_few_phrases():
     assert len(PhraseCutter(200).cut(0, b"-" * 100_000)[1]) < 1000
 
 
-def test_suffixes_are_sorted_and_equal_ones_are_spread(spark):
-    rng, depth, range_size = random.Random(0), 27, 160
+def sorted_in_ranges(spark, depth: int, range_size: int) -> Counter:
+    """Check the order of the suffixes of some blocks, and give the size of each of its ranges."""
+    rng = random.Random(0)
     blocks = [[rng.randint(1, 2) for _ in range(size)] for size in (1, 2, 3, 400, 601)]
     blocks.append([1] * 900)
     rows = [(block, np.array(text, SYMBOL).tobytes()) for block, text in enumerate(blocks)]
@@ -91,8 +93,25 @@ def test_suffixes_are_sorted_and_equal_ones_are_spread(spark):
     )
     assert len({rank for rank, _ in ranked}) == size
     assert [prefix for _, prefix in ranked] == sorted(prefix for _, prefix in ranked)
-    loads = Counter(rank >> POSITION_BITS for rank, _ in ranked)
-    assert len(loads) == 12 and max(loads.values()) < 1.5 * range_size
+    return Counter(rank >> POSITION_BITS for rank, _ in ranked)
+
+
+def test_suffixes_are_sorted_and_equal_ones_are_spread(spark):
+    loads = sorted_in_ranges(spark, depth=27, range_size=160)
+    assert len(loads) == 12 and max(loads.values()) < 1.5 * 160
+
+
+def test_the_draw_for_many_small_ranges_is_bounded(spark, monkeypatch):
+    sizes, collect = [], Parcels.collect
+
+    def counted(parcels: Parcels) -> np.ndarray:
+        sizes.append(len(records := collect(parcels)))
+        return records
+
+    monkeypatch.setattr(Parcels, "collect", counted)
+    monkeypatch.setattr(difference_cover, "MAX_DRAWN", 100)
+    assert len(sorted_in_ranges(spark, depth=9, range_size=64)) > 20
+    assert len(sizes) == 4 and max(sizes) < 130
 
 
 def test_report_on_the_sample(spark, sample_dir, sample_docs):
