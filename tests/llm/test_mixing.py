@@ -2,7 +2,9 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hireloom.llm.mixing import SlotPlan, capped_targets, mix_sources, permute
 from hireloom.llm.reports import mixture_report
@@ -83,6 +85,28 @@ def test_blocks_and_documents_hold_the_words_that_are_counted(mixture):
     assert max(lengths) == 64 and lengths[64] == len(blocks) - 10
 
 
+def test_each_slot_holds_its_block_of_the_source_laid_out_word_by_word(spark, mixture):
+    in_order = table(spark, ROWS).orderBy(F.xxhash64(F.lit(0), "doc_id")).collect()
+    streams = [
+        [(row.doc_id, word) for row in in_order if row.source == name for word in words_of(row.text)]
+        for name in ("B", "a", "é", None)
+    ]
+    sizes, wanted = np.array(list(map(len, streams))), np.array([2591, 300, 518, 2591])
+    plan = SlotPlan(sizes, wanted, block_words=64, shard_blocks=16, seed=0)
+    shards = pa.record_batch({"shard": range(plan.shards)})
+    slots = pa.Table.from_batches(list(plan.slots([shards]))).to_pylist()
+    assert len({(s["source_no"], s["epoch"], s["block"]) for s in slots}) == len(slots)
+
+    expected = {
+        (s["shard"], s["slot"]): streams[s["source_no"]][64 * s["block"] :][: s["words"]]
+        for s in slots
+    }
+    assert expected == {
+        (block.shard, block.slot): [(p.doc_id, w) for p in block.pieces for w in words_of(p.text)]
+        for block in mixture.blocks().collect()
+    }
+
+
 def test_odd_rows_a_very_long_text_and_unnamed_sources(spark):
     docs = table(spark, [*ODD_ROWS, (9, prose(300_000, 1), "en", "web")])
     rows = mix_sources(docs, {"web": 1, None: 1}, share=0.5).usage().collect()
