@@ -110,7 +110,8 @@ def _buckets(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     shared = materialize(segments.groupBy("key").count().where("count > 1"))
     sketch = Window.partitionBy("node", "band")
-    counted = segments.join(shared, "key").join(nodes, "node", "left_semi")
+    # Spark would move a semi join ahead of the first one.
+    counted = segments.join(shared, "key").join(nodes.select("node"), "node")
     ranked = counted.select(
         "*",
         F.row_number().over(sketch.orderBy(F.desc("count"), "key")).alias("rank"),
