@@ -88,7 +88,7 @@ def test_blocks_and_documents_hold_the_words_that_are_counted(mixture):
 def test_each_slot_holds_its_block_of_the_source_laid_out_word_by_word(spark, mixture):
     in_order = table(spark, ROWS).orderBy(F.xxhash64(F.lit(0), "doc_id")).collect()
     streams = [
-        [(row.doc_id, word) for row in in_order if row.source == name for word in words_of(row.text)]
+        [(row.doc_id, w) for row in in_order if row.source == name for w in words_of(row.text)]
         for name in ("B", "a", "é", None)
     ]
     sizes, wanted = np.array(list(map(len, streams))), np.array([2591, 300, 518, 2591])

@@ -81,8 +81,9 @@ def test_compiled_templates_render_as_a_plain_interpreter_does(block, turns):
     expected, total = [], len(turns)
     for at, (role, content) in enumerate(turns):
         place = {"index": at + 1, "index0": at, "first": at == 0, "last": at == total - 1}
-        loop, m = SimpleNamespace(**place, length=total), SimpleNamespace(role=role, content=content)
-        expected += interpreted(block, FUNCTIONS | CONSTANTS | {"loop": loop, "m": m})
+        loop = SimpleNamespace(**place, length=total)
+        message = SimpleNamespace(role=role, content=content)
+        expected += interpreted(block, FUNCTIONS | CONSTANTS | {"loop": loop, "m": message})
 
     source = "{% for m in messages %}" + source_of(block) + "{% endfor %}"
     text, spans = compile_template(source, ["<s>"], **CONSTANTS).render(turns)
