@@ -30,7 +30,7 @@ def fitting_buckets(spark: SparkSession, folders: Sequence[str]) -> int:
 
 
 def save_in_buckets(rows: DataFrame, folder: str, levels: Sequence[str], buckets: int) -> None:
-    """Write rows to a new folder, with a file per partition and bucket unless that is very large."""
+    """Write rows to a new folder, in a file per partition and bucket unless that is very large."""
     placed = rows.withColumn("_bucket", F.pmod(F.hash("id"), F.lit(buckets)))
     writer = placed.hint("rebalance", *levels, "_bucket").drop("_bucket").write
     entry = f"hireloom_{uuid4().hex}"
