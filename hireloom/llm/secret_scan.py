@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -68,6 +69,8 @@ _IDENTIFIER = re.compile(
 _SECRET = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _FINDINGS = pa.struct([("secrets", pa.list_(_SECRET)), ("redacted", pa.string())])
 
+Span = tuple[int, int]
+
 
 def scan_secrets(
     docs: DataFrame,
@@ -81,7 +84,9 @@ def scan_secrets(
     candidate if it stands on a line with a ``SENSITIVE`` word, in the block of lines that follows,
     or in the armour that such a line begins. Compression alone then decides: it is of kind
     ``novel`` if its :func:`novelty` is at least ``min_novelty``. The compressor is primed with
-    ``identifiers``, by default the :func:`frequent_identifiers` of ``docs``.
+    ``identifiers``, by default the :func:`frequent_identifiers` of ``docs``. It is not shown the
+    candidates that repeat the one it measures, so a key that is used twice does not pass for a
+    name. A copy in the ordinary lines nearby, such as a declaration, does make it pass.
 
     The added columns, which replace namesakes, are:
 
@@ -144,9 +149,15 @@ class PrimedCompressor:
         return len(self._zstd.compress(self._sample + text.encode()))
 
 
-def novelty(compressor: PrimedCompressor, text: str, start: int, end: int) -> float:
-    """The compressed bytes that a part adds to the text around it, over those of random letters."""
-    around = f"{text[end : end + _CONTEXT]}\n{text[max(0, start - _CONTEXT) : start]}"
+def novelty(
+    compressor: PrimedCompressor, text: str, start: int, end: int, hidden: Sequence[Span] = ()
+) -> float:
+    """The compressed bytes that a part adds to the text around it, over those of random letters.
+
+    The ``hidden`` spans, which must be in order and apart, are left out of the text around it.
+    """
+    sides = (end, end + _CONTEXT), (max(0, start - _CONTEXT), start)
+    around = "\n".join(_shown(text, *side, hidden) for side in sides)
     alphabets = string.ascii_lowercase * ((end - start) // len(string.ascii_lowercase) + 1)
     letters = "".join(random.Random(0).sample(alphabets, len(alphabets)))
     alone, added, by_chance = (compressor.size(around + t) for t in ("", text[start:end], letters))
@@ -170,8 +181,8 @@ def _scan(dictionary: bytes, min_novelty: float, marker: str, texts: pa.Array) -
         *has_shape, is_sensitive = matches[index]
         secrets = [s for kind, has in zip(SHAPES, has_shape) if has for s in _shaped(kind, text)]
         reported = {(start, end) for _, start, end in secrets}
-        for span in _candidates(text) if is_sensitive else ():
-            if span not in reported and novelty(compressor, text, *span) >= min_novelty:
+        for span, copies in _candidates(text) if is_sensitive else ():
+            if span not in reported and novelty(compressor, text, *span, copies) >= min_novelty:
                 secrets.append(("novel", *span))
         if secrets:
             secrets.sort(key=lambda secret: (secret[1], KINDS.index(secret[0])))
@@ -185,15 +196,23 @@ def _shaped(kind: str, text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, *match.span(1)
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """All long strings in the sensitive lines of a text."""
-    for line in _sensitive_lines(text):
-        for match in _STRING.finditer(text, *line):
-            if len(match[0]) >= MIN_LENGTHS["novel"]:
-                yield match.span()
+def _candidates(text: str) -> Iterator[tuple[Span, list[Span]]]:
+    """Each long string in the sensitive lines, with those nearby that contain it or are in it."""
+    matches = (match for line in _sensitive_lines(text) for match in _STRING.finditer(text, *line))
+    spans = [match.span() for match in matches if len(match[0]) >= MIN_LENGTHS["novel"]]
+    strings = [text[start:end] for start, end in spans]
+    for (start, end), own in zip(spans, strings):
+        first = bisect(spans, start - _CONTEXT, key=lambda span: span[1])
+        near = range(first, bisect(spans, end + _CONTEXT, key=lambda span: span[0]))
+        yield (start, end), [spans[n] for n in near if own in strings[n] or strings[n] in own]
+
+
+def _shown(text: str, start: int, end: int, hidden: Sequence[Span]) -> str:
+    edges = [start, *(min(max(edge, start), end) for span in hidden for edge in span), end]
+    return "".join(text[begin:stop] for begin, stop in zip(edges[::2], edges[1::2]))
 
 
-def _sensitive_lines(text: str) -> Iterator[tuple[int, int]]:
+def _sensitive_lines(text: str) -> Iterator[Span]:
     """The start and end of each line that has a cue, or is in the block or armour after one."""
     start, after_cue, in_block, in_armour = 0, False, False, False
     for line in text.split("\n"):

@@ -75,6 +75,20 @@ def test_keys_of_any_alphabet_are_found_anywhere_near_their_cue(spark):
     assert [rows[n].redacted for n in sorted(rows)] == [p.format("[REDACTED]") for p, _ in cases]
 
 
+def test_a_key_does_not_hide_behind_its_own_copy(spark):
+    places = [
+        "curl -H 'Authorization: Bearer {0}' /a\ncurl -H 'Authorization: Bearer {0}' /b",
+        "token={0} is then sent as Bearer {0}",
+        "-----BEGIN PRIVATE KEY-----\n{0}\n-----END PRIVATE KEY-----\n\n" * 2,
+        "session {0} refused\n" * 100,
+        "the secret {0} is also in v2/{0}",
+    ]
+    cases = [(place, random_key(n, 31)) for place in places for n in range(10)]
+    rows = by_id(scan_secrets(corpus(spark, [place.format(key) for place, key in cases])))
+    blanked = [place.replace("v2/", "").format("[REDACTED]") for place, _ in cases]
+    assert [rows[n].redacted for n in sorted(rows)] == blanked
+
+
 def test_novel_spans_equal_those_of_measuring_every_string(spark):
     rng, compressor = random.Random(2), PrimedCompressor(identifier_dictionary([]))
     parts = ["token", "é🌿", "\n", "\n\n", "configuration_path", None]
