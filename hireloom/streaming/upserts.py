@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
 from hireloom.entities import APPLICATION, IS_STAGE_CHANGE, KEY, attributes, related_ids
-from hireloom.functions.text import number
+from hireloom.functions.text import number, quoted
 from hireloom.functions.times import instant
 from hireloom.operators.conform import target_rows
 from hireloom.operators.marks import read_marks
@@ -40,7 +41,7 @@ def stream_sync(
 
     It ends as one batch sync over the same pages would. For that the marks are fixed at the first
     start, and each key's winning version is kept as state, so a late older one never reaches the
-    target.
+    target. The target may gain columns between two starts, and the stream then fills them too.
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     pages = data.stream("fact_pages", files_per_batch).where(F.col("entity") == APPLICATION.name)
@@ -58,7 +59,8 @@ def stream_sync(
         F.expr(f"nvl2(reason, struct({', '.join(REJECT_COLUMNS)}), NULL) AS unsound"),
     )
     rows = target_rows(scan, entity, run_time, *FETCH_ORDER, *unsound)
-    winners = new_winners(rows, ["unsound_id", *KEY], version_order()).drop(*FETCH_ORDER)
+    gained = [name for name in entity.target.columns if name not in APPLICATION.target.columns]
+    winners = _new_versions(rows, packed=["country", *gained])
 
     def handle(batch: DataFrame, _: int) -> None:
         changes = batch.where("unsound_id IS NULL").drop("unsound_id", "unsound")
@@ -99,3 +101,15 @@ def stream_latest_activity(
 
     catch_up(winners, warehouse, "latest_activity", handle, "update", keyed_state(spark))
     return table.read()
+
+
+def _new_versions(rows: DataFrame, packed: Sequence[str]) -> DataFrame:
+    """Each batch's winning versions, from a state that has the ``packed`` columns as one text.
+
+    Spark cannot restart a stream whose state has other columns than before.
+    """
+    names = [*map(quoted, packed)]
+    narrow = rows.withColumn("_packed", F.to_json(F.struct(*names))).drop(*packed)
+    winners = new_winners(narrow, ["unsound_id", *KEY], version_order())
+    opened = winners.withColumn("_packed", F.from_json("_packed", rows.select(names).schema))
+    return opened.select("*", "_packed.*").drop("_packed", *FETCH_ORDER)

@@ -80,3 +80,21 @@ def test_a_stream_keeps_a_grown_target_growing(spark, sync, tables):
     tables.add_page("job_application", [record(1, updated_at=text_at(2), b="new")])
     stream_sync(spark, tables.path, sync.warehouse.root)
     assert added_values(sync, APPLICATION) == {"1": {"attributes.b": "new"}}
+
+
+def test_a_stream_goes_on_after_a_sync_has_widened_its_target(spark, sync, tables, warehouse_dir):
+    def land(id: int, day: int, **more) -> None:
+        tables.add_page("job_application", [record(id, updated_at=text_at(day), **more)])
+
+    land(1, 5)
+    stream_sync(spark, tables.path, warehouse_dir)
+    land(2, 6, pay="1.50")
+    sync.run_entities(APPLICATION)
+    land(1, 4, pay="outdated")
+    land(3, 7, pay="", note='"é🌿"\n')
+    stream_sync(spark, tables.path, warehouse_dir)
+    assert added_values(sync, APPLICATION) == {
+        "1": {},
+        "2": {"attributes.pay": "1.50"},
+        "3": {"attributes.pay": "", "attributes.note": '"é🌿"\n'},
+    }
