@@ -19,7 +19,7 @@ def quoted(column: str) -> str:
 def present(column: str) -> Column:
     """The column's value, or null where it is spelled as missing."""
     name = quoted(column)
-    return F.expr(f"CASE WHEN {name} NOT IN {MISSING_SPELLINGS} THEN {name} END")
+    return F.expr(f"CASE WHEN string({name}) NOT IN {MISSING_SPELLINGS} THEN {name} END")
 
 
 def folded(column: str) -> Column:
