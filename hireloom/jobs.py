@@ -24,7 +24,6 @@ _ALL = (
     loads.target_evolution,
     journal.load_journal,
     refresh.refresh_all,
-    refresh.catalog_refresh,
     refresh.merge_upsert,
     refresh.merge_narrow_view,
     refresh.key_match,

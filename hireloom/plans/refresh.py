@@ -173,6 +173,32 @@ def refresh_catalog(catalog: Catalog) -> Merges:
     return merges
 
 
+def attempt_refresh(catalog: Catalog) -> DataFrame:
+    """Try :func:`refresh_catalog`, and sum up each entity and source as it is then stored.
+
+    The ``status`` is ``merged``, or ``refused`` for a mismatch. A row counts the keys ``inserted``
+    and ``updated``, and the ``target_rows`` and their ``filled_cells`` afterwards.
+    """
+    try:
+        status, merges = "merged", refresh_catalog(catalog)
+    except MismatchError:
+        status, merges = "refused", {}
+    parts = [counts_by_source(catalog.warehouse.spark, merges)]
+    for name, view in catalog.views().items():
+        cells = F.lit(0).alias("target_rows"), F.lit(0).alias("filled_cells")
+        parts.append(view.select(F.lit(name).alias("entity"), "source", *cells))
+    for name, target in catalog.targets().items():
+        filled = sum(F.isnotnull(present(column)).cast("long") for column in target.columns)
+        cells = F.lit(1).alias("target_rows"), filled.alias("filled_cells")
+        parts.append(target.select(F.lit(name).alias("entity"), "source", *cells))
+    totals = [
+        F.zeroifnull(F.sum(column)).alias(column)
+        for column in ("inserted", "updated", "target_rows", "filled_cells")
+    ]
+    listings = union_by_name(parts).groupBy("entity", "source")
+    return listings.agg(F.lit(status).alias("status"), *totals)
+
+
 def refresh_rows(warehouse: Warehouse, staged: DataFrame, mode: str = "FULL") -> Merges:
     """:func:`refresh_catalog` for what :func:`enter_staging` finds in stacked staging."""
     with Catalog(warehouse) as catalog:
@@ -227,25 +253,6 @@ def refresh_all(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return per_entity.rollup("entity").agg(*sums).fillna("total").withColumn("message", message)
 
 
-def catalog_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Bring a new entity, the candidates' contact data, into the refresh by its catalog entries.
-
-    The first attempt finds its view but no target, and is ``refused``. The second finds both, and
-    every pair is ``merged``. A row counts, per attempt, entity and source, the keys inserted and
-    updated, and the ``target_rows`` and their ``filled_cells`` afterwards.
-    """
-    data, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    staged, contact = data.read("staged_rows"), ["id", "source", "updated_at", "email", "phone"]
-    with Catalog(warehouse) as catalog:
-        enter_staging(catalog, staged, "FACT")
-        catalog.add_view("contact", view_of(staged, CANDIDATE).select(contact))
-        first = _attempt(catalog).selectExpr("1 AS attempt", "*")
-        catalog.add_target("contact", warehouse.read(CANDIDATE.target).select(contact))
-        return first.union(_attempt(catalog).selectExpr("2 AS attempt", "*"))
-
-
 def merge_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the staged applications, even where they are older, and return the whole target."""
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
@@ -284,24 +291,3 @@ def _stored_columns(warehouse: Warehouse, entities: Sequence[Entity]) -> dict[En
     tables = {entity: warehouse.target(entity) for entity in entities}
     exist = run_together(warehouse.spark, [table.exists for table in tables.values()])
     return {e: tables[e].version().schema.names for e, found in zip(tables, exist) if found}
-
-
-def _attempt(catalog: Catalog) -> DataFrame:
-    """Try a refresh, and sum up each entity and source as it is then stored."""
-    try:
-        status, merges = "merged", refresh_catalog(catalog)
-    except MismatchError:
-        status, merges = "refused", {}
-    parts = [counts_by_source(catalog.warehouse.spark, merges)]
-    for name, view in catalog.views().items():
-        parts.append(view.select(F.lit(name).alias("entity"), "source"))
-    for name, target in catalog.targets().items():
-        filled = sum(F.isnotnull(present(column)).cast("long") for column in target.columns)
-        cells = F.lit(1).alias("target_rows"), filled.alias("filled_cells")
-        parts.append(target.select(F.lit(name).alias("entity"), "source", *cells))
-    totals = [
-        F.zeroifnull(F.sum(column)).alias(column)
-        for column in ("inserted", "updated", "target_rows", "filled_cells")
-    ]
-    listings = union_by_name(parts).groupBy("entity", "source")
-    return listings.agg(F.lit(status).alias("status"), *totals)

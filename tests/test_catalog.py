@@ -3,7 +3,7 @@
 import pytest
 
 from hireloom.entities import JOB
-from hireloom.plans.refresh import catalog_refresh, refresh_all, refresh_catalog
+from hireloom.plans.refresh import attempt_refresh, refresh_all, refresh_catalog
 from hireloom.storage.catalog import Catalog, MismatchError, entity_named
 from hireloom.storage.warehouse import Warehouse
 from tests.builders import text_at
@@ -53,6 +53,14 @@ def test_any_mismatch_is_logged_and_writes_nothing(spark, catalog):
     assert tuples(warehouse.run_log.read(), "log_type") == [("ERROR",)] * 3
 
 
+def test_an_attempt_reports_what_is_stored_after_it(spark, catalog):
+    catalog.add_view("offers", offers(spark, id1=11, id2=None))
+    refused = attempt_refresh(catalog)
+    catalog.add_target("offers", offers(spark, id1=10))
+    assert tuples(attempt_refresh(catalog)) == [("offers", "north", "merged", 1, 1, 2, 5)]
+    assert tuples(refused) == [("offers", "north", "refused", 0, 0, 0, 0)]
+
+
 def test_staged_rows_of_an_unknown_entity_are_never_passed_over(spark, tables, warehouse_dir):
     staged = [{"id": "1", "entity": entity, "title": "new"} for entity in ("job", "offers")]
     tables.add_stored("staged_rows", *staged)
@@ -73,15 +81,3 @@ def test_staged_rows_of_an_unknown_entity_are_never_passed_over(spark, tables, w
 def test_a_name_that_could_leave_the_warehouse_is_refused():
     with pytest.raises(ValueError, match="not a name"):
         entity_named("/../jobs")
-
-
-def test_contacts_are_refused_and_then_merged(spark, tables):
-    tables.add_stored("wh_candidates", *[{"id": "1", "email": "nan"}] * 2)
-    staged = {"entity": "candidate", "email": "a@example.com", "updated_at": text_at()}
-    tables.add_stored("staged_rows", {"id": "1"} | staged, {"id": "2"} | staged)
-    assert tuples(catalog_refresh(spark, tables.path).drop("source")) == [
-        (1, "candidate", "refused", 0, 0, 2, 6),
-        (1, "contact", "refused", 0, 0, 0, 0),
-        (2, "candidate", "merged", 1, 1, 3, 15),
-        (2, "contact", "merged", 1, 1, 3, 12),
-    ]
