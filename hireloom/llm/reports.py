@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hireloom.llm.clustering import cluster_embeddings
 from hireloom.llm.corpus import read_table, utf8
-from hireloom.llm.hard_negatives import mine_hard_negatives
 from hireloom.llm.histogram_sort import long_array
 from hireloom.llm.jaccard_join import link_similar
 from hireloom.llm.language_id import learn_languages
@@ -126,13 +125,6 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hard_negative_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hard negatives of every hundredth embedding, with every seventh in the next class."""
-    label = F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label)")
-    rows = read_table(spark, data_dir, "embeddings").withColumn("label", label)
-    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
-
-
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of 3-word shingles, and the least id that links of 90% lead to."""
     docs = read_table(spark, data_dir).select("doc_id", "text")

@@ -40,29 +40,6 @@ SELECT vec_id, cluster, distance,
 FROM assigned_3
 """
 
-HARD_NEGATIVES = """
-WITH vectors AS MATERIALIZED (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
-    FROM embeddings
-    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
-), scores AS MATERIALIZED (
-    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same_label,
-        list_dot_product(a.vector, b.vector)::BIGINT AS score
-    FROM vectors a, vectors b WHERE a.vec_id % 100 = 0 AND a.vec_id <> b.vec_id
-), positives AS (
-    SELECT * FROM scores WHERE same_label
-    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
-)
-SELECT anchor_id, p.vec_id AS positive_id,
-    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
-        AS rank,
-    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
-FROM positives p JOIN scores n USING (anchor_id)
-WHERE NOT n.same_label AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
-QUALIFY rank <= 5
-"""
-
 SIMILAR_DOCUMENTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(

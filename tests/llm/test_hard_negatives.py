@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from hireloom.llm import zone_maps
 from hireloom.llm.hard_negatives import anchor_windows, mine_hard_negatives
-from hireloom.llm.reports import hard_negative_report
-from hireloom.llm.reports_sql import HARD_NEGATIVES
 from hireloom.llm.vectors import integer_vectors
-from tests.compare import assert_same_rows, run_sql
 from tests.llm.embeddings import ODD_VECTORS, as_integers, blobs, embeddings
 
 
@@ -78,7 +75,3 @@ def test_zone_maps_spare_most_blocks_of_clustered_vectors(spark):
     windows = anchor_windows(index, positives=5, batch_anchors=4)
     everything = windows.select("batch").distinct().count() * index.blocks.count()
     assert index.blocks_to_read(windows, same_label=True).count() < 0.5 * everything
-
-
-def test_report_on_the_sample(spark, sample_dir):
-    assert_same_rows(hard_negative_report(spark, sample_dir), run_sql(HARD_NEGATIVES, sample_dir))
