@@ -19,6 +19,7 @@ from hireloom.functions.text import folded
 from hireloom.functions.times import instant, utc_now
 from hireloom.operators.joins import lookup
 from hireloom.reports.lookups import describe, is_rejected
+from hireloom.session import under_settings
 from hireloom.storage.files import Location
 from hireloom.storage.scratch import materialize
 from hireloom.storage.table import MissingTableError
@@ -86,7 +87,9 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         regParam=_PRIOR_PRECISION / cases,
         standardization=False,
     )
-    return regression.fit(_hashed(labelled.coalesce(ceil(cases / _CASES_PER_TASK)), buckets))
+    # A model takes its session along to the tasks, which fails once that has observed a merge.
+    apart = under_settings(labelled, {})
+    return regression.fit(_hashed(apart.coalesce(ceil(cases / _CASES_PER_TASK)), buckets))
 
 
 def score(model: LogisticRegressionModel, applications: DataFrame) -> DataFrame:
