@@ -13,6 +13,7 @@ import string
 from bisect import bisect
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,8 @@ _SIGNS, _SIGN_SAMPLE = b"0123456789..--//", 768
 _NOISE_BYTES = 3.5
 _SENSITIVE = re.compile(SENSITIVE, re.ASCII)
 _STRING = re.compile(r"(?<![\w+/-])[A-Za-z0-9+/_-]+(?:[.!#$%&*^~][A-Za-z0-9+/_-]+)*={0,2}")
+# What follows a name where code assigns, calls or indexes it, or takes one of its members.
+_USE_OF_NAME = re.compile(r" *=|[(\[]|\.[A-Za-z_]")
 _IDENTIFIER = re.compile(
     r"\b(?:[a-z]{2,}(?:_[a-z]{2,})+|[A-Z]{2,}(?:_[A-Z]{2,})+|[a-z]{2,}(?:[A-Z][a-z]{2,})+)\b"
     r"|(?<!\S)[A-Za-z][a-z]{3,10}(?!\S)"
@@ -85,8 +88,8 @@ def scan_secrets(
     or in the armour that such a line begins. Compression alone then decides: it is of kind
     ``novel`` if its :func:`novelty` is at least ``min_novelty``. The compressor is primed with
     ``identifiers``, by default the :func:`frequent_identifiers` of ``docs``. It is not shown the
-    candidates that repeat the one it measures, so a key that is used twice does not pass for a
-    name. A copy in the ordinary lines nearby, such as a declaration, does make it pass.
+    copies of the string that it measures, except where ordinary lines use that as a name, so a key
+    that stands twice does not pass for one. A novel string is reported wherever its text has it.
 
     The added columns, which replace namesakes, are:
 
@@ -154,7 +157,7 @@ def novelty(
 ) -> float:
     """The compressed bytes that a part adds to the text around it, over those of random letters.
 
-    The ``hidden`` spans, which must be in order and apart, are left out of the text around it.
+    The ``hidden`` spans, which must be in order, are left out of the text around it.
     """
     sides = (end, end + _CONTEXT), (max(0, start - _CONTEXT), start)
     around = "\n".join(_shown(text, *side, hidden) for side in sides)
@@ -180,10 +183,9 @@ def _scan(dictionary: bytes, min_novelty: float, marker: str, texts: pa.Array) -
         text = texts[index].as_py().decode(errors="replace")
         *has_shape, is_sensitive = matches[index]
         secrets = [s for kind, has in zip(SHAPES, has_shape) if has for s in _shaped(kind, text)]
-        reported = {(start, end) for _, start, end in secrets}
-        for span, copies in _candidates(text) if is_sensitive else ():
-            if span not in reported and novelty(compressor, text, *span, copies) >= min_novelty:
-                secrets.append(("novel", *span))
+        if is_sensitive:
+            shaped = {(start, end) for _, start, end in secrets}
+            secrets += [("novel", *span) for span in _novel(compressor, text, shaped, min_novelty)]
         if secrets:
             secrets.sort(key=lambda secret: (secret[1], KINDS.index(secret[0])))
             findings[index] = secrets, _redacted(text, secrets, marker)
@@ -196,19 +198,43 @@ def _shaped(kind: str, text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, *match.span(1)
 
 
+def _novel(compressor: PrimedCompressor, text: str, shaped: set[Span], least: float) -> list[Span]:
+    """Every place, the ``shaped`` ones apart, of the candidates whose novelty reaches ``least``."""
+    novel = set()
+    for span, copies in _candidates(text):
+        own = text[slice(*span)]
+        if span not in shaped and own not in novel:
+            if novelty(compressor, text, *span, copies) >= least:
+                novel.add(own)
+    strings = _STRING.finditer(text) if novel else ()
+    return [match.span() for match in strings if match[0] in novel and match.span() not in shaped]
+
+
 def _candidates(text: str) -> Iterator[tuple[Span, list[Span]]]:
-    """Each long string in the sensitive lines, with those nearby that contain it or are in it."""
+    """Each long string in the sensitive lines, with the spans nearby that would give it away."""
     matches = (match for line in _sensitive_lines(text) for match in _STRING.finditer(text, *line))
     spans = [match.span() for match in matches if len(match[0]) >= MIN_LENGTHS["novel"]]
     strings = [text[start:end] for start, end in spans]
     for (start, end), own in zip(spans, strings):
         first = bisect(spans, start - _CONTEXT, key=lambda span: span[1])
         near = range(first, bisect(spans, end + _CONTEXT, key=lambda span: span[0]))
-        yield (start, end), [spans[n] for n in near if own in strings[n] or strings[n] in own]
+        related = [spans[n] for n in near if own in strings[n] or strings[n] in own]
+        yield (start, end), sorted({*related, *_copies_as_values(text, start, end)})
+
+
+def _copies_as_values(text: str, start: int, end: int) -> Iterator[Span]:
+    """The copies of a part that reach into its context, and that code does not use as a name."""
+    own = text[start:end]
+    reach, stop = max(0, start - _CONTEXT - len(own)), end + _CONTEXT + len(own)
+    while (found := text.find(own, reach, stop)) >= 0:
+        reach = found + len(own)
+        if not _USE_OF_NAME.match(text, reach):
+            yield found, reach
 
 
 def _shown(text: str, start: int, end: int, hidden: Sequence[Span]) -> str:
-    edges = [start, *(min(max(edge, start), end) for span in hidden for edge in span), end]
+    inner = (min(edge, end) for span in hidden for edge in span)
+    edges = [*accumulate([start, *inner, end], max)]
     return "".join(text[begin:stop] for begin, stop in zip(edges[::2], edges[1::2]))
 
 

@@ -89,6 +89,19 @@ def test_a_key_does_not_hide_behind_its_own_copy(spark):
     assert [rows[n].redacted for n in sorted(rows)] == blanked
 
 
+def test_a_key_is_blanked_out_of_ordinary_lines_too(spark):
+    places = [
+        'value = "{0}"\n\nAuthorization: Bearer {0}',
+        "Authorization: Bearer {0}\nAccept: */*\n\nThe server refused {0}.",
+        "sent {0}\n\n" + prose(1000, 3) + "\n\nmy password is {0}",
+    ]
+    # One of these copies lies across the border of the context.
+    places += ["{0}\n" + " " * gap + "\nBearer {0}" for gap in range(460, 520, 12)]
+    cases = [(place, random_key(n, 31)) for place in places for n in range(10)]
+    rows = by_id(scan_secrets(corpus(spark, [place.format(key) for place, key in cases])))
+    assert [rows[n].redacted for n in sorted(rows)] == [p.format("[REDACTED]") for p, _ in cases]
+
+
 def test_novel_spans_equal_those_of_measuring_every_string(spark):
     rng, compressor = random.Random(2), PrimedCompressor(identifier_dictionary([]))
     parts = ["token", "é🌿", "\n", "\n\n", "configuration_path", None]
