@@ -9,9 +9,10 @@ from hireloom.sources.pages import SCAN
 
 
 def summarize_scans(opened: DataFrame) -> DataFrame:
-    """One row per scan: ``expected_pages``, ``gaps``, ``complete`` and ``last_fetch``.
+    """One row per scan: ``expected_pages``, ``gaps``, ``complete``, ``runs`` and ``last_fetch``.
 
-    A gap is a run of missing pages, given by its ``first`` and its ``last``.
+    A gap is a run of missing pages, given by its ``first`` and its ``last``. ``runs`` are the
+    deliveries that brought any of the scan's pages.
 
     The page count can change while a listing is read, so the first fetched sound page decides
     what is expected. A scan without a sound page expects nothing and is incomplete.
@@ -29,13 +30,17 @@ def summarize_scans(opened: DataFrame) -> DataFrame:
     )
     carried = F.expr("min(announced) AS announced"), F.expr("max(fetch) AS fetch")
     numbers = marked.groupBy(*SCAN, "number").agg(
-        F.expr("bool_or(here) AS here"), F.expr("bool_or(after) AS after"), *carried
+        F.expr("bool_or(here) AS here"),
+        F.expr("bool_or(after) AS after"),
+        F.expr("collect_set(fetch.run_no) AS runs"),
+        *carried,
     )
     gaps = numbers.groupBy(*SCAN).agg(
         F.expr("sort_array(collect_list(number) FILTER (WHERE after AND NOT here)) AS starts"),
         F.expr("sort_array(collect_list(number - 1) FILTER (WHERE here AND NOT after)) AS ends"),
         F.expr("min(number) FILTER (WHERE after AND NOT here) - 1 AS first_run_end"),
         F.expr("bool_or(here AND number = 1) AS has_first"),
+        F.expr("array_distinct(flatten(collect_set(runs))) AS runs"),
         *carried,
     )
     # The first gap starts at 1 and may be empty. The last has no end but the expected count.
@@ -47,5 +52,6 @@ def summarize_scans(opened: DataFrame) -> DataFrame:
         "announced.pages AS expected_pages",
         f"array_compact(zip_with(array_prepend(starts, 1L), ends, {gap})) AS gaps",
         "coalesce(if(has_first, first_run_end, 0) >= announced.pages, false) AS complete",
+        "runs",
         "fetch AS last_fetch",
     )

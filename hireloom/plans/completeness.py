@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +30,13 @@ def check_extraction(
     wanted: DataFrame,
     merged: DataFrame | None = None,
     needs_stages: bool = False,
+    delivery: int | None = None,
 ) -> DataFrame:
     """Whether each listing that anything was delivered for is ``complete``, and ``has_pages``.
 
-    A delivery has a gap if one of its scans is incomplete. A gap in a source's activities counts
-    against its candidates, and with ``needs_stages`` a lost stage link against its applications.
+    A scan is judged by all of its pages, and if it is incomplete, every delivery that brought any
+    of them has a gap. A gap in a source's activities counts against its candidates, and with
+    ``needs_stages`` a lost stage link against its applications.
 
     A gap stays until a later delivery without one has listed the same records. Any listing of a
     dimension does. One of facts does only if ``scan_bounds`` shows that it was asked for from the
@@ -43,6 +46,7 @@ def check_extraction(
         listed: Entities that land in one table.
         wanted: The listings to judge, with ``read_from`` if they are incremental.
         merged: Deliveries that are past judging, by source, entity and ``run_no``.
+        delivery: The only delivery whose gaps count, or for facts the last.
     """
     groups = [listed, [ACTIVITY]] if ACTIVITY.parent in listed else [listed]
     entries = run_together(data.spark, [PageIndex(data, warehouse, g).entries for g in groups])
@@ -50,10 +54,14 @@ def check_extraction(
     findings = summarize_scans(union_by_name(entries)).select(
         "source",
         F.when(is_own, F.col("entity")).otherwise(ACTIVITY.parent.name).alias("entity"),
-        "last_fetch.run_no",
+        F.explode("runs").alias("run_no"),
         "complete",
         is_own.alias("has_pages"),
     )
+    if delivery is not None:
+        first = data.from_run if listed[0].incremental else delivery
+        data = replace(data, from_run=first, to_run=delivery)
+        findings = data.in_runs(findings)
     if needs_stages:
         findings = findings.union(_lost_stages(data).selectExpr(*DELIVERY, "false", "true"))
     if merged is not None:

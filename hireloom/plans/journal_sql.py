@@ -7,8 +7,8 @@ def _gaps(table: str, mode: str, entity: str = "entity") -> str:
     return f"""
         SELECT '{mode}' AS mode, source || '/' || {entity} AS listing, since
         FROM {scans(table)} SEMI JOIN {ACTIVE} USING (source)
-        JOIN (SELECT source, entity, scan_id, arg_max(run_no, (fetched_at, page_id)) AS since
-              FROM {table} GROUP BY ALL) USING (source, entity, scan_id)
+        JOIN (SELECT DISTINCT source, entity, scan_id, run_no AS since
+              FROM {table}) USING (source, entity, scan_id)
         WHERE NOT complete"""
 
 

@@ -49,12 +49,9 @@ class PageIndex:
         """The entries of all pages of the active sources. Pages that have none yet are parsed."""
         sources = self._data.active_sources()
         wanted = listings(sources.select("source"), self._entities)
-        new = of_listings(self._pages_where(wanted, "indexed IS NULL"), wanted, sources)
-        opened = open_replies(new, attributes("updated_at")).withColumns(
-            {"latest_update": latest_update(), "body": F.expr("nvl2(reason, body, NULL)")}
-        )
-        with cached(opened.select(*REJECT_COLUMNS, "page_count", "latest_update")) as parsed:
-            self.add(parsed)
+        new = self._pages_where(wanted, "indexed IS NULL")
+        if not new.isEmpty():
+            self._parse(of_listings(new, wanted, sources))
         return self._stored().join(wanted, wanted.columns, "left_semi")
 
     def add(self, opened: DataFrame) -> None:
@@ -66,6 +63,13 @@ class PageIndex:
         reject = partial(self._warehouse.reject, opened)
         self.table.extend(run_together(self._data.spark, [write, reject])[0])
 
+    def _parse(self, pages: DataFrame) -> None:
+        opened = open_replies(pages, attributes("updated_at")).withColumns(
+            {"latest_update": latest_update(), "body": F.expr("nvl2(reason, body, NULL)")}
+        )
+        with cached(opened.select(*REJECT_COLUMNS, "page_count", "latest_update")) as parsed:
+            self.add(parsed)
+
     def _stored(self) -> DataFrame:
         return self._data.in_runs(self.table.read())
 

@@ -295,12 +295,13 @@ class _Load:
         return scan_changes(data, pages, listed, wanted, links)
 
     def _complete_listings(self, entities: Sequence[Entity], wanted: DataFrame) -> DataFrame:
-        sync, judged, listed = self.sync, self.data, _listed(entities)
-        if sync.delivery is not None and listed[0].incremental:
-            judged = replace(judged, from_run=sync.data.from_run)
+        sync, listed = self.sync, _listed(entities)
+        judged = self.data if sync.delivery is None else sync.data
         merged = self.backlog and self.backlog.merged
         needs_stages = sync.wait_for_stages and STAGE in entities
-        check = check_extraction(judged, self.warehouse, listed, wanted, merged, needs_stages)
+        check = check_extraction(
+            judged, self.warehouse, listed, wanted, merged, needs_stages, sync.delivery
+        )
         self.checks.append(check := gathered(check))
         return check.where("complete")
 

@@ -88,3 +88,18 @@ def test_the_journal_of_two_deliveries(spark, tables, warehouse_dir):
     moves = warehouse.staging.read().where(f"entity = '{ACTIVITY.name}'")
     assert tuples(moves, "source", "candidate_id") == [("north", "1"), ("north", "2")]
     assert not warehouse.target_names()
+
+
+def test_a_scan_that_spans_deliveries_is_judged_as_a_whole(spark, tables, warehouse_dir):
+    for source, pages in [("north", [1, 2]), ("south", [1, 3])]:
+        for run_no, page in enumerate(pages, 1):
+            body = listing([record(page, updated_at=text_at(page))], page_count=pages[-1])
+            for entity in ("candidate", "roles"):
+                tables.add_page(entity, body, source=source, run_no=run_no, scan_id=1, page=page)
+
+    assert tuples(load_journal(spark, tables.path, warehouse_dir).drop("log_message")) == [
+        ("DIM", 1, ["south/roles"], 1, "ERROR"),
+        ("DIM", 2, ["south/roles"], 1, "ERROR"),
+        ("FACT", 1, ["south/candidate"], 1, "ERROR"),
+        ("FACT", 2, ["south/candidate"], 1, "ERROR"),
+    ]
