@@ -23,7 +23,7 @@ ASSIGNMENT = (
 
 def by_shape(text: str) -> list[tuple[str, int, int]]:
     found = [
-        *((m.start(2), 0, m.end()) for m in re.finditer(f"(?ai){ASSIGNMENT}", text) if m[2][11:]),
+        *((m.start(), 0, m.end()) for m in re.finditer(f"(?ai){ASSIGNMENT}", text) if m[2][11:]),
         *((m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][17:]),
         *((m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if m[0][15:]),
     ]
@@ -139,10 +139,18 @@ def test_names_placeholders_and_prose_are_left_alone(spark):
 
 def test_overlapping_secrets_get_one_marker(spark):
     row = scan_secrets(corpus(spark, ['é token = "0123456789abcdef01" é'])).first()
-    assert [tuple(secret) for secret in row.secrets] == [("assign", 11, 29), ("hex", 11, 29)]
+    assert [tuple(secret) for secret in row.secrets] == [("assign", 2, 29), ("hex", 11, 29)]
     assert row.redacted == 'é token = "[REDACTED]" é'
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    text = "🌿 Api_Key': 'AKIAMADEUP00000000' my_token=0123456789abcdef passwd=short"
+    corpus(spark, [text]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:31,access:13:31,assign:36:58,hex:42:58"
+    digest = sha256(listed.encode()).hexdigest()
+    assert tuple(secret_report(spark, str(tmp_path)).first()) == (0, 2, 1, 1, digest, listed)
+
+
 def test_the_corpus_teaches_its_identifiers_but_not_its_keys(spark):
     text = f"token(quokka_juxtapose_v2, {random_key(3, 30)}) quokka_juxtapose"
     learned = frequent_identifiers(corpus(spark, [text, text, "token other_name"]))
