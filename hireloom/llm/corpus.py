@@ -14,20 +14,10 @@ from hireloom.functions.text import quoted
 from hireloom.llm.arrays import text_chunks
 from hireloom.operators.ordering import number_rows
 from hireloom.operators.sizing import spread
+from hireloom.session import use_small_batches
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have a session pass 4 MB at a time to Python, unless it has a limit of its own.
-
-    Spark's default of 64 MB costs each task several times that in buffers outside the heap.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
-
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``name`` of a data folder, dealt out to all cores if it is small.
