@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -40,9 +40,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def spooled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block."""
-    folder, stored = _write_and_read(rows, spark or rows.sparkSession)
+def spooled(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, in a folder per value of ``partition_by``."""
+    folder, stored = _write_and_read(rows, spark or rows.sparkSession, partition_by)
     try:
         yield stored
     finally:
@@ -59,8 +61,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession) -> tuple[TemporaryFolder, DataFrame]:
+def _write_and_read(
+    rows: DataFrame, spark: SparkSession, partition_by: Sequence[str] = ()
+) -> tuple[TemporaryFolder, DataFrame]:
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/hireloom")
     path = f"{folder.qualified()}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return folder, spark.read.schema(rows.schema).parquet(path)

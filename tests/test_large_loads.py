@@ -6,11 +6,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.entities import APPLICATION, EVERY_PATH
+from hireloom.entities import APPLICATION, CANDIDATE, EVERY_PATH
 from hireloom.functions.leaves import leaf_values
+from hireloom.plans.changes import staging_rows
+from hireloom.plans.sync import Sync
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.pages import read_leaves, read_records
-from tests.builders import listing, record
+from hireloom.storage.warehouse import open_folders
+from tests.builders import listing, record, text_at
+from tests.compare import tuples
 
 
 def test_a_large_batch_of_pages_is_flattened_in_little_memory(monkeypatch):
@@ -36,3 +40,21 @@ def test_pages_reach_python_in_small_batches(spark, tables, read, leaves):
     session = spark.newSession()
     read(DataFolder(session, tables.path).pages(APPLICATION), leaves)
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "4m"
+
+
+def test_staging_reads_only_its_own_entity_of_the_parsed_pages(spark, tables, monkeypatch, capsys):
+    def explained(records, entity, run_time):
+        if entity == CANDIDATE:
+            records.select("id").explain("formatted")
+        return staging_rows(records, entity, run_time)
+
+    tables.add_page("candidate", [record(1, updated_at=text_at())])
+    tables.add_page("job_application", [record(2, updated_at=text_at())])
+    monkeypatch.setattr("hireloom.plans.sync.staging_rows", explained)
+    sync = Sync(*open_folders(spark, tables.path, None), all_fields=True)
+    staged = sync.stage(CANDIDATE, APPLICATION).staged
+
+    plan = capsys.readouterr().out
+    assert "InMemoryRelation" not in plan and "ReadSchema: struct<id:string,due:boolean>" in plan
+    assert any("PartitionFilters" in line and "= candidate" in line for line in plan.splitlines())
+    assert tuples(staged, "entity", "id") == [("candidate", "1"), ("job_application", "2")]
