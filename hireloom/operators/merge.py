@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from hireloom.functions.text import quoted
 from hireloom.operators.conform import align, pair_by_name
 from hireloom.operators.joins import lookup, union_by_name
-from hireloom.operators.key_filter import totals_by_key
-from hireloom.storage.scratch import materialize, spooled
+from hireloom.operators.key_filter import totals_by_key, without_keys
+from hireloom.storage.scratch import QUICK_WRITE, materialize, spooled
 from hireloom.storage.table import Partitions, Table, Version
 
 logger = logging.getLogger(__name__)
@@ -129,15 +129,28 @@ def prepare_merge(
 
     tally = _Tally(count_by)
     compared = _compare(changes, before, keys, if_ahead_by, to_find)
-    with spooled(tally.watching(compared, group, len(offered))) as due:
+    with spooled(tally.watching(compared, group, len(offered)), **QUICK_WRITE) as due:
         counts, touched = tally.result()
-        known, new = (due.where(f"_rows IS {test}").drop("_rows") for test in ("NOT NULL", "NULL"))
-        rows = union_by_name([overwrite(table.read(version.only(touched)), known, keys), new])
+        updated = sum(row.updated for row in counts)
+        rows = _apply(table.read(version.only(touched)), due, keys, updated)
         is_news = counts or not (version.number or version.paths)
         result = version.followed_by(table.write(rows), replacing=touched) if is_news else None
     return Merge(table, changes, before, counts, result)
 
 
+def _apply(target: DataFrame, due: DataFrame, keys: Sequence[str], updated: int) -> DataFrame:
+    """The target with the changes that are due, ``updated`` of which have ``_rows`` in it.
+
+    A change in all columns needs nothing of the rows that it replaces, so only its key is joined.
+    """
+    known, new = (due.where(f"_rows IS {test}").drop("_rows") for test in ("NOT NULL", "NULL"))
+    if set(known.columns) != set(target.columns):
+        return union_by_name([overwrite(target, known, keys), new])
+    kept = without_keys(target, known.select(*map(quoted, keys)), updated) if updated else target
+    copies = due.withColumn("_rows", F.explode(F.expr("sequence(1, ifnull(_rows, 1))")))
+    return kept.unionByName(copies.drop("_rows")).select(*map(quoted, target.columns))
+
+
 def _compare(
     changes: DataFrame,
     target: DataFrame,

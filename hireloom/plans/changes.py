@@ -71,7 +71,9 @@ def scan_changes(
         records = F.expr("if(latest_update >= read_from, records, NULL)")
         opened = opened.withColumn("latest_update", latest_update()).withColumn("records", records)
         due &= is_due(entities)
-    opened = opened if declared == fields else add_leaves(opened)
+    if declared != fields:
+        only_new = [entity for entity in entities if ALL_FIELDS not in entity.target.fields]
+        opened = add_leaves(opened, {e.name: {"id", *e.target.fields.values()} for e in only_new})
     opened = opened.withColumn("body", F.expr("nvl2(reason, body, NULL)"))
     roles = {"due": due, "head": F.expr("ifnull(position, 1) = 1")}
     return explode_records(opened, fields, keep_empty=True).withColumns(roles).where("head OR due")

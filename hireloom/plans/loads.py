@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hireloom.entities import (
     ACTIVITY,
     ALL_FIELDS,
-    ALL_FIELDS_TYPE,
     APPLICATION,
     CANDIDATE,
     COMPANY,
@@ -204,17 +203,13 @@ def target_evolution(
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     parts = replace(data, to_run=first_until_run), replace(data, from_run=first_until_run + 1)
-    cells = []
+    profiles = []
     for sync_no, part in enumerate(parts, 1):
         Sync(part, warehouse, run_time).run_entities(*FACTS)
-        stored = stack_targets({entity: _added_cells(warehouse, entity) for entity in FACTS})
-        cells.append(stored.withColumn("sync_no", F.lit(sync_no)))
-    filled = union_by_name(cells).where("value <> ''")
-    return filled.groupBy("sync_no", "entity", "source", "path").agg(
-        F.count("*").alias("filled_rows"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.sum(F.length("value")).alias("total_length"),
-    )
+        for entity in FACTS:
+            tags = F.lit(sync_no).alias("sync_no"), F.lit(entity.name).alias("entity")
+            profiles.append(_profile(_added_cells(warehouse, entity)).select(*tags, "*"))
+    return union_by_name(profiles)
 
 
 def sync_after_exception(
@@ -302,13 +297,24 @@ def _progress(result: SyncResult) -> DataFrame:
 def _added_cells(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The ``source``, ``path`` and ``value`` of every field that a target has gained."""
     table = warehouse.target(entity)
-    schema = table.version().schema
-    pairs = [F.struct(F.lit(path), quoted(name)) for name, path in added_columns(schema).items()]
-    cells = F.array(*(pair.cast("struct<path: string, value: string>") for pair in pairs))
-    cells = cells.cast(ALL_FIELDS_TYPE)
-    if NEW_FIELDS in schema.names:
-        cells = F.concat(cells, F.coalesce(NEW_FIELDS, F.array()))
-    return table.read().select("source", F.inline(cells))
+    rows, paths = table.read(), added_columns(table.version().schema)
+    values = F.array(*map(quoted, paths)).cast("array<string>")
+    path = F.lit(list(paths.values())).cast("array<string>")[F.col("place")]
+    cells = rows.select("source", F.posexplode(values).alias("place", "value"))
+    cells = cells.select("source", path.alias("path"), "value")
+    if NEW_FIELDS in rows.columns:
+        return cells.unionByName(rows.select("source", F.inline(NEW_FIELDS)))
+    return cells
+
+
+def _profile(cells: DataFrame) -> DataFrame:
+    """Sum up the filled cells of each source and path. Each different value is measured once."""
+    values = cells.where("value <> ''").groupBy("source", "path", "value").count()
+    return values.groupBy("source", "path").agg(
+        F.sum("count").alias("filled_rows"),
+        F.count("*").alias("distinct_values"),
+        F.sum(F.col("count") * F.length("value")).alias("total_length"),
+    )
 
 
 def _sync_one(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.storage.files import TemporaryFolder
 
+# Dictionaries and statistics take a third of a write, which files that are read once never repay.
+QUICK_WRITE = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share, as ``spark.checkpoint.dir`` names it."""
@@ -40,11 +47,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def spooled(
-    rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
-) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block, in a folder per value of ``partition_by``."""
-    folder, stored = _write_and_read(rows, spark or rows.sparkSession, partition_by)
+def spooled(rows: DataFrame, spark: SparkSession | None = None, **options) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block. ``options`` go to Spark's writer."""
+    folder, stored = _write_and_read(rows, spark or rows.sparkSession, **options)
     try:
         yield stored
     finally:
@@ -62,9 +67,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(
-    rows: DataFrame, spark: SparkSession, partition_by: Sequence[str] = ()
+    rows: DataFrame, spark: SparkSession, **options
 ) -> tuple[TemporaryFolder, DataFrame]:
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/hireloom")
     path = f"{folder.qualified()}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.save(path, "parquet", **options)
     return folder, spark.read.schema(rows.schema).parquet(path)

@@ -6,15 +6,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.entities import APPLICATION, CANDIDATE, EVERY_PATH
+from hireloom.entities import ALL_FIELDS, APPLICATION, CANDIDATE, EVERY_PATH, NEW_FIELDS
 from hireloom.functions.leaves import leaf_values
-from hireloom.plans.changes import staging_rows
+from hireloom.operators import key_filter
+from hireloom.operators.marks import HORIZON, listings
+from hireloom.operators.merge import prepare_merge
+from hireloom.plans.changes import scan_changes, staging_rows
 from hireloom.plans.sync import Sync
+from hireloom.session import changed_settings
 from hireloom.sources.folder import DataFolder
 from hireloom.sources.pages import read_leaves, read_records
+from hireloom.storage.table import Table
 from hireloom.storage.warehouse import open_folders
 from tests.builders import listing, record, text_at
-from tests.compare import tuples
+from tests.compare import frame, tuples
 
 
 def test_a_large_batch_of_pages_is_flattened_in_little_memory(monkeypatch):
@@ -58,3 +63,40 @@ def test_staging_reads_only_its_own_entity_of_the_parsed_pages(spark, tables, mo
     assert "InMemoryRelation" not in plan and "ReadSchema: struct<id:string,due:boolean>" in plan
     assert any("PartitionFilters" in line and "= candidate" in line for line in plan.splitlines())
     assert tuples(staged, "entity", "id") == [("candidate", "1"), ("job_application", "2")]
+
+
+def test_declared_fields_are_listed_only_where_all_fields_are_kept(spark, tables):
+    for entity in ("candidate", "job_application"):
+        tables.add_page(entity, [record(1, updated_at=text_at(), zone="b", age="a")])
+    data = DataFolder(spark, tables.path)
+    entities = [CANDIDATE.stored_as([NEW_FIELDS]), APPLICATION.stored_as([ALL_FIELDS])]
+    wanted = listings(data.active_sources(), entities).withColumn("read_from", F.lit(HORIZON))
+    scan = scan_changes(data, data.pages(*entities), entities, wanted)
+    assert {row.entity: [leaf.path for leaf in row[ALL_FIELDS]] for row in scan.collect()} == {
+        "candidate": ["attributes.age", "attributes.zone"],
+        "job_application": ["attributes.age", "attributes.updated-at", "attributes.zone", "id"],
+    }
+
+
+@pytest.mark.parametrize(("most", "join"), [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_whole_rows_are_replaced_by_joining_only_their_keys(
+    spark, warehouse_dir, monkeypatch, capsys, most, join
+):
+    def explained(rows):
+        rows.explain("formatted")
+        return Table.write(table, rows)
+
+    table = Table(spark, warehouse_dir)
+    table.replace(frame(spark, id=["1", "1", "2", "3", None], value=[*"abcde"]))
+    changes = frame(spark, id=["1", "2", "4", None], value=["x", None, "y", "z"])
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_KEYS", most)
+    monkeypatch.setattr(table, "write", explained)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        prepare_merge(table, changes, ["id"]).commit()
+
+    plan = capsys.readouterr().out
+    assert f"{join} LeftAnti" in plan and "Sort" not in plan
+    assert tuples(table.read()) == [
+        *[(None, "e"), (None, "z")],
+        *[("1", "x"), ("1", "x"), ("2", None), ("3", "d"), ("4", "y")],
+    ]
