@@ -23,9 +23,28 @@ from hireloom.storage.scratch import materialize
 from hireloom.storage.warehouse import Warehouse
 
 
+def judge_deliveries(data: DataFolder, warehouse: Warehouse, listed: Sequence[Entity]) -> DataFrame:
+    """Whether each delivery of a listing is ``complete``, and whether it ``has_pages`` of its own.
+
+    A scan is judged by all of its pages, and if it is incomplete, every delivery that brought any
+    of them has a gap. A gap in a source's activities counts against its candidates.
+    """
+    groups = [listed, [ACTIVITY]] if ACTIVITY.parent in listed else [listed]
+    entries = run_together(data.spark, [PageIndex(data, warehouse, g).entries for g in groups])
+    is_own = F.col("entity") != ACTIVITY.name
+    scans = summarize_scans(union_by_name(entries)).select(
+        "source",
+        F.when(is_own, F.col("entity")).otherwise(ACTIVITY.parent.name).alias("entity"),
+        F.explode("runs").alias("run_no"),
+        "complete",
+        is_own.alias("has_pages"),
+    )
+    return _summed_up(scans, DELIVERY)
+
+
 def check_extraction(
     data: DataFolder,
-    warehouse: Warehouse,
+    findings: DataFrame,
     listed: Sequence[Entity],
     wanted: DataFrame,
     merged: DataFrame | None = None,
@@ -34,30 +53,19 @@ def check_extraction(
 ) -> DataFrame:
     """Whether each listing that anything was delivered for is ``complete``, and ``has_pages``.
 
-    A scan is judged by all of its pages, and if it is incomplete, every delivery that brought any
-    of them has a gap. A gap in a source's activities counts against its candidates, and with
-    ``needs_stages`` a lost stage link against its applications.
+    With ``needs_stages``, a lost stage link counts as a gap in its source's applications.
 
     A gap stays until a later delivery without one has listed the same records. Any listing of a
     dimension does. One of facts does only if ``scan_bounds`` shows that it was asked for from the
     same instant as the gap, or from an earlier one, or from where the load reads anyway.
 
     Args:
+        findings: What :func:`judge_deliveries` gives for ``data`` and ``listed``.
         listed: Entities that land in one table.
         wanted: The listings to judge, with ``read_from`` if they are incremental.
         merged: Deliveries that are past judging, by source, entity and ``run_no``.
         delivery: The only delivery whose gaps count, or for facts the last.
     """
-    groups = [listed, [ACTIVITY]] if ACTIVITY.parent in listed else [listed]
-    entries = run_together(data.spark, [PageIndex(data, warehouse, g).entries for g in groups])
-    is_own = F.col("entity") != ACTIVITY.name
-    findings = summarize_scans(union_by_name(entries)).select(
-        "source",
-        F.when(is_own, F.col("entity")).otherwise(ACTIVITY.parent.name).alias("entity"),
-        F.explode("runs").alias("run_no"),
-        "complete",
-        is_own.alias("has_pages"),
-    )
     if delivery is not None:
         first = data.from_run if listed[0].incremental else delivery
         data = replace(data, from_run=first, to_run=delivery)
@@ -66,8 +74,7 @@ def check_extraction(
         findings = findings.union(_lost_stages(data).selectExpr(*DELIVERY, "false", "true"))
     if merged is not None:
         findings = findings.join(merged, DELIVERY, "left_anti")
-    totals = F.bool_and("complete").alias("complete"), F.bool_or("has_pages").alias("has_pages")
-    deliveries = findings.groupBy(DELIVERY).agg(*totals).join(wanted, LISTING)
+    deliveries = _summed_up(findings, DELIVERY).join(wanted, LISTING)
 
     if listed[0].incremental:
         deliveries = deliveries.join(data.scan_bounds(), DELIVERY, "left")
@@ -79,7 +86,12 @@ def check_extraction(
     relisted_from = F.min(F.expr("if(complete AND has_pages, asked_from, NULL)")).over(later)
     is_covered = F.coalesce(relisted_from <= F.greatest("asked_from", "read_from"), F.lit(False))
     judged = deliveries.withColumn("complete", F.col("complete") | is_covered)
-    return judged.groupBy(LISTING).agg(*totals)
+    return _summed_up(judged, LISTING)
+
+
+def _summed_up(findings: DataFrame, keys: list[str]) -> DataFrame:
+    totals = F.bool_and("complete").alias("complete"), F.bool_or("has_pages").alias("has_pages")
+    return findings.groupBy(keys).agg(*totals)
 
 
 def _lost_stages(data: DataFolder) -> DataFrame:

@@ -12,7 +12,7 @@ from hireloom.concurrency import run_together
 from hireloom.entities import CHILDREN, MODES, names_of
 from hireloom.operators.joins import union_by_name
 from hireloom.plans.changes import DEFAULT_RUN_TIME
-from hireloom.plans.sync import HeldBackError, StageResult, fixed_sync
+from hireloom.plans.sync import HeldBackError, Series, StageResult, fixed_sync
 from hireloom.storage.warehouse import open_folders
 
 _JOURNAL = (
@@ -34,16 +34,17 @@ def load_journal(
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
 
-    def load(mode: str, run_no: int) -> StageResult:
+    def load(mode: str, run_no: int, series: Series) -> StageResult:
         sync = fixed_sync(data, warehouse, run_time, hold_back_incomplete=True, delivery=run_no)
         try:
-            return sync.stage(*MODES[mode])
+            return sync.stage(*MODES[mode], series=series)
         except HeldBackError as error:
             return error.result
 
     def load_in_order(mode: str) -> list[DataFrame]:
         deliveries = data.read(MODES[mode][0].landed_in).select("run_no").distinct().collect()
-        return [_account(mode, run_no, load(mode, run_no)) for (run_no,) in sorted(deliveries)]
+        series = Series()
+        return [_account(mode, run, load(mode, run, series)) for (run,) in sorted(deliveries)]
 
     dimensions, facts = run_together(spark, [partial(load_in_order, m) for m in ("DIM", "FACT")])
     return union_by_name([spark.createDataFrame([], _JOURNAL).limit(0), *dimensions, *facts])

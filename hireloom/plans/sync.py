@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
@@ -30,7 +30,7 @@ from hireloom.operators.joins import union_by_name
 from hireloom.operators.marks import LISTING, listings, read_marks
 from hireloom.operators.sizing import gathered
 from hireloom.plans.changes import latest_stage_changes, linked_records, scan_changes, staging_rows
-from hireloom.plans.completeness import check_extraction
+from hireloom.plans.completeness import check_extraction, judge_deliveries
 from hireloom.plans.deliveries import DELIVERY, Backlog
 from hireloom.plans.page_index import PageIndex
 from hireloom.plans.refresh import Merges, counts_by_source, counts_message, refresh
@@ -114,6 +114,22 @@ class HeldBackError(RuntimeError):
         self.result = result
 
 
+class Series:
+    """Loads that only stage, run one after another, and differ in nothing but their ``delivery``.
+
+    The first reads the marks, judges the scans and picks the pages worth parsing for all of them.
+    Start a new series once pages have landed or a target has changed.
+    """
+
+    def __init__(self) -> None:
+        self._results: dict[Hashable, DataFrame] = {}
+
+    def once(self, key: Hashable, step: Callable[[], DataFrame]) -> DataFrame:
+        if key not in self._results:
+            self._results[key] = step()
+        return self._results[key]
+
+
 @dataclass(frozen=True)
 class Sync:
     """Brings a warehouse up to date with what has landed. It is safe to run again at any point.
@@ -172,14 +188,14 @@ class Sync:
             raise next(iter(result.failures.values()))
         return result
 
-    def stage(self, *entities: Entity) -> StageResult:
+    def stage(self, *entities: Entity, series: Series | None = None) -> StageResult:
         """Add the changes of some entities to staging, for a later refresh. No target changes.
 
         However the run ends, it adds one row to the run log.
         """
         start, warehouse = utc_now(), self.warehouse
         with warehouse.failures_logged(start):
-            load = _Load(self, entities)
+            load = _Load(self, entities, series)
             # A refresh merges whatever it finds, so a parent is staged only after its children.
             stage = partial(load.stage, children_first=True)
             run_together(warehouse.spark, [partial(stage, group) for group in load.groups])
@@ -204,8 +220,8 @@ def fixed_sync(data: DataFolder, warehouse: Warehouse, run_time: datetime, **opt
 class _Load:
     """One run's entities, in ``groups`` that share a landing table, and what it learns of them."""
 
-    def __init__(self, sync: Sync, entities: Sequence[Entity]):
-        self.sync, self.data, self.warehouse = sync, sync.data, sync.warehouse
+    def __init__(self, sync: Sync, entities: Sequence[Entity], series: Series | None = None):
+        self.sync, self.data, self.warehouse, self.series = sync, sync.data, sync.warehouse, series
         warehouse, listed = sync.warehouse, _listed(entities)
         by_target = grouped([*entities, *listed], lambda entity: entity.target)
         run_together(warehouse.spark, [partial(warehouse.target_or_empty, g[0]) for g in by_target])
@@ -294,16 +310,14 @@ class _Load:
         data, listed = self.data, _listed(entities)
         sources, incremental = data.active_sources().drop("sort_order"), listed[0].incremental
         if incremental:
-            steps = [self.warehouse.target(entity).latest_updates for entity in listed]
-            updates = dict(zip(listed, run_together(data.spark, steps)))
-            self.marks = gathered(read_marks(sources, updates, self.sync.look_back))
+            self.marks = self._marks(listed, sources)
             wanted = self.marks.drop("mark", "undated_rows")
         else:
             wanted = listings(sources, listed)
         if self.sync.hold_back_incomplete:
             wanted = wanted.join(self._complete_listings(entities, wanted), LISTING, "left_semi")
         if incremental:
-            pages = PageIndex(self._for_parsing(), self.warehouse, listed).worth_parsing(wanted)
+            pages = self._worth_parsing(listed, wanted)
         else:
             pages = self._for_parsing().pages(*listed)
         if self.backlog:
@@ -311,13 +325,37 @@ class _Load:
         links = [entity.relationship for entity in entities if entity.parent]
         return scan_changes(data, pages, listed, wanted, links)
 
+    def _marks(self, listed: Sequence[Entity], sources: DataFrame) -> DataFrame:
+        def read() -> DataFrame:
+            steps = [self.warehouse.target(entity).latest_updates for entity in listed]
+            updates = dict(zip(listed, run_together(self.data.spark, steps)))
+            return gathered(read_marks(sources, updates, self.sync.look_back))
+
+        return self.series.once(("marks", *listed), read) if self.series else read()
+
+    def _worth_parsing(self, listed: Sequence[Entity], wanted: DataFrame) -> DataFrame:
+        data, whole = self._for_parsing(), self.sync.data
+        if not self.series:
+            return PageIndex(data, self.warehouse, listed).worth_parsing(wanted)
+        # What is held back differs from load to load, so pages are picked for every listing.
+        index = PageIndex(replace(whole, spark=data.spark), self.warehouse, listed)
+        pick = partial(index.worth_parsing, self.marks)
+        return data.in_runs(self.series.once(("pages", *listed), pick))
+
+    def _findings(self, judged: DataFolder, listed: Sequence[Entity]) -> DataFrame:
+        judge = partial(judge_deliveries, judged, self.warehouse, listed)
+        if not self.series:
+            return judge()
+        return self.series.once(("findings", *listed), lambda: gathered(judge()))
+
     def _complete_listings(self, entities: Sequence[Entity], wanted: DataFrame) -> DataFrame:
         sync, listed = self.sync, _listed(entities)
         judged = self.data if sync.delivery is None else sync.data
         merged = self.backlog and self.backlog.merged
         needs_stages = sync.wait_for_stages and STAGE in entities
+        findings = self._findings(judged, listed)
         check = check_extraction(
-            judged, self.warehouse, listed, wanted, merged, needs_stages, sync.delivery
+            judged, findings, listed, wanted, merged, needs_stages, sync.delivery
         )
         self.checks.append(check := gathered(check))
         return check.where("complete")
