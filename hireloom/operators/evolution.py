@@ -28,14 +28,18 @@ def added_columns(schema: StructType) -> dict[str, str]:
     return {column.name: column.metadata[_PATH] for column in schema if _PATH in column.metadata}
 
 
-def spread_new_fields(changes: DataFrame, schema: StructType) -> tuple[DataFrame, StructType]:
+def spread_new_fields(
+    changes: DataFrame, schema: StructType, found_in: DataFrame | None = None
+) -> tuple[DataFrame, StructType]:
     """Changes with their list ``NEW_FIELDS`` as columns, and the schema that has room for them.
 
-    Every added column is written, so a record that lacks a field leaves null in its place.
+    Every added column is written, so a record that lacks a field leaves null in its place. Columns
+    are added for the fields ``found_in`` some rows, by default in the changes.
     """
     known = added_columns(schema)
     room = max(MAX_ADDED_COLUMNS - len(known), 0)
-    sent = changes.select(F.explode(F.col(NEW_FIELDS)["path"]).alias("path"))
+    searched = changes if found_in is None else found_in
+    sent = searched.select(F.explode(F.col(NEW_FIELDS)["path"]).alias("path"))
     unknown = sent.where(~F.col("path").isin(list(known.values()))).groupBy("path").count()
     commonest = [row.path for row in unknown.orderBy(F.desc("count"), "path").take(room + 1)]
 

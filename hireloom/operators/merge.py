@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hireloom.entities import NEW_FIELDS
 from hireloom.functions.text import quoted
 from hireloom.operators.conform import align, pair_by_name
+from hireloom.operators.evolution import spread_new_fields
 from hireloom.operators.joins import lookup, union_by_name
 from hireloom.operators.key_filter import totals_by_key, without_keys
 from hireloom.storage.scratch import QUICK_WRITE, materialize, spooled
@@ -105,7 +107,7 @@ def prepare_merge(
     *,
     if_ahead_by: Sequence[Column | str] = (),
     count_by: Sequence[str] = (),
-    schema: StructType | None = None,
+    add_columns: bool = False,
 ) -> Merge:
     """Prepare an upsert that reads and rewrites only the partitions that the changes belong in.
 
@@ -116,11 +118,14 @@ def prepare_merge(
             than once, so store it first if it is costly.
         if_ahead_by: If given, a change is merged only if it ranks above all rows of its key by it.
         count_by: Text key columns with few values, such as ``source``, to count the keys by.
-        schema: The table's columns and further ones, which it gains with the commit.
+        add_columns: Whether the changes list ``NEW_FIELDS``. With the commit, the table gains a
+            column for each that it lacks.
     """
     version = table.version()
-    version = replace(version, schema=schema or version.schema)
-    changes = align(changes, version.schema, pair_by_name(changes.columns, version.schema.names))
+    accepted = version.schema
+    if add_columns and NEW_FIELDS not in accepted.names:
+        accepted = StructType([*accepted, changes.schema[NEW_FIELDS]])
+    changes = align(changes, accepted, pair_by_name(changes.columns, accepted.names))
     group = F.struct(version.partition_to_search().alias("partition"), *count_by)
     offered = changes.groupBy(group.alias("group")).count().collect()
     searched = version.only({tuple(row.group.partition) for row in offered})
@@ -130,6 +135,10 @@ def prepare_merge(
     tally = _Tally(count_by)
     compared = _compare(changes, before, keys, if_ahead_by, to_find)
     with spooled(tally.watching(compared, group, len(offered)), **QUICK_WRITE) as due:
+        if add_columns:
+            # Unless a condition has dropped some, the stored changes spare computing them again.
+            due, wider = spread_new_fields(due, version.schema, changes if if_ahead_by else due)
+            version = replace(version, schema=wider)
         counts, touched = tally.result()
         updated = sum(row.updated for row in counts)
         rows = _apply(table.read(version.only(touched)), due, keys, updated)

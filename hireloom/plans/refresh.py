@@ -24,7 +24,6 @@ from hireloom.entities import (
 )
 from hireloom.functions.text import present, quoted
 from hireloom.functions.times import instant, utc_now
-from hireloom.operators.evolution import spread_new_fields
 from hireloom.operators.joins import union_by_name
 from hireloom.operators.merge import Merge, match_keys, prepare_merge
 from hireloom.operators.versions import keep_greatest
@@ -82,11 +81,11 @@ def prepare_entity_merge(
 
     If the changes list ``NEW_FIELDS``, the target gains a column for each that it lacks.
     """
-    table, key, schema = warehouse.target(entity), entity.target.key, None
-    if NEW_FIELDS in changes.columns:
-        changes, schema = spread_new_fields(changes, table.version().schema)
+    table, key, grows = warehouse.target(entity), entity.target.key, NEW_FIELDS in changes.columns
     order = [instant("updated_at")] if only_newer else ()
-    return prepare_merge(table, changes, key, if_ahead_by=order, count_by=key[:-1], schema=schema)
+    return prepare_merge(
+        table, changes, key, if_ahead_by=order, count_by=key[:-1], add_columns=grows
+    )
 
 
 def merge_views(

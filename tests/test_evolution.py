@@ -1,13 +1,16 @@
 """Targets gain a column for each new field, and lose nothing."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
-from hireloom.entities import APPLICATION, CANDIDATE, NEW_FIELDS
+from hireloom.entities import ALL_FIELDS_TYPE, APPLICATION, CANDIDATE, NEW_FIELDS
 from hireloom.functions.text import quoted
 from hireloom.operators import evolution
 from hireloom.operators.evolution import added_columns
 from hireloom.plans.loads import target_evolution
-from hireloom.plans.refresh import refresh_staging
+from hireloom.plans.refresh import prepare_entity_merge, refresh_staging
 from hireloom.plans.sync import Sync
 from hireloom.storage.warehouse import open_folders
 from hireloom.streaming.upserts import stream_sync
@@ -50,6 +53,41 @@ def test_columns_come_stay_and_are_overwritten_as_a_whole(sync, tables):
     ]
 
 
+def test_a_merge_computes_the_new_fields_of_a_change_once(spark, sync, tables):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf(ALL_FIELDS_TYPE)
+    def new_fields(id):
+        calls.add(1)
+        return [("attributes.pay", id)]
+
+    tables.add_stored("wh_candidates", {"id": "0"})
+    keys = spark.range(2).selectExpr("string(id) AS id", "'north' AS source")
+    changes = keys.withColumn(NEW_FIELDS, new_fields("id"))
+    prepare_entity_merge(sync.warehouse, CANDIDATE, changes).commit()
+    assert added_values(sync, CANDIDATE) == {id: {"attributes.pay": id} for id in "01"}
+    assert calls.value == 2
+
+
+@pytest.mark.parametrize(("days", "late"), [(0, "b"), (1, None)])
+def test_each_winner_adds_its_columns_even_if_it_is_not_merged(sync, tables, days, late):
+    stored = [{"id": "1"}, {"id": "1"}, {"id": None}, {"id": "2", "updated_at": text_at(1)}]
+    tables.add_stored("wh_candidates", *stored)
+    winner = record(1, updated_at=text_at(3), won="a", unset=None)
+    others = record(1, updated_at=text_at(2), lost="c"), record(2, updated_at=text_at(1), late="b")
+    tables.add_page("candidate", [winner, winner, *others])
+    Sync(sync.data, sync.warehouse, look_back=timedelta(days)).run_entities(CANDIDATE)
+
+    target = sync.warehouse.target(CANDIDATE)
+    added = list(added_columns(target.version().schema))
+    assert added == ["attributes.late", "attributes.won"]
+    assert tuples(target.read(), "id", *map(quoted, added)) == [
+        (None, None, None),
+        *[("1", None, "a")] * 2,
+        ("2", late, None),
+    ]
+
+
 def test_paths_that_would_clash_as_names_get_columns_of_their_own(sync, tables):
     odd = {"source": "a", "_key": "b", "id_range": "c", "record": {"source": "d"}}
     named = record(1, updated_at=text_at(), **{"Tag": "e", "tag": "f", "${a} `b`": "g"})
