@@ -203,13 +203,13 @@ def target_evolution(
     """
     data, warehouse = open_folders(spark, data_dir, warehouse_dir)
     parts = replace(data, to_run=first_until_run), replace(data, from_run=first_until_run + 1)
-    profiles = []
+    cells = []
     for sync_no, part in enumerate(parts, 1):
         Sync(part, warehouse, run_time).run_entities(*FACTS)
         for entity in FACTS:
             tags = F.lit(sync_no).alias("sync_no"), F.lit(entity.name).alias("entity")
-            profiles.append(_profile(_added_cells(warehouse, entity)).select(*tags, "*"))
-    return union_by_name(profiles)
+            cells.append(_added_cells(warehouse, entity).select(*tags, "*"))
+    return _profile(union_by_name(cells), "sync_no", "entity", "source", "path")
 
 
 def sync_after_exception(
@@ -295,22 +295,26 @@ def _progress(result: SyncResult) -> DataFrame:
 
 
 def _added_cells(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The ``source``, ``path`` and ``value`` of every field that a target has gained."""
+    """The ``source``, ``path`` and ``value`` of every field that a target has gained.
+
+    Rows that are null in all added columns are left out, which lets Parquet skip them unread.
+    """
     table = warehouse.target(entity)
     rows, paths = table.read(), added_columns(table.version().schema)
     values = F.array(*map(quoted, paths)).cast("array<string>")
     path = F.lit(list(paths.values())).cast("array<string>")[F.col("place")]
-    cells = rows.select("source", F.posexplode(values).alias("place", "value"))
+    is_filled = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in paths) or "false"
+    cells = rows.where(is_filled).select("source", F.posexplode(values).alias("place", "value"))
     cells = cells.select("source", path.alias("path"), "value")
     if NEW_FIELDS in rows.columns:
         return cells.unionByName(rows.select("source", F.inline(NEW_FIELDS)))
     return cells
 
 
-def _profile(cells: DataFrame) -> DataFrame:
-    """Sum up the filled cells of each source and path. Each different value is measured once."""
-    values = cells.where("value <> ''").groupBy("source", "path", "value").count()
-    return values.groupBy("source", "path").agg(
+def _profile(cells: DataFrame, *keys: str) -> DataFrame:
+    """Sum up the filled cells by ``keys``. Each different value is measured once."""
+    values = cells.where("value <> ''").groupBy(*keys, "value").count()
+    return values.groupBy(*keys).agg(
         F.sum("count").alias("filled_rows"),
         F.count("*").alias("distinct_values"),
         F.sum(F.col("count") * F.length("value")).alias("total_length"),

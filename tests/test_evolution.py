@@ -112,6 +112,25 @@ def test_the_rarest_of_too_many_fields_stay_in_a_list(spark, sync, tables, monke
     assert sync.warehouse.target(CANDIDATE).read().columns[-2:] == ["attributes.size", NEW_FIELDS]
 
 
+def test_all_targets_are_profiled_at_once_without_their_unfilled_rows(spark, tables, capsys):
+    tables.add_stored("wh_candidates", {"id": "1"}, {"id": "1"}, {"id": "8"}, {"id": None})
+    pays = enumerate(["high", "", None], 1)
+    tables.add_page("candidate", [record(id, updated_at=text_at(), pay=pay) for id, pay in pays])
+    blanks = {f"q{number}": "" for number in range(evolution.MAX_ADDED_COLUMNS)}
+    tables.add_page("candidate", [record(4, updated_at=text_at(), zone="b", **blanks)], run_no=4)
+    profile = target_evolution(spark, tables.path)
+
+    profile.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(`attributes.pay`)]" in plan
+    assert plan.count("hashpartitioning") == 2
+    assert tuples(profile.drop("entity", "source")) == [
+        (1, "attributes.pay", 2, 1, 8),
+        (2, "attributes.pay", 2, 1, 8),
+        (2, "attributes.zone", 1, 1, 1),
+    ]
+
+
 def test_a_stream_keeps_a_grown_target_growing(spark, sync, tables):
     tables.add_page("job_application", [record(1, updated_at=text_at(1), a="old")])
     sync.run_entities(APPLICATION)
