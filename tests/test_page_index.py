@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hireloom.entities import CANDIDATE
+from hireloom.entities import CANDIDATE, ROLE
 from hireloom.functions import leaves
 from hireloom.operators.marks import latest_updates
 from hireloom.plans import sync as sync_module
@@ -71,6 +71,32 @@ def test_a_page_is_not_entered_before_it_is_set_aside(folders, monkeypatch):
     assert PageIndex(*folders, [CANDIDATE]).table.read().isEmpty()
 
 
+@pytest.mark.parametrize(("entity", "pages"), [(CANDIDATE, 5), (ROLE, 2)])
+def test_pages_are_noted_without_reading_their_records(
+    spark, tables, monkeypatch, capsys, entity, pages
+):
+    noted, reject = [], Warehouse.reject
+
+    def explained(warehouse, opened):
+        opened.explain("formatted")
+        noted.append(opened.count())
+        reject(warehouse, opened)
+
+    records = [record(id, updated_at=text_at()) for id in (1, 2, 2, 3)]
+    # The broken body is made up for the test.
+    for body in (records, [{"id": None}, records[3]], [], None, '{"data": ['):
+        tables.add_page(entity.name, body)
+    monkeypatch.setattr(Warehouse, "reject", explained)
+    data, warehouse = open_folders(spark, tables.path, None)
+    staged = Sync(data, warehouse).stage(entity).staged
+
+    plan = capsys.readouterr().out.splitlines()
+    assert any("PartitionFilters" in line and "noted" in line for line in plan)
+    assert noted == [pages]
+    assert tuples(staged, "id") == [("1",), ("2",), ("3",)]
+    assert tuples(warehouse.rejects.read(), "reason") == [("empty",), ("malformed",)]
+
+
 def test_marks_come_from_the_footers_of_written_files(spark, tables, warehouse_dir, capsys):
     tables.add_stored("wh_candidates", {"id": "1", "updated_at": text_at(4)}, {"id": "2"})
     target = open_folders(spark, tables.path, warehouse_dir)[1].target(CANDIDATE)
